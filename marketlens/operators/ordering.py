@@ -32,7 +32,7 @@ def _bounds(df, first, by, n_buckets, sample_target):
         with_n = df.join(counts, list(by))
     else:
         with_n = df.withColumn("_n", df.agg(F.count(F.lit(1))).scalar())
-    unit = (F.xxhash64(first, *by) & F.lit(0x7FFFFFFF)) / F.lit(float(0x80000000))
+    unit = F.xxhash64(first, *by).bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(0x80000000))
     sample = with_n.filter(unit < F.lit(float(sample_target)) / F.col("_n"))
     return sample.groupBy(*by).agg(F.percentile(first, fractions).alias("_bounds"))
 

@@ -22,6 +22,7 @@ def recommended_builder(master: str = "local[*]", shuffle_partitions: int = 8):
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
 
 
