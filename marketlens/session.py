@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,9 +37,14 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder"
+            )
+        # A single-machine session has no cluster to share with: a fresh
+        # private folder is enough.
+        root = tempfile.mkdtemp(prefix="marketlens-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
