@@ -180,9 +180,10 @@ def holm_adjust(tests: DataFrame, p_col: str = "p_value", name: str = "p_adjuste
 
     ``tests`` holds one row per test of one family (a handful of rows), so
     the window over the whole family is tiny. Sorted by p ascending, the j-th
-    test gets max over i <= j of min(1, (m - i + 1) * p_i).
+    test gets max over i <= j of min(1, (m - i + 1) * p_i), where m counts the
+    tests that have a p-value.
     """
-    m = F.count(F.lit(1)).over(Window.partitionBy())
+    m = F.count(p_col).over(Window.partitionBy())
     order = Window.orderBy(F.col(p_col).asc_nulls_last())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = tests.withColumn("_j", F.row_number().over(order)).withColumn("_m", m)

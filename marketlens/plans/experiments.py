@@ -88,7 +88,9 @@ def unit_table(spark: SparkSession, src_dir: str, test: str = MAIN_TEST) -> Data
         F.count(F.lit(1)).alias("events"),
         *[F.count_if(name == s).alias(s) for s in FUNNEL[:3]],
         F.count_if(name == "purchase").alias("purchases"),
-        F.sum(F.when(name == "purchase", F.col("details"))).alias("revenue"),
+        # Prices are money: summed as decimals the total is exact whatever
+        # the order of the rows, so equal spends stay exact ties.
+        F.sum(F.when(name == "purchase", F.col("details").cast("decimal(18,2)"))).cast("double").alias("revenue"),
     )
     j = p.select("user_id", "group_name", "first_date").join(per, "user_id", "left")
     counts = ["events", *FUNNEL[:3], "purchases"]
