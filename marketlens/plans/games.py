@@ -25,9 +25,23 @@ def _sales() -> Column:
     return F.col("na_sales") + F.col("eu_sales") + F.col("jp_sales") + F.col("other_sales")
 
 
+SALES_COLUMNS = ("na_sales", "eu_sales", "jp_sales", "other_sales")
+
+
 def _releases(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Raw releases with exact copies counted once, plus total ``sales``."""
-    return distinct_rows(raw(spark, src_dir, "game_releases")).withColumn("sales", _sales())
+    """Raw releases with exact copies counted once, plus total ``sales``.
+
+    Sales are figures with two decimals; they are summed as decimals so
+    totals are exact and equal totals tie exactly when ranked.
+    """
+    rel = distinct_rows(raw(spark, src_dir, "game_releases"))
+    for c in SALES_COLUMNS:
+        rel = rel.withColumn(c, F.col(c).cast("decimal(18,2)"))
+    return rel.withColumn("sales", _sales())
+
+
+def _dsum(col: str) -> Column:
+    return F.sum(col).cast("double")
 
 
 def _genre(unknown: bool = True) -> Column:
@@ -100,12 +114,12 @@ def releases_per_year(spark: SparkSession, src_dir: str) -> DataFrame:
     return rel.groupBy(F.col("year_of_release").cast("int").alias("year_of_release")).agg(
         F.count_distinct("_name").alias("games"),
         F.count_distinct("_name", "platform").alias("releases"),
-        F.sum("sales").alias("total_sales"),
+        _dsum("sales").alias("total_sales"),
     )
 
 
 RELEASES_PER_YEAR_SQL = """
-WITH d AS (SELECT DISTINCT * FROM game_releases WHERE name IS NOT NULL AND year_of_release IS NOT NULL)
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases WHERE name IS NOT NULL AND year_of_release IS NOT NULL)
 SELECT CAST(year_of_release AS INTEGER) AS year_of_release,
        count(DISTINCT lower(trim(regexp_replace(name, '\\s+', ' ', 'g')))) AS games,
        count(DISTINCT (lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), platform)) AS releases,
@@ -134,13 +148,13 @@ def platform_lifespan(spark: SparkSession, src_dir: str) -> DataFrame:
         "platform", "first_year", "last_year",
         (F.col("last_year") - F.col("first_year") + 1).alias("active_years"),
         (-F.col("_peak.neg_year")).alias("peak_year"),
-        F.col("_peak.sales").alias("peak_sales"),
-        "total_sales",
+        F.col("_peak.sales").cast("double").alias("peak_sales"),
+        F.col("total_sales").cast("double").alias("total_sales"),
     )
 
 
 PLATFORM_LIFESPAN_SQL = """
-WITH d AS (SELECT DISTINCT * FROM game_releases WHERE year_of_release IS NOT NULL),
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases WHERE year_of_release IS NOT NULL),
 py AS (SELECT platform, CAST(year_of_release AS INTEGER) AS year,
               sum(na_sales + eu_sales + jp_sales + other_sales) AS sales FROM d GROUP BY 1, 2),
 pk AS (SELECT platform, year AS peak_year, sales AS peak_sales,
@@ -161,12 +175,12 @@ def top_platforms_by_year(spark: SparkSession, src_dir: str, k: int = 5) -> Data
         "share", ratio(F.col("sales"), F.sum("sales").over(year_w))
     )
     return ranked.filter(F.col("rank") <= k).select(
-        F.col("year").alias("year_of_release"), "rank", "platform", "sales", "share"
+        F.col("year").alias("year_of_release"), "rank", "platform", F.col("sales").cast("double").alias("sales"), "share"
     )
 
 
 TOP_PLATFORMS_BY_YEAR_SQL = """
-WITH d AS (SELECT DISTINCT * FROM game_releases WHERE year_of_release IS NOT NULL),
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases WHERE year_of_release IS NOT NULL),
 py AS (SELECT CAST(year_of_release AS INTEGER) AS year_of_release, platform,
               sum(na_sales + eu_sales + jp_sales + other_sales) AS sales FROM d GROUP BY 1, 2),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year_of_release ORDER BY sales DESC, platform) AS INTEGER) AS rank,
@@ -200,12 +214,12 @@ def regional_top_segments(
         "rank", F.row_number().over(part.orderBy(F.col("sales").desc(), F.col("value").asc()))
     ).withColumn("share", ratio(F.col("sales"), F.sum("sales").over(part)))
     return ranked.filter(F.col("rank") <= k).select(
-        "region", "dimension", "rank", "value", "sales", "share"
+        "region", "dimension", "rank", "value", F.col("sales").cast("double").alias("sales"), "share"
     )
 
 
 REGIONAL_TOP_SEGMENTS_SQL = """
-WITH d AS (SELECT DISTINCT * FROM game_releases WHERE year_of_release >= 2014),
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases WHERE year_of_release >= 2014),
 l AS (
   SELECT r.region, 'platform' AS dimension, platform AS value,
          CASE r.region WHEN 'na' THEN na_sales WHEN 'eu' THEN eu_sales WHEN 'jp' THEN jp_sales ELSE other_sales END AS rs
@@ -235,11 +249,11 @@ def rating_region_sales(spark: SparkSession, src_dir: str) -> DataFrame:
     )
     return agg.withColumn(
         "share", ratio(F.col("sales"), F.sum("sales").over(Window.partitionBy("region")))
-    ).select("region", "rating", "releases", "sales", "share")
+    ).select("region", "rating", "releases", F.col("sales").cast("double").alias("sales"), "share")
 
 
 RATING_REGION_SALES_SQL = """
-WITH d AS (SELECT DISTINCT * FROM game_releases),
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases),
 l AS (SELECT r.region,
              CASE WHEN rating IS NULL OR trim(rating) = '' THEN 'unknown' ELSE upper(trim(rating)) END AS rating,
              CASE r.region WHEN 'na' THEN na_sales WHEN 'eu' THEN eu_sales WHEN 'jp' THEN jp_sales ELSE other_sales END AS rs
@@ -254,19 +268,19 @@ def genre_sales_profile(spark: SparkSession, src_dir: str) -> DataFrame:
     rel = _releases(spark, src_dir).withColumn("genre", _genre())
     return rel.groupBy("genre").agg(
         F.count(F.lit(1)).alias("releases"),
-        F.sum("sales").alias("total_sales"),
-        F.avg("sales").alias("mean_sales"),
-        F.percentile("sales", 0.5).alias("median_sales"),
-        F.max("sales").alias("max_sales"),
+        _dsum("sales").alias("total_sales"),
+        F.avg(F.col("sales").cast("double")).alias("mean_sales"),
+        F.percentile(F.col("sales").cast("double"), 0.5).alias("median_sales"),
+        F.max("sales").cast("double").alias("max_sales"),
     )
 
 
 GENRE_SALES_PROFILE_SQL = """
-WITH d AS (SELECT DISTINCT * FROM game_releases),
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases),
 g AS (SELECT coalesce(lower(trim(regexp_replace(genre, '\\s+', ' ', 'g'))), 'unknown') AS genre,
              na_sales + eu_sales + jp_sales + other_sales AS s FROM d)
-SELECT genre, count(*) AS releases, sum(s) AS total_sales, avg(s) AS mean_sales,
-       quantile_cont(s, 0.5) AS median_sales, max(s) AS max_sales FROM g GROUP BY genre
+SELECT genre, count(*) AS releases, sum(s) AS total_sales, avg(CAST(s AS DOUBLE)) AS mean_sales,
+       quantile_cont(CAST(s AS DOUBLE), 0.5) AS median_sales, max(s) AS max_sales FROM g GROUP BY genre
 """
 
 
@@ -288,7 +302,7 @@ def score_sales_correlation(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 SCORE_SALES_CORRELATION_SQL = """
-WITH d AS (SELECT DISTINCT * FROM game_releases),
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases),
 l AS (SELECT platform, s.score,
              CASE s.score WHEN 'critic' THEN critic_score ELSE TRY_CAST(trim(user_score) AS DOUBLE) END AS x,
              na_sales + eu_sales + jp_sales + other_sales AS y
@@ -312,7 +326,7 @@ def game_sales_categories(spark: SparkSession, src_dir: str) -> DataFrame:
     """Sales category mix of each genre (niche, minor, major, hit)."""
     rel = _releases(spark, src_dir).select(_genre().alias("genre"), "sales")
     agg = rel.groupBy("genre", _sales_category(F.col("sales")).alias("category")).agg(
-        F.count(F.lit(1)).alias("releases"), F.sum("sales").alias("sales")
+        F.count(F.lit(1)).alias("releases"), _dsum("sales").alias("sales")
     )
     return agg.withColumn(
         "share", ratio(F.col("releases"), F.sum("releases").over(Window.partitionBy("genre")))
@@ -320,7 +334,7 @@ def game_sales_categories(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 GAME_SALES_CATEGORIES_SQL = """
-WITH d AS (SELECT DISTINCT * FROM game_releases),
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases),
 g AS (SELECT coalesce(lower(trim(regexp_replace(genre, '\\s+', ' ', 'g'))), 'unknown') AS genre,
              na_sales + eu_sales + jp_sales + other_sales AS s FROM d),
 c AS (SELECT genre, CASE WHEN s < 0.05 THEN 'niche' WHEN s < 0.5 THEN 'minor' WHEN s < 2 THEN 'major' ELSE 'hit' END AS category, s FROM g),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 import os
 
 import duckdb
@@ -31,6 +32,8 @@ def duck(src_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        return float(v)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
