@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import materialize
+
 DEFAULT_BUCKETS = 256
 DEFAULT_SAMPLE = 200_000
 
@@ -54,6 +56,9 @@ def ordered_offsets(
     """
     by = list(by)
     first = order_cols[0]
+    # The input is read four times below (group sizes, sample, bucket totals,
+    # rows); computing it once keeps those reads cheap and consistent.
+    df = materialize(df)
     bounds = _bounds(df.select(*by, first), first, by, n_buckets, sample_target)
     if by:
         df2 = df.join(bounds, by, "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +29,27 @@ def write_clean_and_quarantine(
     quarantine: DataFrame,
     out_dir: str | None,
     partition_by: tuple[str, ...] = (),
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """Write an ingest job's clean table and its quarantine (rows with a
     ``reason``), then return the clean table as read back from storage.
 
+    ``shared`` is the tagged table both outputs are filtered from; it is kept
+    (memory, spilling to disk) across the two writes so the raw scan and its
+    shuffles run once.
+
     Reading the written table back cuts the lineage: later jobs start from
     the files, not from a recomputation of the raw scan.
     """
     out_dir = out_dir or new_output_dir(spark, job)
-    write_report(quarantine, f"{out_dir}/quarantine")
-    write_report(clean, f"{out_dir}/clean", partition_by=partition_by)
+    if shared is not None:
+        shared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_report(quarantine, f"{out_dir}/quarantine")
+        write_report(clean, f"{out_dir}/clean", partition_by=partition_by)
+    finally:
+        if shared is not None:
+            shared.unpersist()
     back = spark.read.parquet(f"{out_dir}/clean")
     return back.select(*clean.columns)
 

@@ -24,7 +24,7 @@ from marketlens.operators import (
     welch_columns,
 )
 from marketlens.plans.common import ratio, raw
-from marketlens.session import new_output_dir
+from marketlens.session import materialize, new_output_dir
 from marketlens.sources import write_report
 
 MAIN_TEST = "reco_panel_test"
@@ -94,11 +94,13 @@ def unit_table(spark: SparkSession, src_dir: str, test: str = MAIN_TEST) -> Data
     )
     j = p.select("user_id", "group_name", "first_date").join(per, "user_id", "left")
     counts = ["events", *FUNNEL[:3], "purchases"]
-    return j.select(
+    units = j.select(
         "user_id", "group_name", "first_date",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
     ).withColumn("converted", F.col("purchases") > 0)
+    # Every test reads the unit table several times; compute it once.
+    return materialize(units)
 
 
 UNIT_COLUMNS = ["user_id", "group_name", "events", "product_page", "product_cart", "purchases", "revenue", "converted"]
@@ -504,8 +506,9 @@ FROM e JOIN p USING (user_id) GROUP BY 1, 2, 3
 """
 
 
-def clean_participants(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid assignments (one group per user and test) and the quarantine."""
+def clean_participants(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Valid assignments (one group per user and test), the quarantine, and
+    the tagged pairs both come from."""
     rows = distinct_rows(rows)
     g = F.col("group_name")
     per_user = rows.groupBy("user_id").agg(F.count_distinct("ab_test").alias("_tests"))
@@ -522,15 +525,15 @@ def clean_participants(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("_r.region").alias("region"), F.col("_r.first_date").alias("first_date"),
         (F.col("_tests") > 1).alias("in_other_test"),
     )
-    return clean, quarantine
+    return clean, quarantine, tagged
 
 
 def ab_participants_ingest(spark: SparkSession, src_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean assignment table and the quarantined pairs."""
     from marketlens.plans.common import write_clean_and_quarantine
 
-    clean, quarantine = clean_participants(raw(spark, src_dir, "ab_participants"))
-    return write_clean_and_quarantine(spark, "ab_participants", clean, quarantine, out_dir)
+    clean, quarantine, tagged = clean_participants(raw(spark, src_dir, "ab_participants"))
+    return write_clean_and_quarantine(spark, "ab_participants", clean, quarantine, out_dir, shared=tagged)
 
 
 AB_PARTICIPANTS_INGEST_SQL = """

@@ -47,9 +47,10 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_purchases(purchases: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_purchases(purchases: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One row per transaction; zero-amount and orphan purchases go to the
-    quarantine with a ``reason``."""
+    quarantine with a ``reason``. Returns (clean, quarantine, tagged), where
+    ``tagged`` is the common parent of the two."""
     known = players.select("player_id", F.lit(True).alias("_known"))
     tx = one_per_key(purchases, ["transaction_id"]).join(known, "player_id", "left")
     reason = (
@@ -64,14 +65,14 @@ def clean_purchases(purchases: DataFrame, players: DataFrame) -> tuple[DataFrame
         month_start("purchase_ts").alias("purchase_month"),
         "item_code", "amount", "seller_id",
     )
-    return clean, quarantine
+    return clean, quarantine, tagged
 
 
 def item_purchases_ingest(spark: SparkSession, src_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean purchase table partitioned by month, and its quarantine."""
-    clean, quarantine = clean_purchases(raw(spark, src_dir, "item_purchases"), _players(spark, src_dir))
+    clean, quarantine, tagged = clean_purchases(raw(spark, src_dir, "item_purchases"), _players(spark, src_dir))
     return write_clean_and_quarantine(
-        spark, "item_purchases", clean, quarantine, out_dir, partition_by=("purchase_month",)
+        spark, "item_purchases", clean, quarantine, out_dir, partition_by=("purchase_month",), shared=tagged
     )
 
 

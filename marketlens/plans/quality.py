@@ -17,18 +17,23 @@ QUALITY_TABLES = (
 
 def table_quality(df: DataFrame, name: str) -> DataFrame:
     """One row: rows, distinct rows, repeated rows, distinct non-NULL values
-    of the first column and NULL cells (NaN is a value)."""
+    of the first column and NULL cells (NaN is a value).
+
+    Everything comes from one aggregate over one scan: distinct rows are the
+    distinct values of the whole row as a struct (a struct is never NULL, so
+    rows with NULL cells count too).
+    """
     first = df.columns[0]
     null_cells = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in df.columns])
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
     agg = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
         F.count_distinct(first).alias("distinct_first"),
         null_cells.alias("null_cells"),
     )
     return agg.select(
-        F.lit(name).alias("table_name"), "n_rows", distinct_rows.alias("distinct_rows"),
-        (F.col("n_rows") - distinct_rows).alias("repeated_rows"), "distinct_first",
+        F.lit(name).alias("table_name"), "n_rows", "distinct_rows",
+        (F.col("n_rows") - F.col("distinct_rows")).alias("repeated_rows"), "distinct_first",
         F.col("null_cells").cast("long").alias("null_cells"),
     )
 

@@ -58,7 +58,7 @@ def funding_rounds_ingest(spark: SparkSession, src_dir: str, out_dir: str | None
     quarantine = tagged.filter(F.col("reason").isNotNull()).drop("_known", "category_code", "status")
     clean = tagged.filter(F.col("reason").isNull()).withColumn("funded_year", F.year("funded_at")).select(*CLEAN_COLUMNS)
     return write_clean_and_quarantine(
-        spark, "funding_rounds", clean, quarantine, out_dir, partition_by=("funded_year",)
+        spark, "funding_rounds", clean, quarantine, out_dir, partition_by=("funded_year",), shared=tagged
     )
 
 

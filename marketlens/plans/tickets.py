@@ -85,8 +85,9 @@ CLEAN_COLUMNS = [
 ]
 
 
-def clean_orders(orders: DataFrame, shows: DataFrame, fx: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Enriched valid orders and the quarantine of orphan or negative orders."""
+def clean_orders(orders: DataFrame, shows: DataFrame, fx: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Enriched valid orders, the quarantine of orphan or negative orders,
+    and their common tagged parent."""
     o = one_per_key(orders, ["order_id"]).join(
         shows.withColumn("_known", F.lit(True)), "event_id", "left"
     )
@@ -104,16 +105,16 @@ def clean_orders(orders: DataFrame, shows: DataFrame, fx: DataFrame) -> tuple[Da
         "event_id", *SHOW_COLUMNS, "device_type_canonical", "service_name", "currency_code",
         "tickets_count", "revenue_rub", "total_rub",
     )
-    return clean, quarantine
+    return clean, quarantine, tagged
 
 
 def ticket_orders_ingest(spark: SparkSession, src_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched order table partitioned by month, and its quarantine."""
-    clean, quarantine = clean_orders(
+    clean, quarantine, tagged = clean_orders(
         raw(spark, src_dir, "ticket_orders"), _shows(spark, src_dir), raw(spark, src_dir, "fx_rates")
     )
     return write_clean_and_quarantine(
-        spark, "ticket_orders", clean, quarantine, out_dir, partition_by=("order_month",)
+        spark, "ticket_orders", clean, quarantine, out_dir, partition_by=("order_month",), shared=tagged
     )
 
 

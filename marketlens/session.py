@@ -51,3 +51,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/marketlens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame
+    reading it, cutting the lineage.
+
+    Used for small intermediate tables that a job reads several times (the
+    per-value counts of a rank test, one row per experiment participant), so
+    they are computed once; the files survive the loss of any executor.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
