@@ -130,7 +130,7 @@ def contingency_chi2(
 
 def mann_whitney(
     df: DataFrame, sample_col: str, value_col: str, x, y,
-    by: Sequence[str] = (), alternative: str = "two-sided",
+    by: Sequence[str] = (), alternative: str = "two-sided", medians: bool = False,
 ) -> DataFrame:
     """Mann-Whitney U of sample ``x`` against ``y`` with tie correction.
 
@@ -143,20 +143,29 @@ def mann_whitney(
     n_x*n_y/12 * (N + 1 - sum(t^3 - t) / (N (N - 1))) and a continuity
     correction of 0.5 toward the mean; p is the normal tail for
     ``alternative`` ('two-sided', 'greater': x tends to be larger, 'less').
+    With ``medians`` the samples' medians (linear interpolation) are added
+    as ``median_x`` and ``median_y``, computed from the same value counts.
     """
     by = list(by)
     s = F.col(sample_col)
-    counts = df.groupBy(*by, value_col).agg(
-        F.count_if(s == F.lit(x)).cast("double").alias("_x"),
-        F.count_if(s == F.lit(y)).cast("double").alias("_y"),
-    )
+    counts = df.filter(s.isin(x, y)).groupBy(*by, value_col).agg(
+        F.count_if(s == F.lit(x)).alias("_nx"),
+        F.count_if(s == F.lit(y)).alias("_ny"),
+    ).withColumn("_x", F.col("_nx").cast("double")).withColumn("_y", F.col("_ny").cast("double"))
     cum = ordered_offsets(counts, [value_col], ["_y"], by)
     t = F.col("_x") + F.col("_y")
+    extra = []
+    if medians:
+        extra = [
+            F.percentile(F.when(F.col("_nx") > 0, F.col(value_col)), 0.5, F.greatest(F.col("_nx"), F.lit(1))).alias("median_x"),
+            F.percentile(F.when(F.col("_ny") > 0, F.col(value_col)), 0.5, F.greatest(F.col("_ny"), F.lit(1))).alias("median_y"),
+        ]
     agg = cum.groupBy(*by).agg(
         F.sum("_x").cast("long").alias("n_x"),
         F.sum("_y").cast("long").alias("n_y"),
         F.sum(F.col("_x") * (F.col("_y_before") + F.col("_y") / 2)).alias("u"),
         F.sum(t * t * t - t).alias("_ties"),
+        *extra,
     )
     nx, ny = F.col("n_x").cast("double"), F.col("n_y").cast("double")
     n = nx + ny
@@ -172,7 +181,9 @@ def mann_whitney(
     else:
         z = (d + 0.5) / sigma
         p = normal_sf(-z)
-    return agg.select(*by, "n_x", "n_y", "u", z.alias("z"), p.alias("p_value"))
+    return agg.select(
+        *by, "n_x", "n_y", "u", z.alias("z"), p.alias("p_value"), *(["median_x", "median_y"] if medians else [])
+    )
 
 
 def holm_adjust(tests: DataFrame, p_col: str = "p_value", name: str = "p_adjusted") -> DataFrame:

@@ -29,8 +29,13 @@ def _transactions(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def _paid(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Transactions with a positive amount, each once."""
-    return _transactions(spark, src_dir).filter(F.col("amount") > 0)
+    """Transactions with a positive amount, each once.
+
+    Copies of a transaction are identical, so the amount filter runs before
+    the deduplication and is pushed into the Parquet scan.
+    """
+    paid = raw(spark, src_dir, "item_purchases").filter(F.col("amount") > 0)
+    return one_per_key(paid, ["transaction_id"])
 
 
 def _players(spark: SparkSession, src_dir: str) -> DataFrame:

@@ -68,11 +68,19 @@ def _shows(spark: SparkSession, src_dir: str) -> DataFrame:
     return raw(spark, src_dir, "shows").select("event_id", *SHOW_COLUMNS)
 
 
-def valid_orders(spark: SparkSession, src_dir: str, roubles: bool = True) -> DataFrame:
+def valid_orders(
+    spark: SparkSession, src_dir: str, roubles: bool = True, since: dt.date | None = None
+) -> DataFrame:
     """Orders once per id, of a known show, with non-negative revenue,
-    joined with their show's type, region and city (and roubles)."""
-    orders = one_per_key(raw(spark, src_dir, "ticket_orders"), ["order_id"])
-    v = orders.filter(F.col("revenue") >= 0).join(_shows(spark, src_dir), "event_id")
+    joined with their show's type, region and city (and roubles).
+
+    Rows with one order id are copies, so row filters (revenue, ``since``)
+    are applied before the deduplication: they reach the Parquet scan.
+    """
+    orders = raw(spark, src_dir, "ticket_orders").filter(F.col("revenue") >= 0)
+    if since is not None:
+        orders = orders.filter(F.col("created_dt_msk") >= F.lit(since))
+    v = one_per_key(orders, ["order_id"]).join(_shows(spark, src_dir), "event_id")
     if roubles:
         v = to_roubles(v, raw(spark, src_dir, "fx_rates"))
     return v
@@ -166,7 +174,6 @@ FROM v JOIN p USING (currency_code) GROUP BY 1
 def event_type_demand(spark: SparkSession, src_dir: str) -> DataFrame:
     """Events, orders, tickets, buyers and revenue per event type."""
     v = valid_orders(spark, src_dir)
-    total = v.agg(F.count(F.lit(1))).scalar()
     agg = v.groupBy("event_type_main").agg(
         F.count_distinct("event_id").alias("events"),
         F.count(F.lit(1)).alias("orders"),
@@ -174,7 +181,8 @@ def event_type_demand(spark: SparkSession, src_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("buyers"),
         F.sum("revenue_rub").alias("revenue_rub"),
     )
-    return agg.withColumn("order_share", ratio(F.col("orders"), total))
+    # One row per event type: the total is a window sum over those rows.
+    return agg.withColumn("order_share", ratio(F.col("orders"), F.sum("orders").over(Window.partitionBy())))
 
 
 EVENT_TYPE_DEMAND_SQL = VALID_ORDERS_CTE + """
@@ -273,8 +281,6 @@ def _ranked_share(agg: DataFrame, key: str, order: list[Column]) -> DataFrame:
 def region_market_share(spark: SparkSession, src_dir: str) -> DataFrame:
     """Regions ranked by orders with their order and revenue shares."""
     v = valid_orders(spark, src_dir)
-    tot_orders = v.agg(F.count(F.lit(1))).scalar()
-    tot_rev = v.agg(F.sum("revenue_rub")).scalar()
     agg = v.groupBy("region_name").agg(
         F.count_distinct("event_id").alias("events"),
         F.count(F.lit(1)).alias("orders"),
@@ -283,8 +289,8 @@ def region_market_share(spark: SparkSession, src_dir: str) -> DataFrame:
     out = _ranked_share(agg, "region_name", [F.col("orders").desc()])
     return out.select(
         "region_name", "rank", "events", "orders", "revenue_rub",
-        ratio(F.col("orders"), tot_orders).alias("order_share"),
-        ratio(F.col("revenue_rub"), tot_rev).alias("revenue_share"),
+        ratio(F.col("orders"), F.sum("orders").over(Window.partitionBy())).alias("order_share"),
+        ratio(F.col("revenue_rub"), F.sum("revenue_rub").over(Window.partitionBy())).alias("revenue_share"),
     )
 
 
@@ -402,18 +408,13 @@ def device_check_test(
 ) -> DataFrame:
     """One-sided Mann-Whitney test: is an autumn mobile order's revenue
     higher than a desktop one's?"""
-    v = valid_orders(spark, src_dir).filter(F.col("created_dt_msk") >= F.lit(since))
-    v = v.filter(F.col("revenue_rub").isNotNull())
-    dev = F.col("device_type_canonical")
-    medians = v.agg(
-        F.percentile(F.when(dev == "mobile", F.col("revenue_rub")), 0.5).alias("median_a"),
-        F.percentile(F.when(dev == "desktop", F.col("revenue_rub")), 0.5).alias("median_b"),
-    )
-    mw = mann_whitney(v, "device_type_canonical", "revenue_rub", "mobile", "desktop", alternative="greater")
+    v = valid_orders(spark, src_dir, since=since).filter(F.col("revenue_rub").isNotNull())
+    mw = mann_whitney(
+        v, "device_type_canonical", "revenue_rub", "mobile", "desktop", alternative="greater", medians=True
+    )
     return mw.select(
         F.col("n_x").alias("n_a"), F.col("n_y").alias("n_b"),
-        medians.select("median_a").scalar().alias("median_a"),
-        medians.select("median_b").scalar().alias("median_b"),
+        F.col("median_x").alias("median_a"), F.col("median_y").alias("median_b"),
         "u", "z", "p_value", (F.col("p_value") < alpha).alias("reject"),
     )
 
@@ -422,7 +423,7 @@ def device_orders_per_user_test(
     spark: SparkSession, src_dir: str, since: dt.date = AUTUMN_START, alpha: float = 0.05
 ) -> DataFrame:
     """One-sided Welch test: do autumn mobile buyers place more orders?"""
-    v = valid_orders(spark, src_dir, roubles=False).filter(F.col("created_dt_msk") >= F.lit(since))
+    v = valid_orders(spark, src_dir, roubles=False, since=since)
     users = _user_orders(v, "device_type_canonical").select(
         F.col("first.device_type_canonical").alias("device"), F.col("orders").cast("double").alias("orders")
     )
@@ -443,8 +444,9 @@ def check_change_decomposition(
         *[F.count_if(per == p).alias(f"_n{p}") for p in (0, 1)],
         *[F.sum(F.when(per == p, F.col("revenue_rub"))).alias(f"_r{p}") for p in (0, 1)],
     )
-    totals = {p: v.agg(F.count_if(per == p)).scalar() for p in (0, 1)}
-    w0, w1 = ratio(F.col("_n0"), totals[0]), ratio(F.col("_n1"), totals[1])
+    everything = Window.partitionBy()
+    w0 = ratio(F.col("_n0"), F.sum("_n0").over(everything))
+    w1 = ratio(F.col("_n1"), F.sum("_n1").over(everything))
     c0_raw, c1_raw = ratio("_r0", "_n0"), ratio("_r1", "_n1")
     c0, c1 = F.coalesce(c0_raw, c1_raw), F.coalesce(c1_raw, c0_raw)
     out = agg.select(
@@ -470,7 +472,6 @@ SELECT *, (w1 - w0) * (c0 + c1) / 2 AS mix_effect, (c1 - c0) * (w0 + w1) / 2 AS
 def demand_band_impact(spark: SparkSession, src_dir: str) -> DataFrame:
     """Shows banded by order count; users, orders per user and check per band."""
     v = valid_orders(spark, src_dir)
-    overall = v.agg(ratio(F.sum("revenue_rub"), F.count(F.lit(1)))).scalar()
     shows = v.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).select(
         "event_id", _band(F.col("_n"), DEMAND_BANDS).alias("band")
     )
@@ -483,7 +484,8 @@ def demand_band_impact(spark: SparkSession, src_dir: str) -> DataFrame:
     return agg.select(
         "band", "shows", "users", "orders", ratio("orders", "users").alias("orders_per_user"),
         ratio("_rev", "orders").alias("avg_check"),
-        ratio(ratio("_rev", "orders"), overall).alias("check_ratio"),
+        ratio(ratio("_rev", "orders"), ratio(F.sum("_rev").over(Window.partitionBy()), F.sum("orders").over(Window.partitionBy())))
+        .alias("check_ratio"),
     )
 
 

@@ -78,10 +78,10 @@ def venues_ingest(spark: SparkSession, src_dir: str, out_dir: str | None = None)
 def venue_category_mix(spark: SparkSession, src_dir: str) -> DataFrame:
     """Venues per category with market share and rank, duplicates merged."""
     v = merge_duplicate_venues(_venues(spark, src_dir))
-    total = v.agg(F.count(F.lit(1))).scalar()
     agg = v.groupBy("category").agg(F.count(F.lit(1)).alias("venues"))
     rank = F.row_number().over(Window.orderBy(F.col("venues").desc(), F.col("category").asc()))
-    return agg.select("category", "venues", ratio(F.col("venues"), total).alias("share"), rank.alias("rank"))
+    share = ratio(F.col("venues"), F.sum("venues").over(Window.partitionBy()))
+    return agg.select("category", "venues", share.alias("share"), rank.alias("rank"))
 
 
 VENUE_CATEGORY_MIX_SQL = """
@@ -144,10 +144,9 @@ SELECT category, district, count(*) AS n, avg(rating) AS mean_rating, quantile_c
 
 def _district_category(v: DataFrame) -> DataFrame:
     """Venues per district and category with shares and location quotient."""
-    total = v.agg(F.count(F.lit(1))).scalar()
     agg = v.groupBy("district", "category").agg(F.count(F.lit(1)).alias("venues"))
     district_share = ratio(F.col("venues"), F.sum("venues").over(Window.partitionBy("district")))
-    overall_share = ratio(F.sum("venues").over(Window.partitionBy("category")), total)
+    overall_share = ratio(F.sum("venues").over(Window.partitionBy("category")), F.sum("venues").over(Window.partitionBy()))
     return agg.select(
         "district", "category", "venues",
         district_share.alias("district_share"), overall_share.alias("overall_share"),
