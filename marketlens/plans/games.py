@@ -376,3 +376,29 @@ def user_score_welch_test(
             )
         )
     return wide.select(F.inline(F.array(*rows)))
+
+
+def platform_sales_trend(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per platform and year: sales, the previous calendar year's sales and
+    the change, to tell growing platforms from fading ones."""
+    py = _platform_year_sales(spark, src_dir)
+    w = Window.partitionBy("platform").orderBy("year")
+    prev_year, prev_sales = F.lag("year").over(w), F.lag("sales").over(w)
+    prev = F.when(prev_year == F.col("year") - 1, prev_sales)
+    out = py.select("platform", F.col("year").alias("year_of_release"), "sales", prev.alias("prev_sales"))
+    return out.select(
+        "platform", "year_of_release",
+        F.col("sales").cast("double").alias("sales"),
+        F.col("prev_sales").cast("double").alias("prev_sales"),
+        (F.col("sales") - F.coalesce("prev_sales", F.lit(0))).cast("double").alias("change"),
+        (ratio(F.col("sales"), F.col("prev_sales")) - 1).alias("growth"),
+    )
+
+
+PLATFORM_SALES_TREND_SQL = """
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases WHERE year_of_release IS NOT NULL),
+py AS (SELECT platform, CAST(year_of_release AS INTEGER) AS year_of_release, sum(na_sales + eu_sales + jp_sales + other_sales) AS sales FROM d GROUP BY 1, 2)
+SELECT a.platform, a.year_of_release, a.sales, p.sales AS prev_sales, a.sales - coalesce(p.sales, 0) AS change,
+       CAST(a.sales AS DOUBLE) / nullif(CAST(p.sales AS DOUBLE), 0) - 1 AS growth
+FROM py a LEFT JOIN py p ON p.platform = a.platform AND p.year_of_release = a.year_of_release - 1
+"""

@@ -496,3 +496,34 @@ SELECT band, count(DISTINCT event_id) AS shows, count(DISTINCT user_id) AS users
        (sum(revenue_rub) / count(*)) / (SELECT sum(revenue_rub) / count(*) FROM v) AS check_ratio
 FROM v JOIN s USING (event_id) GROUP BY band
 """
+
+
+def buyer_cohort_retention(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Monthly cohorts of buyers (month of first valid order): per cohort and
+    month since it, active buyers and their share of the cohort.
+
+    Users are reduced to (user, month) pairs and their first month before
+    the cohorts are counted, so a prolific buyer is one row per month.
+    """
+    v = valid_orders(spark, src_dir, roubles=False)
+    months = v.select("user_id", month_start("created_dt_msk").alias("month")).distinct()
+    first = months.groupBy("user_id").agg(F.min("month").alias("cohort"))
+    j = months.join(first, "user_id").withColumn(
+        "months_since", F.months_between("month", "cohort").cast("int")
+    )
+    agg = j.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active_users"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return agg.select(
+        "cohort", "months_since", size.alias("cohort_users"), "active_users",
+        ratio(F.col("active_users"), size).alias("retention"),
+    )
+
+
+BUYER_COHORT_RETENTION_SQL = VALID_ORDERS_CTE + """,
+m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM v),
+f AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY 1),
+a AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, count(*) AS active_users
+      FROM m JOIN f USING (user_id) GROUP BY 1, 2)
+SELECT cohort, months_since, max(active_users) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort) AS cohort_users, active_users,
+       active_users / max(active_users) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort) AS retention FROM a
+"""
