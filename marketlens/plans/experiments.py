@@ -217,7 +217,10 @@ def ab_cumulative_metrics(
     """
     units = unit_table(spark, src_dir)
     e = counted_events(spark, src_dir).filter(F.col("event_name") == "purchase").withColumn("day", F.to_date("event_dt"))
-    clamp = lambda c: F.greatest(c, F.lit(start))
+
+    def clamp(c: Column) -> Column:
+        return F.greatest(c, F.lit(start))
+
     first_buy = e.groupBy("user_id", "group_name").agg(F.min("day").alias("day"))
     inc = (
         units.select("group_name", clamp(F.col("first_date")).alias("day"), F.lit(1).alias("p"), F.lit(0).alias("b"),

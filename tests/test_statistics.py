@@ -88,7 +88,10 @@ def welch_ref(a, b):
 def t_two_sided_ref(t, df, steps=20000):
     """Two-sided Student t p by Simpson's rule on the density."""
     c = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi)
-    f = lambda x: c * (1 + x * x / df) ** (-(df + 1) / 2)
+
+    def f(x):
+        return c * (1 + x * x / df) ** (-(df + 1) / 2)
+
     h = abs(t) / steps
     s = f(0) + f(abs(t)) + sum((4 if i % 2 else 2) * f(i * h) for i in range(1, steps))
     return 1 - 2 * s * h / 3
