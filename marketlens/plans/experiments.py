@@ -75,11 +75,15 @@ def counted_events(spark: SparkSession, src_dir: str, test: str = MAIN_TEST) ->
     return e.filter(in_window(F.col("event_dt"), F.col("first_date")))
 
 
-def unit_table(spark: SparkSession, src_dir: str, test: str = MAIN_TEST) -> DataFrame:
+def unit_table(
+    spark: SparkSession, src_dir: str, test: str = MAIN_TEST, reused: bool = False
+) -> DataFrame:
     """One row per participant: event counts per step, purchases, revenue.
 
     Participants without counted events get zeros (left join from the
-    participants, after the events are aggregated per user).
+    participants, after the events are aggregated per user). Jobs that read
+    the table several times pass ``reused`` to have it computed once and
+    written to the shared checkpoint folder.
     """
     p = participants(spark, src_dir, test)
     e = counted_events(spark, src_dir, test)
@@ -99,8 +103,7 @@ def unit_table(spark: SparkSession, src_dir: str, test: str = MAIN_TEST) -> Data
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
     ).withColumn("converted", F.col("purchases") > 0)
-    # Every test reads the unit table several times; compute it once.
-    return materialize(units)
+    return materialize(units) if reused else units
 
 
 UNIT_COLUMNS = ["user_id", "group_name", "events", "product_page", "product_cart", "purchases", "revenue", "converted"]
@@ -150,12 +153,9 @@ SELECT user_id, group_name, events, product_page, product_cart, purchases, reven
 
 def ab_funnel_by_group(spark: SparkSession, src_dir: str) -> DataFrame:
     """Users reaching each funnel step per group and step-to-step conversion."""
-    units = unit_table(spark, src_dir).withColumn("login", F.lit(None))
-    e = counted_events(spark, src_dir)
-    login_users = e.filter(F.col("event_name") == "login").select("user_id").distinct().withColumn("_login", F.lit(True))
-    u = units.drop("login").join(login_users, "user_id", "left")
+    u = unit_table(spark, src_dir)
     reached = {
-        "login": F.col("_login").isNotNull(),
+        "login": F.col("login") > 0,
         "product_page": F.col("product_page") > 0,
         "product_cart": F.col("product_cart") > 0,
         "purchase": F.col("purchases") > 0,
@@ -215,7 +215,7 @@ def ab_cumulative_metrics(
     one row per group and day, and earlier increments are folded into the
     first day.
     """
-    units = unit_table(spark, src_dir)
+    units = participants(spark, src_dir)
     e = counted_events(spark, src_dir).filter(F.col("event_name") == "purchase").withColumn("day", F.to_date("event_dt"))
 
     def clamp(c: Column) -> Column:
@@ -276,7 +276,7 @@ def _buyer_percentiles(units: DataFrame) -> DataFrame:
 def ab_anomaly_users(spark: SparkSession, src_dir: str) -> DataFrame:
     """95th/99th percentile thresholds of buyers' purchases and revenue, and
     how many buyers (per group) lie above them."""
-    units = unit_table(spark, src_dir)
+    units = unit_table(spark, src_dir, reused=True)
     buyers = units.filter(F.col("purchases") > 0)
     q = _buyer_percentiles(units)
     qp, qr = q.select("_qp").scalar(), q.select("_qr").scalar()
@@ -320,7 +320,7 @@ def ab_mannwhitney_raw_filtered(spark: SparkSession, src_dir: str) -> DataFrame:
     """Rank tests of purchases and revenue per participant, B against A, on
     all participants and without anomalous buyers (above the buyers' 99th
     percentile of either metric)."""
-    units = unit_table(spark, src_dir)
+    units = unit_table(spark, src_dir, reused=True)
     q = _buyer_percentiles(units)
     qp, qr = q.select("_qp").scalar()[1], q.select("_qr").scalar()[1]
     anomalous = (F.col("purchases") > qp) | (F.col("revenue") > qr)
@@ -348,7 +348,7 @@ def ab_mannwhitney_raw_filtered(spark: SparkSession, src_dir: str) -> DataFrame:
 def ab_sample_size(spark: SparkSession, src_dir: str, effects=SAMPLE_SIZE_EFFECTS) -> DataFrame:
     """Participants per group needed to detect each absolute lift in
     purchase conversion over the control group's observed rate."""
-    units = unit_table(spark, src_dir).filter(F.col("group_name") == "A")
+    units = unit_table(spark, src_dir, reused=True).filter(F.col("group_name") == "A")
     p0 = units.agg(ratio(F.count_if("converted"), F.count(F.lit(1)))).scalar()
     base = units.agg(F.count(F.lit(1)).alias("_n"))
     out = base.select(F.explode(F.array(*[F.lit(float(e)) for e in effects])).alias("effect"))
@@ -449,7 +449,7 @@ def ab_evaluate(spark: SparkSession, src_dir: str, alpha: float = 0.05, srm_alph
     """Decide the main test: per metric effect, p, Holm-adjusted p and a
     verdict ('better', 'worse', 'inconclusive', or 'invalid' for every metric
     when the group split fails its sample-ratio check)."""
-    units = unit_table(spark, src_dir)
+    units = unit_table(spark, src_dir, reused=True)
     g = F.col("group_name")
     s = units.agg(
         F.count_if(g == "A").alias("n_a"), F.count_if(g == "B").alias("n_b"),
