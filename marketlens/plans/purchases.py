@@ -207,11 +207,11 @@ FROM t GROUP BY item_code HAVING count(*) FILTER (WHERE amount = 0) > 0
 def item_popularity(spark: SparkSession, src_dir: str) -> DataFrame:
     """Items ranked by purchases, with purchase and buyer shares.
 
-    Totals are scalar subqueries, computed once and inlined. The rank is a
-    window over one row per item (the catalogue), not over purchases.
+    The purchase total is a sum over the item rows and the buyer total a
+    scalar subquery (distinct buyers do not add up over items). The rank is
+    a window over one row per item (the catalogue), not over purchases.
     """
     tx = _paid(spark, src_dir)
-    total_purchases = tx.agg(F.count(F.lit(1))).scalar()
     total_buyers = tx.agg(F.count_distinct("player_id")).scalar()
     agg = tx.groupBy("item_code").agg(
         F.count(F.lit(1)).alias("purchases"), F.count_distinct("player_id").alias("buyers")
@@ -219,7 +219,7 @@ def item_popularity(spark: SparkSession, src_dir: str) -> DataFrame:
     rank = F.row_number().over(Window.orderBy(F.col("purchases").desc(), F.col("item_code").asc()))
     return agg.select(
         "item_code", rank.alias("rank"), "purchases",
-        ratio(F.col("purchases"), total_purchases).alias("purchase_share"),
+        ratio(F.col("purchases"), F.sum("purchases").over(Window.partitionBy())).alias("purchase_share"),
         "buyers", ratio(F.col("buyers"), total_buyers).alias("buyer_share"),
     )
 
@@ -292,12 +292,11 @@ def purchase_frequency_segments(
     needed. Positions in the gap order come from a distributed ranking.
     """
     players = _players(spark, src_dir).select("player_id", "payer")
-    tx = _paid(spark, src_dir).join(players.select("player_id"), "player_id", "left_semi")
-    per = tx.groupBy("player_id").agg(
+    per = _paid(spark, src_dir).groupBy("player_id").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.min(F.to_date("purchase_ts")).alias("_first"),
         F.max(F.to_date("purchase_ts")).alias("_last"),
-    ).filter(F.col("purchases") >= min_purchases)
+    ).filter(F.col("purchases") >= min_purchases).join(players, "player_id")
     per = per.withColumn(
         "mean_gap", F.datediff("_last", "_first").cast("double") / (F.col("purchases") - 1)
     )
@@ -312,7 +311,7 @@ def purchase_frequency_segments(
         .when(pos <= size1 + size2, F.lit(FREQUENCY_SEGMENTS[1]))
         .otherwise(F.lit(FREQUENCY_SEGMENTS[2]))
     )
-    seg = ranked.withColumn("segment", segment).join(players, "player_id")
+    seg = ranked.withColumn("segment", segment)
     agg = seg.groupBy("segment").agg(
         F.count(F.lit(1)).alias("players"),
         F.count_if(_is_payer()).alias("payers"),
