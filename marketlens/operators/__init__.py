@@ -1,8 +1,16 @@
 """Reusable DataFrame operators."""
 
-from marketlens.operators.cleaning import filter_iqr, impute_by_group, iqr_bounds
+from marketlens.operators.cleaning import (
+    band,
+    clean_columns,
+    filter_iqr,
+    impute_by_group,
+    iqr_bounds,
+    snake_case,
+)
 from marketlens.operators.dedupe import distinct_rows, keep_first, one_per_key
 from marketlens.operators.explore import (
+    category_breakdown,
     column_profile,
     correlation_pairs,
     describe_numeric,
@@ -27,7 +35,7 @@ from marketlens.operators.ordering import (
 )
 
 __all__ = [
-    "filter_iqr", "impute_by_group", "iqr_bounds",
+    "band", "clean_columns", "filter_iqr", "impute_by_group", "iqr_bounds", "snake_case", "category_breakdown",
     "distinct_rows", "keep_first", "one_per_key",
     "column_profile", "correlation_pairs", "describe_numeric", "histogram", "pearson",
     "contingency_chi2", "holm_adjust", "mann_whitney", "proportion_ztest_columns",

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from marketlens.functions.text import normalize_text
 
 
 def _null_safe_join(df: DataFrame, other: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -64,3 +68,52 @@ def filter_iqr(
             "high", bounds.select("high").scalar()
         )
     return joined.filter(F.col(col).between(F.col("low"), F.col("high")))
+
+
+def snake_case(name: str) -> str:
+    """'Year_of_Release' and 'yearOfRelease' become 'year_of_release'."""
+    out = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name.strip())
+    return re.sub(r"[^0-9a-zA-Z]+", "_", out).strip("_").lower()
+
+
+def clean_columns(
+    df: DataFrame,
+    types: Mapping[str, str] | None = None,
+    text_cols: Sequence[str] = (),
+    null_tokens: Sequence[str] = (),
+) -> DataFrame:
+    """Snake-case the column names; trim, collapse white space and lower-case
+    ``text_cols``; turn ``null_tokens`` (any case) into NULL; cast columns to
+    ``types`` (snake-cased name -> Spark type), where unparsable values,
+    NaN and infinities become NULL. One projection, no shuffle.
+    """
+    types = dict(types or {})
+    tokens = [t.strip().lower() for t in null_tokens]
+    cols = []
+    for c in df.columns:
+        name = snake_case(c)
+        col = F.col(f"`{c}`")
+        if name in text_cols:
+            col = normalize_text(col)
+        if tokens and isinstance(df.schema[c].dataType, T.StringType):
+            col = F.when(~F.lower(F.trim(col)).isin(*tokens) | col.isNull(), col)
+        if name in types:
+            col = col.try_cast(types[name])
+            if types[name] in ("double", "float"):
+                col = F.when(~F.isnan(col) & (F.abs(col) != float("inf")), col)
+        cols.append(col.alias(name))
+    return df.select(*cols)
+
+
+def band(value: Column, edges: Sequence[float], labels: Sequence[str], unknown: str = "unknown") -> Column:
+    """Label of the half-open band [edge_i, edge_i+1) holding ``value``.
+
+    n edges give n + 1 bands (below the first edge, between edges, from the
+    last edge up); NULL becomes ``unknown``.
+    """
+    if len(labels) != len(edges) + 1:
+        raise ValueError("n edges need n + 1 labels")
+    expr = F.when(value.isNull(), F.lit(unknown))
+    for edge, label in zip(edges, labels):
+        expr = expr.when(value < edge, F.lit(label))
+    return expr.otherwise(F.lit(labels[-1]))

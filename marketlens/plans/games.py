@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_text, parse_number
-from marketlens.operators import distinct_rows, keep_first, pearson, welch_columns
+from marketlens.operators import band, distinct_rows, keep_first, pearson, welch_columns
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
 
 REGIONS = ("na", "eu", "jp", "other")
 RECENT_FROM_YEAR = 2014
-# Sales bands of one release, in millions of copies: [low, high).
-SALES_CATEGORIES = (("niche", 0.0, 0.05), ("minor", 0.05, 0.5), ("major", 0.5, 2.0), ("hit", 2.0, None))
+# Sales bands of one release, in millions of copies, split at these edges: [low, high).
+SALES_EDGES = (0.05, 0.5, 2.0)
+SALES_LABELS = ("niche", "minor", "major", "hit")
 
 
 def _sales() -> Column:
@@ -315,11 +316,7 @@ SELECT platform, score, n, CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN cv / (sx
 
 
 def _sales_category(sales: Column) -> Column:
-    expr = None
-    for label, low, high in SALES_CATEGORIES:
-        cond = sales >= low if high is None else (sales >= low) & (sales < high)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
+    return band(sales, SALES_EDGES, SALES_LABELS)
 
 
 def game_sales_categories(spark: SparkSession, src_dir: str) -> DataFrame:

@@ -84,3 +84,31 @@ def test_keep_first_with_null_key(spark):
     got = sorted(keep_first(df, ["k"], [F.col("v").desc()]).collect(), key=lambda r: r["v"])
     assert [tuple(r) for r in got] == [("k", 2), (None, 3)]
     assert math.isfinite(3.0)
+
+
+def test_clean_columns_names_tokens_and_casts(spark):
+    # Made-up raw rows with placeholder scores and mixed-case text.
+    df = spark.createDataFrame(
+        [(" Shooter  Game", "tbd", "7"), ("shooter game", "8.5", "x"), (None, "NaN", None)],
+        "`Genre Name` string, userScore string, Year string")
+    from marketlens.operators import clean_columns
+    out = clean_columns(df, {"user_score": "double", "year": "int"}, text_cols=["genre_name"], null_tokens=["TBD"])
+    assert out.columns == ["genre_name", "user_score", "year"]
+    assert [tuple(r) for r in out.collect()] == [("shooter game", None, 7), ("shooter game", 8.5, None), (None, None, None)]
+
+
+def test_band_half_open_and_unknown(spark):
+    from marketlens.operators import band
+    df = spark.createDataFrame([(0.0,), (0.05,), (0.49,), (2.0,), (None,)], "s double")
+    got = [r[0] for r in df.select(band(F.col("s"), [0.05, 0.5, 2.0], ["niche", "minor", "major", "hit"])).collect()]
+    assert got == ["niche", "minor", "minor", "hit", "unknown"]
+
+
+def test_category_breakdown_levels(spark):
+    from marketlens.operators import category_breakdown
+    df = spark.createDataFrame(
+        [("a", "x", 1, 1.0), ("a", "y", 1, 2.0), ("b", "x", 2, 3.0)], "g string, c string, id int, s double")
+    rows = {(r["g"], r["c"], r["level"]): (r["ids"], r["total"]) for r in category_breakdown(df, ["g", "c"], "id", "s").collect()}
+    assert rows[(None, None, 2)] == (2, 6.0)
+    assert rows[("a", None, 1)] == (1, 3.0)
+    assert rows[("b", "x", 0)] == (1, 3.0)
