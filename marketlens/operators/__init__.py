@@ -27,6 +27,7 @@ from marketlens.operators.hypothesis import (
     welch_ttest,
 )
 from marketlens.operators.ordering import (
+    exact_quantiles,
     ordered_offsets,
     row_positions,
     top_k,
@@ -40,5 +41,5 @@ __all__ = [
     "column_profile", "correlation_pairs", "describe_numeric", "histogram", "pearson",
     "contingency_chi2", "holm_adjust", "mann_whitney", "proportion_ztest_columns",
     "sample_size_two_proportions", "welch_columns", "welch_ttest",
-    "ordered_offsets", "row_positions", "top_k", "top_k_per_group", "value_rank",
+    "exact_quantiles", "ordered_offsets", "row_positions", "top_k", "top_k_per_group", "value_rank",
 ]

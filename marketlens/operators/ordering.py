@@ -4,8 +4,9 @@ A window with ``orderBy`` but no ``partitionBy`` moves every row into one
 task. Ranks, running sums and positions over a whole table are computed
 here in three distributed steps instead:
 
-1. bucket bounds: exact quantiles of a deterministic hash sample of the
-   first order column (a bounded number of rows per group);
+1. bucket bounds: every k-th value of a deterministic hash sample of the
+   first order column (a bounded number of rows per group, ranked in a
+   window over that sample only);
 2. per-row bucket, per-bucket totals and their running offsets (a few hundred
    rows per group);
 3. a window partitioned by group and bucket, plus the bucket's offset.
@@ -28,15 +29,24 @@ DEFAULT_SAMPLE = 200_000
 
 
 def _bounds(df, first, by, n_buckets, sample_target):
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
+    """Sorted bucket bounds per group: every k-th value of a hash sample of
+    at most about ``sample_target`` rows per group (exact and repeatable)."""
     if by:
         counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
         with_n = df.join(counts, list(by))
     else:
         with_n = df.withColumn("_n", df.agg(F.count(F.lit(1))).scalar())
     unit = F.xxhash64(first, *by).bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(0x80000000))
-    sample = with_n.filter(unit < F.lit(float(sample_target)) / F.col("_n"))
-    return sample.groupBy(*by).agg(F.percentile(first, fractions).alias("_bounds"))
+    sample = with_n.filter(unit < F.lit(float(sample_target)) / F.col("_n")).select(*by, first)
+    group = Window.partitionBy(*by)
+    ranked = sample.select(
+        *by, first,
+        F.row_number().over(group.orderBy(first)).alias("_r"),
+        F.count(F.lit(1)).over(group).alias("_m"),
+    )
+    step = F.greatest(F.floor(F.col("_m") / n_buckets), F.lit(1))
+    picked = ranked.filter(F.col("_r") % step == 0)
+    return picked.groupBy(*by).agg(F.sort_array(F.collect_list(first)).alias("_bounds"))
 
 
 def ordered_offsets(
@@ -134,3 +144,50 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, name: str = "rank")
     best = df.orderBy(*order_by).limit(k)
     w = Window.orderBy(*order_by)
     return best.withColumn(name, F.row_number().over(w))
+
+
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    qs: Sequence[float],
+    by: Sequence[str] = (),
+    names: Sequence[str] | None = None,
+    **kwargs,
+) -> DataFrame:
+    """Exact quantiles with linear interpolation (as SQL ``percentile``) per
+    ``by`` group, without gathering a group's values in one task.
+
+    Rows are counted per distinct value, prefix counts come from
+    :func:`ordered_offsets`, and each quantile is interpolated between the
+    values holding positions floor(h) and ceil(h), h = (n - 1) * q, picked by
+    an ordinary partial aggregate. NULL values are ignored; a group without
+    values is absent.
+    """
+    by = list(by)
+    names = list(names or [f"q{i}" for i in range(len(qs))])
+    counts = (
+        df.filter(F.col(value).isNotNull())
+        .groupBy(*by, F.col(value).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    cum = ordered_offsets(counts, ["_v"], ["_c"], by, **kwargs)
+    if by:
+        sizes = cum.groupBy(*by).agg(F.sum("_c").alias("_n"))
+        cum = cum.join(sizes, by)
+    else:
+        cum = cum.withColumn("_n", cum.agg(F.sum("_c")).scalar())
+    start, end = F.col("_c_before"), F.col("_c_before") + F.col("_c")
+    aggs = []
+    for i, q in enumerate(qs):
+        h = (F.col("_n") - 1) * float(q)
+        lo, hi = F.floor(h), F.ceil(h)
+        aggs += [
+            F.max(F.when((start <= lo) & (lo < end), F.col("_v"))).alias(f"_lo{i}"),
+            F.max(F.when((start <= hi) & (hi < end), F.col("_v"))).alias(f"_hi{i}"),
+            F.max(h - lo).alias(f"_f{i}"),
+        ]
+    agg = cum.groupBy(*by).agg(*aggs)
+    return agg.select(
+        *by,
+        *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(n) for i, n in enumerate(names)],
+    )

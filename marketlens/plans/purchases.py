@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import contingency_chi2, one_per_key, row_positions
+from marketlens.operators import contingency_chi2, exact_quantiles, one_per_key, row_positions
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
 
 # The item whose share of each day's purchases daily_purchase_activity tracks.
@@ -159,13 +159,16 @@ def payer_attribute_chi2(spark: SparkSession, src_dir: str) -> DataFrame:
 def purchase_amount_stats(spark: SparkSession, src_dir: str) -> DataFrame:
     """Distribution of purchase amounts, zeros included, and zero purchases."""
     tx = _transactions(spark, src_dir)
+    # The median spans the whole (largest) table: computed from prefix counts
+    # of distinct amounts, not in one task.
+    median = exact_quantiles(tx, "amount", [0.5], names=["m"]).select("m").scalar()
     return tx.agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum("amount").alias("total_amount"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         F.avg("amount").alias("mean_amount"),
-        F.percentile("amount", 0.5).alias("median_amount"),
+        median.alias("median_amount"),
         F.stddev_samp("amount").alias("stddev_amount"),
         F.count_if(F.col("amount") == 0).alias("zero_purchases"),
     ).withColumn("zero_share", ratio("zero_purchases", "purchases"))

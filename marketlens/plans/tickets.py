@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import mann_whitney, one_per_key, welch_ttest
+from marketlens.operators import exact_quantiles, mann_whitney, one_per_key, welch_ttest
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
 
 AUTUMN_START = dt.date(2025, 9, 1)
@@ -150,7 +150,7 @@ SELECT order_id, user_id, created_dt_msk, order_date, CAST(date_trunc('month', o
 def revenue_outlier_bounds(spark: SparkSession, src_dir: str) -> DataFrame:
     """Per currency, the 99th percentile of revenue and the orders above it."""
     v = valid_orders(spark, src_dir, roubles=False)
-    p99 = v.groupBy("currency_code").agg(F.percentile("revenue", 0.99).alias("p99"))
+    p99 = exact_quantiles(v, "revenue", [0.99], by=["currency_code"], names=["p99"])
     agg = v.join(p99, "currency_code").groupBy("currency_code").agg(
         F.count(F.lit(1)).alias("orders"),
         F.first("p99").alias("p99"),
@@ -215,14 +215,22 @@ def average_check_by_month_device(spark: SparkSession, src_dir: str) -> DataFram
     agg = v.rollup("month", "device_type_canonical").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("revenue_rub").alias("revenue_rub"),
-        F.percentile("revenue_rub", 0.5).alias("median_check"),
         F.sum("tickets_count").alias("_tickets"),
         F.grouping("month").alias("_gm"),
         F.grouping("device_type_canonical").alias("_gd"),
     )
-    return agg.filter(F.col("_gm") == 0).select(
-        "month",
-        F.when(F.col("_gd") == 1, F.lit("all")).otherwise(F.col("device_type_canonical")).alias("device"),
+    device = F.when(F.col("_gd") == 1, F.lit("all")).otherwise(F.col("device_type_canonical"))
+    # A month holds a large share of all orders: its median comes from
+    # prefix counts of distinct checks rather than one task's buffer.
+    # Each order counts under its device and under 'all'.
+    both = v.select(
+        "month", "revenue_rub",
+        F.explode(F.array(F.col("device_type_canonical"), F.lit("all"))).alias("device"),
+    )
+    medians = exact_quantiles(both, "revenue_rub", [0.5], by=["month", "device"], names=["median_check"])
+    out = agg.filter(F.col("_gm") == 0).withColumn("device", device).join(medians, ["month", "device"], "left")
+    return out.select(
+        "month", "device",
         "orders", "revenue_rub",
         ratio("revenue_rub", "orders").alias("avg_check"),
         "median_check",

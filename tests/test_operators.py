@@ -112,3 +112,18 @@ def test_category_breakdown_levels(spark):
     assert rows[(None, None, 2)] == (2, 6.0)
     assert rows[("a", None, 1)] == (1, 3.0)
     assert rows[("b", "x", 0)] == (1, 3.0)
+
+
+def test_exact_quantiles_match_percentile(spark):
+    from marketlens.operators import exact_quantiles
+    rng = random.Random(11)
+    rows = [(rng.choice("ab"), float(rng.randint(0, 30)) if rng.random() > 0.05 else None) for _ in range(2000)]
+    rows += [("c", 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.99], by=["g"], names=["a", "b", "c"],
+                                              n_buckets=6, sample_target=100).collect()}
+    ref = {r["g"]: r for r in df.groupBy("g").agg(F.percentile("v", [0.25, 0.5, 0.99]).alias("p")).collect()}
+    for g in "abc":
+        assert [got[g]["a"], got[g]["b"], got[g]["c"]] == pytest.approx(ref[g]["p"])
+    one = exact_quantiles(df.filter("g = 'a'"), "v", [0.5], names=["m"]).collect()[0]["m"]
+    assert one == pytest.approx(ref["a"]["p"][1])
