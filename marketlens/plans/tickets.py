@@ -4,10 +4,14 @@ ticket-sales service.
 A valid order is counted once per order id, belongs to a known show and has
 non-negative revenue. Orders in another currency are converted to roubles by
 the rate in force on the order date: the rate table becomes validity
-intervals ``[rate_date, next rate_date)`` and is broadcast (it holds one row
-per currency and working day, so its size is bounded by the calendar, not by
-the order volume); each order then finds its interval with an equi-join on
-the currency plus a range condition.
+intervals ``[rate_date, next rate_date)``, each closed interval is spelled
+out as one row per calendar day, and orders find their rate with an
+equi-join on (currency, day). A range condition would compare every order
+with every rate of its currency; the day key makes it one hash probe. The
+day table grows with the calendar, not with the orders, so Spark broadcasts
+it by its size estimate and falls back to a shuffled join beyond the
+threshold. Orders on or after a currency's last rate date take that rate
+from a table of one row per currency, which is always broadcast.
 """
 
 from __future__ import annotations
@@ -44,24 +48,41 @@ def rate_intervals(fx: DataFrame) -> DataFrame:
     ).withColumn("_valid_to", F.lead("rate_date").over(w))
 
 
+def daily_rates(fx: DataFrame) -> DataFrame:
+    """Roubles per unit for every currency and day of a closed interval."""
+    iv = rate_intervals(fx).filter(F.col("_valid_to") > F.col("rate_date"))
+    return iv.select(
+        F.col("_ccy").alias("_ccy_o"),
+        F.explode(F.sequence("rate_date", F.date_sub("_valid_to", 1))).alias("_day"),
+        (F.col("rate") / F.col("nominal")).alias("_day_factor"),
+    )
+
+
+def latest_rates(fx: DataFrame) -> DataFrame:
+    """The last published rate of each currency and its date."""
+    return fx.groupBy(F.lower("currency").alias("_ccy_o")).agg(
+        F.max("rate_date").alias("_last_date"),
+        F.max_by(F.col("rate") / F.col("nominal"), "rate_date").alias("_last_factor"),
+    )
+
+
 def to_roubles(orders: DataFrame, fx: DataFrame, cols=("revenue", "total")) -> DataFrame:
     """Add ``<col>_rub`` for each money column, by the rate in force on the
     order date (NULL when no rate was published yet)."""
-    iv = F.broadcast(rate_intervals(fx))
     o = orders.withColumn("_ccy_o", F.lower("currency_code")).withColumn(
         "_day", F.to_date("created_dt_msk")
     )
-    cond = (
-        (o["_ccy_o"] == iv["_ccy"])
-        & (o["_ccy_o"] != F.lit("rub"))
-        & (o["_day"] >= iv["rate_date"])
-        & (iv["_valid_to"].isNull() | (o["_day"] < iv["_valid_to"]))
+    j = o.join(daily_rates(fx), ["_ccy_o", "_day"], "left").join(
+        F.broadcast(latest_rates(fx)), "_ccy_o", "left"
+    )
+    factor = (
+        F.when(F.col("_ccy_o") == "rub", F.lit(1.0))
+        .when(F.col("_day") >= F.col("_last_date"), F.col("_last_factor"))
+        .otherwise(F.col("_day_factor"))
     )
-    j = o.join(iv, cond, "left")
-    factor = F.when(F.col("_ccy_o") == "rub", F.lit(1.0)).otherwise(F.col("rate") / F.col("nominal"))
     for c in cols:
         j = j.withColumn(f"{c}_rub", F.col(c) * factor)
-    return j.drop("_ccy_o", "_day", "_ccy", "rate_date", "nominal", "rate", "_valid_to")
+    return j.drop("_ccy_o", "_day", "_day_factor", "_last_date", "_last_factor")
 
 
 def _shows(spark: SparkSession, src_dir: str) -> DataFrame:

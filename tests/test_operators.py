@@ -127,3 +127,29 @@ def test_exact_quantiles_match_percentile(spark):
         assert [got[g]["a"], got[g]["b"], got[g]["c"]] == pytest.approx(ref[g]["p"])
     one = exact_quantiles(df.filter("g = 'a'"), "v", [0.5], names=["m"]).collect()[0]["m"]
     assert one == pytest.approx(ref["a"]["p"][1])
+
+
+def test_to_roubles_uses_rate_in_force(spark):
+    import datetime as dt
+
+    from marketlens.plans.tickets import to_roubles
+
+    # Made-up rates: Thursday, Friday, then Monday as the last published date.
+    fx = spark.createDataFrame(
+        [(dt.date(2025, 6, 5), "KZT", 100, 20.0), (dt.date(2025, 6, 6), "KZT", 100, 21.0),
+         (dt.date(2025, 6, 9), "KZT", 100, 22.0)],
+        "rate_date date, currency string, nominal int, rate double",
+    )
+    orders = spark.createDataFrame(
+        [(1, "kzt", dt.datetime(2025, 6, 4, 23, 0), 100.0),   # before the first rate
+         (2, "kzt", dt.datetime(2025, 6, 5, 0, 0), 100.0),    # first day of the first rate
+         (3, "kzt", dt.datetime(2025, 6, 8, 12, 0), 100.0),   # Sunday: Friday's rate
+         (4, "kzt", dt.datetime(2025, 6, 9, 10, 0), 100.0),   # last rate date
+         (5, "KZT", dt.datetime(2025, 7, 1, 10, 0), 100.0),   # after the last rate, upper case
+         (6, "rub", dt.datetime(2025, 6, 8, 10, 0), 100.0),
+         (7, "usd", dt.datetime(2025, 6, 8, 10, 0), 100.0),   # no rate for this currency
+         (8, None, dt.datetime(2025, 6, 8, 10, 0), 100.0)],
+        "order_id long, currency_code string, created_dt_msk timestamp_ntz, revenue double",
+    )
+    got = {r["order_id"]: r["revenue_rub"] for r in to_roubles(orders, fx, cols=("revenue",)).collect()}
+    assert got == {1: None, 2: 20.0, 3: 21.0, 4: 22.0, 5: 22.0, 6: 100.0, 7: None, 8: None}
