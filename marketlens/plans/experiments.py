@@ -187,6 +187,28 @@ SELECT group_name, step, event_name, users, users / n AS share_of_participants,
 """
 
 
+def ab_guardrail_metrics(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Guardrails of the main test per group, from the unit table:
+    participants, share with any event and with any login in the window,
+    and events and logins per participant. A treatment that lifts
+    conversion but drives users away shows here first."""
+    units = unit_table(spark, src_dir)
+    return units.groupBy("group_name").agg(
+        F.count(F.lit(1)).alias("participants"),
+        ratio(F.count_if(F.col("events") > 0), F.count(F.lit(1))).alias("active_share"),
+        ratio(F.count_if(F.col("login") > 0), F.count(F.lit(1))).alias("login_share"),
+        F.avg("events").alias("events_per_participant"),
+        F.avg("login").alias("logins_per_participant"),
+    )
+
+
+AB_GUARDRAIL_METRICS_SQL = MAIN_TEST_UNITS_CTE + """
+SELECT group_name, count(*) AS participants, count(*) FILTER (WHERE events > 0) / count(*) AS active_share,
+       count(*) FILTER (WHERE login > 0) / count(*) AS login_share, avg(events) AS events_per_participant,
+       avg(login) AS logins_per_participant FROM u GROUP BY 1
+"""
+
+
 def ab_conversion_ztest(spark: SparkSession, src_dir: str) -> DataFrame:
     """Two-proportion z test per funnel step: does B convert better than A?"""
     units = unit_table(spark, src_dir)

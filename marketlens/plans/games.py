@@ -399,3 +399,37 @@ SELECT a.platform, a.year_of_release, a.sales, p.sales AS prev_sales, a.sales -
        CAST(a.sales AS DOUBLE) / nullif(CAST(p.sales AS DOUBLE), 0) - 1 AS growth
 FROM py a LEFT JOIN py p ON p.platform = a.platform AND p.year_of_release = a.year_of_release - 1
 """
+
+
+def platform_genre_profitability(
+    spark: SparkSession, src_dir: str, from_year: int = RECENT_FROM_YEAR
+) -> DataFrame:
+    """Per platform and genre, over releases from ``from_year`` on: releases,
+    total, mean and median sales per release.
+
+    The median says what a typical new game sells on a pair; a total made by
+    a few hits does not. Pairs are ranked by median, then total sales.
+    """
+    rel = _releases(spark, src_dir).filter(F.col("year_of_release") >= from_year)
+    agg = rel.withColumn("genre", _genre()).groupBy("platform", "genre").agg(
+        F.count(F.lit(1)).alias("releases"),
+        _dsum("sales").alias("total_sales"),
+        F.avg(F.col("sales").cast("double")).alias("mean_sales"),
+        F.percentile(F.col("sales").cast("double"), 0.5).alias("median_sales"),
+    )
+    # One row per platform and genre pair: a small table, ranked in one task.
+    order = Window.orderBy(
+        F.col("median_sales").desc(), F.col("total_sales").desc(),
+        F.col("platform").asc_nulls_last(), F.col("genre").asc(),
+    )
+    return agg.withColumn("rank", F.row_number().over(order))
+
+
+PLATFORM_GENRE_PROFITABILITY_SQL = """
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases),
+g AS (SELECT platform, coalesce(lower(trim(regexp_replace(genre, '\\s+', ' ', 'g'))), 'unknown') AS genre,
+             na_sales + eu_sales + jp_sales + other_sales AS s FROM d WHERE year_of_release >= 2014),
+a AS (SELECT platform, genre, count(*) AS releases, sum(s) AS total_sales, avg(CAST(s AS DOUBLE)) AS mean_sales,
+             quantile_cont(CAST(s AS DOUBLE), 0.5) AS median_sales FROM g GROUP BY 1, 2)
+SELECT *, row_number() OVER (ORDER BY median_sales DESC, total_sales DESC, platform ASC NULLS LAST, genre) AS rank FROM a
+"""

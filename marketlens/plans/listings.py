@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
+    band,
     column_profile as profile_columns,
     correlation_pairs,
     describe_numeric,
@@ -266,6 +267,36 @@ SELECT 'total', count(*), count(days_exposition) / count(*), quantile_cont(last_
 """
 
 
+# Room-count groups, [low, high): 0 (studios and open plans), 1, 2, 3, then 4 and more.
+ROOM_EDGES = (1, 2, 3, 4)
+ROOM_LABELS = ("0", "1", "2", "3", "4+")
+
+
+def listing_price_by_rooms_zone(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per zone (city or rest of region) and room-count group: listings,
+    median price, median area and median price per m²."""
+    lst = _listings(spark, src_dir).select(
+        zone().alias("zone"), band(F.col("rooms"), ROOM_EDGES, ROOM_LABELS).alias("rooms_group"),
+        "last_price", "total_area", ppm().alias("_ppm"),
+    )
+    return lst.groupBy("zone", "rooms_group").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.percentile("last_price", 0.5).alias("median_price"),
+        F.percentile("total_area", 0.5).alias("median_area"),
+        F.percentile("_ppm", 0.5).alias("median_ppm"),
+    )
+
+
+LISTING_PRICE_BY_ROOMS_ZONE_SQL = """
+WITH l AS (SELECT CASE WHEN locality_name = 'Невоград' THEN 'city' ELSE 'region' END AS zone,
+                  CASE WHEN rooms IS NULL THEN 'unknown' WHEN rooms < 1 THEN '0' WHEN rooms < 2 THEN '1'
+                       WHEN rooms < 3 THEN '2' WHEN rooms < 4 THEN '3' ELSE '4+' END AS rooms_group,
+                  last_price, total_area, last_price / nullif(total_area, 0) AS ppm FROM listings)
+SELECT zone, rooms_group, count(*) AS listings, quantile_cont(last_price, 0.5) AS median_price,
+       quantile_cont(total_area, 0.5) AS median_area, quantile_cont(ppm, 0.5) AS median_ppm FROM l GROUP BY 1, 2
+"""
+
+
 def market_seasonality(spark: SparkSession, src_dir: str) -> DataFrame:
     """Listings opened and closed per zone and calendar month, with ranks."""
     lst = _listings(spark, src_dir)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import contingency_chi2, exact_quantiles, one_per_key, row_positions
+from marketlens.operators import band, contingency_chi2, exact_quantiles, one_per_key, row_positions
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
 
 # The item whose share of each day's purchases daily_purchase_activity tracks.
@@ -142,6 +142,39 @@ SELECT character_class, 'all', count(*), count(*) FILTER (WHERE payer = 1),
 """
 
 
+# Character level bands, [low, high): "1-9" up to "50-59", then "60+".
+LEVEL_EDGES = (10, 20, 30, 40, 50, 60)
+LEVEL_LABELS = ("1-9", "10-19", "20-29", "30-39", "40-49", "50-59", "60+")
+
+
+def payer_level_profile(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Payer share per band of character level, with each band's share of
+    all players and mean level: whether players who level up pay more."""
+    p = _players(spark, src_dir).withColumn("level_band", band(F.col("level"), LEVEL_EDGES, LEVEL_LABELS))
+    agg = p.groupBy("level_band").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.count_if(_is_payer()).alias("payers"),
+        F.avg("level").alias("mean_level"),
+    )
+    # A handful of band rows: the all-band total is a window over them.
+    total = F.sum("players").over(Window.partitionBy())
+    return agg.select(
+        "level_band", "players", "payers",
+        ratio("payers", "players").alias("payer_share"),
+        ratio(F.col("players"), total).alias("player_share"),
+        "mean_level",
+    )
+
+
+PAYER_LEVEL_PROFILE_SQL = """
+WITH b AS (SELECT CASE WHEN level IS NULL THEN 'unknown' WHEN level < 10 THEN '1-9' WHEN level < 20 THEN '10-19'
+                       WHEN level < 30 THEN '20-29' WHEN level < 40 THEN '30-39' WHEN level < 50 THEN '40-49'
+                       WHEN level < 60 THEN '50-59' ELSE '60+' END AS level_band, level, payer FROM players),
+a AS (SELECT level_band, count(*) AS players, count(*) FILTER (WHERE payer = 1) AS payers, avg(level) AS mean_level FROM b GROUP BY 1)
+SELECT level_band, players, payers, payers / players AS payer_share, players / sum(players) OVER () AS player_share, mean_level FROM a
+"""
+
+
 def payer_attribute_chi2(spark: SparkSession, src_dir: str) -> DataFrame:
     """Chi-square test of independence of paying from race, class and server."""
     p = _players(spark, src_dir)

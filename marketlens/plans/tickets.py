@@ -556,3 +556,47 @@ a AS (SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS month
 SELECT cohort, months_since, max(active_users) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort) AS cohort_users, active_users,
        active_users / max(active_users) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort) AS retention FROM a
 """
+
+
+def event_city_concentration(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per region and month: orders, cities with orders, the top city by
+    orders (ties to the first name), its share of the region's orders, and
+    the change of that share from the region's previous calendar month.
+
+    Orders are counted per (region, month, city) first, so the windows run
+    over those few rows, not over orders.
+    """
+    v = valid_orders(spark, src_dir, roubles=False).withColumn("month", month_start("created_dt_msk"))
+    per_city = v.groupBy("region_name", "month", "city_name").agg(F.count(F.lit(1)).alias("orders"))
+    rm = Window.partitionBy("region_name", "month")
+    top = F.row_number().over(rm.orderBy(F.col("orders").desc(), F.col("city_name").asc_nulls_last()))
+    ranked = per_city.select(
+        "region_name", "month", "city_name", "orders",
+        F.sum("orders").over(rm).alias("region_orders"),
+        F.count(F.lit(1)).over(rm).alias("cities"),
+        top.alias("_r"),
+    ).filter(F.col("_r") == 1)
+    share = ratio("orders", "region_orders")
+    by_month = Window.partitionBy("region_name").orderBy("month")
+    prev_share = F.when(
+        F.lag("month").over(by_month) == F.add_months("month", -1), F.lag(share).over(by_month)
+    )
+    out = ranked.select(
+        "region_name", "month",
+        F.col("region_orders").alias("orders"), "cities",
+        F.col("city_name").alias("top_city"), F.col("orders").alias("top_city_orders"),
+        share.alias("top_city_share"), prev_share.alias("prev_top_city_share"),
+    )
+    return out.withColumn("share_change", F.col("top_city_share") - F.col("prev_top_city_share"))
+
+
+EVENT_CITY_CONCENTRATION_SQL = VALID_ORDERS_CTE + """,
+c AS (SELECT region_name, CAST(date_trunc('month', order_date) AS DATE) AS month, city_name, count(*) AS orders FROM v GROUP BY 1, 2, 3),
+r AS (SELECT *, sum(orders) OVER (PARTITION BY region_name, month) AS region_orders,
+             count(*) OVER (PARTITION BY region_name, month) AS cities,
+             row_number() OVER (PARTITION BY region_name, month ORDER BY orders DESC, city_name ASC NULLS LAST) AS rn FROM c),
+t AS (SELECT region_name, month, region_orders AS orders, cities, city_name AS top_city, orders AS top_city_orders,
+             orders / region_orders AS top_city_share FROM r WHERE rn = 1)
+SELECT t.*, p.top_city_share AS prev_top_city_share, t.top_city_share - p.top_city_share AS share_change
+FROM t LEFT JOIN t p ON p.region_name IS NOT DISTINCT FROM t.region_name AND p.month = t.month - INTERVAL 1 MONTH
+"""
