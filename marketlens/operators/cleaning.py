@@ -42,32 +42,42 @@ def impute_by_group(
 
 
 def iqr_bounds(
-    df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5
+    df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5,
+    quantiles: tuple[float, float] | None = None,
 ) -> DataFrame:
-    """Per group: rows, q1, q3 and the fences q1 - k*IQR, q3 + k*IQR."""
-    q = F.percentile(col, [0.25, 0.75])
+    """Per group: rows, q1, q3 and the fences q1 - k*IQR, q3 + k*IQR.
+
+    With ``quantiles=(lo, hi)`` the fences are those two quantiles instead
+    (``q1`` and ``q3`` then hold them too).
+    """
+    q = F.percentile(col, list(quantiles or (0.25, 0.75)))
     agg = df.groupBy(*by).agg(F.count(col).alias("rows"), q.alias("_q"))
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    return agg.select(
-        *by, "rows", q1.alias("q1"), q3.alias("q3"),
-        (q1 - k * (q3 - q1)).alias("low"), (q3 + k * (q3 - q1)).alias("high"),
-    )
+    if quantiles is None:
+        low, high = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+    else:
+        low, high = q1, q3
+    return agg.select(*by, "rows", q1.alias("q1"), q3.alias("q3"), low.alias("low"), high.alias("high"))
 
 
 def filter_iqr(
-    df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5
+    df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5,
+    quantiles: tuple[float, float] | None = None, keep_nulls: bool = False,
 ) -> DataFrame:
-    """Keep rows whose ``col`` lies within the group's IQR fences, inclusive;
-    adds ``low`` and ``high``."""
+    """Keep rows whose ``col`` lies within the group's fences, inclusive;
+    adds ``low`` and ``high``. Fences are the IQR fences, or two quantiles
+    when ``quantiles`` is given. Rows with NULL ``col`` are kept only with
+    ``keep_nulls``."""
     by = list(by)
-    bounds = iqr_bounds(df, col, by, k).select(*by, "low", "high")
+    bounds = iqr_bounds(df, col, by, k, quantiles).select(*by, "low", "high")
     if by:
         joined = _null_safe_join(df, bounds, by)
     else:
         joined = df.withColumn("low", bounds.select("low").scalar()).withColumn(
             "high", bounds.select("high").scalar()
         )
-    return joined.filter(F.col(col).between(F.col("low"), F.col("high")))
+    inside = F.col(col).between(F.col("low"), F.col("high"))
+    return joined.filter(inside | F.col(col).isNull() if keep_nulls else inside)
 
 
 def snake_case(name: str) -> str:

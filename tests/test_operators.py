@@ -153,3 +153,31 @@ def test_to_roubles_uses_rate_in_force(spark):
     )
     got = {r["order_id"]: r["revenue_rub"] for r in to_roubles(orders, fx, cols=("revenue",)).collect()}
     assert got == {1: None, 2: 20.0, 3: 21.0, 4: 22.0, 5: 22.0, 6: 100.0, 7: None, 8: None}
+
+
+def test_filter_iqr_fences_quantiles_and_nulls(spark):
+    from marketlens.operators import filter_iqr
+
+    vals = [float(v) for v in range(1, 21)] + [1000.0]
+    rows = [("a", v) for v in vals] + [("a", None), (None, 5.0), (None, 6.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+
+    def percentile(xs, q):
+        xs = sorted(xs)
+        h = (len(xs) - 1) * q
+        lo = int(h)
+        return xs[lo] + (h - lo) * (xs[min(lo + 1, len(xs) - 1)] - xs[lo])
+
+    q1, q3 = percentile(vals, 0.25), percentile(vals, 0.75)
+    low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    kept = sorted(r["x"] for r in filter_iqr(df, "x", ["g"]).filter(F.col("g") == "a").collect())
+    assert kept == [v for v in sorted(vals) if low <= v <= high]
+    assert 1000.0 not in kept
+    # The NULL group is its own group and keeps both of its values.
+    assert filter_iqr(df, "x", ["g"]).filter(F.col("g").isNull()).count() == 2
+
+    lo, hi = percentile(vals, 0.1), percentile(vals, 0.9)
+    between = filter_iqr(df, "x", ["g"], quantiles=(0.1, 0.9), keep_nulls=True).filter(F.col("g") == "a")
+    got = [r["x"] for r in between.collect()]
+    assert sorted(v for v in got if v is not None) == [v for v in sorted(vals) if lo <= v <= hi]
+    assert got.count(None) == 1
