@@ -27,7 +27,9 @@ from marketlens.operators.hypothesis import (
     welch_ttest,
 )
 from marketlens.operators.ordering import (
+    add_quantiles,
     exact_quantiles,
+    grouped_quantiles,
     ordered_offsets,
     row_positions,
     top_k,
@@ -41,5 +43,5 @@ __all__ = [
     "column_profile", "correlation_pairs", "describe_numeric", "histogram", "pearson",
     "contingency_chi2", "holm_adjust", "mann_whitney", "proportion_ztest_columns",
     "sample_size_two_proportions", "welch_columns", "welch_ttest",
-    "exact_quantiles", "ordered_offsets", "row_positions", "top_k", "top_k_per_group", "value_rank",
+    "add_quantiles", "exact_quantiles", "grouped_quantiles", "ordered_offsets", "row_positions", "top_k", "top_k_per_group", "value_rank",
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.text import normalize_text
+from marketlens.operators.ordering import add_quantiles, grouped_quantiles
 
 
 def _null_safe_join(df: DataFrame, other: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -31,11 +32,13 @@ def impute_by_group(
     """Fill NULLs of ``col`` with the group's median, else the overall median.
 
     Medians interpolate linearly over the non-NULL values. ``flag`` marks the
-    filled rows. Group medians are one row per group, joined back null-safely.
+    filled rows. Group medians are one row per group, joined back null-safely;
+    both they and the overall median are exact without gathering a group's
+    values in one task.
     """
     by = list(by)
-    medians = df.groupBy(*by).agg(F.percentile(col, 0.5).alias("_gm"))
-    overall = df.agg(F.percentile(col, 0.5)).scalar()
+    medians = grouped_quantiles(df, by, [("_gm", col, 0.5)])
+    overall = grouped_quantiles(df, [], [("_om", col, 0.5)]).select("_om").scalar()
     out = _null_safe_join(df, medians, by)
     return out.withColumn(flag, F.col(col).isNull() & F.coalesce(F.col("_gm"), overall).isNotNull()) \
         .withColumn(col, F.coalesce(F.col(col), F.col("_gm"), overall)).drop("_gm")
@@ -50,9 +53,10 @@ def iqr_bounds(
     With ``quantiles=(lo, hi)`` the fences are those two quantiles instead
     (``q1`` and ``q3`` then hold them too).
     """
-    q = F.percentile(col, list(quantiles or (0.25, 0.75)))
-    agg = df.groupBy(*by).agg(F.count(col).alias("rows"), q.alias("_q"))
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+    lo, hi = quantiles or (0.25, 0.75)
+    rows = df.groupBy(*by).agg(F.count(col).alias("rows"))
+    agg = add_quantiles(rows, df, by, [("_q1", col, lo), ("_q3", col, hi)])
+    q1, q3 = F.col("_q1"), F.col("_q3")
     if quantiles is None:
         low, high = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
     else:

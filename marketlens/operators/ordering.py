@@ -26,6 +26,19 @@ from marketlens.session import materialize
 
 DEFAULT_BUCKETS = 256
 DEFAULT_SAMPLE = 200_000
+# Most distinct values of one group that exact_quantiles gathers in one task.
+GATHER_LIMIT = 1_000_000
+
+
+
+def _join_by(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL, so a NULL group stays a group."""
+    keys = list(keys)
+    r = right.select(
+        *[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys]
+    )
+    cond = [left[k].eqNullSafe(r[f"_rk_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
 def _bounds(df, first, by, n_buckets, sample_target):
@@ -33,7 +46,7 @@ def _bounds(df, first, by, n_buckets, sample_target):
     at most about ``sample_target`` rows per group (exact and repeatable)."""
     if by:
         counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-        with_n = df.join(counts, list(by))
+        with_n = _join_by(df, counts, by)
     else:
         with_n = df.withColumn("_n", df.agg(F.count(F.lit(1))).scalar())
     unit = F.xxhash64(first, *by).bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(0x80000000))
@@ -56,6 +69,7 @@ def ordered_offsets(
     by: Sequence[str] = (),
     n_buckets: int = DEFAULT_BUCKETS,
     sample_target: int = DEFAULT_SAMPLE,
+    stable_input: bool = False,
 ) -> DataFrame:
     """Add ``<w>_before``: the sum of ``w`` over rows of the same ``by`` group
     that come strictly before the row in ``order_cols`` order.
@@ -67,11 +81,13 @@ def ordered_offsets(
     by = list(by)
     first = order_cols[0]
     # The input is read four times below (group sizes, sample, bucket totals,
-    # rows); computing it once keeps those reads cheap and consistent.
-    df = materialize(df)
+    # rows); computing it once keeps those reads cheap and consistent. A
+    # caller that has already written it passes ``stable_input``.
+    if not stable_input:
+        df = materialize(df)
     bounds = _bounds(df.select(*by, first), first, by, n_buckets, sample_target)
     if by:
-        df2 = df.join(bounds, by, "left")
+        df2 = _join_by(df, bounds, by, "left")
     else:
         df2 = df.withColumn("_bounds", bounds.select("_bounds").scalar())
     bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(first))), F.lit(0))
@@ -88,7 +104,7 @@ def ordered_offsets(
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    out = df2.join(offsets, by + ["_bucket"])
+    out = _join_by(df2, offsets, by + ["_bucket"])
     for w in weights:
         out = out.withColumn(
             f"{w}_before", F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(within), F.lit(0))
@@ -152,12 +168,17 @@ def exact_quantiles(
     qs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
+    gather_limit: int = GATHER_LIMIT,
     **kwargs,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation (as SQL ``percentile``) per
-    ``by`` group, without gathering a group's values in one task.
+    ``by`` group, without gathering a large group's values in one task.
 
-    Rows are counted per distinct value, prefix counts come from
+    Rows are first counted per distinct value and the counts written once.
+    One small job then finds the most distinct values any group has. If that
+    is at most ``gather_limit``, Spark's ``percentile`` weighted by the
+    counts finishes in one aggregate that holds at most that many values per
+    group. Wider groups take the distributed path: prefix counts come from
     :func:`ordered_offsets`, and each quantile is interpolated between the
     values holding positions floor(h) and ceil(h), h = (n - 1) * q, picked by
     an ordinary partial aggregate. NULL values are ignored; a group without
@@ -165,15 +186,23 @@ def exact_quantiles(
     """
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(qs))])
-    counts = (
+    counts = materialize(
         df.filter(F.col(value).isNotNull())
         .groupBy(*by, F.col(value).cast("double").alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    cum = ordered_offsets(counts, ["_v"], ["_c"], by, **kwargs)
+    if by:
+        widest = counts.groupBy(*by).count().agg(F.max("count")).first()[0]
+    else:
+        widest = counts.count()
+    if (widest or 0) <= gather_limit:
+        p = F.percentile("_v", [float(q) for q in qs], F.col("_c"))
+        agg = counts.groupBy(*by).agg(p.alias("_p"))
+        return agg.select(*by, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    cum = ordered_offsets(counts, ["_v"], ["_c"], by, stable_input=True, **kwargs)
     if by:
         sizes = cum.groupBy(*by).agg(F.sum("_c").alias("_n"))
-        cum = cum.join(sizes, by)
+        cum = _join_by(cum, sizes, by)
     else:
         cum = cum.withColumn("_n", cum.agg(F.sum("_c")).scalar())
     start, end = F.col("_c_before"), F.col("_c_before") + F.col("_c")
@@ -191,3 +220,64 @@ def exact_quantiles(
         *by,
         *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(n) for i, n in enumerate(names)],
     )
+
+
+def grouped_quantiles(
+    df: DataFrame,
+    by: Sequence[str],
+    specs: Sequence[tuple[str, Column | str, float]],
+    **kwargs,
+) -> DataFrame:
+    """Exact quantiles of several measures per ``by`` group in one pass.
+
+    ``specs`` holds (output name, measure, q). The measures are unpivoted to
+    (measure, value) rows and go through one :func:`exact_quantiles` keyed by
+    group and measure, so a group holding most of the rows, or a measure with
+    as many distinct values as rows, is still spread over many tasks. Then
+    the few result rows are pivoted back: one row per group that has a value
+    in some measure; a measure without values in a group gives NULL.
+    """
+    by = list(by)
+    keys: list[str] = []
+    measures: list[Column | str] = []
+    index: list[int] = []
+    for _, col, _ in specs:
+        key = col if isinstance(col, str) else str(col)
+        if key not in keys:
+            keys.append(key)
+            measures.append(col)
+        index.append(keys.index(key))
+    qs = sorted({float(q) for _, _, q in specs})
+    long = df.select(
+        *by,
+        F.inline(F.array(*[
+            F.struct(F.lit(i).alias("_measure"), (F.col(m) if isinstance(m, str) else m).cast("double").alias("_value"))
+            for i, m in enumerate(measures)
+        ])),
+    )
+    names = [f"_q{i}" for i in range(len(qs))]
+    q = exact_quantiles(long, "_value", qs, by=by + ["_measure"], names=names, **kwargs)
+    return q.groupBy(*by).agg(*[
+        F.max(F.when(F.col("_measure") == i, F.col(names[qs.index(float(qv))]))).alias(name)
+        for (name, _, qv), i in zip(specs, index)
+    ])
+
+
+
+def add_quantiles(
+    agg: DataFrame,
+    df: DataFrame,
+    by: Sequence[str],
+    specs: Sequence[tuple[str, Column | str, float]],
+    **kwargs,
+) -> DataFrame:
+    """``agg`` (one row per ``by`` group) with the exact quantiles of
+    :func:`grouped_quantiles` over ``df`` added as columns; NULL group keys
+    match, and a group without values gets NULL."""
+    by = list(by)
+    q = grouped_quantiles(df, by, specs, **kwargs)
+    if not by:
+        for name, _, _ in specs:
+            agg = agg.withColumn(name, q.select(name).scalar())
+        return agg
+    return _join_by(agg, q, by, "left")

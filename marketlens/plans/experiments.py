@@ -17,6 +17,7 @@ from marketlens.functions import chi2_sf
 from marketlens.operators import (
     contingency_chi2,
     distinct_rows,
+    grouped_quantiles,
     holm_adjust,
     mann_whitney,
     proportion_ztest_columns,
@@ -287,12 +288,12 @@ SELECT *, max(conversion) FILTER (WHERE group_name = 'B') OVER (PARTITION BY day
 
 
 def _buyer_percentiles(units: DataFrame) -> DataFrame:
+    """One row: buyers' 95th and 99th percentiles of purchases (``_qp``) and
+    revenue (``_qr``), exact and spread over tasks."""
     buyers = units.filter(F.col("purchases") > 0)
-    return buyers.agg(
-        F.count(F.lit(1)).alias("buyers"),
-        F.percentile("purchases", [0.95, 0.99]).alias("_qp"),
-        F.percentile("revenue", [0.95, 0.99]).alias("_qr"),
-    )
+    specs = [("_p95", "purchases", 0.95), ("_p99", "purchases", 0.99), ("_r95", "revenue", 0.95), ("_r99", "revenue", 0.99)]
+    q = grouped_quantiles(buyers, [], specs)
+    return q.select(F.array("_p95", "_p99").alias("_qp"), F.array("_r95", "_r99").alias("_qr"))
 
 
 def ab_anomaly_users(spark: SparkSession, src_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
+    add_quantiles,
     band,
     column_profile as profile_columns,
     correlation_pairs,
@@ -124,11 +125,14 @@ FROM l WHERE last_price >= 100000 AND total_area >= 10 AND locality_name IS NOT
 
 def locality_price_top10(spark: SparkSession, src_dir: str, k: int = 10) -> DataFrame:
     """The localities with most listings and their price per square metre."""
-    lst = _listings(spark, src_dir).filter(F.col("locality_name").isNotNull())
-    agg = lst.groupBy(locality().alias("locality")).agg(
-        F.count(F.lit(1)).alias("listings"), F.avg(ppm()).alias("mean_ppm"), F.percentile(ppm(), 0.5).alias("median_ppm")
+    lst = _listings(spark, src_dir).filter(F.col("locality_name").isNotNull()).select(
+        locality().alias("locality"), ppm().alias("_ppm")
     )
+    agg = lst.groupBy("locality").agg(F.count(F.lit(1)).alias("listings"), F.avg("_ppm").alias("mean_ppm"))
     best = top_k(agg, [F.col("listings").desc(), F.col("locality").asc()], k)
+    # Medians only for the k localities kept: a k-row semi join first.
+    kept = lst.join(best.select("locality"), "locality", "left_semi")
+    best = add_quantiles(best, kept, ["locality"], [("median_ppm", "_ppm", 0.5)])
     return best.select("rank", "locality", "listings", "mean_ppm", "median_ppm")
 
 
@@ -157,11 +161,10 @@ FROM (VALUES ('total_area'), ('living_area'), ('kitchen_area'), ('rooms')) f(fac
 
 def price_by_floor_type(spark: SparkSession, src_dir: str) -> DataFrame:
     """Median price and price per m² on the first, last and other floors."""
-    lst = _listings(spark, src_dir)
-    return lst.groupBy(floor_type().alias("floor_type")).agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.percentile("last_price", 0.5).alias("median_price"),
-        F.percentile(ppm(), 0.5).alias("median_ppm"),
+    lst = _listings(spark, src_dir).select(floor_type().alias("floor_type"), "last_price", ppm().alias("_ppm"))
+    agg = lst.groupBy("floor_type").agg(F.count(F.lit(1)).alias("listings"))
+    return add_quantiles(
+        agg, lst, ["floor_type"], [("median_price", "last_price", 0.5), ("median_ppm", "_ppm", 0.5)]
     )
 
 
@@ -180,10 +183,9 @@ def price_by_publication_time(spark: SparkSession, src_dir: str) -> DataFrame:
         "last_price", ppm().alias("_ppm"),
         F.inline(F.array(*[F.struct(F.lit(u).alias("unit"), v.cast("int").alias("value")) for u, v in units])),
     )
-    return long.groupBy("unit", "value").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.percentile("last_price", 0.5).alias("median_price"),
-        F.percentile("_ppm", 0.5).alias("median_ppm"),
+    agg = long.groupBy("unit", "value").agg(F.count(F.lit(1)).alias("listings"))
+    return add_quantiles(
+        agg, long, ["unit", "value"], [("median_price", "last_price", 0.5), ("median_ppm", "_ppm", 0.5)]
     )
 
 
@@ -202,10 +204,10 @@ def days_on_market_profile(spark: SparkSession, src_dir: str) -> DataFrame:
         ppm().alias("_ppm"), "days_exposition",
     )
     agg = lst.groupBy("zone", "band").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.percentile("_ppm", 0.5).alias("median_ppm"),
-        F.avg("days_exposition").alias("mean_days"),
-        F.percentile("days_exposition", 0.5).alias("median_days"),
+        F.count(F.lit(1)).alias("listings"), F.avg("days_exposition").alias("mean_days")
+    )
+    agg = add_quantiles(
+        agg, lst, ["zone", "band"], [("median_ppm", "_ppm", 0.5), ("median_days", "days_exposition", 0.5)]
     )
     share = ratio(F.col("listings"), F.sum("listings").over(Window.partitionBy("zone")))
     return agg.select("zone", "band", "listings", share.alias("zone_share"), "median_ppm", "mean_days", "median_days")
@@ -242,19 +244,18 @@ SELECT CAST(floor(city_centers_nearest / 1000 + 0.5) AS INTEGER) AS km, count(*)
 def market_summary(spark: SparkSession, src_dir: str) -> DataFrame:
     """City, rest of region and total: listings, share closed, median price,
     area and price per m²."""
-    lst = _listings(spark, src_dir).withColumn("zone", zone())
-    agg = lst.rollup("zone").agg(
+    # Each listing counts under its zone and under 'total'.
+    lst = _listings(spark, src_dir).select(
+        F.explode(F.array(zone(), F.lit("total"))).alias("zone"),
+        "days_exposition", "last_price", "total_area", ppm().alias("_ppm"),
+    )
+    agg = lst.groupBy("zone").agg(
         F.count(F.lit(1)).alias("listings"),
         ratio(F.count("days_exposition"), F.count(F.lit(1))).alias("closed_share"),
-        F.percentile("last_price", 0.5).alias("median_price"),
-        F.percentile("total_area", 0.5).alias("median_area"),
-        F.percentile(ppm(), 0.5).alias("median_ppm"),
-        F.grouping("zone").alias("_g"),
-    )
-    return agg.select(
-        F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("zone")).alias("zone"),
-        "listings", "closed_share", "median_price", "median_area", "median_ppm",
     )
+    specs = [("median_price", "last_price", 0.5), ("median_area", "total_area", 0.5), ("median_ppm", "_ppm", 0.5)]
+    out = add_quantiles(agg, lst, ["zone"], specs)
+    return out.select("zone", "listings", "closed_share", "median_price", "median_area", "median_ppm")
 
 
 MARKET_SUMMARY_SQL = """
@@ -279,12 +280,9 @@ def listing_price_by_rooms_zone(spark: SparkSession, src_dir: str) -> DataFrame:
         zone().alias("zone"), band(F.col("rooms"), ROOM_EDGES, ROOM_LABELS).alias("rooms_group"),
         "last_price", "total_area", ppm().alias("_ppm"),
     )
-    return lst.groupBy("zone", "rooms_group").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.percentile("last_price", 0.5).alias("median_price"),
-        F.percentile("total_area", 0.5).alias("median_area"),
-        F.percentile("_ppm", 0.5).alias("median_ppm"),
-    )
+    agg = lst.groupBy("zone", "rooms_group").agg(F.count(F.lit(1)).alias("listings"))
+    specs = [("median_price", "last_price", 0.5), ("median_area", "total_area", 0.5), ("median_ppm", "_ppm", 0.5)]
+    return add_quantiles(agg, lst, ["zone", "rooms_group"], specs)
 
 
 LISTING_PRICE_BY_ROOMS_ZONE_SQL = """

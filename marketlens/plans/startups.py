@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_text
-from marketlens.operators import iqr_bounds, one_per_key
+from marketlens.operators import add_quantiles, iqr_bounds, one_per_key
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
 
 MIN_ROUNDS_PER_YEAR = 10
@@ -108,14 +108,16 @@ FROM startups s LEFT JOIN c USING (company_id)
 
 def funding_by_year(spark: SparkSession, src_dir: str, min_rounds: int = MIN_ROUNDS_PER_YEAR) -> DataFrame:
     """Rounds, median and total raised and zero rounds per year."""
-    r = _rounds(spark, src_dir).filter(F.col("funded_at").isNotNull())
-    agg = r.groupBy(F.year("funded_at").alias("year")).agg(
+    r = _rounds(spark, src_dir).filter(F.col("funded_at").isNotNull()).withColumn("year", F.year("funded_at"))
+    agg = r.groupBy("year").agg(
         F.count(F.lit(1)).alias("rounds"),
-        F.percentile("raised_amount", 0.5).alias("median_raised"),
         F.sum("raised_amount").alias("total_raised"),
         F.count_if(_zero_or_null()).alias("zero_rounds"),
+    ).filter(F.col("rounds") >= min_rounds)
+    agg = add_quantiles(agg, r, ["year"], [("median_raised", "raised_amount", 0.5)])
+    return agg.select(
+        "year", "rounds", "median_raised", "total_raised", "zero_rounds", ratio("zero_rounds", "rounds").alias("zero_share")
     )
-    return agg.filter(F.col("rounds") >= min_rounds).withColumn("zero_share", ratio("zero_rounds", "rounds"))
 
 
 FUNDING_BY_YEAR_SQL = """
@@ -130,12 +132,15 @@ FROM r GROUP BY 1 HAVING count(*) >= 10
 def funding_by_sector_year(spark: SparkSession, src_dir: str) -> DataFrame:
     """Funding per sector and year with growth on the previous calendar year."""
     s = _startups(spark, src_dir).select("company_id", sector().alias("sector"))
-    r = _rounds(spark, src_dir).filter(F.col("funded_at").isNotNull()).join(s, "company_id")
-    agg = r.groupBy("sector", F.year("funded_at").alias("year")).agg(
+    r = (
+        _rounds(spark, src_dir).filter(F.col("funded_at").isNotNull()).join(s, "company_id")
+        .withColumn("year", F.year("funded_at"))
+    )
+    agg = r.groupBy("sector", "year").agg(
         F.count(F.lit(1)).alias("rounds"),
         F.sum(F.coalesce("raised_amount", F.lit(0.0))).alias("total_raised"),
-        F.percentile("raised_amount", 0.5).alias("median_raised"),
     )
+    agg = add_quantiles(agg, r, ["sector", "year"], [("median_raised", "raised_amount", 0.5)])
     w = Window.partitionBy("sector").orderBy("year")
     prev_year, prev_total = F.lag("year").over(w), F.lag("total_raised").over(w)
     growth = F.when((prev_year == F.col("year") - 1) & (prev_total != 0), F.col("total_raised") / prev_total - 1)
@@ -154,14 +159,17 @@ SELECT a.*, a.total_raised / nullif(p.total_raised, 0) - 1 AS growth FROM a LEFT
 def round_type_profile(spark: SparkSession, src_dir: str) -> DataFrame:
     """Rounds, typical and total amounts, zero share and investors per round type."""
     r = _rounds(spark, src_dir)
-    return r.groupBy("funding_round_type").agg(
+    agg = r.groupBy("funding_round_type").agg(
         F.count(F.lit(1)).alias("rounds"),
-        F.percentile("raised_amount", 0.5).alias("median_raised"),
-        F.percentile("raised_amount", 0.9).alias("p90_raised"),
         F.sum("raised_amount").alias("total_raised"),
         ratio(F.count_if(_zero_or_null()), F.count(F.lit(1))).alias("zero_share"),
         F.avg("participants").alias("mean_participants"),
     )
+    specs = [("median_raised", "raised_amount", 0.5), ("p90_raised", "raised_amount", 0.9)]
+    agg = add_quantiles(agg, r, ["funding_round_type"], specs)
+    return agg.select(
+        "funding_round_type", "rounds", "median_raised", "p90_raised", "total_raised", "zero_share", "mean_participants"
+    )
 
 
 ROUND_TYPE_PROFILE_SQL = """
@@ -240,14 +248,15 @@ def status_funding_profile(spark: SparkSession, src_dir: str) -> DataFrame:
     """Per status: funded companies, median total raised and lifetime."""
     s = _startups(spark, src_dir)
     c = _per_company(spark, src_dir).select("company_id", "total_raised")
-    j = s.join(c, "company_id", "left")
-    life = F.datediff("closed_at", "founded_at")
+    j = s.join(c, "company_id", "left").select(
+        "status", "total_raised", F.datediff("closed_at", "founded_at").alias("_life")
+    )
     agg = j.groupBy("status").agg(
         F.count(F.lit(1)).alias("companies"),
         F.count("total_raised").alias("funded"),
-        F.percentile("total_raised", 0.5).alias("median_total"),
-        F.percentile(life, 0.5).alias("median_life_days"),
     )
+    specs = [("median_total", "total_raised", 0.5), ("median_life_days", "_life", 0.5)]
+    agg = add_quantiles(agg, j, ["status"], specs)
     return agg.select("status", "companies", "funded", ratio("funded", "companies").alias("funded_share"),
                       "median_total", "median_life_days")
 

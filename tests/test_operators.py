@@ -120,13 +120,16 @@ def test_exact_quantiles_match_percentile(spark):
     rows = [(rng.choice("ab"), float(rng.randint(0, 30)) if rng.random() > 0.05 else None) for _ in range(2000)]
     rows += [("c", 5.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.99], by=["g"], names=["a", "b", "c"],
-                                              n_buckets=6, sample_target=100).collect()}
     ref = {r["g"]: r for r in df.groupBy("g").agg(F.percentile("v", [0.25, 0.5, 0.99]).alias("p")).collect()}
-    for g in "abc":
-        assert [got[g]["a"], got[g]["b"], got[g]["c"]] == pytest.approx(ref[g]["p"])
-    one = exact_quantiles(df.filter("g = 'a'"), "v", [0.5], names=["m"]).collect()[0]["m"]
-    assert one == pytest.approx(ref["a"]["p"][1])
+    # gather_limit=0 forces the distributed path; the default gathers these small groups.
+    for limit in (0, 10**6):
+        got = {r["g"]: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.99], by=["g"], names=["a", "b", "c"],
+                                                  gather_limit=limit, n_buckets=6, sample_target=100).collect()}
+        assert set(got) == set("abc")
+        for g in "abc":
+            assert [got[g]["a"], got[g]["b"], got[g]["c"]] == pytest.approx(ref[g]["p"])
+        one = exact_quantiles(df.filter("g = 'a'"), "v", [0.5], names=["m"], gather_limit=limit).collect()[0]["m"]
+        assert one == pytest.approx(ref["a"]["p"][1])
 
 
 def test_to_roubles_uses_rate_in_force(spark):
@@ -181,3 +184,33 @@ def test_filter_iqr_fences_quantiles_and_nulls(spark):
     got = [r["x"] for r in between.collect()]
     assert sorted(v for v in got if v is not None) == [v for v in sorted(vals) if lo <= v <= hi]
     assert got.count(None) == 1
+
+
+def test_grouped_quantiles_match_percentile_with_null_group(spark):
+    from marketlens.operators import exact_quantiles, grouped_quantiles
+
+    rng = random.Random(5)
+    rows = []
+    for _ in range(1500):
+        g = rng.choice(["a", "b", None])
+        x = float(rng.randint(0, 40)) if rng.random() > 0.1 else None
+        y = rng.random() * 100
+        rows.append((g, x, y))
+    rows += [("only_y", None, 7.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    specs = [("x_med", "x", 0.5), ("x_p90", "x", 0.9), ("y_med", "y", 0.5), ("r_med", F.col("y") / 2, 0.5)]
+    ref = {r["g"]: r for r in df.groupBy("g").agg(
+        F.percentile("x", 0.5).alias("x_med"), F.percentile("x", 0.9).alias("x_p90"),
+        F.percentile("y", 0.5).alias("y_med"), F.percentile(F.col("y") / 2, 0.5).alias("r_med"),
+    ).collect()}
+    for limit in (0, 10**6):
+        got = {r["g"]: r for r in grouped_quantiles(
+            df, ["g"], specs, gather_limit=limit, n_buckets=5, sample_target=80).collect()}
+        assert set(got) == set(ref)
+        for g, r in ref.items():
+            for name, _, _ in specs:
+                assert got[g][name] == pytest.approx(r[name]), (g, name, limit)
+        assert got["only_y"]["x_med"] is None
+
+        nulls = exact_quantiles(df, "x", [0.5], by=["g"], names=["m"], gather_limit=limit, n_buckets=5, sample_target=80)
+        assert nulls.filter(F.col("g").isNull()).count() == 1
