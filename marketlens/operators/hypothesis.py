@@ -21,7 +21,7 @@ from marketlens.functions.stats import (
     t_two_sided,
     z_quantile,
 )
-from marketlens.operators.ordering import ordered_offsets
+from marketlens.operators.ordering import add_quantiles, ordered_offsets
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -154,19 +154,17 @@ def mann_whitney(
     ).withColumn("_x", F.col("_nx").cast("double")).withColumn("_y", F.col("_ny").cast("double"))
     cum = ordered_offsets(counts, [value_col], ["_y"], by)
     t = F.col("_x") + F.col("_y")
-    extra = []
-    if medians:
-        extra = [
-            F.percentile(F.when(F.col("_nx") > 0, F.col(value_col)), 0.5, F.greatest(F.col("_nx"), F.lit(1))).alias("median_x"),
-            F.percentile(F.when(F.col("_ny") > 0, F.col(value_col)), 0.5, F.greatest(F.col("_ny"), F.lit(1))).alias("median_y"),
-        ]
     agg = cum.groupBy(*by).agg(
         F.sum("_x").cast("long").alias("n_x"),
         F.sum("_y").cast("long").alias("n_y"),
         F.sum(F.col("_x") * (F.col("_y_before") + F.col("_y") / 2)).alias("u"),
         F.sum(t * t * t - t).alias("_ties"),
-        *extra,
     )
+    if medians:
+        # The same value counts, weighted by each sample's count.
+        for side, n in (("x", "_nx"), ("y", "_ny")):
+            sample = counts.filter(F.col(n) > 0)
+            agg = add_quantiles(agg, sample, by, [(f"median_{side}", value_col, 0.5)], weight=n)
     nx, ny = F.col("n_x").cast("double"), F.col("n_y").cast("double")
     n = nx + ny
     var = nx * ny / 12.0 * (n + 1 - F.col("_ties") / (n * (n - 1)))

@@ -75,11 +75,16 @@ def ordered_offsets(
     that come strictly before the row in ``order_cols`` order.
 
     ``order_cols`` must order the rows of a group totally (aggregate to one
-    row per value first). The first order column must be numeric; rows that
-    tie on it share a bucket.
+    row per value first). With several order columns the bucket bounds are
+    drawn on all of them (as a struct), so rows that tie on the first column,
+    such as many buyers with one mean gap, still spread over many buckets.
     """
     by = list(by)
-    first = order_cols[0]
+    if len(order_cols) > 1:
+        df = df.withColumn("_key", F.struct(*order_cols))
+        first = "_key"
+    else:
+        first = order_cols[0]
     # The input is read four times below (group sizes, sample, bucket totals,
     # rows); computing it once keeps those reads cheap and consistent. A
     # caller that has already written it passes ``stable_input``.
@@ -109,7 +114,7 @@ def ordered_offsets(
         out = out.withColumn(
             f"{w}_before", F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(within), F.lit(0))
         )
-    return out.drop("_bucket", *[f"_o_{w}" for w in weights])
+    return out.drop("_bucket", "_key", *[f"_o_{w}" for w in weights])
 
 
 def row_positions(
@@ -169,10 +174,12 @@ def exact_quantiles(
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
     gather_limit: int = GATHER_LIMIT,
+    weight: str | None = None,
     **kwargs,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation (as SQL ``percentile``) per
     ``by`` group, without gathering a large group's values in one task.
+    With ``weight`` each row stands for that many rows (a count column).
 
     Rows are first counted per distinct value and the counts written once.
     One small job then finds the most distinct values any group has. If that
@@ -189,7 +196,7 @@ def exact_quantiles(
     counts = materialize(
         df.filter(F.col(value).isNotNull())
         .groupBy(*by, F.col(value).cast("double").alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg((F.sum(weight).cast("long") if weight else F.count(F.lit(1))).alias("_c"))
     )
     if by:
         widest = counts.groupBy(*by).count().agg(F.max("count")).first()[0]
@@ -226,6 +233,7 @@ def grouped_quantiles(
     df: DataFrame,
     by: Sequence[str],
     specs: Sequence[tuple[str, Column | str, float]],
+    weight: str | None = None,
     **kwargs,
 ) -> DataFrame:
     """Exact quantiles of several measures per ``by`` group in one pass.
@@ -249,14 +257,14 @@ def grouped_quantiles(
         index.append(keys.index(key))
     qs = sorted({float(q) for _, _, q in specs})
     long = df.select(
-        *by,
+        *by, *([weight] if weight else []),
         F.inline(F.array(*[
             F.struct(F.lit(i).alias("_measure"), (F.col(m) if isinstance(m, str) else m).cast("double").alias("_value"))
             for i, m in enumerate(measures)
         ])),
     )
     names = [f"_q{i}" for i in range(len(qs))]
-    q = exact_quantiles(long, "_value", qs, by=by + ["_measure"], names=names, **kwargs)
+    q = exact_quantiles(long, "_value", qs, by=by + ["_measure"], names=names, weight=weight, **kwargs)
     return q.groupBy(*by).agg(*[
         F.max(F.when(F.col("_measure") == i, F.col(names[qs.index(float(qv))]))).alias(name)
         for (name, _, qv), i in zip(specs, index)

@@ -214,3 +214,13 @@ def test_grouped_quantiles_match_percentile_with_null_group(spark):
 
         nulls = exact_quantiles(df, "x", [0.5], by=["g"], names=["m"], gather_limit=limit, n_buckets=5, sample_target=80)
         assert nulls.filter(F.col("g").isNull()).count() == 1
+
+
+def test_row_positions_with_one_hot_tie(spark):
+    # A third of the rows share one value of the first order column.
+    rng = random.Random(8)
+    rows = [(0.5 if i % 3 == 0 else float(rng.randint(0, 20)), i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "x double, id long")
+    got = {r["id"]: r["position"] for r in row_positions(df, ["x", "id"], n_buckets=16, sample_target=300).collect()}
+    ordered = sorted(rows)
+    assert got == {i: pos for pos, (_, i) in enumerate(ordered, 1)}
