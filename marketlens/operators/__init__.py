@@ -8,7 +8,7 @@ from marketlens.operators.cleaning import (
     iqr_bounds,
     snake_case,
 )
-from marketlens.operators.dedupe import distinct_rows, keep_first, one_per_key
+from marketlens.operators.dedupe import distinct_rows, keep_best, keep_first, one_per_key
 from marketlens.operators.explore import (
     category_breakdown,
     column_profile,
@@ -39,7 +39,7 @@ from marketlens.operators.ordering import (
 
 __all__ = [
     "band", "clean_columns", "filter_iqr", "impute_by_group", "iqr_bounds", "snake_case", "category_breakdown",
-    "distinct_rows", "keep_first", "one_per_key",
+    "distinct_rows", "keep_best", "keep_first", "one_per_key",
     "column_profile", "correlation_pairs", "describe_numeric", "histogram", "pearson",
     "contingency_chi2", "holm_adjust", "mann_whitney", "proportion_ztest_columns",
     "sample_size_two_proportions", "welch_columns", "welch_ttest",

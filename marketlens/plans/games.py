@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_text, parse_number
-from marketlens.operators import band, distinct_rows, keep_first, pearson, welch_columns
+from marketlens.operators import band, distinct_rows, keep_best, pearson, welch_columns
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
 
 REGIONS = ("na", "eu", "jp", "other")
@@ -77,10 +77,9 @@ def clean_releases(releases: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = releases.filter(F.col("name").isNull()).withColumn("reason", F.lit("missing name"))
     named = norm.filter(F.col("name").isNotNull())
     order = [
-        F.col(c).desc_nulls_last()
-        for c in ("total_sales", "na_sales", "eu_sales", "jp_sales", "critic_score", "user_score")
-    ] + [F.col("genre").asc_nulls_last(), F.col("rating").asc_nulls_last()]
-    clean = keep_first(named, ["name", "platform", "year_of_release"], order)
+        (c, True) for c in ("total_sales", "na_sales", "eu_sales", "jp_sales", "critic_score", "user_score")
+    ] + [("genre", False), ("rating", False)]
+    clean = keep_best(named, ["name", "platform", "year_of_release"], order)
     return clean.select(*CLEAN_COLUMNS), quarantine
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_text
-from marketlens.operators import keep_first, one_per_key, top_k
+from marketlens.operators import keep_best, one_per_key, top_k
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
 
 # Prefixes of the free-text price fields.
@@ -45,7 +45,7 @@ def is_round_the_clock(hours: Column) -> Column:
 def merge_duplicate_venues(venues: DataFrame) -> DataFrame:
     """One row per (normalised name, address): the smallest venue_id."""
     v = venues.withColumn("name_norm", normalize_text("name"))
-    return keep_first(v, ["name_norm", "address"], [F.col("venue_id").asc()])
+    return keep_best(v, ["name_norm", "address"], [("venue_id", False)])
 
 
 CLEAN_COLUMNS = [
@@ -58,8 +58,13 @@ def venues_ingest(spark: SparkSession, src_dir: str, out_dir: str | None = None)
     """Write the clean venue table; merged duplicate records are reported
     (with the id they were merged into) in the quarantine folder."""
     v = _venues(spark, src_dir).withColumn("name_norm", normalize_text("name"))
-    w = Window.partitionBy("name_norm", "address")
-    tagged = v.withColumn("_keep_id", F.min("venue_id").over(w))
+    # The smallest id per (name, address) by an aggregate joined back null-safely,
+    # not a window: a heavily repeated key is split by the join, not sorted in one task.
+    keep = v.groupBy("name_norm", "address").agg(F.min("venue_id").alias("_keep_id"))
+    tagged = v.join(
+        keep.withColumnRenamed("name_norm", "_kn").withColumnRenamed("address", "_ka"),
+        v["name_norm"].eqNullSafe(F.col("_kn")) & v["address"].eqNullSafe(F.col("_ka")),
+    ).drop("_kn", "_ka")
     merged = tagged.filter(F.col("venue_id") != F.col("_keep_id")).select(
         "venue_id", F.col("_keep_id").alias("merged_into"), "name", "address", F.lit("duplicate venue").alias("reason")
     )

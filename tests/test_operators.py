@@ -224,3 +224,17 @@ def test_row_positions_with_one_hot_tie(spark):
     got = {r["id"]: r["position"] for r in row_positions(df, ["x", "id"], n_buckets=16, sample_target=300).collect()}
     ordered = sorted(rows)
     assert got == {i: pos for pos, (_, i) in enumerate(ordered, 1)}
+
+
+def test_keep_best_order_nulls_and_hot_key(spark):
+    from marketlens.operators import keep_best
+
+    rows = [("k", 1.0, "b")] * 300 + [("k", 3.0, "z"), ("k", 3.0, "a"), ("k", None, "a"),
+                                      (None, 2.0, "x"), (None, 5.0, "y"), ("m", None, "q")]
+    df = spark.createDataFrame(rows, "k string, v double, t string")
+    got = {r["k"]: (r["v"], r["t"]) for r in keep_best(df, ["k"], [("v", True), ("t", False)]).collect()}
+    assert got == {"k": (3.0, "a"), None: (5.0, "y"), "m": (None, "q")}
+    asc = {r["k"]: r["v"] for r in keep_best(df, ["k"], [("v", False)]).collect()}
+    assert asc == {"k": 1.0, None: 2.0, "m": None}
+    with pytest.raises(ValueError):
+        keep_best(df, ["k"], [("t", True)])
