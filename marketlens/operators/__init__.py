@@ -28,6 +28,7 @@ from marketlens.operators.hypothesis import (
 )
 from marketlens.operators.ordering import (
     add_quantiles,
+    attach_by,
     exact_quantiles,
     grouped_quantiles,
     ordered_offsets,
@@ -43,5 +44,5 @@ __all__ = [
     "column_profile", "correlation_pairs", "describe_numeric", "histogram", "pearson",
     "contingency_chi2", "holm_adjust", "mann_whitney", "proportion_ztest_columns",
     "sample_size_two_proportions", "welch_columns", "welch_ttest",
-    "add_quantiles", "exact_quantiles", "grouped_quantiles", "ordered_offsets", "row_positions", "top_k", "top_k_per_group", "value_rank",
+    "add_quantiles", "attach_by", "exact_quantiles", "grouped_quantiles", "ordered_offsets", "row_positions", "top_k", "top_k_per_group", "value_rank",
 ]

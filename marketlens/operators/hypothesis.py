@@ -21,7 +21,8 @@ from marketlens.functions.stats import (
     t_two_sided,
     z_quantile,
 )
-from marketlens.operators.ordering import add_quantiles, ordered_offsets
+from marketlens.operators.ordering import attach_by, exact_quantiles, ordered_offsets
+from marketlens.session import materialize
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -152,7 +153,9 @@ def mann_whitney(
         F.count_if(s == F.lit(x)).alias("_nx"),
         F.count_if(s == F.lit(y)).alias("_ny"),
     ).withColumn("_x", F.col("_nx").cast("double")).withColumn("_y", F.col("_ny").cast("double"))
-    cum = ordered_offsets(counts, [value_col], ["_y"], by)
+    # Written once: the ranking reads the counts several times, the medians once more.
+    counts = materialize(counts)
+    cum = ordered_offsets(counts, [value_col], ["_y"], by, stable_input=True)
     t = F.col("_x") + F.col("_y")
     agg = cum.groupBy(*by).agg(
         F.sum("_x").cast("long").alias("n_x"),
@@ -161,10 +164,20 @@ def mann_whitney(
         F.sum(t * t * t - t).alias("_ties"),
     )
     if medians:
-        # The same value counts, weighted by each sample's count.
-        for side, n in (("x", "_nx"), ("y", "_ny")):
-            sample = counts.filter(F.col(n) > 0)
-            agg = add_quantiles(agg, sample, by, [(f"median_{side}", value_col, 0.5)], weight=n)
+        # The same value counts, one row per value and sample weighted by
+        # that sample's count: both medians in one quantile pass.
+        sides = counts.select(
+            *by, value_col,
+            F.inline(F.array(
+                F.struct(F.lit("x").alias("_side"), F.col("_nx").alias("_w")),
+                F.struct(F.lit("y").alias("_side"), F.col("_ny").alias("_w")),
+            )),
+        ).filter(F.col("_w") > 0)
+        med = exact_quantiles(sides, value_col, [0.5], by + ["_side"], names=["_med"], weight="_w")
+        wide = med.groupBy(*by).agg(
+            *[F.max(F.when(F.col("_side") == sd, F.col("_med"))).alias(f"median_{sd}") for sd in ("x", "y")]
+        )
+        agg = attach_by(agg, wide, by)
     nx, ny = F.col("n_x").cast("double"), F.col("n_y").cast("double")
     n = nx + ny
     var = nx * ny / 12.0 * (n + 1 - F.col("_ties") / (n * (n - 1)))

@@ -282,10 +282,16 @@ def add_quantiles(
     """``agg`` (one row per ``by`` group) with the exact quantiles of
     :func:`grouped_quantiles` over ``df`` added as columns; NULL group keys
     match, and a group without values gets NULL."""
+    return attach_by(agg, grouped_quantiles(df, by, specs, **kwargs), by)
+
+
+def attach_by(agg: DataFrame, extra: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``agg`` with the other columns of ``extra`` (at most one row per ``by``
+    group) added by a NULL-safe left join; without ``by`` both hold one row
+    and the columns come in as scalar subqueries."""
     by = list(by)
-    q = grouped_quantiles(df, by, specs, **kwargs)
     if not by:
-        for name, _, _ in specs:
-            agg = agg.withColumn(name, q.select(name).scalar())
+        for name in extra.columns:
+            agg = agg.withColumn(name, extra.select(name).scalar())
         return agg
-    return _join_by(agg, q, by, "left")
+    return _join_by(agg, extra, by, "left")
