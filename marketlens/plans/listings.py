@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import (
     add_quantiles,
+    attach_by,
     band,
     column_profile as profile_columns,
     correlation_pairs,
     describe_numeric,
     filter_iqr,
+    grouped_quantiles,
     histogram,
     impute_by_group,
     top_k,
@@ -295,6 +297,37 @@ SELECT zone, rooms_group, count(*) AS listings, quantile_cont(last_price, 0.5) A
 """
 
 
+def _nearby(col: str) -> Column:
+    return F.when(F.col(col).isNull(), F.lit("unknown")).when(F.col(col) > 0, F.lit("yes")).otherwise(F.lit("no"))
+
+
+def amenity_price_premium(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per zone and whether a park and a pond lie within 3 km: listings,
+    median price per m² and its ratio to the zone's median, the premium
+    buyers pay for green and water nearby."""
+    lst = _listings(spark, src_dir).select(
+        zone().alias("zone"), _nearby("parks_around3000").alias("park_nearby"),
+        _nearby("ponds_around3000").alias("pond_nearby"), ppm().alias("_ppm"),
+    )
+    keys = ["zone", "park_nearby", "pond_nearby"]
+    agg = lst.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"))
+    agg = add_quantiles(agg, lst, keys, [("median_ppm", "_ppm", 0.5)])
+    zone_median = grouped_quantiles(lst, ["zone"], [("_zone_ppm", "_ppm", 0.5)])
+    out = attach_by(agg, zone_median, ["zone"])
+    return out.select(*keys, "listings", "median_ppm", ratio("median_ppm", "_zone_ppm").alias("premium"))
+
+
+AMENITY_PRICE_PREMIUM_SQL = """
+WITH l AS (SELECT CASE WHEN locality_name = 'Невоград' THEN 'city' ELSE 'region' END AS zone,
+                  CASE WHEN parks_around3000 IS NULL THEN 'unknown' WHEN parks_around3000 > 0 THEN 'yes' ELSE 'no' END AS park_nearby,
+                  CASE WHEN ponds_around3000 IS NULL THEN 'unknown' WHEN ponds_around3000 > 0 THEN 'yes' ELSE 'no' END AS pond_nearby,
+                  last_price / nullif(total_area, 0) AS p FROM listings),
+z AS (SELECT zone, quantile_cont(p, 0.5) AS zp FROM l GROUP BY 1),
+a AS (SELECT zone, park_nearby, pond_nearby, count(*) AS listings, quantile_cont(p, 0.5) AS median_ppm FROM l GROUP BY 1, 2, 3)
+SELECT a.*, a.median_ppm / nullif(z.zp, 0) AS premium FROM a LEFT JOIN z USING (zone)
+"""
+
+
 def market_seasonality(spark: SparkSession, src_dir: str) -> DataFrame:
     """Listings opened and closed per zone and calendar month, with ranks."""
     lst = _listings(spark, src_dir)

@@ -269,6 +269,32 @@ SELECT item_code, CAST(row_number() OVER (ORDER BY purchases DESC, item_code) AS
 """
 
 
+def seller_purchase_share(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per item: paid purchases, how many were bought from another player
+    (a seller is named) and their share of purchases and of the amount."""
+    tx = _paid(spark, src_dir)
+    sold = F.col("seller_id").isNotNull()
+    agg = tx.groupBy("item_code").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_if(sold).alias("seller_purchases"),
+        F.sum("amount").alias("amount"),
+        F.sum(F.when(sold, F.col("amount"))).alias("_seller_amount"),
+    )
+    return agg.select(
+        "item_code", "purchases", "seller_purchases",
+        ratio("seller_purchases", "purchases").alias("seller_share"),
+        "amount", ratio(F.coalesce("_seller_amount", F.lit(0.0)), F.col("amount")).alias("seller_amount_share"),
+    )
+
+
+SELLER_PURCHASE_SHARE_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM item_purchases WHERE amount > 0)
+SELECT item_code, count(*) AS purchases, count(seller_id) AS seller_purchases, count(seller_id) / count(*) AS seller_share,
+       sum(amount) AS amount, coalesce(sum(amount) FILTER (WHERE seller_id IS NOT NULL), 0) / nullif(sum(amount), 0) AS seller_amount_share
+FROM t GROUP BY 1
+"""
+
+
 def _per_player(spark: SparkSession, src_dir: str) -> DataFrame:
     """Paid purchases aggregated to one row per player (before any join)."""
     tx = _paid(spark, src_dir)

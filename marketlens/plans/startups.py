@@ -285,3 +285,29 @@ COMPANY_DEDUPE_CHECK_SQL = """
 SELECT lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS name_norm, count(DISTINCT company_id) AS companies,
        min(company_id) AS first_id, count(DISTINCT status) AS statuses FROM startups GROUP BY 1 HAVING count(DISTINCT company_id) >= 2
 """
+
+
+def country_funding_profile(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per country: companies, companies with at least one round and their
+    share, total raised, and the median total raised per funded company."""
+    c = _per_company(spark, src_dir).select("company_id", "total_raised")
+    j = _startups(spark, src_dir).select("company_id", "country_code").join(c, "company_id", "left")
+    agg = j.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.count("total_raised").alias("funded"),
+        F.sum("total_raised").alias("total_raised"),
+    )
+    agg = add_quantiles(agg, j, ["country_code"], [("median_total_funded", "total_raised", 0.5)])
+    return agg.select(
+        "country_code", "companies", "funded", ratio("funded", "companies").alias("funded_share"),
+        "total_raised", "median_total_funded",
+    )
+
+
+COUNTRY_FUNDING_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT ON (funding_round_id) * FROM funding_rounds),
+c AS (SELECT company_id, sum(coalesce(raised_amount, 0)) AS t FROM r GROUP BY 1)
+SELECT country_code, count(*) AS companies, count(t) AS funded, count(t) / count(*) AS funded_share, sum(t) AS total_raised,
+       quantile_cont(t, 0.5) AS median_total_funded
+FROM startups LEFT JOIN c USING (company_id) GROUP BY 1
+"""

@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import exact_quantiles, mann_whitney, one_per_key, welch_ttest
+from marketlens.operators import exact_quantiles, mann_whitney, one_per_key, row_positions, welch_ttest
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
 
 AUTUMN_START = dt.date(2025, 9, 1)
@@ -600,3 +600,41 @@ t AS (SELECT region_name, month, region_orders AS orders, cities, city_name AS t
 SELECT t.*, p.top_city_share AS prev_top_city_share, t.top_city_share - p.top_city_share AS share_change
 FROM t LEFT JOIN t p ON p.region_name IS NOT DISTINCT FROM t.region_name AND p.month = t.month - INTERVAL 1 MONTH
 """
+
+
+def organizer_ranking(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per show organizer: shows with orders, orders, buyers, revenue in
+    roubles and its share of all revenue, ranked by revenue (ties to the
+    first name, NULL last).
+
+    The organizer list grows with the catalogue, so the ranking comes from
+    the distributed ``row_positions``, never a single-partition window.
+    """
+    org = raw(spark, src_dir, "shows").select("event_id", "organizers")
+    v = valid_orders(spark, src_dir).join(org, "event_id")
+    agg = v.groupBy("organizers").agg(
+        F.count_distinct("event_id").alias("shows"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.sum("revenue_rub").alias("revenue_rub"),
+    )
+    keyed = agg.select(
+        "*",
+        F.coalesce(-F.col("revenue_rub"), F.lit(float("inf"))).alias("_neg_rev"),
+        F.col("organizers").isNull().alias("_null_name"),
+    )
+    ranked = row_positions(keyed, ["_neg_rev", "_null_name", "organizers"], name="rank")
+    total = v.agg(F.sum("revenue_rub")).scalar()
+    return ranked.select(
+        "rank", "organizers", "shows", "orders", "buyers", "revenue_rub",
+        ratio(F.col("revenue_rub"), total).alias("revenue_share"),
+    )
+
+
+ORGANIZER_RANKING_SQL = VALID_ORDERS_CTE + """,
+j AS (SELECT v.*, s.organizers FROM v JOIN (SELECT event_id, organizers FROM shows) s USING (event_id)),
+a AS (SELECT organizers, count(DISTINCT event_id) AS shows, count(*) AS orders, count(DISTINCT user_id) AS buyers,
+             sum(revenue_rub) AS revenue_rub FROM j GROUP BY 1)
+SELECT row_number() OVER (ORDER BY revenue_rub DESC NULLS LAST, organizers ASC NULLS LAST) AS rank, organizers, shows, orders, buyers,
+       revenue_rub, revenue_rub / (SELECT sum(revenue_rub) FROM j) AS revenue_share FROM a
+"""
