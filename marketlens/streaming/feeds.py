@@ -7,9 +7,9 @@ and state are committed together, and a re-run batch rewrites the same
 output version.
 
 Repeated rows may arrive at any time, however late, so deduplication keeps
-every key seen (no watermark). For large feeds set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
-that this state lives on executor disks rather than in the JVM heap.
+every key seen (no watermark). The recommended session keeps that state in
+the RocksDB state store provider, on executor disks rather than in the JVM
+heap, spread over the shuffle partitions.
 
 Each trigger writes the complete, small result (days x event types; groups x
 funnel steps) as a new version folder ``v=<batch id>``; readers take the
