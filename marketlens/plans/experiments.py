@@ -210,6 +210,41 @@ SELECT group_name, count(*) AS participants, count(*) FILTER (WHERE events > 0)
 """
 
 
+SEGMENT_DIMENSIONS = ("device", "region")
+
+
+def ab_segment_effects(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Conversion of B against A within each device and each region of the
+    main test's participants: counts, rates, difference, z, p and Holm's
+    adjusted p over all segments, to see whether one segment carries (or
+    reverses) the overall effect.
+
+    A participant's segment is taken from their assignment rows of the test
+    (the smallest value if rows disagree; NULL stays its own segment).
+    """
+    units = unit_table(spark, src_dir).select("user_id", "group_name", "converted")
+    rows = _participant_rows(spark, src_dir).filter(F.col("ab_test") == MAIN_TEST)
+    attrs = rows.groupBy("user_id").agg(*[F.min(d).alias(d) for d in SEGMENT_DIMENSIONS])
+    long = units.join(attrs, "user_id", "left").select(
+        "group_name", "converted",
+        F.inline(F.array(*[
+            F.struct(F.lit(d).alias("dimension"), F.col(d).alias("segment")) for d in SEGMENT_DIMENSIONS
+        ])),
+    )
+    g, conv = F.col("group_name"), F.col("converted")
+    agg = long.groupBy("dimension", "segment").agg(
+        F.count_if(g == "A").alias("n_a"), F.count_if(g == "B").alias("n_b"),
+        F.count_if((g == "A") & conv).alias("x_a"), F.count_if((g == "B") & conv).alias("x_b"),
+    )
+    z = proportion_ztest_columns(F.col("n_a"), F.col("n_b"), F.col("x_a"), F.col("x_b"))
+    tests = agg.select(
+        "dimension", "segment", "n_a", "n_b", "x_a", "x_b",
+        *[z[k].alias(k) for k in ("rate_a", "rate_b", "diff", "z", "p_value")],
+    )
+    # One row per segment: a small family, adjusted in one window.
+    return holm_adjust(tests)
+
+
 def ab_conversion_ztest(spark: SparkSession, src_dir: str) -> DataFrame:
     """Two-proportion z test per funnel step: does B convert better than A?"""
     units = unit_table(spark, src_dir)

@@ -245,3 +245,38 @@ def test_balance_check_shape(spark, odd):
     for r in rows:
         assert r["dof"] == r["n_values"] - 1
         assert 0 <= r["p_value"] <= 1
+
+
+def test_segment_effects_match_hand_computed_z(spark, sf001):
+    got = {(r["dimension"], r["segment"]): r for r in experiments.ab_segment_effects(spark, sf001).collect()}
+    units = {r["user_id"]: (r["group_name"], r["converted"]) for r in experiments.unit_table(spark, sf001).collect()}
+    con = duck(sf001)
+    attrs = dict(((u, d), v) for u, d, v in con.sql(
+        "SELECT user_id, 'device', min(device) FROM ab_participants WHERE ab_test = 'reco_panel_test' GROUP BY 1 "
+        "UNION ALL SELECT user_id, 'region', min(region) FROM ab_participants WHERE ab_test = 'reco_panel_test' GROUP BY 1"
+    ).fetchall())
+    cells = {}
+    for user, (grp, conv) in units.items():
+        for dim in ("device", "region"):
+            c = cells.setdefault((dim, attrs.get((user, dim))), {"A": [0, 0], "B": [0, 0]})
+            c[grp][0] += 1
+            c[grp][1] += int(conv)
+    assert set(got) == set(cells)
+    ps = []
+    for key, c in cells.items():
+        (n_a, x_a), (n_b, x_b) = c["A"], c["B"]
+        r = got[key]
+        assert (r["n_a"], r["x_a"], r["n_b"], r["x_b"]) == (n_a, x_a, n_b, x_b)
+        pooled = (x_a + x_b) / (n_a + n_b)
+        se = math.sqrt(pooled * (1 - pooled) * (1 / n_a + 1 / n_b)) if n_a and n_b else 0
+        if se > 0:
+            z = (x_b / n_b - x_a / n_a) / se
+            assert r["z"] == pytest.approx(z)
+            assert r["p_value"] == pytest.approx(2 * (1 - NormalDist().cdf(abs(z))), abs=1e-9)
+            ps.append((r["p_value"], key))
+    # Holm: the k-th smallest of m p-values is multiplied by (m - k + 1), then made monotone.
+    ps.sort()
+    running = 0.0
+    for k, (pv, key) in enumerate(ps):
+        running = max(running, min(1.0, (len(ps) - k) * pv))
+        assert got[key]["p_adjusted"] == pytest.approx(running)
