@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_text
-from marketlens.operators import add_quantiles, iqr_bounds, one_per_key
+from marketlens.operators import add_quantiles, iqr_bounds, one_per_key, row_positions
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
 
 MIN_ROUNDS_PER_YEAR = 10
@@ -311,3 +311,38 @@ SELECT country_code, count(*) AS companies, count(t) AS funded, count(t) / count
        quantile_cont(t, 0.5) AS median_total_funded
 FROM startups LEFT JOIN c USING (company_id) GROUP BY 1
 """
+
+
+def round_interval_profile(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Days between a company's consecutive funding rounds, by the type of
+    the later round and over all rounds ('all'): intervals, mean and median.
+
+    A per-company ``lag`` window would sort a company with very many rounds
+    in one task. Rounds are numbered within their company by the distributed
+    ``row_positions`` instead (funding date, then round id), and each round
+    meets its predecessor by an equi-join on (company, position), which
+    spreads even the busiest company over many keys.
+    """
+    r = _rounds(spark, src_dir).filter(F.col("funded_at").isNotNull()).select(
+        "company_id", "funding_round_id", "funded_at", "funding_round_type"
+    )
+    pos = row_positions(r, ["funded_at", "funding_round_id"], by=["company_id"])
+    prev = pos.select(
+        F.col("company_id").alias("_pc"), (F.col("position") + 1).alias("_pp"), F.col("funded_at").alias("_prev")
+    )
+    pairs = pos.join(prev, F.col("company_id").eqNullSafe(F.col("_pc")) & (F.col("position") == F.col("_pp")))
+    gaps = pairs.select(
+        F.explode(F.array(F.col("funding_round_type"), F.lit("all"))).alias("round_type"),
+        F.datediff("funded_at", "_prev").alias("days"),
+    )
+    agg = gaps.groupBy("round_type").agg(F.count(F.lit(1)).alias("intervals"), F.avg("days").alias("mean_days"))
+    return add_quantiles(agg, gaps, ["round_type"], [("median_days", "days", 0.5)])
+
+
+ROUND_INTERVAL_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT ON (funding_round_id) * FROM funding_rounds WHERE funded_at IS NOT NULL),
+o AS (SELECT *, lag(funded_at) OVER (PARTITION BY company_id ORDER BY funded_at, funding_round_id) AS prev FROM r),
+g AS (SELECT funding_round_type, date_diff('day', prev, funded_at) AS d FROM o WHERE prev IS NOT NULL),
+x AS (SELECT funding_round_type AS round_type, d FROM g UNION ALL SELECT 'all', d FROM g)
+SELECT round_type, count(*) AS intervals, avg(d) AS mean_days, quantile_cont(d, 0.5) AS median_days FROM x GROUP BY 1
+"""
