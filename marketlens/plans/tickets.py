@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import exact_quantiles, mann_whitney, one_per_key, row_positions, welch_ttest
+from marketlens.operators import add_quantiles, exact_quantiles, mann_whitney, one_per_key, row_positions, welch_ttest
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
 
 AUTUMN_START = dt.date(2025, 9, 1)
@@ -638,3 +638,42 @@ a AS (SELECT organizers, count(DISTINCT event_id) AS shows, count(*) AS orders,
 SELECT row_number() OVER (ORDER BY revenue_rub DESC NULLS LAST, organizers ASC NULLS LAST) AS rank, organizers, shows, orders, buyers,
        revenue_rub, revenue_rub / (SELECT sum(revenue_rub) FROM j) AS revenue_share FROM a
 """
+
+
+def show_sellout_speed(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per event type: shows with orders, and the mean and median days from
+    a show's first order to the day its orders reach half of its total, a
+    demand signal beside plain order counts.
+
+    Orders are first counted per show and day, so the running total per show
+    is a window over at most one row per sale day, however many orders a
+    single show has.
+    """
+    v = valid_orders(spark, src_dir, roubles=False)
+    daily = v.groupBy("event_id", "event_type_main", F.to_date("created_dt_msk").alias("day")).agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    show = Window.partitionBy("event_id", "event_type_main")
+    running = show.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = daily.select(
+        "event_id", "event_type_main", "day",
+        F.min("day").over(show).alias("_first"),
+        F.sum("orders").over(running).alias("_cum"),
+        F.sum("orders").over(show).alias("_total"),
+    )
+    per_show = marked.filter(F.col("_cum") * 2 >= F.col("_total")).groupBy("event_id", "event_type_main").agg(
+        F.datediff(F.min("day"), F.min("_first")).alias("days_to_half")
+    )
+    agg = per_show.groupBy("event_type_main").agg(
+        F.count(F.lit(1)).alias("shows"), F.avg("days_to_half").alias("mean_days_to_half")
+    )
+    return add_quantiles(agg, per_show, ["event_type_main"], [("median_days_to_half", "days_to_half", 0.5)])
+
+
+SHOW_SELLOUT_SPEED_SQL = VALID_ORDERS_CTE + """,
+d AS (SELECT event_id, event_type_main, order_date AS day, count(*) AS orders FROM v GROUP BY 1, 2, 3),
+m AS (SELECT *, min(day) OVER w AS f, sum(orders) OVER (w ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
+             sum(orders) OVER w AS t FROM d WINDOW w AS (PARTITION BY event_id, event_type_main)),
+s AS (SELECT event_id, event_type_main, date_diff('day', min(f), min(day)) AS dh FROM m WHERE c * 2 >= t GROUP BY 1, 2)
+SELECT event_type_main, count(*) AS shows, avg(dh) AS mean_days_to_half, quantile_cont(dh, 0.5) AS median_days_to_half FROM s GROUP BY 1
+"""

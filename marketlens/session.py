@@ -13,7 +13,8 @@ def recommended_builder(master: str = "local[*]", shuffle_partitions: int = 8):
 
     Adaptive execution stays on so shuffle partitions are coalesced and skewed
     joins split at run time; the session zone is UTC so calendar functions on
-    zone-less timestamps are stable. Streaming state (the keys seen by the
+    zone-less timestamps are stable. Checkpoints of intermediate tables are
+    removed by Spark once their DataFrame is gone. Streaming state (the keys seen by the
     deduplicating feeds) lives in RocksDB on executor disks, not the heap.
     """
     return (
@@ -23,6 +24,7 @@ def recommended_builder(master: str = "local[*]", shuffle_partitions: int = 8):
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
