@@ -288,3 +288,29 @@ r AS (SELECT *, round(0.5 * (1 - percent_rank() OVER (ORDER BY lq)) + 0.5 * (1 -
 SELECT CAST(row_number() OVER (ORDER BY score DESC, district, category) AS INTEGER) AS rank, district, category, venues, lq, shrunk_rating, score
 FROM r ORDER BY score DESC, district, category LIMIT 10
 """
+
+
+def venue_seat_capacity(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per district and category, duplicates merged: venues, venues with a
+    known seat count, total and median seats, and the category's share of
+    the district's known seats, to weigh competition by capacity rather
+    than by the number of venues."""
+    v = merge_duplicate_venues(_venues(spark, src_dir))
+    agg = v.groupBy("district", "category").agg(
+        F.count(F.lit(1)).alias("venues"),
+        F.count("seats").alias("seat_venues"),
+        F.sum("seats").alias("total_seats"),
+        F.percentile("seats", 0.5).alias("median_seats"),
+    )
+    district_seats = F.sum("total_seats").over(Window.partitionBy("district"))
+    return agg.withColumn("district_seat_share", ratio(F.col("total_seats"), district_seats))
+
+
+VENUE_SEAT_CAPACITY_SQL = """
+WITH v AS (SELECT DISTINCT ON (venue_id) * FROM venues),
+m AS (SELECT DISTINCT ON (lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), address) * FROM v
+      ORDER BY lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), address, venue_id),
+a AS (SELECT district, category, count(*) AS venues, count(seats) AS seat_venues, sum(seats) AS total_seats,
+             quantile_cont(seats, 0.5) AS median_seats FROM m GROUP BY 1, 2)
+SELECT *, total_seats / nullif(sum(total_seats) OVER (PARTITION BY district), 0) AS district_seat_share FROM a
+"""
