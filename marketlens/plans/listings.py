@@ -328,6 +328,43 @@ SELECT a.*, a.median_ppm / nullif(z.zp, 0) AS premium FROM a LEFT JOIN z USING (
 """
 
 
+# Bands of price per m² relative to the zone's median, [low, high).
+PRICE_BAND_EDGES = (0.8, 1.2)
+PRICE_BAND_LABELS = ("below", "typical", "above")
+
+
+def listing_exposure_by_price_band(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per zone and band of price per m² against the zone's median (below
+    0.8, typical, from 1.2 up): listings, share closed, and the mean and
+    median days on market of closed listings, for how fast over- and
+    under-priced flats sell."""
+    lst = _listings(spark, src_dir).select(zone().alias("zone"), ppm().alias("_ppm"), "days_exposition")
+    med = grouped_quantiles(lst, ["zone"], [("_zone_ppm", "_ppm", 0.5)])
+    banded = attach_by(lst, med, ["zone"]).select(
+        "zone", "days_exposition",
+        band(ratio("_ppm", "_zone_ppm"), PRICE_BAND_EDGES, PRICE_BAND_LABELS).alias("price_band"),
+    )
+    agg = banded.groupBy("zone", "price_band").agg(
+        F.count(F.lit(1)).alias("listings"),
+        ratio(F.count("days_exposition"), F.count(F.lit(1))).alias("closed_share"),
+        F.avg("days_exposition").alias("mean_days"),
+    )
+    return add_quantiles(agg, banded, ["zone", "price_band"], [("median_days", "days_exposition", 0.5)])
+
+
+LISTING_EXPOSURE_BY_PRICE_BAND_SQL = """
+WITH l AS (SELECT CASE WHEN locality_name = 'Невоград' THEN 'city' ELSE 'region' END AS zone,
+                  last_price / nullif(total_area, 0) AS p, days_exposition FROM listings),
+z AS (SELECT zone, quantile_cont(p, 0.5) AS zp FROM l GROUP BY 1),
+b AS (SELECT l.zone, days_exposition,
+             CASE WHEN p / nullif(zp, 0) IS NULL THEN 'unknown' WHEN p / nullif(zp, 0) < 0.8 THEN 'below'
+                  WHEN p / nullif(zp, 0) < 1.2 THEN 'typical' ELSE 'above' END AS price_band
+      FROM l LEFT JOIN z USING (zone))
+SELECT zone, price_band, count(*) AS listings, count(days_exposition) / count(*) AS closed_share, avg(days_exposition) AS mean_days,
+       quantile_cont(days_exposition, 0.5) AS median_days FROM b GROUP BY 1, 2
+"""
+
+
 def market_seasonality(spark: SparkSession, src_dir: str) -> DataFrame:
     """Listings opened and closed per zone and calendar month, with ranks."""
     lst = _listings(spark, src_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_text
-from marketlens.operators import keep_best, one_per_key, top_k
+from marketlens.operators import attach_by, keep_best, mann_whitney, one_per_key, top_k
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
 
 # Prefixes of the free-text price fields.
@@ -314,3 +314,28 @@ a AS (SELECT district, category, count(*) AS venues, count(seats) AS seat_venues
              quantile_cont(seats, 0.5) AS median_seats FROM m GROUP BY 1, 2)
 SELECT *, total_seats / nullif(sum(total_seats) OVER (PARTITION BY district), 0) AS district_seat_share FROM a
 """
+
+
+def chain_vs_independent_profile(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per category, duplicates merged: chain and independent venues, their
+    mean ratings and median middle bills, and a two-sided Mann-Whitney test
+    of chain ratings against independent ones, for whether a new venue gains
+    from joining a chain."""
+    v = merge_duplicate_venues(_venues(spark, src_dir)).select(
+        "category", "rating",
+        F.when(F.col("chain") == 1, F.lit("chain")).otherwise(F.lit("independent")).alias("_kind"),
+        middle_price(F.col("avg_bill"), AVG_BILL_PREFIX).alias("_bill"),
+    )
+    chain = F.col("_kind") == "chain"
+    agg = v.groupBy("category").agg(
+        F.count_if(chain).alias("chain_venues"),
+        F.count_if(~chain).alias("independent_venues"),
+        F.avg(F.when(chain, F.col("rating"))).alias("chain_rating"),
+        F.avg(F.when(~chain, F.col("rating"))).alias("independent_rating"),
+        # Bills are whole roubles: a small value domain per category.
+        F.percentile(F.when(chain, F.col("_bill")), 0.5).alias("chain_median_bill"),
+        F.percentile(F.when(~chain, F.col("_bill")), 0.5).alias("independent_median_bill"),
+    )
+    rated = v.filter(F.col("rating").isNotNull())
+    mw = mann_whitney(rated, "_kind", "rating", "chain", "independent", by=["category"])
+    return attach_by(agg, mw.select("category", "u", "z", "p_value"), ["category"])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import contingency_chi2, holm_adjust, mann_whitney, welch_ttest
-from marketlens.plans import experiments, games, purchases, tickets
+from marketlens.plans import experiments, games, purchases, tickets, venues
 from tests.oracle import duck
 
 
@@ -280,3 +280,25 @@ def test_segment_effects_match_hand_computed_z(spark, sf001):
     for k, (pv, key) in enumerate(ps):
         running = max(running, min(1.0, (len(ps) - k) * pv))
         assert got[key]["p_adjusted"] == pytest.approx(running)
+
+
+def test_chain_vs_independent_matches_pairs(spark, sf001):
+    got = {r["category"]: r for r in venues.chain_vs_independent_profile(spark, sf001).collect()}
+    merged = venues.merge_duplicate_venues(venues._venues(spark, sf001)).select("category", "chain", "rating").collect()
+    cats = {r["category"] for r in merged}
+    assert set(got) == cats
+    for cat in cats:
+        rows = [r for r in merged if r["category"] == cat]
+        x = [r["rating"] for r in rows if r["chain"] == 1 and r["rating"] is not None]
+        y = [r["rating"] for r in rows if r["chain"] != 1 and r["rating"] is not None]
+        g = got[cat]
+        assert g["chain_venues"] == sum(1 for r in rows if r["chain"] == 1)
+        assert g["independent_venues"] == sum(1 for r in rows if r["chain"] != 1)
+        if x:
+            assert g["chain_rating"] == pytest.approx(np.mean(x))
+        if x and y:
+            u = brute_u(x, y)
+            assert g["u"] == pytest.approx(u)
+            z = mw_z(np.array(x), np.array(y), u, "two-sided")
+            assert g["z"] == pytest.approx(z)
+            assert g["p_value"] == pytest.approx(2 * (1 - NormalDist().cdf(abs(z))), abs=1e-9)
