@@ -245,6 +245,46 @@ def ab_segment_effects(spark: SparkSession, src_dir: str) -> DataFrame:
     return holm_adjust(tests)
 
 
+def ab_novelty_effect(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per day since assignment (0 to 13) in the main test: participants and
+    buyers of each group on that day, daily conversion and its difference B
+    minus A, to see whether an early lift fades (a novelty effect) or holds.
+
+    Purchases are reduced to (user, day) pairs before counting, so a buyer
+    counts once per day.
+    """
+    units = unit_table(spark, src_dir)
+    g = F.col("group_name")
+    n = units.agg(F.count_if(g == "A").alias("participants_a"), F.count_if(g == "B").alias("participants_b"))
+    buys = counted_events(spark, src_dir).filter(F.col("event_name") == "purchase").select(
+        "user_id", "group_name", F.datediff(F.to_date("event_dt"), F.col("first_date")).alias("day_since")
+    ).distinct()
+    k = buys.groupBy("day_since").agg(F.count_if(g == "A").alias("_ba"), F.count_if(g == "B").alias("_bb"))
+    days = n.select(
+        F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))).alias("day_since"), "participants_a", "participants_b"
+    )
+    j = days.join(k, "day_since", "left")
+    ba, bb = F.coalesce("_ba", F.lit(0)), F.coalesce("_bb", F.lit(0))
+    conv_a, conv_b = ratio(ba, F.col("participants_a")), ratio(bb, F.col("participants_b"))
+    return j.select(
+        "day_since", "participants_a", "participants_b", ba.alias("buyers_a"), bb.alias("buyers_b"),
+        conv_a.alias("conversion_a"), conv_b.alias("conversion_b"), (conv_b - conv_a).alias("diff"),
+    )
+
+
+AB_NOVELTY_EFFECT_SQL = MAIN_TEST_UNITS_CTE + """,
+b AS (SELECT DISTINCT ce.user_id, ce.group_name, date_diff('day', p.first_date, CAST(ce.event_dt AS DATE)) AS day_since
+      FROM ce JOIN p USING (user_id) WHERE ce.event_name = 'purchase'),
+d AS (SELECT CAST(x AS INTEGER) AS day_since FROM range(0, 14) t(x)),
+n AS (SELECT count(*) FILTER (WHERE group_name = 'A') AS na, count(*) FILTER (WHERE group_name = 'B') AS nb FROM u),
+k AS (SELECT day_since, count(*) FILTER (WHERE group_name = 'A') AS ba, count(*) FILTER (WHERE group_name = 'B') AS bb FROM b GROUP BY 1)
+SELECT d.day_since, na AS participants_a, nb AS participants_b, coalesce(ba, 0) AS buyers_a, coalesce(bb, 0) AS buyers_b,
+       coalesce(ba, 0) / na AS conversion_a, coalesce(bb, 0) / nb AS conversion_b,
+       coalesce(bb, 0) / nb - coalesce(ba, 0) / na AS diff
+FROM d CROSS JOIN n LEFT JOIN k USING (day_since)
+"""
+
+
 def ab_conversion_ztest(spark: SparkSession, src_dir: str) -> DataFrame:
     """Two-proportion z test per funnel step: does B convert better than A?"""
     units = unit_table(spark, src_dir)

@@ -313,24 +313,34 @@ FROM startups LEFT JOIN c USING (company_id) GROUP BY 1
 """
 
 
-def round_interval_profile(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Days between a company's consecutive funding rounds, by the type of
-    the later round and over all rounds ('all'): intervals, mean and median.
-
-    A per-company ``lag`` window would sort a company with very many rounds
-    in one task. Rounds are numbered within their company by the distributed
-    ``row_positions`` instead (funding date, then round id), and each round
-    meets its predecessor by an equi-join on (company, position), which
-    spreads even the busiest company over many keys.
+def consecutive_rounds(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every dated round with its company's previous round (``_prev`` date
+    and ``_prev_type``), by funding date then round id.
+
+    Rounds are numbered within their company by the distributed
+    ``row_positions``, and each meets its predecessor by an equi-join on
+    (company, position): a company with very many rounds is spread over many
+    keys instead of being sorted in one task as a ``lag`` window would.
     """
     r = _rounds(spark, src_dir).filter(F.col("funded_at").isNotNull()).select(
         "company_id", "funding_round_id", "funded_at", "funding_round_type"
     )
     pos = row_positions(r, ["funded_at", "funding_round_id"], by=["company_id"])
     prev = pos.select(
-        F.col("company_id").alias("_pc"), (F.col("position") + 1).alias("_pp"), F.col("funded_at").alias("_prev")
+        F.col("company_id").alias("_pc"), (F.col("position") + 1).alias("_pp"),
+        F.col("funded_at").alias("_prev"), F.col("funding_round_type").alias("_prev_type"),
     )
     pairs = pos.join(prev, F.col("company_id").eqNullSafe(F.col("_pc")) & (F.col("position") == F.col("_pp")))
+    return pairs.drop("_pc", "_pp")
+
+
+def round_interval_profile(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Days between a company's consecutive funding rounds, by the type of
+    the later round and over all rounds ('all'): intervals, mean and median.
+
+    Each round meets its predecessor through :func:`consecutive_rounds`.
+    """
+    pairs = consecutive_rounds(spark, src_dir)
     gaps = pairs.select(
         F.explode(F.array(F.col("funding_round_type"), F.lit("all"))).alias("round_type"),
         F.datediff("funded_at", "_prev").alias("days"),
@@ -346,3 +356,28 @@ g AS (SELECT funding_round_type, date_diff('day', prev, funded_at) AS d FROM o W
 x AS (SELECT funding_round_type AS round_type, d FROM g UNION ALL SELECT 'all', d FROM g)
 SELECT round_type, count(*) AS intervals, avg(d) AS mean_days, quantile_cont(d, 0.5) AS median_days FROM x GROUP BY 1
 """
+
+
+def funding_round_transitions(spark: SparkSession, src_dir: str) -> DataFrame:
+    """How companies move between round types: per (previous type, next
+    type) the number of consecutive round pairs, its share of all pairs
+    leaving the previous type, and the median days between them."""
+    pairs = consecutive_rounds(spark, src_dir).select(
+        F.col("_prev_type").alias("from_type"), F.col("funding_round_type").alias("to_type"),
+        F.datediff("funded_at", "_prev").alias("days"),
+    )
+    agg = pairs.groupBy("from_type", "to_type").agg(F.count(F.lit(1)).alias("pairs"))
+    # One row per pair of round types: a small table.
+    share = ratio(F.col("pairs"), F.sum("pairs").over(Window.partitionBy("from_type")))
+    agg = agg.withColumn("share_of_from", share)
+    return add_quantiles(agg, pairs, ["from_type", "to_type"], [("median_days", "days", 0.5)])
+
+
+FUNDING_ROUND_TRANSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT ON (funding_round_id) * FROM funding_rounds WHERE funded_at IS NOT NULL),
+o AS (SELECT *, lag(funded_at) OVER w AS prev, lag(funding_round_type) OVER w AS prev_type FROM r
+      WINDOW w AS (PARTITION BY company_id ORDER BY funded_at, funding_round_id)),
+g AS (SELECT prev_type AS from_type, funding_round_type AS to_type, date_diff('day', prev, funded_at) AS d FROM o WHERE prev IS NOT NULL),
+a AS (SELECT from_type, to_type, count(*) AS pairs, quantile_cont(d, 0.5) AS median_days FROM g GROUP BY 1, 2)
+SELECT from_type, to_type, pairs, pairs / sum(pairs) OVER (PARTITION BY from_type) AS share_of_from, median_days FROM a
+"""
