@@ -295,6 +295,45 @@ FROM t GROUP BY 1
 """
 
 
+REPEAT_DAYS = 30
+
+
+def item_repeat_purchase_rate(spark: SparkSession, src_dir: str, days: int = REPEAT_DAYS) -> DataFrame:
+    """Per item: buyers, and the share who buy it again within ``days`` days
+    of their first paid purchase of it (a second purchase on the first day
+    counts), to tell habit items from one-off ones.
+
+    Purchases are first counted per (player, item, day); the first day per
+    (player, item) is an aggregate joined back to those daily rows, so a
+    heavy buyer of one item costs at most one row per day.
+    """
+    daily = _paid(spark, src_dir).groupBy("player_id", "item_code", F.to_date("purchase_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    first = daily.groupBy("player_id", "item_code").agg(F.min("day").alias("_first"))
+    j = daily.join(first, ["player_id", "item_code"])
+    again = ((F.col("day") == F.col("_first")) & (F.col("n") > 1)) | (
+        (F.col("day") > F.col("_first")) & (F.col("day") <= F.date_add("_first", days))
+    )
+    per_buyer = j.groupBy("player_id", "item_code").agg(F.bool_or(again).alias("_repeat"))
+    agg = per_buyer.groupBy("item_code").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if("_repeat").alias("repeat_buyers")
+    )
+    return agg.withColumn("repeat_rate", ratio("repeat_buyers", "buyers"))
+
+
+ITEM_REPEAT_PURCHASE_RATE_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM item_purchases WHERE amount > 0),
+d AS (SELECT player_id, item_code, CAST(purchase_ts AS DATE) AS day, count(*) AS n FROM t GROUP BY 1, 2, 3),
+f AS (SELECT player_id, item_code, min(day) AS fd FROM d GROUP BY 1, 2),
+b AS (SELECT player_id, item_code,
+             bool_or((day = fd AND n > 1) OR (day > fd AND day <= fd + INTERVAL 30 DAY)) AS r
+      FROM d JOIN f USING (player_id, item_code) GROUP BY 1, 2)
+SELECT item_code, count(*) AS buyers, count(*) FILTER (WHERE r) AS repeat_buyers,
+       (count(*) FILTER (WHERE r)) / count(*) AS repeat_rate FROM b GROUP BY 1
+"""
+
+
 def _per_player(spark: SparkSession, src_dir: str) -> DataFrame:
     """Paid purchases aggregated to one row per player (before any join)."""
     tx = _paid(spark, src_dir)

@@ -677,3 +677,22 @@ m AS (SELECT *, min(day) OVER w AS f, sum(orders) OVER (w ORDER BY day ROWS BETW
 s AS (SELECT event_id, event_type_main, date_diff('day', min(f), min(day)) AS dh FROM m WHERE c * 2 >= t GROUP BY 1, 2)
 SELECT event_type_main, count(*) AS shows, avg(dh) AS mean_days_to_half, quantile_cont(dh, 0.5) AS median_days_to_half FROM s GROUP BY 1
 """
+
+
+def event_type_device_mix(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per event type and month: orders, orders placed on mobile and their
+    share, for where the mobile channel matters most."""
+    v = valid_orders(spark, src_dir, roubles=False)
+    agg = v.groupBy("event_type_main", month_start("created_dt_msk").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("device_type_canonical") == "mobile").alias("mobile_orders"),
+    )
+    return agg.withColumn("mobile_share", ratio("mobile_orders", "orders"))
+
+
+EVENT_TYPE_DEVICE_MIX_SQL = VALID_ORDERS_CTE + """
+SELECT event_type_main, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders,
+       count(*) FILTER (WHERE device_type_canonical = 'mobile') AS mobile_orders,
+       (count(*) FILTER (WHERE device_type_canonical = 'mobile')) / count(*) AS mobile_share
+FROM v GROUP BY 1, 2
+"""
