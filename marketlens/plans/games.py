@@ -432,3 +432,28 @@ a AS (SELECT platform, genre, count(*) AS releases, sum(s) AS total_sales, avg(C
              quantile_cont(CAST(s AS DOUBLE), 0.5) AS median_sales FROM g GROUP BY 1, 2)
 SELECT *, row_number() OVER (ORDER BY median_sales DESC, total_sales DESC, platform ASC NULLS LAST, genre) AS rank FROM a
 """
+
+
+def critic_user_score_gap(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per genre and platform, over releases with both scores: releases,
+    mean critic score (0-100), mean user score on the same scale (times ten)
+    and the gap, critic minus user, for where players and critics disagree."""
+    rel = _releases(spark, src_dir).select(
+        _genre().alias("genre"), "platform",
+        F.col("critic_score").alias("_critic"), (parse_number("user_score") * 10).alias("_user"),
+    ).filter(F.col("_critic").isNotNull() & F.col("_user").isNotNull())
+    agg = rel.groupBy("genre", "platform").agg(
+        F.count(F.lit(1)).alias("releases"),
+        F.avg("_critic").alias("mean_critic"),
+        F.avg("_user").alias("mean_user_x10"),
+    )
+    return agg.withColumn("gap", F.col("mean_critic") - F.col("mean_user_x10"))
+
+
+CRITIC_USER_SCORE_GAP_SQL = """
+WITH d AS (SELECT DISTINCT * FROM game_releases),
+l AS (SELECT coalesce(lower(trim(regexp_replace(genre, '\\s+', ' ', 'g'))), 'unknown') AS genre, platform,
+             critic_score AS c, TRY_CAST(trim(user_score) AS DOUBLE) * 10 AS u FROM d)
+SELECT genre, platform, count(*) AS releases, avg(c) AS mean_critic, avg(u) AS mean_user_x10, avg(c) - avg(u) AS gap
+FROM l WHERE c IS NOT NULL AND u IS NOT NULL GROUP BY 1, 2
+"""
