@@ -6,7 +6,6 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.operators import contingency_chi2, holm_adjust, mann_whitney, welch_ttest
 from marketlens.plans import experiments, games, purchases, tickets, venues
