@@ -381,3 +381,31 @@ g AS (SELECT prev_type AS from_type, funding_round_type AS to_type, date_diff('d
 a AS (SELECT from_type, to_type, count(*) AS pairs, quantile_cont(d, 0.5) AS median_days FROM g GROUP BY 1, 2)
 SELECT from_type, to_type, pairs, pairs / sum(pairs) OVER (PARTITION BY from_type) AS share_of_from, median_days FROM a
 """
+
+
+STATUSES = ("operating", "acquired", "closed", "ipo")
+
+
+def startup_outcomes_by_cohort(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per founding year (companies with a founding date): companies and the
+    share in each status (operating, acquired, closed, ipo), for how
+    outcomes differ between older and younger cohorts."""
+    s = _startups(spark, src_dir).filter(F.col("founded_at").isNotNull())
+    st = F.lower(F.trim("status"))
+    agg = s.groupBy(F.year("founded_at").alias("founded_year")).agg(
+        F.count(F.lit(1)).alias("companies"),
+        *[F.count_if(st == k).alias(f"_{k}") for k in STATUSES],
+    )
+    return agg.select(
+        "founded_year", "companies", *[ratio(f"_{k}", "companies").alias(f"{k}_share") for k in STATUSES]
+    )
+
+
+STARTUP_OUTCOMES_BY_COHORT_SQL = """
+SELECT CAST(year(founded_at) AS INTEGER) AS founded_year, count(*) AS companies,
+       count(*) FILTER (WHERE lower(trim(status)) = 'operating') / count(*) AS operating_share,
+       count(*) FILTER (WHERE lower(trim(status)) = 'acquired') / count(*) AS acquired_share,
+       count(*) FILTER (WHERE lower(trim(status)) = 'closed') / count(*) AS closed_share,
+       count(*) FILTER (WHERE lower(trim(status)) = 'ipo') / count(*) AS ipo_share
+FROM startups WHERE founded_at IS NOT NULL GROUP BY 1
+"""
