@@ -334,6 +334,30 @@ SELECT item_code, count(*) AS buyers, count(*) FILTER (WHERE r) AS repeat_buyers
 """
 
 
+def purchase_hour_profile(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Paid purchases, buyers and amount by weekday (1 = Monday) and hour of
+    day, with each slot's share of all purchases, for when to run in-game
+    offers."""
+    tx = _paid(spark, src_dir)
+    agg = tx.groupBy(
+        (F.weekday("purchase_ts") + 1).alias("weekday"), F.hour("purchase_ts").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_distinct("player_id").alias("buyers"),
+        F.sum("amount").alias("amount"),
+    )
+    # At most 7 x 24 slot rows: the all-slot total is a window over them.
+    return agg.withColumn("purchase_share", ratio(F.col("purchases"), F.sum("purchases").over(Window.partitionBy())))
+
+
+PURCHASE_HOUR_PROFILE_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM item_purchases WHERE amount > 0),
+a AS (SELECT CAST(isodow(purchase_ts) AS INTEGER) AS weekday, CAST(hour(purchase_ts) AS INTEGER) AS hour, count(*) AS purchases,
+             count(DISTINCT player_id) AS buyers, sum(amount) AS amount FROM t GROUP BY 1, 2)
+SELECT *, purchases / sum(purchases) OVER () AS purchase_share FROM a
+"""
+
+
 def _per_player(spark: SparkSession, src_dir: str) -> DataFrame:
     """Paid purchases aggregated to one row per player (before any join)."""
     tx = _paid(spark, src_dir)
