@@ -285,6 +285,26 @@ FROM d CROSS JOIN n LEFT JOIN k USING (day_since)
 """
 
 
+def ab_revenue_per_buyer_test(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Welch's two-sided t test of revenue per buyer (converted participants
+    only), B against A: buyers, mean revenue per buyer, difference B minus
+    A, t, degrees of freedom and p. Set beside the conversion test, it tells
+    a lift in how many buy from a lift in how much buyers spend."""
+    buyers = unit_table(spark, src_dir).filter(F.col("converted"))
+    g, r = F.col("group_name"), F.col("revenue")
+    s = buyers.agg(
+        F.count_if(g == "A").alias("n_a"), F.count_if(g == "B").alias("n_b"),
+        F.avg(F.when(g == "A", r)).alias("mean_a"), F.avg(F.when(g == "B", r)).alias("mean_b"),
+        F.var_samp(F.when(g == "A", r)).alias("_va"), F.var_samp(F.when(g == "B", r)).alias("_vb"),
+    )
+    # Sample B first, so t is positive when B buyers spend more.
+    w = welch_columns(F.col("n_b"), F.col("n_a"), F.col("mean_b"), F.col("mean_a"), F.col("_vb"), F.col("_va"))
+    return s.select(
+        "n_a", "n_b", "mean_a", "mean_b", (F.col("mean_b") - F.col("mean_a")).alias("diff"),
+        w["t"].alias("t"), w["df"].alias("df"), w["p_value"].alias("p_value"),
+    )
+
+
 def ab_conversion_ztest(spark: SparkSession, src_dir: str) -> DataFrame:
     """Two-proportion z test per funnel step: does B convert better than A?"""
     units = unit_table(spark, src_dir)

@@ -301,3 +301,15 @@ def test_chain_vs_independent_matches_pairs(spark, sf001):
             z = mw_z(np.array(x), np.array(y), u, "two-sided")
             assert g["z"] == pytest.approx(z)
             assert g["p_value"] == pytest.approx(2 * (1 - NormalDist().cdf(abs(z))), abs=1e-9)
+
+
+def test_revenue_per_buyer_welch_matches_numpy(spark, sf001):
+    r = experiments.ab_revenue_per_buyer_test(spark, sf001).collect()[0]
+    units = experiments.unit_table(spark, sf001).filter("converted").select("group_name", "revenue").collect()
+    a = np.array([u["revenue"] for u in units if u["group_name"] == "A"], float)
+    b = np.array([u["revenue"] for u in units if u["group_name"] == "B"], float)
+    assert (r["n_a"], r["n_b"]) == (len(a), len(b))
+    assert r["diff"] == pytest.approx(b.mean() - a.mean())
+    t, df = welch_ref(b, a)
+    assert r["t"] == pytest.approx(t) and r["df"] == pytest.approx(df)
+    assert r["p_value"] == pytest.approx(t_two_sided_ref(t, df), abs=1e-6)
