@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import band, contingency_chi2, exact_quantiles, one_per_key, row_positions
+from marketlens.operators import band, contingency_chi2, exact_quantiles, one_per_key, row_positions, welch_ttest
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
 
 # The item whose share of each day's purchases daily_purchase_activity tracks.
@@ -371,6 +371,29 @@ def _per_player(spark: SparkSession, src_dir: str) -> DataFrame:
     )
 
 
+def payer_purchase_gap(spark: SparkSession, src_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Paid purchases and amount per player, payers (real-money buyers)
+    against non-payers, with Welch's two-sided t test per metric: whether
+    players who buy currency also spend more of it in the game. Players
+    without purchases count with zeros."""
+    per = _paid(spark, src_dir).groupBy("player_id").agg(
+        F.count(F.lit(1)).cast("double").alias("purchases"), F.sum("amount").alias("amount")
+    )
+    j = _players(spark, src_dir).select("player_id", "payer").join(per, "player_id", "left")
+    long = j.select(
+        "payer",
+        F.inline(F.array(*[
+            F.struct(F.lit(m).alias("metric"), F.coalesce(m, F.lit(0.0)).alias("value")) for m in ("purchases", "amount")
+        ])),
+    )
+    w = welch_ttest(long, "payer", "value", 1, 0, by=["metric"], alpha=alpha)
+    return w.select(
+        "metric", F.col("n_a").alias("payers"), F.col("n_b").alias("non_payers"),
+        F.col("mean_a").alias("mean_payers"), F.col("mean_b").alias("mean_non_payers"),
+        (F.col("mean_a") - F.col("mean_b")).alias("diff"), "t", "df", "p_value", "reject",
+    )
+
+
 def race_purchase_activity(spark: SparkSession, src_dir: str) -> DataFrame:
     """Buying activity per race: buyers, paying buyers, purchases and spend."""
     players = _players(spark, src_dir)

@@ -313,3 +313,20 @@ def test_revenue_per_buyer_welch_matches_numpy(spark, sf001):
     t, df = welch_ref(b, a)
     assert r["t"] == pytest.approx(t) and r["df"] == pytest.approx(df)
     assert r["p_value"] == pytest.approx(t_two_sided_ref(t, df), abs=1e-6)
+
+
+def test_payer_purchase_gap_matches_numpy(spark, sf001):
+    got = {r["metric"]: r for r in purchases.payer_purchase_gap(spark, sf001).collect()}
+    rows = duck(sf001).execute("""
+        WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM item_purchases WHERE amount > 0),
+        pp AS (SELECT player_id, count(*) AS n, sum(amount) AS a FROM t GROUP BY 1)
+        SELECT p.payer, coalesce(n, 0), coalesce(a, 0) FROM players p LEFT JOIN pp USING (player_id)""").fetchall()
+    for i, metric in ((1, "purchases"), (2, "amount")):
+        x = np.array([r[i] for r in rows if r[0] == 1], float)
+        y = np.array([r[i] for r in rows if r[0] != 1], float)
+        g = got[metric]
+        assert (g["payers"], g["non_payers"]) == (len(x), len(y))
+        assert g["diff"] == pytest.approx(x.mean() - y.mean())
+        t, df = welch_ref(x, y)
+        assert g["t"] == pytest.approx(t) and g["df"] == pytest.approx(df)
+        assert g["p_value"] == pytest.approx(t_two_sided_ref(t, df), abs=1e-6)
