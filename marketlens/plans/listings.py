@@ -365,6 +365,34 @@ SELECT zone, price_band, count(*) AS listings, count(days_exposition) / count(*)
 """
 
 
+# Bands of floors in the building, [low, high): up to 5, 6 to 9, 10 to 16, 17 and more.
+HEIGHT_EDGES = (6, 10, 17)
+HEIGHT_LABELS = ("1-5", "6-9", "10-16", "17+")
+
+
+def listing_price_by_building_height(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per zone and band of floors in the building: listings, median price
+    and median price per m², for whether flats in high-rises sell at a
+    premium or a discount."""
+    lst = _listings(spark, src_dir).select(
+        zone().alias("zone"), band(F.col("floors_total"), HEIGHT_EDGES, HEIGHT_LABELS).alias("height_band"),
+        "last_price", ppm().alias("_ppm"),
+    )
+    agg = lst.groupBy("zone", "height_band").agg(F.count(F.lit(1)).alias("listings"))
+    specs = [("median_price", "last_price", 0.5), ("median_ppm", "_ppm", 0.5)]
+    return add_quantiles(agg, lst, ["zone", "height_band"], specs)
+
+
+LISTING_PRICE_BY_BUILDING_HEIGHT_SQL = """
+WITH l AS (SELECT CASE WHEN locality_name = 'Невоград' THEN 'city' ELSE 'region' END AS zone,
+                  CASE WHEN floors_total IS NULL THEN 'unknown' WHEN floors_total < 6 THEN '1-5' WHEN floors_total < 10 THEN '6-9'
+                       WHEN floors_total < 17 THEN '10-16' ELSE '17+' END AS height_band,
+                  last_price, last_price / nullif(total_area, 0) AS p FROM listings)
+SELECT zone, height_band, count(*) AS listings, quantile_cont(last_price, 0.5) AS median_price, quantile_cont(p, 0.5) AS median_ppm
+FROM l GROUP BY 1, 2
+"""
+
+
 def market_seasonality(spark: SparkSession, src_dir: str) -> DataFrame:
     """Listings opened and closed per zone and calendar month, with ranks."""
     lst = _listings(spark, src_dir)
