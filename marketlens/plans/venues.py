@@ -339,3 +339,48 @@ def chain_vs_independent_profile(spark: SparkSession, src_dir: str) -> DataFrame
     rated = v.filter(F.col("rating").isNotNull())
     mw = mann_whitney(rated, "_kind", "rating", "chain", "independent", by=["category"])
     return attach_by(agg, mw.select("category", "u", "z", "p_value"), ["category"])
+
+
+def _minutes(hhmm: Column) -> Column:
+    parts = F.split(hhmm, ":")
+    return F.try_element_at(parts, F.lit(1)).cast("int") * 60 + F.try_element_at(parts, F.lit(2)).cast("int")
+
+
+LATE_CLOSING_MINUTES = 23 * 60
+
+
+def venue_late_hours_share(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per district and category, duplicates merged: venues, venues with
+    opening hours, and the share of those open late: round the clock,
+    closing at 23:00 or later, or closing after midnight (a closing time
+    not after the opening time). Times are the first two HH:MM of the
+    free-text hours."""
+    v = merge_duplicate_venues(_venues(spark, src_dir))
+    times = F.regexp_extract_all(F.col("hours"), F.lit(r"(\d{1,2}):(\d{2})"), 0)
+    opens, closes = _minutes(F.try_element_at(times, F.lit(1))), _minutes(F.try_element_at(times, F.lit(2)))
+    late = F.col("hours").isNotNull() & (
+        is_round_the_clock(F.col("hours"))
+        | F.coalesce((closes <= opens) | (closes >= LATE_CLOSING_MINUTES), F.lit(False))
+    )
+    agg = v.groupBy("district", "category").agg(
+        F.count(F.lit(1)).alias("venues"),
+        F.count("hours").alias("venues_with_hours"),
+        F.count_if(late).alias("late_venues"),
+    )
+    return agg.withColumn("late_share", ratio("late_venues", "venues_with_hours"))
+
+
+VENUE_LATE_HOURS_SHARE_SQL = """
+WITH v AS (SELECT DISTINCT ON (venue_id) * FROM venues),
+m AS (SELECT DISTINCT ON (lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), address) * FROM v
+      ORDER BY lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), address, venue_id),
+h AS (SELECT district, category, hours, regexp_extract_all(hours, '\\d{1,2}:\\d{2}') AS t FROM m),
+x AS (SELECT district, category, hours,
+             CAST(split_part(t[1], ':', 1) AS INTEGER) * 60 + CAST(split_part(t[1], ':', 2) AS INTEGER) AS o,
+             CAST(split_part(t[2], ':', 1) AS INTEGER) * 60 + CAST(split_part(t[2], ':', 2) AS INTEGER) AS c FROM h),
+a AS (SELECT district, category, count(*) AS venues, count(hours) AS venues_with_hours,
+             count(*) FILTER (WHERE hours IS NOT NULL AND ((lower(hours) LIKE '%ежедневно%' AND lower(hours) LIKE '%круглосуточно%')
+                                                          OR coalesce(c <= o OR c >= 1380, false))) AS late_venues
+      FROM x GROUP BY 1, 2)
+SELECT *, late_venues / nullif(venues_with_hours, 0) AS late_share FROM a
+"""
