@@ -305,6 +305,19 @@ def ab_revenue_per_buyer_test(spark: SparkSession, src_dir: str) -> DataFrame:
     )
 
 
+def ab_page_views_test(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Two-sided Mann-Whitney test of product-page views per participant in
+    the window, B against A, with both medians: engagement beside
+    conversion. Participants without views count with zero."""
+    units = unit_table(spark, src_dir).withColumn("_views", F.col("product_page").cast("double"))
+    mw = mann_whitney(units, "group_name", "_views", "B", "A", medians=True)
+    return mw.select(
+        F.col("n_y").alias("n_a"), F.col("n_x").alias("n_b"),
+        F.col("median_y").alias("median_a"), F.col("median_x").alias("median_b"),
+        "u", "z", "p_value",
+    )
+
+
 def ab_conversion_ztest(spark: SparkSession, src_dir: str) -> DataFrame:
     """Two-proportion z test per funnel step: does B convert better than A?"""
     units = unit_table(spark, src_dir)

@@ -457,3 +457,35 @@ l AS (SELECT coalesce(lower(trim(regexp_replace(genre, '\\s+', ' ', 'g'))), 'unk
 SELECT genre, platform, count(*) AS releases, avg(c) AS mean_critic, avg(u) AS mean_user_x10, avg(c) - avg(u) AS gap
 FROM l WHERE c IS NOT NULL AND u IS NOT NULL GROUP BY 1, 2
 """
+
+
+def genre_regional_preference(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per region and genre: sales, the genre's share of the region's sales,
+    its share of worldwide sales, and the preference index (regional share
+    over worldwide share; above 1 the region favours the genre)."""
+    rel = _releases(spark, src_dir)
+    long = rel.select(
+        _genre().alias("genre"),
+        F.inline(F.array(*[F.struct(F.lit(r).alias("region"), F.col(f"{r}_sales").alias("rs")) for r in REGIONS])),
+    )
+    agg = long.groupBy("region", "genre").agg(F.sum("rs").alias("sales"))
+    # Region x genre rows only: the shares are windows over a small table.
+    region_share = ratio(F.col("sales"), F.sum("sales").over(Window.partitionBy("region")))
+    world_share = ratio(F.sum("sales").over(Window.partitionBy("genre")), F.sum("sales").over(Window.partitionBy()))
+    out = agg.select(
+        "region", "genre", F.col("sales").cast("double").alias("sales"),
+        region_share.alias("region_share"), world_share.alias("world_share"),
+    )
+    return out.withColumn("preference_index", ratio("region_share", "world_share"))
+
+
+GENRE_REGIONAL_PREFERENCE_SQL = """
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases),
+l AS (SELECT r.region, coalesce(lower(trim(regexp_replace(genre, '\\s+', ' ', 'g'))), 'unknown') AS genre,
+             CASE r.region WHEN 'na' THEN na_sales WHEN 'eu' THEN eu_sales WHEN 'jp' THEN jp_sales ELSE other_sales END AS rs
+      FROM d, (VALUES ('na'), ('eu'), ('jp'), ('other')) r(region)),
+a AS (SELECT region, genre, sum(rs) AS sales FROM l GROUP BY ALL),
+s AS (SELECT region, genre, sales, CAST(sales AS DOUBLE) / nullif(sum(sales) OVER (PARTITION BY region), 0) AS region_share,
+             CAST(sum(sales) OVER (PARTITION BY genre) AS DOUBLE) / nullif(sum(sales) OVER (), 0) AS world_share FROM a)
+SELECT *, region_share / nullif(world_share, 0) AS preference_index FROM s
+"""

@@ -330,3 +330,17 @@ def test_payer_purchase_gap_matches_numpy(spark, sf001):
         t, df = welch_ref(x, y)
         assert g["t"] == pytest.approx(t) and g["df"] == pytest.approx(df)
         assert g["p_value"] == pytest.approx(t_two_sided_ref(t, df), abs=1e-6)
+
+
+def test_page_views_rank_test_matches_pairs(spark, sf001):
+    r = experiments.ab_page_views_test(spark, sf001).collect()[0]
+    units = experiments.unit_table(spark, sf001).select("group_name", "product_page").collect()
+    a = np.array([u["product_page"] for u in units if u["group_name"] == "A"], float)
+    b = np.array([u["product_page"] for u in units if u["group_name"] == "B"], float)
+    assert (r["n_a"], r["n_b"]) == (len(a), len(b))
+    assert r["median_a"] == pytest.approx(np.median(a)) and r["median_b"] == pytest.approx(np.median(b))
+    u = brute_u(b, a)
+    assert r["u"] == pytest.approx(u)
+    z = mw_z(b, a, u, "two-sided")
+    assert r["z"] == pytest.approx(z)
+    assert r["p_value"] == pytest.approx(2 * (1 - NormalDist().cdf(abs(z))), abs=1e-9)
