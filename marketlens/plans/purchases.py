@@ -175,6 +175,20 @@ SELECT level_band, players, payers, payers / players AS payer_share, players / s
 """
 
 
+def server_payer_trend(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Payer share per server and month of registration, for whether players
+    who joined a server later convert better or worse."""
+    p = _players(spark, src_dir).withColumn("registered_month", month_start("registered_on"))
+    return _payer_counts(p, "server", "registered_month")
+
+
+SERVER_PAYER_TREND_SQL = """
+SELECT server, CAST(date_trunc('month', registered_on) AS DATE) AS registered_month, count(*) AS players,
+       count(*) FILTER (WHERE payer = 1) AS payers, (count(*) FILTER (WHERE payer = 1)) / count(*) AS payer_share
+FROM players GROUP BY 1, 2
+"""
+
+
 def payer_attribute_chi2(spark: SparkSession, src_dir: str) -> DataFrame:
     """Chi-square test of independence of paying from race, class and server."""
     p = _players(spark, src_dir)
