@@ -393,6 +393,36 @@ FROM l GROUP BY 1, 2
 """
 
 
+# Bands of photos in a listing, [low, high): none, 1-9, 10-19, 20 and more.
+PHOTO_EDGES = (1, 10, 20)
+PHOTO_LABELS = ("0", "1-9", "10-19", "20+")
+
+
+def listing_photo_effect(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per band of photos in the listing: listings, share closed, median
+    days on market of closed listings and median price per m², for whether
+    better-illustrated flats sell faster or dearer."""
+    lst = _listings(spark, src_dir).select(
+        band(F.col("total_images"), PHOTO_EDGES, PHOTO_LABELS).alias("photo_band"),
+        "days_exposition", ppm().alias("_ppm"),
+    )
+    agg = lst.groupBy("photo_band").agg(
+        F.count(F.lit(1)).alias("listings"),
+        ratio(F.count("days_exposition"), F.count(F.lit(1))).alias("closed_share"),
+    )
+    specs = [("median_days", "days_exposition", 0.5), ("median_ppm", "_ppm", 0.5)]
+    return add_quantiles(agg, lst, ["photo_band"], specs)
+
+
+LISTING_PHOTO_EFFECT_SQL = """
+WITH l AS (SELECT CASE WHEN total_images IS NULL THEN 'unknown' WHEN total_images < 1 THEN '0' WHEN total_images < 10 THEN '1-9'
+                       WHEN total_images < 20 THEN '10-19' ELSE '20+' END AS photo_band,
+                  days_exposition, last_price / nullif(total_area, 0) AS p FROM listings)
+SELECT photo_band, count(*) AS listings, count(days_exposition) / count(*) AS closed_share,
+       quantile_cont(days_exposition, 0.5) AS median_days, quantile_cont(p, 0.5) AS median_ppm FROM l GROUP BY 1
+"""
+
+
 def market_seasonality(spark: SparkSession, src_dir: str) -> DataFrame:
     """Listings opened and closed per zone and calendar month, with ranks."""
     lst = _listings(spark, src_dir)
