@@ -696,3 +696,21 @@ SELECT event_type_main, CAST(date_trunc('month', order_date) AS DATE) AS month,
        (count(*) FILTER (WHERE device_type_canonical = 'mobile')) / count(*) AS mobile_share
 FROM v GROUP BY 1, 2
 """
+
+
+def operator_check_by_event_type(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per ticket operator and event type: orders, revenue in roubles, the
+    average and the median check, for which operators sell dearer orders
+    within the same kind of event."""
+    v = valid_orders(spark, src_dir)
+    keys = ["service_name", "event_type_main"]
+    agg = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue_rub").alias("revenue_rub"))
+    agg = agg.withColumn("avg_check", ratio("revenue_rub", "orders"))
+    return add_quantiles(agg, v, keys, [("median_check", "revenue_rub", 0.5)])
+
+
+OPERATOR_CHECK_BY_EVENT_TYPE_SQL = VALID_ORDERS_CTE + """
+SELECT service_name, event_type_main, count(*) AS orders, sum(revenue_rub) AS revenue_rub,
+       sum(revenue_rub) / count(*) AS avg_check, quantile_cont(revenue_rub, 0.5) AS median_check
+FROM v GROUP BY 1, 2
+"""
