@@ -714,3 +714,22 @@ SELECT service_name, event_type_main, count(*) AS orders, sum(revenue_rub) AS re
        sum(revenue_rub) / count(*) AS avg_check, quantile_cont(revenue_rub, 0.5) AS median_check
 FROM v GROUP BY 1, 2
 """
+
+
+def age_limit_demand(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per age limit of the order's show and month: orders, buyers, revenue
+    in roubles and average check, for family against adult demand."""
+    v = valid_orders(spark, src_dir)
+    agg = v.groupBy("age_limit", month_start("created_dt_msk").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.sum("revenue_rub").alias("revenue_rub"),
+    )
+    return agg.withColumn("avg_check", ratio("revenue_rub", "orders"))
+
+
+AGE_LIMIT_DEMAND_SQL = VALID_ORDERS_CTE + """
+SELECT age_limit, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders, count(DISTINCT user_id) AS buyers,
+       sum(revenue_rub) AS revenue_rub, sum(revenue_rub) / count(*) AS avg_check
+FROM v GROUP BY 1, 2
+"""
