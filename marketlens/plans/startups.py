@@ -409,3 +409,28 @@ SELECT CAST(year(founded_at) AS INTEGER) AS founded_year, count(*) AS companies,
        count(*) FILTER (WHERE lower(trim(status)) = 'ipo') / count(*) AS ipo_share
 FROM startups WHERE founded_at IS NOT NULL GROUP BY 1
 """
+
+
+def startup_founding_to_first_round(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per sector, over companies with a founding date and a dated round:
+    companies, and the mean and median days from founding to the first
+    round (negative when a round is dated before the founding), for how fast
+    each sector attracts money."""
+    first = _rounds(spark, src_dir).groupBy("company_id").agg(F.min("funded_at").alias("_first"))
+    s = _startups(spark, src_dir).filter(F.col("founded_at").isNotNull()).select(
+        "company_id", sector().alias("sector"), "founded_at"
+    )
+    j = s.join(first.filter(F.col("_first").isNotNull()), "company_id").select(
+        "sector", F.datediff("_first", "founded_at").alias("days")
+    )
+    agg = j.groupBy("sector").agg(F.count(F.lit(1)).alias("companies"), F.avg("days").alias("mean_days"))
+    return add_quantiles(agg, j, ["sector"], [("median_days", "days", 0.5)])
+
+
+STARTUP_FOUNDING_TO_FIRST_ROUND_SQL = """
+WITH r AS (SELECT DISTINCT ON (funding_round_id) * FROM funding_rounds),
+f AS (SELECT company_id, min(funded_at) AS fr FROM r GROUP BY 1),
+j AS (SELECT coalesce(lower(trim(s.category_code)), 'unknown') AS sector, date_diff('day', s.founded_at, f.fr) AS d
+      FROM startups s JOIN f USING (company_id) WHERE s.founded_at IS NOT NULL AND f.fr IS NOT NULL)
+SELECT sector, count(*) AS companies, avg(d) AS mean_days, quantile_cont(d, 0.5) AS median_days FROM j GROUP BY 1
+"""
