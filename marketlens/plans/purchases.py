@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import band, contingency_chi2, exact_quantiles, one_per_key, row_positions, welch_ttest
+from marketlens.operators import (
+    add_quantiles, attach_by, band, contingency_chi2, exact_quantiles, one_per_key, row_positions, welch_ttest,
+)
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
 
 # The item whose share of each day's purchases daily_purchase_activity tracks.
@@ -372,6 +374,34 @@ SELECT *, purchases / sum(purchases) OVER () AS purchase_share FROM a
 """
 
 
+def item_price_dispersion(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per item: paid purchases, quartiles of the amount paid and the share
+    of purchases above three times the item's median, to spot mispriced or
+    abused items. Quartiles are exact and spread over tasks, so the hot item
+    (a tenth of all rows) is not gathered in one task; the medians, one row
+    per item, are then joined back to the purchases."""
+    tx = _paid(spark, src_dir).select("item_code", "amount")
+    agg = tx.groupBy("item_code").agg(F.count(F.lit(1)).alias("purchases"))
+    specs = [("q1", "amount", 0.25), ("median_amount", "amount", 0.5), ("q3", "amount", 0.75)]
+    q = add_quantiles(agg, tx, ["item_code"], specs)
+    high = attach_by(tx, q.select("item_code", "median_amount"), ["item_code"]).groupBy("item_code").agg(
+        F.count_if(F.col("amount") > 3 * F.col("median_amount")).alias("_high")
+    )
+    return attach_by(q, high, ["item_code"]).select(
+        "item_code", "purchases", "q1", "median_amount", "q3", ratio("_high", "purchases").alias("high_share")
+    )
+
+
+ITEM_PRICE_DISPERSION_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM item_purchases WHERE amount > 0),
+q AS (SELECT item_code, count(*) AS purchases, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.5) AS median_amount,
+             quantile_cont(amount, 0.75) AS q3 FROM t GROUP BY 1),
+h AS (SELECT q.item_code, count(*) FILTER (WHERE t.amount > 3 * q.median_amount) AS h
+      FROM t JOIN q ON t.item_code IS NOT DISTINCT FROM q.item_code GROUP BY 1)
+SELECT q.*, h.h / q.purchases AS high_share FROM q JOIN h ON q.item_code IS NOT DISTINCT FROM h.item_code
+"""
+
+
 def _per_player(spark: SparkSession, src_dir: str) -> DataFrame:
     """Paid purchases aggregated to one row per player (before any join)."""
     tx = _paid(spark, src_dir)

@@ -384,3 +384,26 @@ a AS (SELECT district, category, count(*) AS venues, count(hours) AS venues_with
       FROM x GROUP BY 1, 2)
 SELECT *, late_venues / nullif(venues_with_hours, 0) AS late_share FROM a
 """
+
+
+def venue_rating_by_price_level(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per price level (NULL as 'unknown') and category, duplicates merged:
+    venues, mean and median rating, for whether dearer venues are rated
+    better."""
+    v = merge_duplicate_venues(_venues(spark, src_dir))
+    level = F.coalesce(F.lower(F.trim("price")), F.lit("unknown"))
+    return v.groupBy(level.alias("price_level"), "category").agg(
+        F.count(F.lit(1)).alias("venues"),
+        F.avg("rating").alias("mean_rating"),
+        # Ratings have one decimal between 1 and 5: a small value domain.
+        F.percentile("rating", 0.5).alias("median_rating"),
+    )
+
+
+VENUE_RATING_BY_PRICE_LEVEL_SQL = """
+WITH v AS (SELECT DISTINCT ON (venue_id) * FROM venues),
+m AS (SELECT DISTINCT ON (lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), address) * FROM v
+      ORDER BY lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), address, venue_id)
+SELECT coalesce(lower(trim(price)), 'unknown') AS price_level, category, count(*) AS venues, avg(rating) AS mean_rating,
+       quantile_cont(rating, 0.5) AS median_rating FROM m GROUP BY 1, 2
+"""
