@@ -402,6 +402,44 @@ SELECT q.*, h.h / q.purchases AS high_share FROM q JOIN h ON q.item_code IS NOT
 """
 
 
+def cohort_purchase_value(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The value curve of buyers: per cohort (month of a player's first paid
+    purchase) and week since that purchase, the cohort's buyers, the amount
+    spent that week and the cumulative amount per buyer so far.
+
+    Purchases are summed per (player, day) before the first day is joined
+    back, so a heavy buyer costs at most one row per day; the running total
+    is a window over (cohort, week) rows only.
+    """
+    daily = _paid(spark, src_dir).groupBy("player_id", F.to_date("purchase_ts").alias("day")).agg(
+        F.sum("amount").alias("_a")
+    )
+    first = daily.groupBy("player_id").agg(F.min("day").alias("_fd"))
+    cohorts = first.groupBy(month_start("_fd").alias("cohort")).agg(F.count(F.lit(1)).alias("buyers"))
+    j = daily.join(first, "player_id")
+    weekly = j.groupBy(
+        month_start("_fd").alias("cohort"), F.floor(F.datediff("day", "_fd") / 7).cast("int").alias("week")
+    ).agg(F.sum("_a").alias("amount"))
+    run = Window.partitionBy("cohort").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = weekly.join(cohorts, "cohort")
+    return out.select(
+        "cohort", "week", "buyers", "amount", ratio(F.sum("amount").over(run), F.col("buyers")).alias("cum_amount_per_buyer")
+    )
+
+
+COHORT_PURCHASE_VALUE_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM item_purchases WHERE amount > 0),
+d AS (SELECT player_id, CAST(purchase_ts AS DATE) AS day, sum(amount) AS a FROM t GROUP BY 1, 2),
+f AS (SELECT player_id, min(day) AS fd FROM d GROUP BY 1),
+c AS (SELECT CAST(date_trunc('month', fd) AS DATE) AS cohort, count(*) AS buyers FROM f GROUP BY 1),
+w AS (SELECT CAST(date_trunc('month', f.fd) AS DATE) AS cohort, CAST(floor(date_diff('day', f.fd, d.day) / 7) AS INTEGER) AS week,
+             sum(a) AS amount FROM d JOIN f USING (player_id) GROUP BY 1, 2)
+SELECT w.cohort, w.week, c.buyers, w.amount,
+       sum(w.amount) OVER (PARTITION BY w.cohort ORDER BY w.week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / c.buyers AS cum_amount_per_buyer
+FROM w JOIN c USING (cohort)
+"""
+
+
 def _per_player(spark: SparkSession, src_dir: str) -> DataFrame:
     """Paid purchases aggregated to one row per player (before any join)."""
     tx = _paid(spark, src_dir)
