@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import chi2_sf
 from marketlens.operators import (
+    add_quantiles,
     contingency_chi2,
     distinct_rows,
     grouped_quantiles,
@@ -318,6 +319,25 @@ def ab_page_views_test(spark: SparkSession, src_dir: str) -> DataFrame:
     )
 
 
+def ab_first_purchase_delay(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per group of the main test, over participants who bought in their
+    window: buyers, and the mean and median days from assignment to the
+    first purchase, for whether the treatment speeds up buying."""
+    buys = counted_events(spark, src_dir).filter(F.col("event_name") == "purchase")
+    first = buys.groupBy("user_id", "group_name").agg(
+        F.datediff(F.to_date(F.min("event_dt")), F.min("first_date")).alias("days")
+    )
+    agg = first.groupBy("group_name").agg(F.count(F.lit(1)).alias("buyers"), F.avg("days").alias("mean_days"))
+    return add_quantiles(agg, first, ["group_name"], [("median_days", "days", 0.5)])
+
+
+AB_FIRST_PURCHASE_DELAY_SQL = MAIN_TEST_UNITS_CTE + """,
+b AS (SELECT ce.user_id, ce.group_name, date_diff('day', min(p.first_date), CAST(min(ce.event_dt) AS DATE)) AS d
+      FROM ce JOIN p USING (user_id) WHERE ce.event_name = 'purchase' GROUP BY 1, 2)
+SELECT group_name, count(*) AS buyers, avg(d) AS mean_days, quantile_cont(d, 0.5) AS median_days FROM b GROUP BY 1
+"""
+
+
 def ab_conversion_ztest(spark: SparkSession, src_dir: str) -> DataFrame:
     """Two-proportion z test per funnel step: does B convert better than A?"""
     units = unit_table(spark, src_dir)

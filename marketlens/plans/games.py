@@ -489,3 +489,35 @@ s AS (SELECT region, genre, sales, CAST(sales AS DOUBLE) / nullif(sum(sales) OVE
              CAST(sum(sales) OVER (PARTITION BY genre) AS DOUBLE) / nullif(sum(sales) OVER (), 0) AS world_share FROM a)
 SELECT *, region_share / nullif(world_share, 0) AS preference_index FROM s
 """
+
+
+NEW_PLATFORM_YEARS = 5
+
+
+def platform_generation_shift(spark: SparkSession, src_dir: str, years: int = NEW_PLATFORM_YEARS) -> DataFrame:
+    """Per year: sales, platforms with sales, and the share of sales on
+    platforms whose first year with releases lies less than ``years`` years
+    back, for how fast players move to new hardware."""
+    py = _platform_year_sales(spark, src_dir)
+    launch = py.groupBy("platform").agg(F.min("year").alias("_launch"))
+    j = py.join(launch, "platform")
+    new = F.col("year") - F.col("_launch") < years
+    agg = j.groupBy("year").agg(
+        F.sum("sales").alias("_sales"),
+        F.count(F.lit(1)).alias("platforms"),
+        F.sum(F.when(new, F.col("sales"))).alias("_new"),
+    )
+    return agg.select(
+        F.col("year").alias("year_of_release"), F.col("_sales").cast("double").alias("sales"), "platforms",
+        ratio(F.coalesce("_new", F.lit(0)), F.col("_sales")).alias("new_platform_share"),
+    )
+
+
+PLATFORM_GENERATION_SHIFT_SQL = """
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases WHERE year_of_release IS NOT NULL),
+py AS (SELECT platform, CAST(year_of_release AS INTEGER) AS y, sum(na_sales + eu_sales + jp_sales + other_sales) AS s FROM d GROUP BY 1, 2),
+l AS (SELECT platform, min(y) AS ly FROM py GROUP BY 1)
+SELECT y AS year_of_release, CAST(sum(s) AS DOUBLE) AS sales, count(*) AS platforms,
+       CAST(coalesce(sum(s) FILTER (WHERE y - ly < 5), 0) AS DOUBLE) / nullif(CAST(sum(s) AS DOUBLE), 0) AS new_platform_share
+FROM py JOIN l ON py.platform IS NOT DISTINCT FROM l.platform GROUP BY 1
+"""
