@@ -423,6 +423,31 @@ SELECT photo_band, count(*) AS listings, count(days_exposition) / count(*) AS cl
 """
 
 
+def locality_price_growth(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per locality and year of publication: listings, median price per m²,
+    the previous calendar year's median and the growth on it, for where
+    prices rise fastest. The year-over-year step is a window per locality
+    over its year rows only."""
+    lst = _listings(spark, src_dir).filter(F.col("locality_name").isNotNull()).select(
+        locality().alias("locality"), F.year("first_day_exposition").alias("year"), ppm().alias("_ppm")
+    )
+    agg = lst.groupBy("locality", "year").agg(F.count(F.lit(1)).alias("listings"))
+    agg = add_quantiles(agg, lst, ["locality", "year"], [("median_ppm", "_ppm", 0.5)])
+    w = Window.partitionBy("locality").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("median_ppm").over(w))
+    out = agg.withColumn("prev_median_ppm", prev)
+    return out.withColumn("growth", ratio("median_ppm", "prev_median_ppm") - 1)
+
+
+LOCALITY_PRICE_GROWTH_SQL = f"""
+WITH l AS (SELECT {_LOCALITY_EXPR} AS locality, CAST(year(first_day_exposition) AS INTEGER) AS year,
+                  last_price / nullif(total_area, 0) AS p FROM listings WHERE locality_name IS NOT NULL),
+a AS (SELECT locality, year, count(*) AS listings, quantile_cont(p, 0.5) AS median_ppm FROM l GROUP BY 1, 2)
+SELECT a.*, b.median_ppm AS prev_median_ppm, a.median_ppm / nullif(b.median_ppm, 0) - 1 AS growth
+FROM a LEFT JOIN a b ON b.locality = a.locality AND b.year = a.year - 1
+"""
+
+
 def market_seasonality(spark: SparkSession, src_dir: str) -> DataFrame:
     """Listings opened and closed per zone and calendar month, with ranks."""
     lst = _listings(spark, src_dir)
