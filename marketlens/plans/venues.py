@@ -407,3 +407,27 @@ m AS (SELECT DISTINCT ON (lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), a
 SELECT coalesce(lower(trim(price)), 'unknown') AS price_level, category, count(*) AS venues, avg(rating) AS mean_rating,
        quantile_cont(rating, 0.5) AS median_rating FROM m GROUP BY 1, 2
 """
+
+
+def district_rating_gap(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per district, duplicates merged: rated venues, mean rating, the city
+    mean and a z score of the district mean against it (the city standard
+    deviation over the root of the district count), for where quality lags."""
+    v = merge_duplicate_venues(_venues(spark, src_dir)).filter(F.col("rating").isNotNull())
+    city = v.agg(F.avg("rating").alias("city_mean"), F.stddev_samp("rating").alias("_sd"))
+    agg = v.groupBy("district").agg(F.count(F.lit(1)).alias("venues"), F.avg("rating").alias("mean_rating"))
+    out = attach_by(agg, city, [])
+    z = F.when(F.col("_sd") > 0, (F.col("mean_rating") - F.col("city_mean")) / (F.col("_sd") / F.sqrt("venues")))
+    return out.select("district", "venues", "mean_rating", "city_mean", z.alias("z"))
+
+
+DISTRICT_RATING_GAP_SQL = """
+WITH v AS (SELECT DISTINCT ON (venue_id) * FROM venues),
+m AS (SELECT DISTINCT ON (lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), address) * FROM v
+      ORDER BY lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), address, venue_id),
+r AS (SELECT * FROM m WHERE rating IS NOT NULL),
+c AS (SELECT avg(rating) AS cm, stddev_samp(rating) AS sd FROM r)
+SELECT district, count(*) AS venues, avg(rating) AS mean_rating, any_value(cm) AS city_mean,
+       CASE WHEN any_value(sd) > 0 THEN (avg(rating) - any_value(cm)) / (any_value(sd) / sqrt(count(*))) END AS z
+FROM r, c GROUP BY 1
+"""
