@@ -314,8 +314,8 @@ FROM startups LEFT JOIN c USING (company_id) GROUP BY 1
 
 
 def consecutive_rounds(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Every dated round with its company's previous round (``_prev`` date
-    and ``_prev_type``), by funding date then round id.
+    """Every dated round with its company's previous round (``_prev`` date,
+    ``_prev_type`` and ``_prev_amount``), by funding date then round id.
 
     Rounds are numbered within their company by the distributed
     ``row_positions``, and each meets its predecessor by an equi-join on
@@ -323,12 +323,13 @@ def consecutive_rounds(spark: SparkSession, src_dir: str) -> DataFrame:
     keys instead of being sorted in one task as a ``lag`` window would.
     """
     r = _rounds(spark, src_dir).filter(F.col("funded_at").isNotNull()).select(
-        "company_id", "funding_round_id", "funded_at", "funding_round_type"
+        "company_id", "funding_round_id", "funded_at", "funding_round_type", "raised_amount"
     )
     pos = row_positions(r, ["funded_at", "funding_round_id"], by=["company_id"])
     prev = pos.select(
         F.col("company_id").alias("_pc"), (F.col("position") + 1).alias("_pp"),
         F.col("funded_at").alias("_prev"), F.col("funding_round_type").alias("_prev_type"),
+        F.col("raised_amount").alias("_prev_amount"),
     )
     pairs = pos.join(prev, F.col("company_id").eqNullSafe(F.col("_pc")) & (F.col("position") == F.col("_pp")))
     return pairs.drop("_pc", "_pp")
@@ -434,3 +435,26 @@ j AS (SELECT coalesce(lower(trim(s.category_code)), 'unknown') AS sector, date_d
       FROM startups s JOIN f USING (company_id) WHERE s.founded_at IS NOT NULL AND f.fr IS NOT NULL)
 SELECT sector, count(*) AS companies, avg(d) AS mean_days, quantile_cont(d, 0.5) AS median_days FROM j GROUP BY 1
 """
+
+
+def round_size_growth(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per type of the later round, over consecutive rounds of a company
+    that both raised a positive amount: pairs, and the median and mean ratio
+    of the round's amount to the previous round's, for how much later rounds
+    grow."""
+    pairs = consecutive_rounds(spark, src_dir).filter(
+        (F.col("raised_amount") > 0) & (F.col("_prev_amount") > 0)
+    ).select("funding_round_type", (F.col("raised_amount") / F.col("_prev_amount")).alias("ratio"))
+    agg = pairs.groupBy("funding_round_type").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("ratio").alias("mean_ratio")
+    )
+    return add_quantiles(agg, pairs, ["funding_round_type"], [("median_ratio", "ratio", 0.5)])
+
+
+ROUND_SIZE_GROWTH_SQL = """
+WITH r AS (SELECT DISTINCT ON (funding_round_id) * FROM funding_rounds WHERE funded_at IS NOT NULL),
+o AS (SELECT *, lag(raised_amount) OVER (PARTITION BY company_id ORDER BY funded_at, funding_round_id) AS pa,
+             row_number() OVER (PARTITION BY company_id ORDER BY funded_at, funding_round_id) AS rn FROM r),
+g AS (SELECT funding_round_type, raised_amount / pa AS x FROM o WHERE rn > 1 AND raised_amount > 0 AND pa > 0)
+SELECT funding_round_type, count(*) AS pairs, avg(x) AS mean_ratio, quantile_cont(x, 0.5) AS median_ratio FROM g GROUP BY 1
+"""
