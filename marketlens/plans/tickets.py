@@ -733,3 +733,31 @@ SELECT age_limit, CAST(date_trunc('month', order_date) AS DATE) AS month, count(
        sum(revenue_rub) AS revenue_rub, sum(revenue_rub) / count(*) AS avg_check
 FROM v GROUP BY 1, 2
 """
+
+
+def tickets_per_order_profile(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per event type: orders, mean and median tickets per order, and the
+    shares of single-ticket orders and of group orders (four tickets or
+    more), for who buys: individuals or groups."""
+    v = valid_orders(spark, src_dir, roubles=False)
+    t = F.col("tickets_count")
+    agg = v.groupBy("event_type_main").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(t).alias("mean_tickets"),
+        # Tickets per order are small whole numbers: a small value domain.
+        F.percentile(t, 0.5).alias("median_tickets"),
+        F.count_if(t == 1).alias("_single"),
+        F.count_if(t >= 4).alias("_group"),
+    )
+    return agg.select(
+        "event_type_main", "orders", "mean_tickets", "median_tickets",
+        ratio("_single", "orders").alias("single_share"), ratio("_group", "orders").alias("group_share"),
+    )
+
+
+TICKETS_PER_ORDER_PROFILE_SQL = VALID_ORDERS_CTE + """
+SELECT event_type_main, count(*) AS orders, avg(tickets_count) AS mean_tickets, quantile_cont(tickets_count, 0.5) AS median_tickets,
+       (count(*) FILTER (WHERE tickets_count = 1)) / count(*) AS single_share,
+       (count(*) FILTER (WHERE tickets_count >= 4)) / count(*) AS group_share
+FROM v GROUP BY 1
+"""
