@@ -521,3 +521,31 @@ SELECT y AS year_of_release, CAST(sum(s) AS DOUBLE) AS sales, count(*) AS platfo
        CAST(coalesce(sum(s) FILTER (WHERE y - ly < 5), 0) AS DOUBLE) / nullif(CAST(sum(s) AS DOUBLE), 0) AS new_platform_share
 FROM py JOIN l ON py.platform IS NOT DISTINCT FROM l.platform GROUP BY 1
 """
+
+
+def multiplatform_share(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per year: titles released (names compared after normalisation), titles
+    on two or more platforms and their share, and the mean platforms per
+    title, for how much publishers spread a game over platforms."""
+    rel = _releases(spark, src_dir).filter(
+        F.col("year_of_release").isNotNull() & F.col("name").isNotNull()
+    ).select(F.col("year_of_release").cast("int").alias("year"), normalize_text("name").alias("_title"), "platform")
+    per_title = rel.groupBy("year", "_title").agg(F.count_distinct("platform").alias("_platforms"))
+    agg = per_title.groupBy("year").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.count_if(F.col("_platforms") >= 2).alias("multiplatform_titles"),
+        F.avg("_platforms").alias("platforms_per_title"),
+    )
+    return agg.select(
+        F.col("year").alias("year_of_release"), "titles", "multiplatform_titles",
+        ratio("multiplatform_titles", "titles").alias("multiplatform_share"), "platforms_per_title",
+    )
+
+
+MULTIPLATFORM_SHARE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM game_releases WHERE year_of_release IS NOT NULL AND name IS NOT NULL),
+t AS (SELECT CAST(year_of_release AS INTEGER) AS y, lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS title,
+             count(DISTINCT platform) AS k FROM d GROUP BY 1, 2)
+SELECT y AS year_of_release, count(*) AS titles, count(*) FILTER (WHERE k >= 2) AS multiplatform_titles,
+       (count(*) FILTER (WHERE k >= 2)) / count(*) AS multiplatform_share, avg(k) AS platforms_per_title FROM t GROUP BY 1
+"""
