@@ -549,3 +549,28 @@ t AS (SELECT CAST(year_of_release AS INTEGER) AS y, lower(trim(regexp_replace(na
 SELECT y AS year_of_release, count(*) AS titles, count(*) FILTER (WHERE k >= 2) AS multiplatform_titles,
        (count(*) FILTER (WHERE k >= 2)) / count(*) AS multiplatform_share, avg(k) AS platforms_per_title FROM t GROUP BY 1
 """
+
+
+def genre_score_trend(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per genre and year: releases with a critic score and their mean, and
+    releases with a user score and their mean (0-10), for whether a genre's
+    quality as judged by critics and players rises or falls."""
+    rel = _releases(spark, src_dir).filter(F.col("year_of_release").isNotNull()).select(
+        _genre().alias("genre"), F.col("year_of_release").cast("int").alias("year_of_release"),
+        "critic_score", parse_number("user_score").alias("_user"),
+    )
+    return rel.groupBy("genre", "year_of_release").agg(
+        F.count("critic_score").alias("critic_scored"),
+        F.avg("critic_score").alias("mean_critic"),
+        F.count("_user").alias("user_scored"),
+        F.avg("_user").alias("mean_user"),
+    )
+
+
+GENRE_SCORE_TREND_SQL = """
+WITH d AS (SELECT DISTINCT * FROM game_releases WHERE year_of_release IS NOT NULL),
+l AS (SELECT coalesce(lower(trim(regexp_replace(genre, '\\s+', ' ', 'g'))), 'unknown') AS genre, CAST(year_of_release AS INTEGER) AS y,
+             critic_score AS c, TRY_CAST(trim(user_score) AS DOUBLE) AS u FROM d)
+SELECT genre, y AS year_of_release, count(c) AS critic_scored, avg(c) AS mean_critic, count(u) AS user_scored, avg(u) AS mean_user
+FROM l GROUP BY 1, 2
+"""
