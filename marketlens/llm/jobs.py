@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, packing, quality, token_counts, token_store, warc
+from marketlens.llm import decontamination, packing, personal_data, quality, secrets, token_counts, token_store, warc
 from marketlens.llm.text import mapped
 from marketlens.llm.tokens import TOKEN_SLICE_BYTES, Encoded
 
@@ -87,3 +87,27 @@ def stored_token_ids(spark: SparkSession, src_dir: str) -> DataFrame:
     """The corpus written as token-id files and read back: place, size and checksum of every document."""
     folder = token_store.write_tokens(_table(spark, src_dir, "documents"), _tokenizer("word_bpe_49k.json"), END_ID)
     return token_store.read_tokens(spark, folder).drop("token_ids")
+
+
+def document_secrets(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the plain formats, and where all of them stand."""
+    found = secrets.secret_spans(_table(spark, src_dir, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the exact formats, and where all spans stand."""
+    found = personal_data.personal_spans(_table(spark, src_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("base_spans", lambda s, k=k: s["kind_no"] == k)).cast("long").alias(f"n_{name}")
+          for k, name in enumerate(personal_data.BASE_KINDS)),
+        F.sha2(personal_data.listed("base_spans"), 256).alias("base_sha256"), personal_data.listed("spans").alias("spans"))
