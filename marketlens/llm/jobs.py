@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, packing, personal_data, quality, secrets, token_counts, token_store, warc
+from marketlens.llm import decontamination, packing, personal_data, quality, secrets, suffix_model, token_counts, token_store, warc
 from marketlens.llm.text import mapped
 from marketlens.llm.tokens import TOKEN_SLICE_BYTES, Encoded
 
@@ -111,3 +111,9 @@ def document_personal_data(spark: SparkSession, src_dir: str) -> DataFrame:
         *(F.size(F.filter("base_spans", lambda s, k=k: s["kind_no"] == k)).cast("long").alias(f"n_{name}")
           for k, name in enumerate(personal_data.BASE_KINDS)),
         F.sha2(personal_data.listed("base_spans"), 256).alias("base_sha256"), personal_data.listed("spans").alias("spans"))
+
+
+def document_scores(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Log probability of every document; one in seven, chosen by a checksum of its id, is kept out of the training."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return suffix_model.scored_texts(_table(spark, src_dir, "documents"), held_out)
