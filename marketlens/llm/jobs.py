@@ -11,10 +11,10 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, packing, personal_data, quality, secrets, suffix_model, token_counts, token_store, warc
+from marketlens.llm import decontamination, near_duplicates, packing, personal_data, quality, secrets, suffix_model, token_counts, token_store, warc
 from marketlens.llm.text import mapped
 from marketlens.llm.tokens import TOKEN_SLICE_BYTES, Encoded
 
@@ -54,13 +54,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
         mapped(work, most=TOKEN_SLICE_BYTES), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def packed_sequences(spark: SparkSession, src_dir: str) -> DataFrame:
+def packed(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
-    pieces = token_pieces(_table(spark, src_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    pieces = token_pieces(docs, _tokenizer("byte_bpe_50k.json"))
     return packing.pack(pieces, "length", SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def packed_sequences(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The documents table packed into training sequences."""
+    return packed(_table(spark, src_dir, "documents"))
+
+
 def document_token_counts(spark: SparkSession, src_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4096 tokens."""
     return token_counts.token_counts(_table(spark, src_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
@@ -89,6 +94,10 @@ def stored_token_ids(spark: SparkSession, src_dir: str) -> DataFrame:
     return token_store.read_tokens(spark, folder).drop("token_ids")
 
 
+def _count(spans: str, field: str, value: str | int) -> Column:
+    return F.size(F.filter(spans, lambda s: s[field] == value)).cast("long")
+
+
 def document_secrets(spark: SparkSession, src_dir: str) -> DataFrame:
     """Credentials in every document: counts of the plain formats, and where all of them stand."""
     found = secrets.secret_spans(_table(spark, src_dir, "documents"))
@@ -99,7 +108,7 @@ def document_secrets(spark: SparkSession, src_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.BASE_KINDS),
+        *(_count("secrets", "kind", k).alias(f"n_{k}") for k in secrets.BASE_KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"))
 
 
@@ -108,8 +117,7 @@ def document_personal_data(spark: SparkSession, src_dir: str) -> DataFrame:
     found = personal_data.personal_spans(_table(spark, src_dir, "documents").select("doc_id", "text"))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("base_spans", lambda s, k=k: s["kind_no"] == k)).cast("long").alias(f"n_{name}")
-          for k, name in enumerate(personal_data.BASE_KINDS)),
+        *(_count("base_spans", "kind_no", k).alias(f"n_{name}") for k, name in enumerate(personal_data.BASE_KINDS)),
         F.sha2(personal_data.listed("base_spans"), 256).alias("base_sha256"), personal_data.listed("spans").alias("spans"))
 
 
@@ -117,3 +125,8 @@ def document_scores(spark: SparkSession, src_dir: str) -> DataFrame:
     """Log probability of every document; one in seven, chosen by a checksum of its id, is kept out of the training."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
     return suffix_model.scored_texts(_table(spark, src_dir, "documents"), held_out)
+
+
+def document_copies(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their three-word runs."""
+    return near_duplicates.near_duplicates(_table(spark, src_dir, "documents"), words=3, similarity_pct=85)
