@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, jobs, near_duplicates, personal_data, quality
 from marketlens.llm.files import written
+from marketlens.llm.text import small_batches
 
 
 def _whole(docs: DataFrame) -> DataFrame:
     """Each row as one column ``doc`` beside its text, so that no column can clash with an operator's."""
+    small_batches(docs.sparkSession)
     return docs.select(F.struct("*").alias("doc"), "text")
 
 
@@ -35,6 +37,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, src_dir: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, src_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 percent of its five-word runs."""
+    small_batches(spark)
     rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
     found = near_duplicates.near_duplicates(rows.select(F.struct("doc.doc_id", "row").alias("id"), "doc.text"), id_col="id")
     return rows.join(found.where("not kept").select("id.row"), "row", "left_anti").select("doc.*")
@@ -55,6 +58,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, src_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, src_dir: str) -> DataFrame:
     """Where the tokens of each document lie in training sequences."""
+    small_batches(spark)
     return jobs.packed(docs)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, near_duplicates, packing, personal_data, quality, secrets, suffix_model, token_counts, token_store, warc
-from marketlens.llm.text import mapped
+from marketlens.llm.text import mapped, small_batches
 from marketlens.llm.tokens import TOKEN_SLICE_BYTES, Encoded
 
 SEQUENCE_TOKENS = 1024
@@ -23,6 +23,7 @@ END_ID = 2
 
 
 def _table(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{src_dir}/{name}.parquet")
 
 

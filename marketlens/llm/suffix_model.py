@@ -20,10 +20,21 @@ from marketlens.llm.files import written
 from marketlens.llm.text import LOWER, Words, joined, slices
 
 #: Longest context in bytes.
-DEPTH = 3
+DEPTH = 4
+
+#: Bits of a byte's class; contexts are told apart by classes, predictions by bytes.
+_BITS = 6
+
+#: Each letter, blank, full stop and comma is a class of its own, as are newline, digits and
+#: other marks; bytes beyond ASCII go by their last five bits.
+_CLASSES = np.full(256, 31, np.uint8)
+_CLASSES[ord("0") : ord("9") + 1] = 30
+_CLASSES[[ord(c) for c in "\n ,."]] = range(26, 30)
+_CLASSES[ord("a") : ord("z") + 1] = range(26)
+_CLASSES[128:] = 32 + np.arange(128) % 32
 
 #: Smallest share of all positions at which a kept context stands. It bounds the tree: at most 1 / share contexts of a length.
-MIN_SHARE = 1e-4
+MIN_SHARE = 2e-5
 
 #: Smallest Kullback-Leibler divergence, in bits, from the shorter context.
 MIN_DIVERGENCE = 0.02
@@ -34,24 +45,26 @@ SMOOTHING = 4.0
 #: Words that make up this share of all tokens or more go to every task; there are at most 1 / share of them.
 FREQUENT_SHARE = 1e-5
 
-_SLICE = 32 << 20
+_SLICE = 8 << 20
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the DEPTH bytes before it as one number, and the texts' offsets.
+    """Each byte with the classes of the DEPTH bytes before it as one number, and the texts' offsets.
 
+    The byte takes the lowest bits, then come the classes, the nearest first.
     Every text ends in a newline and starts as if after newlines.
     """
     data, offsets = joined(texts)
-    code = LOWER[data].astype(np.uint32)
-    out = code.copy()
+    data = LOWER[data]
+    known, blank = _CLASSES[data].astype(np.uint32), np.uint32(_CLASSES[10])
+    out = data.astype(np.uint32)
     for k in range(1, DEPTH + 1):
-        before = np.full(len(code), 10, np.uint32)
-        before[k:] = code[:-k] if len(code) > k else before[k:]
+        before = np.full(len(data), blank, np.uint32)
+        before[k:] = known[:-k]
         for j in range(k):  # the first bytes of a text do not see the text before it
             at = offsets[:-1] + j
-            before[at[at < offsets[1:]]] = 10
-        out |= before << np.uint32(8 * k)
+            before[at[at < offsets[1:]]] = blank
+        out |= before << np.uint32(8 + _BITS * (k - 1))
     return out, offsets
 
 
@@ -70,25 +83,25 @@ class SuffixTree:
         keep = {(0, 0)}
         for d in range(1, len(counts)):
             for context, n in counts[d].items():
-                shorter = smooth[d - 1, context & ((1 << 8 * (d - 1)) - 1)]
+                shorter = smooth[d - 1, context & ((1 << _BITS * (d - 1)) - 1)]
                 smooth[d, context] = p = (n + SMOOTHING * shorter) / (n.sum() + SMOOTHING)
                 if (p * np.log2(p / shorter)).sum() >= min_divergence:
                     for k in range(d + 1):  # with all its suffixes, so that the tree has no holes
-                        keep.add((k, context & ((1 << 8 * k) - 1)))
+                        keep.add((k, context & ((1 << _BITS * k) - 1)))
         contexts = sorted(keep)
         return cls(contexts, np.log10([smooth[c] for c in contexts]).astype(np.float32))
 
     def states(self) -> np.ndarray:
-        table = np.zeros(1 << 8 * DEPTH, np.uint16 if len(self.contexts) < 65536 else np.uint32)
+        table = np.zeros(1 << _BITS * DEPTH, np.uint16 if len(self.contexts) < 65536 else np.uint32)
         for i, (d, context) in enumerate(self.contexts):  # longer contexts come later and win
-            table.reshape(-1, 1 << 8 * d)[:, context] = i
+            table.reshape(-1, 1 << _BITS * d)[:, context] = i
         return table
 
 
 def _tree(train_grams: DataFrame, min_share: float) -> SuffixTree:
     """Count contexts of every length in Spark; only the frequent ones reach the driver."""
     by_depth = train_grams.select(
-        "n", F.explode(F.array(*(F.struct(F.lit(d).alias("d"), F.col("gram").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("gram"))
+        "n", F.explode(F.array(*(F.struct(F.lit(d).alias("d"), F.col("gram").bitwiseAND((1 << 8 + _BITS * d) - 1).alias("gram"))
                                  for d in range(DEPTH + 1)))).alias("g"),
     ).groupBy("g.d", "g.gram").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
     by_depth = written(by_depth, "contexts")
@@ -155,7 +168,7 @@ def scored_texts(
                 key = w.hash.view(np.int64)
                 at = np.minimum(np.searchsorted(common, key), max(len(common) - 1, 0))
                 known = common[at] == key if len(common) else np.zeros(len(key), bool)
-                plain = np.bincount(w.text[known], np.log10(common_c[at[known]] + 1.0), n)
+                plain = np.bincount(w.text[known], np.log10(common_c[at[known]] + 1.0), n).astype(np.float64)  # whole numbers if no word is known
                 seen = np.bincount(w.text[known], minlength=n)
                 nothing = lambda size, t: pa.nulls(size, t)
                 yield pa.RecordBatch.from_arrays(

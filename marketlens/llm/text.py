@@ -13,9 +13,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes of text that a task works on at a time; one longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+
+#: Rows that Spark sends to Python at a time; texts are long.
+BATCH_ROWS = 2500
 
 #: Hash base (any odd number will do) and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -30,6 +34,13 @@ ALPHANUMERIC = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to ``BATCH_ROWS``, so that a worker holds few texts at once."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``most`` bytes at most."""
     if not batch.num_rows:
@@ -94,7 +105,7 @@ class Hasher:
     """Rolling hash: after one pass, the hash of any stretch costs O(1)."""
 
     def __init__(self, data: np.ndarray, fold: bool = False):
-        self.power, self.inverse = _powers(max(22, int(len(data)).bit_length()))
+        self.power, self.inverse = _powers(max(20, int(len(data)).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_letters(fold)[data] * self.power[: len(data)], out=self.sums[1:])
 

@@ -17,7 +17,10 @@ import pyarrow.compute as pc
 from marketlens.llm.text import joined
 
 #: Bytes of text whose distinct pieces are gathered at a time.
-TOKEN_SLICE_BYTES = 32 << 20
+TOKEN_SLICE_BYTES = 3 << 20
+
+#: Distinct pieces whose ids a worker remembers before it starts afresh.
+REMEMBERED = 200_000
 
 _LETTER, _DIGIT, _SPACE, _QUOTE, _MARK, _OTHER = range(6)
 
@@ -84,6 +87,38 @@ def tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+class PieceIds:
+    """Token ids of pieces of text, remembered from slice to slice.
+
+    The ids of piece ``c`` are ``flat[start[c] : start[c] + size[c]]``.
+    """
+
+    def __init__(self, path: str):
+        self.model = tokenizer(path)
+        self.forget()
+
+    def forget(self) -> None:
+        self.code: dict[str, int] = {}
+        self.size, self.flat = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def codes(self, pieces: list[str]) -> np.ndarray:
+        if len(self.code) > REMEMBERED:
+            self.forget()
+        new = [p for p in pieces if p not in self.code]
+        found = [e.ids for e in self.model.encode_batch_fast(new, add_special_tokens=False)]
+        self.code.update(zip(new, range(len(self.code), len(self.code) + len(new))))
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        self.size = np.concatenate([self.size, size])
+        self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum()))])
+        self.start = np.cumsum(self.size) - self.size
+        return np.fromiter(map(self.code.__getitem__, pieces), np.int64, len(pieces))
+
+
+@lru_cache(1)
+def _piece_ids(path: str) -> PieceIds:
+    return PieceIds(path)
+
+
 class Encoded:
     """Token ids of a slice of texts; ``ids(i)`` are those of text i."""
 
@@ -98,11 +133,10 @@ class Encoded:
             int(i): np.array(model.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
             for i in np.flatnonzero(special)
         }
-        pieces, self.codes, self.bounds = distinct_pieces(texts, word_cuts)
-        found = [e.ids for e in model.encode_batch_fast(pieces, add_special_tokens=False)]
-        self.size = np.fromiter(map(len, found), np.int64, len(found))
-        self.start = np.cumsum(self.size) - self.size
-        self.flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(self.size.sum()))
+        pieces, codes, self.bounds = distinct_pieces(texts, word_cuts)
+        known = _piece_ids(path)
+        self.codes = known.codes(pieces)[codes]
+        self.size, self.start, self.flat = known.size, known.start, known.flat
 
     def ids(self, i: int) -> np.ndarray:
         if i in self.whole:
