@@ -21,7 +21,7 @@ from marketlens.functions.stats import (
     t_two_sided,
     z_quantile,
 )
-from marketlens.operators.ordering import attach_by, exact_quantiles, ordered_offsets
+from marketlens.operators.ordering import attach_by, exact_quantiles, join_by, ordered_offsets
 from marketlens.session import materialize
 
 
@@ -101,17 +101,17 @@ def contingency_chi2(
     dof, p_value, cramers_v and min_expected. Only values present count;
     a value with no row in some cell is a cell with count 0, and
     chi2 = N * (sum of O^2 / (row total * column total) - 1) needs no such
-    empty cells. Statistics are NULL when either side has a single value.
+    empty cells. NULL is a category like any other. Statistics are NULL when either side has a single value.
     """
     by = list(by)
     cells = df.groupBy(*by, row_col, col_col).agg(F.count(F.lit(1)).alias("_o"))
     rows = cells.groupBy(*by, row_col).agg(F.sum("_o").alias("_r"))
     cols = cells.groupBy(*by, col_col).agg(F.sum("_o").alias("_c"))
-    joined = cells.join(rows, by + [row_col]).join(cols, by + [col_col])
+    joined = join_by(join_by(cells, rows, by + [row_col]), cols, by + [col_col])
     agg = joined.groupBy(*by).agg(
         F.sum("_o").alias("n"),
-        F.count_distinct(row_col).alias("n_rows"),
-        F.count_distinct(col_col).alias("n_cols"),
+        F.count_distinct(F.struct(row_col)).alias("n_rows"),
+        F.count_distinct(F.struct(col_col)).alias("n_cols"),
         F.sum(F.col("_o").cast("double") ** 2 / (F.col("_r").cast("double") * F.col("_c"))).alias("_s"),
         F.min("_r").alias("_min_r"),
         F.min("_c").alias("_min_c"),

@@ -31,7 +31,7 @@ GATHER_LIMIT = 1_000_000
 
 
 
-def _join_by(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_by(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL, so a NULL group stays a group."""
     keys = list(keys)
     r = right.select(
@@ -46,7 +46,7 @@ def _bounds(df, first, by, n_buckets, sample_target):
     at most about ``sample_target`` rows per group (exact and repeatable)."""
     if by:
         counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-        with_n = _join_by(df, counts, by)
+        with_n = join_by(df, counts, by)
     else:
         with_n = df.withColumn("_n", df.agg(F.count(F.lit(1))).scalar())
     unit = F.xxhash64(first, *by).bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(0x80000000))
@@ -92,7 +92,7 @@ def ordered_offsets(
         df = materialize(df)
     bounds = _bounds(df.select(*by, first), first, by, n_buckets, sample_target)
     if by:
-        df2 = _join_by(df, bounds, by, "left")
+        df2 = join_by(df, bounds, by, "left")
     else:
         df2 = df.withColumn("_bounds", bounds.select("_bounds").scalar())
     bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(first))), F.lit(0))
@@ -109,7 +109,7 @@ def ordered_offsets(
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    out = _join_by(df2, offsets, by + ["_bucket"])
+    out = join_by(df2, offsets, by + ["_bucket"])
     for w in weights:
         out = out.withColumn(
             f"{w}_before", F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(within), F.lit(0))
@@ -209,7 +209,7 @@ def exact_quantiles(
     cum = ordered_offsets(counts, ["_v"], ["_c"], by, stable_input=True, **kwargs)
     if by:
         sizes = cum.groupBy(*by).agg(F.sum("_c").alias("_n"))
-        cum = _join_by(cum, sizes, by)
+        cum = join_by(cum, sizes, by)
     else:
         cum = cum.withColumn("_n", cum.agg(F.sum("_c")).scalar())
     start, end = F.col("_c_before"), F.col("_c_before") + F.col("_c")
@@ -294,4 +294,4 @@ def attach_by(agg: DataFrame, extra: DataFrame, by: Sequence[str]) -> DataFrame:
         for name in extra.columns:
             agg = agg.withColumn(name, extra.select(name).scalar())
         return agg
-    return _join_by(agg, extra, by, "left")
+    return join_by(agg, extra, by, "left")

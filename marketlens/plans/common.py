@@ -50,7 +50,8 @@ def write_clean_and_quarantine(
     finally:
         if shared is not None:
             shared.unpersist()
-    back = spark.read.parquet(f"{out_dir}/clean")
+    # A partitioned table without rows has no files to take a schema from.
+    back = spark.read.schema(clean.schema).parquet(f"{out_dir}/clean")
     return back.select(*clean.columns)
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sources import RAW_SCHEMAS, read_raw
+from marketlens.sources import read_raw
 
 QUALITY_TABLES = (
     "game_releases", "players", "item_purchases", "shows", "ticket_orders", "fx_rates",
@@ -40,5 +40,5 @@ def table_quality(df: DataFrame, name: str) -> DataFrame:
 
 def table_quality_report(spark: SparkSession, src_dir: str, tables=QUALITY_TABLES) -> DataFrame:
     """Rows, repeated rows, repeated keys and empty cells of every raw table."""
-    parts = [table_quality(read_raw(spark, src_dir, t), t) for t in tables if t in RAW_SCHEMAS]
+    parts = [table_quality(read_raw(spark, src_dir, t), t) for t in tables]
     return reduce(DataFrame.unionByName, parts)

@@ -396,23 +396,19 @@ SELECT dimension, value, count(*) AS users, count(*) FILTER (WHERE n >= 2) AS us
 def return_rate_by_first_check(spark: SparkSession, src_dir: str) -> DataFrame:
     """Return share and median days to the second order by first-order size.
 
-    The second order is found without sorting any user's orders: the first
-    order is a min-aggregate, and the second is the min over the orders that
-    come after it (both partial aggregates, so a prolific user is no hot spot).
+    Only the first two orders of a user are kept, before any shuffle, so a
+    prolific user is no hot spot. Users whose first order has no currency
+    rate belong to no band and are left out.
     """
     v = valid_orders(spark, src_dir)
-    first = v.groupBy("user_id").agg(
-        F.min(F.struct("created_dt_msk", "order_id", "revenue_rub")).alias("f")
-    )
-    later = v.join(first, "user_id").filter(
-        F.struct("created_dt_msk", "order_id") > F.struct("f.created_dt_msk", "f.order_id")
-    )
-    second = later.groupBy("user_id").agg(F.min(F.struct("created_dt_msk", "order_id")).alias("s"))
-    users = first.join(second, "user_id", "left").select(
-        _band(F.col("f.revenue_rub"), FIRST_CHECK_BANDS).alias("band"),
-        F.col("s").isNotNull().alias("returned"),
-        F.datediff(F.to_date("s.created_dt_msk"), F.to_date("f.created_dt_msk")).alias("days"),
-    )
+    order = F.row_number().over(Window.partitionBy("user_id").orderBy("created_dt_msk", "order_id"))
+    two = v.select("user_id", "created_dt_msk", "order_id", "revenue_rub").withColumn("nth", order).filter("nth <= 2")
+    day = F.to_date("created_dt_msk")
+    users = two.groupBy("user_id").agg(
+        F.max(F.when(F.col("nth") == 1, F.col("revenue_rub"))).alias("first_check"),
+        (F.count(F.lit(1)) == 2).alias("returned"),
+        F.when(F.count(F.lit(1)) == 2, F.datediff(F.max(day), F.min(day))).alias("days"),
+    ).withColumn("band", _band(F.col("first_check"), FIRST_CHECK_BANDS)).filter("band is not null")
     agg = users.groupBy("band").agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if("returned").alias("returned"),
@@ -428,7 +424,7 @@ u AS (SELECT f.user_id, f.revenue_rub AS rub, date_diff('day', f.order_date, s.o
 b AS (SELECT CASE WHEN rub < 100 THEN '0-100' WHEN rub < 500 THEN '100-500' WHEN rub < 1000 THEN '500-1000'
                   WHEN rub >= 1000 THEN '1000+' END AS band, * FROM u)
 SELECT band, count(*) AS users, count(*) FILTER (WHERE ret) AS returned, (count(*) FILTER (WHERE ret)) / count(*) AS share_returned,
-       quantile_cont(days, 0.5) AS median_days FROM b GROUP BY band
+       quantile_cont(days, 0.5) AS median_days FROM b WHERE band IS NOT NULL GROUP BY band
 """
 
 

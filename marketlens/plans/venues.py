@@ -71,7 +71,7 @@ def venues_ingest(spark: SparkSession, src_dir: str, out_dir: str | None = None)
     kept = tagged.filter(F.col("venue_id") == F.col("_keep_id"))
     clean = kept.select(
         "venue_id", "name_norm", "category", "address",
-        F.trim(F.split("address", ",")[1]).alias("street"),
+        F.trim(F.get(F.split("address", ","), F.lit(1))).alias("street"),
         "district", "rating", "chain", "seats", "price",
         is_round_the_clock(F.col("hours")).alias("is_24_7"),
         middle_price(F.col("avg_bill"), AVG_BILL_PREFIX).alias("middle_avg_bill"),

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.plans.experiments import FUNNEL, MAIN_TEST, in_window, participants
 from marketlens.plans.tickets import SHOW_COLUMNS, to_roubles
@@ -44,21 +45,20 @@ def _latest(spark: SparkSession, out_dir: str) -> DataFrame:
     return versions.filter(F.col("v") == last).drop("v")
 
 
-def _run(df: DataFrame, checkpoint: str, out_dir: str, trigger: dict | None) -> None:
+def _start(df: DataFrame, checkpoint: str, out_dir: str, trigger: dict | None) -> StreamingQuery:
     writer = (
         df.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_snapshot_writer(out_dir))
     )
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    query.awaitTermination()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def daily_orders_stream(orders: DataFrame, shows: DataFrame, fx: DataFrame) -> DataFrame:
     """Streaming plan: valid orders once per id, per day and event type."""
     valid = (
-        orders.dropDuplicates(["order_id"])
-        .filter(F.col("revenue") >= 0)
+        orders.filter(F.col("revenue") >= 0)  # copies are identical; rejected ids need no state
+        .dropDuplicates(["order_id"])
         .join(shows.select("event_id", *SHOW_COLUMNS), "event_id")
     )
     rub = to_roubles(valid, fx, cols=("revenue",))
@@ -89,7 +89,7 @@ def ticket_orders_stream_daily(
     plan = daily_orders_stream(
         _feed(spark, feed, "ticket_orders"), read_raw(spark, src_dir, "shows"), read_raw(spark, src_dir, "fx_rates")
     )
-    _run(plan, checkpoint_dir, out_dir, trigger)
+    _start(plan, checkpoint_dir, out_dir, trigger).awaitTermination()
     return _latest(spark, out_dir).select("day", "event_type_main", "orders", "tickets", "revenue_rub")
 
 
@@ -128,8 +128,12 @@ def ab_events_stream_funnel(
     feed = feed or f"{src_dir.rstrip('/')}/ab_events*.parquet"
     units = participants(spark, src_dir, test).select("user_id", "group_name", "first_date")
     event_counts, user_counts = funnel_streams(_feed(spark, feed, "ab_events"), units)
-    _run(event_counts, f"{checkpoint_dir}/events", f"{out_dir}/events", trigger)
-    _run(user_counts, f"{checkpoint_dir}/users", f"{out_dir}/users", trigger)
+    both = [
+        _start(event_counts, f"{checkpoint_dir}/events", f"{out_dir}/events", trigger),
+        _start(user_counts, f"{checkpoint_dir}/users", f"{out_dir}/users", trigger),
+    ]
+    for query in both:
+        query.awaitTermination()
     grid = units.select("group_name").distinct().select(
         "group_name", F.explode(F.array(*[F.lit(s) for s in FUNNEL])).alias("event_name")
     )
