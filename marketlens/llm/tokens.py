@@ -20,7 +20,7 @@ from marketlens.llm.text import joined
 TOKEN_SLICE_BYTES = 3 << 20
 
 #: Distinct pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 800_000
 
 _LETTER, _DIGIT, _SPACE, _QUOTE, _MARK, _OTHER = range(6)
 
