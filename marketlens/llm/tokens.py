@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,7 @@ class PieceIds:
         self.code.update(zip(new, range(len(self.code), len(self.code) + len(new))))
         size = np.fromiter(map(len, found), np.int64, len(found))
         self.size = np.concatenate([self.size, size])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum()))])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))])
         self.start = np.cumsum(self.size) - self.size
         return np.fromiter(map(self.code.__getitem__, pieces), np.int64, len(pieces))
 
