@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.text import mapped, per_text
-from marketlens.llm.tokens import REMEMBERED, TOKEN_SLICE_BYTES, distinct_pieces
+from marketlens.llm.tokens import TOKEN_SLICE_BYTES, distinct_pieces
+
+#: Distinct pieces whose counts a worker remembers before it starts afresh.
+REMEMBERED = 800_000
 
 
 class MergeCounter:

@@ -89,11 +89,11 @@ def write_tokens(
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for n, data in zip(batch["n"].to_pylist(), batch["ids"].to_pylist()):
-                more = np.bincount(ids_of(n, data))
-                if len(more) > len(total):
-                    total = np.concatenate([total, np.zeros(len(more) - len(total), np.int64)])
-                total[: len(more)] += more
+            ids = [ids_of(n, data) for n, data in zip(batch["n"].to_pylist(), batch["ids"].to_pylist())]
+            more = np.bincount(np.concatenate([np.zeros(0, "<u2"), *ids]))
+            if len(more) > len(total):
+                total, more = more, total
+            total[: len(more)] += more
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "n"])
 

@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketlens.llm.text import joined
+from marketlens.llm.text import SLICE_BYTES, Hasher, joined
 
 #: Bytes of text whose distinct pieces are gathered at a time.
 TOKEN_SLICE_BYTES = 3 << 20
 
 #: Distinct pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 2_000_000
+
+#: Places for the hashes of remembered pieces, as a power of two; twice as many as pieces.
+_PLACE_BITS = 22
 
 _LETTER, _DIGIT, _SPACE, _QUOTE, _MARK, _OTHER = range(6)
 
@@ -91,7 +94,9 @@ def tokenizer(path: str):
 class PieceIds:
     """Token ids of pieces of text, remembered from slice to slice.
 
-    The ids of piece ``c`` are ``flat[start[c] : start[c] + size[c]]``.
+    The ids of piece ``c`` are ``flat[start[c] : start[c] + size[c]]``. Pieces are told apart by 64-bit
+    hashes, kept in an array with room to spare: a piece stands at the place that its
+    hash names or, if that was taken, soon after.
     """
 
     def __init__(self, path: str):
@@ -99,20 +104,57 @@ class PieceIds:
         self.forget()
 
     def forget(self) -> None:
-        self.code: dict[str, int] = {}
-        self.size, self.flat = np.zeros(0, np.int64), np.zeros(0, np.uint32)
-
-    def codes(self, pieces: list[str]) -> np.ndarray:
-        if len(self.code) > REMEMBERED:
-            self.forget()
-        new = [p for p in pieces if p not in self.code]
-        found = [e.ids for e in self.model.encode_batch_fast(new, add_special_tokens=False)]
-        self.code.update(zip(new, range(len(self.code), len(self.code) + len(new))))
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        self.size = np.concatenate([self.size, size])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))])
-        self.start = np.cumsum(self.size) - self.size
-        return np.fromiter(map(self.code.__getitem__, pieces), np.int64, len(pieces))
+        self.key, self.code = np.zeros(1 << _PLACE_BITS, np.uint64), np.zeros(1 << _PLACE_BITS, np.int32)
+        self.size, self.start, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _find(self, key: np.ndarray) -> np.ndarray:
+        """The piece number of each hash, -1 if it is new."""
+        place = (key >> np.uint64(64 - _PLACE_BITS)).astype(np.int64)
+        there = self.key[place]
+        code = np.where(there == key, self.code[place], -1)
+        left = np.flatnonzero((there != key) & (there != 0))
+        while len(left):
+            place[left] = at = (place[left] + 1) & (len(self.key) - 1)
+            there = self.key[at]
+            same = there == key[left]
+            code[left[same]] = self.code[at[same]]
+            left = left[~same & (there != 0)]
+        return code
+
+    def _put(self, key: np.ndarray, code: np.ndarray) -> None:
+        """Remember distinct new hashes; of several that want one place, the last written has it."""
+        place = (key >> np.uint64(64 - _PLACE_BITS)).astype(np.int64)
+        while len(key):
+            free = self.key[place] == 0
+            self.key[place[free]] = key[free]
+            mine = self.key[place] == key
+            self.code[place[mine]] = code[mine]
+            key, code, place = key[~mine], code[~mine], (place[~mine] + 1) & (len(self.key) - 1)
+
+    def codes(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The numbers of the pieces data[begin:end]; new ones are tokenised."""
+        key = np.concatenate([np.zeros(0, np.uint64), *(
+            Hasher(data[begin[a] : end[b - 1]]).of(begin[a:b] - begin[a], end[a:b] - begin[a])
+            for a, b in pairwise(np.unique(np.searchsorted(begin, [*range(0, len(data), SLICE_BYTES // 2), len(data)]))))])
+        key |= np.uint64(1)  # 0 marks a free place
+        code = self._find(key)
+        missing = np.flatnonzero(code < 0)
+        if len(missing):
+            new, first, number = np.unique(key[missing], return_index=True, return_inverse=True)
+            if len(self.size) + len(new) > REMEMBERED and len(self.size):
+                self.forget()
+                return self.codes(data, begin, end)
+            first = missing[first]
+            pieces = [data[a:b].tobytes().decode() for a, b in zip(begin[first].tolist(), end[first].tolist())]
+            found = [e.ids for e in self.model.encode_batch_fast(pieces, add_special_tokens=False)]
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            code[missing] = len(self.size) + number
+            if len(new) <= REMEMBERED:
+                self._put(new, np.arange(len(self.size), len(self.size) + len(new), dtype=np.int32))
+            self.size = np.concatenate([self.size, size])
+            self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))])
+            self.start = np.cumsum(self.size) - self.size
+        return code
 
 
 @lru_cache(1)
@@ -134,9 +176,18 @@ class Encoded:
             int(i): np.array(model.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
             for i in np.flatnonzero(special)
         }
-        pieces, codes, self.bounds = distinct_pieces(texts, word_cuts)
+        data, offsets = joined(texts)
+        start = word_cuts(data)
+        start[offsets[:-1]] = True
+        start[offsets[1:] - 1] = True  # the newline put after each text belongs to none
+        begin = np.flatnonzero(start)
+        end = np.append(begin[1:], len(data))
+        own = np.ones(len(begin), bool)
+        own[np.searchsorted(begin, offsets[1:] - 1)] = False
+        begin, end = begin[own], end[own]
+        self.bounds = np.searchsorted(begin, offsets)
         known = _piece_ids(path)
-        self.codes = known.codes(pieces)[codes]
+        self.codes = known.codes(data, begin, end)
         self.size, self.start, self.flat = known.size, known.start, known.flat
 
     def ids(self, i: int) -> np.ndarray:
