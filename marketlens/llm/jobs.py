@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, near_duplicates, packing, personal_data, quality, secrets, suffix_model, token_counts, token_store, warc
 from marketlens.llm.text import mapped, small_batches
-from marketlens.llm.tokens import TOKEN_SLICE_BYTES, Encoded
+from marketlens.llm.tokens import Encoded
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -52,7 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        mapped(work, most=TOKEN_SLICE_BYTES), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+        mapped(work), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def packed(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.files import located, new_folder, written
 from marketlens.llm.text import mapped
-from marketlens.llm.tokens import TOKEN_SLICE_BYTES, Encoded
+from marketlens.llm.tokens import Encoded
 
 #: Bytes of each of the four numbers that a control byte describes.
 _LENGTHS = np.array([[(c >> 2 * k & 3) + 1 for k in range(4)] for c in range(256)], np.uint8)
@@ -81,7 +81,7 @@ def write_tokens(
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    encoded = written(rows.mapInArrow(mapped(encode, most=TOKEN_SLICE_BYTES), f"id {kind}, n int, ids binary"), "token_ids")
+    encoded = written(rows.mapInArrow(mapped(encode), f"id {kind}, n int, ids binary"), "token_ids")
 
     def ids_of(n: int, data: bytes) -> np.ndarray:
         return np.frombuffer(data, "<u4" if len(data) == 4 * n else "<u2")

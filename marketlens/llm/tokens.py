@@ -21,10 +21,10 @@ from marketlens.llm.text import SLICE_BYTES, Hasher, joined
 TOKEN_SLICE_BYTES = 3 << 20
 
 #: Distinct pieces whose ids a worker remembers before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 #: Places for the hashes of remembered pieces, as a power of two; twice as many as pieces.
-_PLACE_BITS = 22
+_PLACE_BITS = 21
 
 _LETTER, _DIGIT, _SPACE, _QUOTE, _MARK, _OTHER = range(6)
 
