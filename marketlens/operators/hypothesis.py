@@ -138,7 +138,7 @@ def mann_whitney(
     u = pairs where the x value is larger plus half the tied pairs. Rows are
     first counted per distinct value, then the count of smaller ``y`` values
     below each value comes from :func:`ordered_offsets`, so no task ever
-    holds more than one bucket of distinct values.
+    holds more than one range of distinct values.
 
     z uses the tie-corrected variance
     n_x*n_y/12 * (N + 1 - sum(t^3 - t) / (N (N - 1))) and a continuity
@@ -155,7 +155,7 @@ def mann_whitney(
     ).withColumn("_x", F.col("_nx").cast("double")).withColumn("_y", F.col("_ny").cast("double"))
     # Written once: the ranking reads the counts several times, the medians once more.
     counts = materialize(counts)
-    cum = ordered_offsets(counts, [value_col], ["_y"], by, stable_input=True)
+    cum = ordered_offsets(counts, [value_col], ["_y"], by)
     t = F.col("_x") + F.col("_y")
     agg = cum.groupBy(*by).agg(
         F.sum("_x").cast("long").alias("n_x"),

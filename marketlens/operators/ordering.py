@@ -1,18 +1,13 @@
 """Global order statistics without a single-partition window.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row into one
-task. Ranks, running sums and positions over a whole table are computed
-here in three distributed steps instead:
-
-1. bucket bounds: every k-th value of a deterministic hash sample of the
-   first order column (a bounded number of rows per group, ranked in a
-   window over that sample only);
-2. per-row bucket, per-bucket totals and their running offsets (a few hundred
-   rows per group);
-3. a window partitioned by group and bucket, plus the bucket's offset.
-
-Because the sample is chosen by a hash, the bounds are the same every time
-the plan is evaluated, so the two uses of the bucketed rows always agree.
+task, and one partitioned by a hot group most rows. Ranks, running sums and
+positions are computed here in three distributed steps instead:
+
+1. Spark sorts the rows into ranges by group and order columns, and the
+   range number is written with each row;
+2. sums per group and range (a few rows per range) give each range's offset;
+3. a window inside each group and range adds the rows before it there.
 """
 
 from __future__ import annotations
@@ -24,12 +19,6 @@ from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
-DEFAULT_BUCKETS = 256
-DEFAULT_SAMPLE = 200_000
-# Most distinct values of one group that exact_quantiles gathers in one task.
-GATHER_LIMIT = 1_000_000
-
-
 
 def join_by(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL, so a NULL group stays a group."""
@@ -41,80 +30,36 @@ def join_by(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
-def _bounds(df, first, by, n_buckets, sample_target):
-    """Sorted bucket bounds per group: every k-th value of a hash sample of
-    at most about ``sample_target`` rows per group (exact and repeatable)."""
-    if by:
-        counts = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-        with_n = join_by(df, counts, by)
-    else:
-        with_n = df.withColumn("_n", df.agg(F.count(F.lit(1))).scalar())
-    unit = F.xxhash64(first, *by).bitwiseAND(F.lit(0x7FFFFFFF)) / F.lit(float(0x80000000))
-    sample = with_n.filter(unit < F.lit(float(sample_target)) / F.col("_n")).select(*by, first)
-    group = Window.partitionBy(*by)
-    ranked = sample.select(
-        *by, first,
-        F.row_number().over(group.orderBy(first)).alias("_r"),
-        F.count(F.lit(1)).over(group).alias("_m"),
-    )
-    step = F.greatest(F.floor(F.col("_m") / n_buckets), F.lit(1))
-    picked = ranked.filter(F.col("_r") % step == 0)
-    return picked.groupBy(*by).agg(F.sort_array(F.collect_list(first)).alias("_bounds"))
-
-
 def ordered_offsets(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    weights: Sequence[str],
-    by: Sequence[str] = (),
-    n_buckets: int = DEFAULT_BUCKETS,
-    sample_target: int = DEFAULT_SAMPLE,
-    stable_input: bool = False,
+    df: DataFrame, order_cols: Sequence[str], weights: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``<w>_before``: the sum of ``w`` over rows of the same ``by`` group
-    that come strictly before the row in ``order_cols`` order.
+    """Add ``<w>_before``, the sum of ``w`` over rows of the same ``by`` group
+    that come strictly before the row in ``order_cols`` order, and
+    ``<w>_total``, its sum over the whole group.
 
     ``order_cols`` must order the rows of a group totally (aggregate to one
-    row per value first). With several order columns the bucket bounds are
-    drawn on all of them (as a struct), so rows that tie on the first column,
-    such as many buyers with one mean gap, still spread over many buckets.
+    row per value first). NULLs come first.
     """
     by = list(by)
-    if len(order_cols) > 1:
-        df = df.withColumn("_key", F.struct(*order_cols))
-        first = "_key"
-    else:
-        first = order_cols[0]
-    # The input is read four times below (group sizes, sample, bucket totals,
-    # rows); computing it once keeps those reads cheap and consistent. A
-    # caller that has already written it passes ``stable_input``.
-    if not stable_input:
-        df = materialize(df)
-    bounds = _bounds(df.select(*by, first), first, by, n_buckets, sample_target)
-    if by:
-        df2 = join_by(df, bounds, by, "left")
-    else:
-        df2 = df.withColumn("_bounds", bounds.select("_bounds").scalar())
-    bucket = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(first))), F.lit(0))
-    df2 = df2.withColumn("_bucket", F.greatest(bucket, F.lit(0))).drop("_bounds")
-
-    totals = df2.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
-    wb = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by, "_bucket",
-        *[F.coalesce(F.sum(f"_t_{w}").over(wb), F.lit(0)).alias(f"_o_{w}") for w in weights],
+    # Written once, so that every later read sees the same ranges.
+    ranges = materialize(df.repartitionByRange(*by, *order_cols).withColumn("_range", F.spark_partition_id()))
+    sums = ranges.groupBy(*by, "_range").agg(*[F.sum(w).alias(f"_s_{w}") for w in weights])
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        *by, "_range",
+        *[F.coalesce(F.sum(f"_s_{w}").over(earlier), F.lit(0)).alias(f"_o_{w}") for w in weights],
+        *[F.sum(f"_s_{w}").over(group).alias(f"{w}_total") for w in weights],
     )
     within = (
-        Window.partitionBy(*by, "_bucket")
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*by, "_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     )
-    out = join_by(df2, offsets, by + ["_bucket"])
+    out = join_by(ranges, offsets, by + ["_range"])
     for w in weights:
         out = out.withColumn(
             f"{w}_before", F.col(f"_o_{w}") + F.coalesce(F.sum(w).over(within), F.lit(0))
         )
-    return out.drop("_bucket", "_key", *[f"_o_{w}" for w in weights])
+    return out.drop("_range", *[f"_o_{w}" for w in weights])
 
 
 def row_positions(
@@ -122,15 +67,14 @@ def row_positions(
     order_cols: Sequence[str],
     by: Sequence[str] = (),
     name: str = "position",
-    **kwargs,
 ) -> DataFrame:
     """1-based position of every row in ``order_cols`` order within ``by``."""
-    out = ordered_offsets(df.withColumn("_one", F.lit(1)), order_cols, ["_one"], by, **kwargs)
-    return out.withColumn(name, (F.col("_one_before") + 1).cast("long")).drop("_one", "_one_before")
+    out = ordered_offsets(df.withColumn("_one", F.lit(1)), order_cols, ["_one"], by)
+    return out.withColumn(name, (F.col("_one_before") + 1).cast("long")).drop("_one", "_one_before", "_one_total")
 
 
 def value_rank(
-    df: DataFrame, col: str, by: Sequence[str] = (), name: str = "rank", **kwargs
+    df: DataFrame, col: str, by: Sequence[str] = (), name: str = "rank"
 ) -> DataFrame:
     """SQL ``rank()`` of ``col`` ascending (ties share the lowest rank).
 
@@ -139,7 +83,7 @@ def value_rank(
     """
     by = list(by)
     counts = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = ordered_offsets(counts, [col], ["_cnt"], by, **kwargs)
+    ranked = ordered_offsets(counts, [col], ["_cnt"], by)
     ranked = ranked.select(*by, col, (F.col("_cnt_before") + 1).cast("long").alias(name))
     return df.join(ranked, by + [col], "left")
 
@@ -173,49 +117,30 @@ def exact_quantiles(
     qs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    gather_limit: int = GATHER_LIMIT,
     weight: str | None = None,
-    **kwargs,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation (as SQL ``percentile``) per
-    ``by`` group, without gathering a large group's values in one task.
+    ``by`` group, without gathering a group's values in one task.
     With ``weight`` each row stands for that many rows (a count column).
 
-    Rows are first counted per distinct value and the counts written once.
-    One small job then finds the most distinct values any group has. If that
-    is at most ``gather_limit``, Spark's ``percentile`` weighted by the
-    counts finishes in one aggregate that holds at most that many values per
-    group. Wider groups take the distributed path: prefix counts come from
-    :func:`ordered_offsets`, and each quantile is interpolated between the
+    Rows are first counted per distinct value. :func:`ordered_offsets` then
+    gives the number of rows below each value, and each quantile is interpolated between the
     values holding positions floor(h) and ceil(h), h = (n - 1) * q, picked by
     an ordinary partial aggregate. NULL values are ignored; a group without
     values is absent.
     """
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(qs))])
-    counts = materialize(
+    counts = (
         df.filter(F.col(value).isNotNull())
         .groupBy(*by, F.col(value).cast("double").alias("_v"))
         .agg((F.sum(weight).cast("long") if weight else F.count(F.lit(1))).alias("_c"))
     )
-    if by:
-        widest = counts.groupBy(*by).count().agg(F.max("count")).first()[0]
-    else:
-        widest = counts.count()
-    if (widest or 0) <= gather_limit:
-        p = F.percentile("_v", [float(q) for q in qs], F.col("_c"))
-        agg = counts.groupBy(*by).agg(p.alias("_p"))
-        return agg.select(*by, *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
-    cum = ordered_offsets(counts, ["_v"], ["_c"], by, stable_input=True, **kwargs)
-    if by:
-        sizes = cum.groupBy(*by).agg(F.sum("_c").alias("_n"))
-        cum = join_by(cum, sizes, by)
-    else:
-        cum = cum.withColumn("_n", cum.agg(F.sum("_c")).scalar())
+    cum = ordered_offsets(counts, ["_v"], ["_c"], by)
     start, end = F.col("_c_before"), F.col("_c_before") + F.col("_c")
     aggs = []
     for i, q in enumerate(qs):
-        h = (F.col("_n") - 1) * float(q)
+        h = (F.col("_c_total") - 1) * float(q)
         lo, hi = F.floor(h), F.ceil(h)
         aggs += [
             F.max(F.when((start <= lo) & (lo < end), F.col("_v"))).alias(f"_lo{i}"),
@@ -223,6 +148,7 @@ def exact_quantiles(
             F.max(h - lo).alias(f"_f{i}"),
         ]
     agg = cum.groupBy(*by).agg(*aggs)
+    # Without groups, a table without values still has one (NULL) row.
     return agg.select(
         *by,
         *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(n) for i, n in enumerate(names)],
@@ -234,7 +160,6 @@ def grouped_quantiles(
     by: Sequence[str],
     specs: Sequence[tuple[str, Column | str, float]],
     weight: str | None = None,
-    **kwargs,
 ) -> DataFrame:
     """Exact quantiles of several measures per ``by`` group in one pass.
 
@@ -264,7 +189,7 @@ def grouped_quantiles(
         ])),
     )
     names = [f"_q{i}" for i in range(len(qs))]
-    q = exact_quantiles(long, "_value", qs, by=by + ["_measure"], names=names, weight=weight, **kwargs)
+    q = exact_quantiles(long, "_value", qs, by=by + ["_measure"], names=names, weight=weight)
     return q.groupBy(*by).agg(*[
         F.max(F.when(F.col("_measure") == i, F.col(names[qs.index(float(qv))]))).alias(name)
         for (name, _, qv), i in zip(specs, index)
@@ -277,12 +202,11 @@ def add_quantiles(
     df: DataFrame,
     by: Sequence[str],
     specs: Sequence[tuple[str, Column | str, float]],
-    **kwargs,
 ) -> DataFrame:
     """``agg`` (one row per ``by`` group) with the exact quantiles of
     :func:`grouped_quantiles` over ``df`` added as columns; NULL group keys
     match, and a group without values gets NULL."""
-    return attach_by(agg, grouped_quantiles(df, by, specs, **kwargs), by)
+    return attach_by(agg, grouped_quantiles(df, by, specs), by)
 
 
 def attach_by(agg: DataFrame, extra: DataFrame, by: Sequence[str]) -> DataFrame:

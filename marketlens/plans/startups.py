@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import normalize_text
 from marketlens.operators import add_quantiles, iqr_bounds, one_per_key, row_positions
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
+from marketlens.session import materialize
 
 MIN_ROUNDS_PER_YEAR = 10
 SHORTLIST_MIN_ROUNDS = 3
@@ -216,15 +217,17 @@ def investment_shortlist(
     score of total raised and round count."""
     s = _startups(spark, src_dir).filter(F.col("status") == "operating").select("company_id", sector().alias("sector"))
     c = _per_company(spark, src_dir).select("company_id", "rounds", "total_raised")
-    e = s.join(c, "company_id").filter(F.col("rounds") >= min_rounds)
-    w = Window.partitionBy("sector")
+    e = materialize(s.join(c, "company_id").filter(F.col("rounds") >= min_rounds))
+    # One row per sector; the companies themselves stay where they are until the best are picked.
+    bounds = e.groupBy("sector").agg(*[f(m).alias(f"_{f.__name__}_{m}") for m in ("total_raised", "rounds") for f in (F.min, F.max)])
+    e = e.join(F.broadcast(bounds), "sector")
 
     def scaled(col: str) -> Column:
-        lo, hi = F.min(col).over(w), F.max(col).over(w)
+        lo, hi = F.col(f"_min_{col}"), F.col(f"_max_{col}")
         return F.when(hi > lo, (F.col(col) - lo) / (hi - lo)).otherwise(F.lit(0.0))
 
     e = e.withColumn("score", F.round(weights[0] * scaled("total_raised") + weights[1] * scaled("rounds"), 6))
-    rank = F.row_number().over(w.orderBy(F.col("score").desc(), F.col("company_id").asc()))
+    rank = F.row_number().over(Window.partitionBy("sector").orderBy(F.col("score").desc(), F.col("company_id").asc()))
     return e.withColumn("rank", rank).filter(F.col("rank") <= k).select(
         "sector", "rank", "company_id", "rounds", "total_raised", "score"
     )

@@ -22,7 +22,7 @@ def test_row_positions_match_sorting(spark):
     rng = random.Random(3)
     rows = [(rng.choice("ab"), float(rng.randint(0, 50)), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, x double, id long")
-    got = {r["id"]: r["position"] for r in row_positions(df, ["x", "id"], by=["g"], n_buckets=8, sample_target=200).collect()}
+    got = {r["id"]: r["position"] for r in row_positions(df, ["x", "id"], by=["g"]).collect()}
     for g in "ab":
         ordered = sorted((x, i) for gg, x, i in rows if gg == g)
         for pos, (_, i) in enumerate(ordered, 1):
@@ -32,7 +32,7 @@ def test_row_positions_match_sorting(spark):
 def test_ordered_offsets_without_groups(spark):
     rows = [(float(v), v % 3) for v in range(200)]
     df = spark.createDataFrame(rows, "x double, w long")
-    got = {r["x"]: r["w_before"] for r in ordered_offsets(df, ["x"], ["w"], n_buckets=5, sample_target=50).collect()}
+    got = {r["x"]: r["w_before"] for r in ordered_offsets(df, ["x"], ["w"]).collect()}
     running = 0
     for x, w in rows:
         assert got[x] == running
@@ -121,17 +121,27 @@ def test_exact_quantiles_match_percentile(spark):
     rows += [("c", 5.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     ref = {r["g"]: r for r in df.groupBy("g").agg(F.percentile("v", [0.25, 0.5, 0.99]).alias("p")).collect()}
-    # gather_limit=0 forces the distributed path; the default gathers these small groups.
-    for limit in (0, 10**6):
-        got = {r["g"]: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.99], by=["g"], names=["a", "b", "c"],
-                                                  gather_limit=limit, n_buckets=6, sample_target=100).collect()}
+    # Few and many ranges give the same values.
+    for partitions in ("1", "3", "64"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            got = {r["g"]: r for r in exact_quantiles(df, "v", [0.25, 0.5, 0.99], by=["g"], names=["a", "b", "c"]).collect()}
+            one = exact_quantiles(df.filter("g = 'a'"), "v", [0.5], names=["m"]).collect()[0]["m"]
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")
         assert set(got) == set("abc")
         for g in "abc":
             assert [got[g]["a"], got[g]["b"], got[g]["c"]] == pytest.approx(ref[g]["p"])
-        one = exact_quantiles(df.filter("g = 'a'"), "v", [0.5], names=["m"], gather_limit=limit).collect()[0]["m"]
         assert one == pytest.approx(ref["a"]["p"][1])
 
 
+def test_quantiles_of_nothing(spark):
+    from marketlens.operators import exact_quantiles
+    df = spark.createDataFrame([], "g string, v double")
+    assert exact_quantiles(df, "v", [0.5], by=["g"]).collect() == []
+    assert [tuple(r) for r in exact_quantiles(df, "v", [0.5]).collect()] == [(None,)]
+
+
 def test_to_roubles_uses_rate_in_force(spark):
     import datetime as dt
 
@@ -203,17 +213,15 @@ def test_grouped_quantiles_match_percentile_with_null_group(spark):
         F.percentile("x", 0.5).alias("x_med"), F.percentile("x", 0.9).alias("x_p90"),
         F.percentile("y", 0.5).alias("y_med"), F.percentile(F.col("y") / 2, 0.5).alias("r_med"),
     ).collect()}
-    for limit in (0, 10**6):
-        got = {r["g"]: r for r in grouped_quantiles(
-            df, ["g"], specs, gather_limit=limit, n_buckets=5, sample_target=80).collect()}
-        assert set(got) == set(ref)
-        for g, r in ref.items():
-            for name, _, _ in specs:
-                assert got[g][name] == pytest.approx(r[name]), (g, name, limit)
-        assert got["only_y"]["x_med"] is None
+    got = {r["g"]: r for r in grouped_quantiles(df, ["g"], specs).collect()}
+    assert set(got) == set(ref)
+    for g, r in ref.items():
+        for name, _, _ in specs:
+            assert got[g][name] == pytest.approx(r[name]), (g, name)
+    assert got["only_y"]["x_med"] is None
 
-        nulls = exact_quantiles(df, "x", [0.5], by=["g"], names=["m"], gather_limit=limit, n_buckets=5, sample_target=80)
-        assert nulls.filter(F.col("g").isNull()).count() == 1
+    nulls = exact_quantiles(df, "x", [0.5], by=["g"], names=["m"])
+    assert nulls.filter(F.col("g").isNull()).count() == 1
 
 
 def test_row_positions_with_one_hot_tie(spark):
@@ -221,7 +229,7 @@ def test_row_positions_with_one_hot_tie(spark):
     rng = random.Random(8)
     rows = [(0.5 if i % 3 == 0 else float(rng.randint(0, 20)), i) for i in range(1500)]
     df = spark.createDataFrame(rows, "x double, id long")
-    got = {r["id"]: r["position"] for r in row_positions(df, ["x", "id"], n_buckets=16, sample_target=300).collect()}
+    got = {r["id"]: r["position"] for r in row_positions(df, ["x", "id"]).collect()}
     ordered = sorted(rows)
     assert got == {i: pos for pos, (_, i) in enumerate(ordered, 1)}
 
