@@ -37,6 +37,8 @@ CUMULATIVE_FROM, CUMULATIVE_TO = dt.date(2025, 12, 1), dt.date(2026, 1, 4)
 SAMPLE_SIZE_EFFECTS = (0.01, 0.02, 0.03)
 NEW_EXPERIMENT = "price_page_test"
 SRM_ALPHA = 0.001
+# A user who comes back later than this starts a new visit.
+VISIT_GAP = "30 minutes"
 
 
 def _participant_rows(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -636,6 +638,37 @@ def ab_evaluate(spark: SparkSession, src_dir: str, alpha: float = 0.05, srm_alph
     return adj.select("metric", "test", "effect", "p_value", "p_adjusted", verdict.alias("verdict"))
 
 
+def user_visits(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Visits of each user: events no more than 30 minutes apart, with the
+    steps reached and the revenue of each visit.
+
+    ``session_window`` sums neighbouring events before the shuffle; the numbering then sees one row per visit.
+    """
+    events = distinct_rows(raw(spark, src_dir, "ab_events"))
+    steps = (("product_page", "product_page"), ("product_cart", "product_cart"), ("purchase", "purchases"))
+    visits = events.groupBy("user_id", F.session_window("event_dt", VISIT_GAP).alias("_visit")).agg(
+        F.min("event_dt").alias("started"), F.max("event_dt").alias("ended"), F.count(F.lit(1)).alias("events"),
+        *[F.count_if(F.col("event_name") == step).alias(name) for step, name in steps],
+        F.coalesce(F.sum(F.when(F.col("event_name") == "purchase", F.col("details"))), F.lit(0.0)).alias("revenue"),
+    )
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy("started")).cast("long")
+    return visits.select(
+        "user_id", number.alias("visit_no"), "started", "ended", "events", *[name for _, name in steps], "revenue"
+    )
+
+
+USER_VISITS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM ab_events WHERE event_dt IS NOT NULL),
+g AS (SELECT *, CASE WHEN event_dt <= lag(event_dt) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh FROM e
+      WINDOW w AS (PARTITION BY user_id ORDER BY event_dt)),
+v AS (SELECT *, sum(fresh) OVER (PARTITION BY user_id ORDER BY event_dt) AS visit_no FROM g)
+SELECT user_id, CAST(visit_no AS BIGINT) AS visit_no, min(event_dt) AS started, max(event_dt) AS ended, count(*) AS events,
+       count(*) FILTER (WHERE event_name = 'product_page') AS product_page, count(*) FILTER (WHERE event_name = 'product_cart') AS product_cart,
+       count(*) FILTER (WHERE event_name = 'purchase') AS purchases, coalesce(sum(details) FILTER (WHERE event_name = 'purchase'), 0) AS revenue
+FROM v GROUP BY 1, 2
+"""
+
+
 def ab_daily_activity(spark: SparkSession, src_dir: str) -> DataFrame:
     """Daily events, active users, purchases and revenue per test and group."""
     p = participants(spark, src_dir, None).select("ab_test", "user_id", "group_name")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_text, parse_number
-from marketlens.operators import band, distinct_rows, keep_best, pearson, welch_columns
+from marketlens.operators import band, category_breakdown, distinct_rows, keep_best, pearson, welch_columns
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
 
 REGIONS = ("na", "eu", "jp", "other")
@@ -318,6 +318,36 @@ def _sales_category(sales: Column) -> Column:
     return band(sales, SALES_EDGES, SALES_LABELS)
 
 
+def game_category_breakdown(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Releases, distinct games and sales per genre and sales category, with
+    a subtotal for each genre, each category and everything.
+
+    ``level`` names what a row is summed by; a column summed over holds 'all'.
+    """
+    rel = _releases(spark, src_dir).select(
+        _genre().alias("genre"), _sales_category(F.col("sales")).alias("category"), normalize_text("name").alias("name"), "sales"
+    )
+    levels = F.create_map(*[F.lit(x) for x in (0, "genre_category", 1, "genre", 2, "category", 3, "total")])
+    agg = category_breakdown(rel, ["genre", "category"], "name", "sales", cross=True)
+    return agg.select(
+        levels[F.col("rolled_up").cast("int")].alias("level"),
+        F.coalesce("genre", F.lit("all")).alias("genre"), F.coalesce("category", F.lit("all")).alias("category"),
+        F.col("n").alias("releases"), F.col("ids").alias("games"), F.col("total").cast("double").alias("sales"),
+    )
+
+
+GAME_CATEGORY_BREAKDOWN_SQL = """
+WITH d AS (SELECT DISTINCT * REPLACE (CAST(na_sales AS DECIMAL(18,2)) AS na_sales, CAST(eu_sales AS DECIMAL(18,2)) AS eu_sales, CAST(jp_sales AS DECIMAL(18,2)) AS jp_sales, CAST(other_sales AS DECIMAL(18,2)) AS other_sales) FROM game_releases),
+g AS (SELECT coalesce(lower(trim(regexp_replace(genre, '\\s+', ' ', 'g'))), 'unknown') AS genre,
+             lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))) AS name, na_sales + eu_sales + jp_sales + other_sales AS s FROM d),
+c AS (SELECT *, CASE WHEN s < 0.05 THEN 'niche' WHEN s < 0.5 THEN 'minor' WHEN s < 2 THEN 'major' WHEN s >= 2 THEN 'hit' ELSE 'unknown' END AS category FROM g)
+SELECT 'genre_category' AS level, genre, category, count(*) AS releases, count(DISTINCT name) AS games, CAST(sum(s) AS DOUBLE) AS sales FROM c GROUP BY ALL
+UNION ALL SELECT 'genre', genre, 'all', count(*), count(DISTINCT name), CAST(sum(s) AS DOUBLE) FROM c GROUP BY ALL
+UNION ALL SELECT 'category', 'all', category, count(*), count(DISTINCT name), CAST(sum(s) AS DOUBLE) FROM c GROUP BY ALL
+UNION ALL SELECT 'total', 'all', 'all', count(*), count(DISTINCT name), CAST(sum(s) AS DOUBLE) FROM c
+"""
+
+
 def game_sales_categories(spark: SparkSession, src_dir: str) -> DataFrame:
     """Sales category mix of each genre (niche, minor, major, hit)."""
     rel = _releases(spark, src_dir).select(_genre().alias("genre"), "sales")

@@ -17,6 +17,7 @@ from marketlens.operators import (
     add_quantiles, attach_by, band, contingency_chi2, exact_quantiles, one_per_key, row_positions, welch_ttest,
 )
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
+from marketlens.session import materialize
 
 # The item whose share of each day's purchases daily_purchase_activity tracks.
 HOT_ITEM_CODE = 6010
@@ -285,6 +286,39 @@ SELECT item_code, CAST(row_number() OVER (ORDER BY purchases DESC, item_code) AS
 """
 
 
+def item_cross_buyers(spark: SparkSession, src_dir: str) -> DataFrame:
+    """For each ordered pair of items, the share of one item's buyers who
+    also bought the other.
+
+    Purchases are first reduced to one row per player and item, so a player
+    meets at most the catalogue, however much they buy. Each pair is counted in one
+    direction and turned round afterwards.
+    """
+    bought = materialize(
+        _paid(spark, src_dir).select("player_id", "item_code").dropna().distinct()
+    )
+    other = bought.select("player_id", F.col("item_code").alias("other_item"))
+    pairs = bought.join(other, "player_id").filter("item_code < other_item").groupBy("item_code", "other_item").agg(
+        F.count(F.lit(1)).alias("common_buyers")
+    )
+    turn = F.array(
+        F.struct("item_code", "other_item", "common_buyers"),
+        F.struct(F.col("other_item").alias("item_code"), F.col("item_code").alias("other_item"), "common_buyers"),
+    )
+    buyers = bought.groupBy("item_code").agg(F.count(F.lit(1)).alias("buyers"))
+    return pairs.select(F.inline(turn)).join(buyers, "item_code").select(
+        "item_code", "other_item", "buyers", "common_buyers", ratio("common_buyers", "buyers").alias("share")
+    )
+
+
+ITEM_CROSS_BUYERS_SQL = """
+WITH b AS (SELECT DISTINCT player_id, item_code FROM item_purchases WHERE amount > 0 AND player_id IS NOT NULL),
+n AS (SELECT item_code, count(*) AS buyers FROM b GROUP BY 1)
+SELECT x.item_code, y.item_code AS other_item, any_value(n.buyers) AS buyers, count(*) AS common_buyers, count(*) / any_value(n.buyers) AS share
+FROM b x JOIN b y ON x.player_id = y.player_id AND x.item_code <> y.item_code JOIN n ON n.item_code = x.item_code GROUP BY 1, 2
+"""
+
+
 def seller_purchase_share(spark: SparkSession, src_dir: str) -> DataFrame:
     """Per item: paid purchases, how many were bought from another player
     (a seller is named) and their share of purchases and of the amount."""

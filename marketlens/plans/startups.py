@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_text
-from marketlens.operators import add_quantiles, iqr_bounds, one_per_key, row_positions
+from marketlens.operators import add_quantiles, clean_columns, iqr_bounds, one_per_key, row_positions
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
-from marketlens.session import materialize
+from marketlens.session import materialize, new_output_dir
+from marketlens.sources import write_report
 
 MIN_ROUNDS_PER_YEAR = 10
 SHORTLIST_MIN_ROUNDS = 3
@@ -71,6 +72,42 @@ FROM r JOIN startups s USING (company_id) WHERE funded_at IS NOT NULL
 """
 
 
+def startups_ingest(spark: SparkSession, src_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the company table with repeated registrations merged, and for
+    every ``company_id`` the one kept for it (``merged``), to join rounds by.
+
+    Companies whose normalised names are equal are one; the smallest id is
+    kept with its own values. A company without a name is merged with no other.
+    """
+    out_dir = out_dir or new_output_dir(spark, "startups")
+    texts = ("name", "category_code", "domain")
+    rows = clean_columns(_startups(spark, src_dir), text_cols=texts, null_tokens=("",)).withColumnRenamed("name", "name_norm")
+    alone = F.when(F.col("name_norm").isNull(), F.col("company_id"))
+    kept = rows.groupBy("name_norm", alone.alias("_alone")).agg(
+        F.min(F.struct("company_id", *[c for c in rows.columns if c not in ("company_id", "name_norm")])).alias("_row"),
+        F.count(F.lit(1)).alias("registrations"),
+    )
+    write_report(kept.select("name_norm", "_row.*", "registrations"), f"{out_dir}/clean")
+    clean = spark.read.parquet(f"{out_dir}/clean").select(
+        "company_id", "name_norm", "category_code", "status", "founded_at", "closed_at", "domain", "country_code", "registrations"
+    )
+    merged = rows.select("company_id", "name_norm").distinct().join(
+        clean.select("name_norm", F.col("company_id").alias("_kept")), "name_norm", "left"
+    )
+    write_report(merged.select("company_id", F.coalesce("_kept", "company_id").alias("kept_company_id")), f"{out_dir}/merged")
+    return clean
+
+
+STARTUPS_INGEST_SQL = """
+WITH s AS (SELECT * REPLACE (nullif(lower(trim(regexp_replace(name, '\\s+', ' ', 'g'))), '') AS name,
+                             nullif(lower(trim(regexp_replace(category_code, '\\s+', ' ', 'g'))), '') AS category_code,
+                             nullif(lower(trim(regexp_replace(domain, '\\s+', ' ', 'g'))), '') AS domain) FROM startups),
+k AS (SELECT *, count(*) OVER w AS registrations, row_number() OVER (w ORDER BY company_id) AS r FROM s
+      WINDOW w AS (PARTITION BY name, CASE WHEN name IS NULL THEN company_id END))
+SELECT company_id, name AS name_norm, category_code, status, founded_at, closed_at, domain, country_code, registrations FROM k WHERE r = 1
+"""
+
+
 def _per_company(spark: SparkSession, src_dir: str) -> DataFrame:
     r = _rounds(spark, src_dir)
     return r.groupBy("company_id").agg(

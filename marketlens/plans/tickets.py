@@ -213,6 +213,38 @@ FROM v GROUP BY 1
 """
 
 
+def show_sell_through(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per show: seats on sale, tickets sold, the share of seats sold and the
+    mean list price of a seat.
+
+    Offers and orders are summed per show before they meet the show table.
+    """
+    offers = one_per_key(raw(spark, src_dir, "show_offers"), ["offer_id"])
+    priced = F.when(F.col("price").isNotNull(), F.col("seats"))
+    supply = offers.groupBy("event_id").agg(
+        F.sum("seats").alias("seats"), ratio(F.sum(F.col("price") * F.col("seats")), F.sum(priced)).alias("list_price")
+    )
+    orders = one_per_key(raw(spark, src_dir, "ticket_orders").filter(F.col("revenue") >= 0), ["order_id"])
+    demand = orders.groupBy("event_id").agg(F.sum("tickets_count").alias("tickets"))
+    shows = raw(spark, src_dir, "shows").select("event_id", "event_type_main", "region_name")
+    tickets = F.coalesce("tickets", F.lit(0)).cast("long")
+    return shows.join(supply, "event_id", "left").join(demand, "event_id", "left").select(
+        "event_id", "event_type_main", "region_name", "seats", tickets.alias("tickets"),
+        ratio(tickets, F.col("seats")).alias("sell_through"), "list_price",
+    )
+
+
+SHOW_SELL_THROUGH_SQL = """
+WITH f AS (SELECT DISTINCT ON (offer_id) * FROM show_offers),
+s AS (SELECT event_id, sum(seats) AS seats, sum(price * seats) / nullif(sum(seats) FILTER (WHERE price IS NOT NULL), 0) AS list_price FROM f GROUP BY 1),
+o AS (SELECT DISTINCT ON (order_id) * FROM ticket_orders WHERE revenue >= 0),
+d AS (SELECT event_id, sum(tickets_count) AS tickets FROM o GROUP BY 1)
+SELECT event_id, event_type_main, region_name, seats, coalesce(tickets, 0) AS tickets,
+       coalesce(tickets, 0) / nullif(seats, 0) AS sell_through, list_price
+FROM shows LEFT JOIN s USING (event_id) LEFT JOIN d USING (event_id)
+"""
+
+
 def monthly_demand_by_type(spark: SparkSession, src_dir: str) -> DataFrame:
     """Each event type's share of a month's orders."""
     v = valid_orders(spark, src_dir, roubles=False)

@@ -48,6 +48,9 @@ RAW_SCHEMAS = {
     "ab_events": _schema(
         ("user_id", _S), ("event_dt", _TS), ("event_name", _S), ("details", _D),
     ),
+    "show_offers": _schema(
+        ("offer_id", _L), ("event_id", _L), ("price_zone", _S), ("seats", _I), ("price", _D),
+    ),
     "venues": _schema(
         ("venue_id", _L), ("name", _S), ("category", _S), ("address", _S),
         ("district", _S), ("hours", _S), ("lat", _D), ("lng", _D), ("rating", _D),

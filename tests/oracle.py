@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = (
-    "game_releases", "players", "item_purchases", "shows", "ticket_orders", "fx_rates",
+    "game_releases", "players", "item_purchases", "shows", "show_offers", "ticket_orders", "fx_rates",
     "ab_participants", "ab_events", "venues", "startups", "funding_rounds", "listings",
 )
 
