@@ -19,9 +19,9 @@ _ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 
-# Above this many degrees of freedom Student's t is the normal distribution to
-# double precision, and the incomplete beta loses accuracy.
-_T_AS_NORMAL_DF = 1e7
+# Above this many degrees of freedom the incomplete beta loses accuracy; there the
+# normal tail with the first term of its expansion in 1 / df is exact to about 1e-12.
+_T_EXPANSION_DF = 1e7
 
 
 def z_quantile(p: float) -> float:
@@ -56,7 +56,10 @@ def normal_two_sided(z: Column) -> Column:
 def t_two_sided(t: Column, df: Column) -> Column:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
     beta = _call(_BETA, "regularizedBeta", df / (df + t * t), df / 2.0, F.lit(0.5))
-    return F.when(df > _T_AS_NORMAL_DF, normal_two_sided(t)).otherwise(beta)
+    size = F.abs(t)
+    density = F.exp(-t * t / 2.0) / math.sqrt(2.0 * math.pi)
+    expansion = normal_two_sided(t) + density * size * (t * t + 1.0) / (2.0 * df)
+    return F.when(df > _T_EXPANSION_DF, expansion).otherwise(beta)
 
 
 def t_sf(t: Column, df: Column) -> Column:

@@ -344,3 +344,14 @@ def test_page_views_rank_test_matches_pairs(spark, sf001):
     z = mw_z(b, a, u, "two-sided")
     assert r["z"] == pytest.approx(z)
     assert r["p_value"] == pytest.approx(2 * (1 - NormalDist().cdf(abs(z))), abs=1e-9)
+
+
+def test_t_tail_is_continuous_in_large_samples(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens.functions.stats import t_two_sided
+
+    df = spark.createDataFrame([(t, n) for t in (0.5, 1.0, 3.0, -5.0) for n in (1e7, 1e7 + 1)], "t double, n double")
+    rows = df.select("t", "n", t_two_sided(F.col("t"), F.col("n")).alias("p")).orderBy("t", "n").collect()
+    for below, above in zip(rows[::2], rows[1::2]):
+        assert below["p"] == pytest.approx(above["p"], rel=1e-8)
