@@ -66,16 +66,17 @@ def iqr_bounds(
 
 def filter_iqr(
     df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5,
-    quantiles: tuple[float, float] | None = None, keep_nulls: bool = False,
+    quantiles: tuple[float, float] | None = None, keep_nulls: bool = False, few_groups: bool = False,
 ) -> DataFrame:
     """Keep rows whose ``col`` lies within the group's fences, inclusive;
     adds ``low`` and ``high``. Fences are the IQR fences, or two quantiles
     when ``quantiles`` is given. Rows with NULL ``col`` are kept only with
-    ``keep_nulls``."""
+    ``keep_nulls``. ``few_groups`` says that ``by`` has a small, fixed set of
+    values: the fences then go to every task and no row is moved."""
     by = list(by)
     bounds = iqr_bounds(df, col, by, k, quantiles).select(*by, "low", "high")
     if by:
-        joined = _null_safe_join(df, bounds, by)
+        joined = _null_safe_join(df, F.broadcast(bounds) if few_groups else bounds, by)
     else:
         joined = df.withColumn("low", bounds.select("low").scalar()).withColumn(
             "high", bounds.select("high").scalar()

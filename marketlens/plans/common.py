@@ -42,6 +42,8 @@ def write_clean_and_quarantine(
     the files, not from a recomputation of the raw scan.
     """
     out_dir = out_dir or new_output_dir(spark, job)
+    if partition_by:  # few files per partition; Spark splits a large one among tasks
+        clean = clean.hint("rebalance", *partition_by)
     if shared is not None:
         shared.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -82,30 +82,28 @@ def counted_events(spark: SparkSession, src_dir: str, test: str = MAIN_TEST) ->
 def unit_table(
     spark: SparkSession, src_dir: str, test: str = MAIN_TEST, reused: bool = False
 ) -> DataFrame:
-    """One row per participant: event counts per step, purchases, revenue.
+    """One row per participant: event counts per step, purchases, revenue,
+    and the events left out before and after the observation window.
 
-    Participants without counted events get zeros (left join from the
-    participants, after the events are aggregated per user). Jobs that read
-    the table several times pass ``reused`` to have it computed once and
-    written to the shared checkpoint folder.
+    Participants without events get zeros. Each raw table is read once. Jobs
+    that read the result several times pass ``reused`` to have it computed
+    once and written to the shared checkpoint folder.
     """
-    p = participants(spark, src_dir, test)
-    e = counted_events(spark, src_dir, test)
-    name = F.col("event_name")
-    per = e.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        *[F.count_if(name == s).alias(s) for s in FUNNEL[:3]],
-        F.count_if(name == "purchase").alias("purchases"),
-        # Prices are money: summed as decimals the total is exact whatever
-        # the order of the rows, so equal spends stay exact ties.
-        F.sum(F.when(name == "purchase", F.col("details").cast("decimal(18,2)"))).cast("double").alias("revenue"),
-    )
-    j = p.select("user_id", "group_name", "first_date").join(per, "user_id", "left")
-    counts = ["events", *FUNNEL[:3], "purchases"]
-    units = j.select(
-        "user_id", "group_name", "first_date",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    p = participants(spark, src_dir, test).select("user_id", "group_name", "first_date")
+    e = _events(spark, src_dir).select("user_id", "event_dt", "event_name", "details")
+    name, inside = F.col("event_name"), in_window(F.col("event_dt"), F.col("first_date"))
+    early = F.col("event_dt") < F.col("first_date").cast("timestamp_ntz")
+    bought = inside & (name == "purchase")
+    # Prices are money: summed as decimals the total is exact whatever
+    # the order of the rows, so equal spends stay exact ties.
+    revenue = F.sum(F.when(bought, F.col("details").cast("decimal(18,2)"))).cast("double")
+    units = p.join(e, "user_id", "left").groupBy("user_id", "group_name", "first_date").agg(
+        F.count_if(inside).alias("events"),
+        *[F.count_if(inside & (name == s)).alias(s) for s in FUNNEL[:3]],
+        F.count_if(bought).alias("purchases"),
+        F.coalesce(revenue, F.lit(0.0)).alias("revenue"),
+        F.count_if(early).alias("events_before"),
+        F.count_if(~inside & ~early).alias("events_after"),
     ).withColumn("converted", F.col("purchases") > 0)
     return materialize(units) if reused else units
 
@@ -117,16 +115,11 @@ def ab_user_metrics(spark: SparkSession, src_dir: str, out_dir: str | None = Non
     """Write the main test's unit table and a count of the events left out
     because they fall outside a participant's window; return the unit table."""
     out_dir = out_dir or new_output_dir(spark, "ab_user_metrics")
-    p = participants(spark, src_dir)
-    e = _events(spark, src_dir).join(p.select("user_id", "first_date"), "user_id")
-    inside = in_window(F.col("event_dt"), F.col("first_date"))
-    excluded = e.agg(
-        F.count_if(inside).alias("events_counted"),
-        F.count_if(~inside & (F.col("event_dt") >= F.col("first_date").cast("timestamp_ntz"))).alias("events_after_window"),
-        F.count_if(F.col("event_dt") < F.col("first_date").cast("timestamp_ntz")).alias("events_before_start"),
-    )
-    write_report(excluded, f"{out_dir}/window_report")
-    write_report(unit_table(spark, src_dir).select(*UNIT_COLUMNS), f"{out_dir}/units")
+    units = unit_table(spark, src_dir, reused=True)
+    totals = {"events": "events_counted", "events_after": "events_after_window", "events_before": "events_before_start"}
+    write_report(
+        units.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in totals.items()]), f"{out_dir}/window_report")
+    write_report(units.select(*UNIT_COLUMNS), f"{out_dir}/units")
     return spark.read.parquet(f"{out_dir}/units").select(*UNIT_COLUMNS)
 
 

@@ -340,7 +340,7 @@ def listing_exposure_by_price_band(spark: SparkSession, src_dir: str) -> DataFra
     under-priced flats sell."""
     lst = _listings(spark, src_dir).select(zone().alias("zone"), ppm().alias("_ppm"), "days_exposition")
     med = grouped_quantiles(lst, ["zone"], [("_zone_ppm", "_ppm", 0.5)])
-    banded = attach_by(lst, med, ["zone"]).select(
+    banded = attach_by(lst, F.broadcast(med), ["zone"]).select(  # two zones
         "zone", "days_exposition",
         band(ratio("_ppm", "_zone_ppm"), PRICE_BAND_EDGES, PRICE_BAND_LABELS).alias("price_band"),
     )
@@ -494,7 +494,7 @@ def listing_outlier_filter(spark: SparkSession, src_dir: str) -> DataFrame:
     lst = _listings(spark, src_dir).select(
         "listing_id", F.least(F.col("rooms"), F.lit(5)).alias("rooms_group"), ppm().alias("ppm")
     )
-    return filter_iqr(lst, "ppm", ["rooms_group"]).select("listing_id", "rooms_group", "ppm", "low", "high")
+    return filter_iqr(lst, "ppm", ["rooms_group"], few_groups=True).select("listing_id", "rooms_group", "ppm", "low", "high")
 
 
 LISTING_OUTLIER_FILTER_SQL = """

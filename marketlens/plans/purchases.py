@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
-    add_quantiles, attach_by, band, contingency_chi2, exact_quantiles, one_per_key, row_positions, welch_ttest,
+    add_quantiles, attach_by, band, contingency_chi2, exact_quantiles, one_per_key, ordered_offsets, welch_ttest,
 )
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
 from marketlens.session import materialize
@@ -564,12 +564,12 @@ def purchase_frequency_segments(
     per = per.withColumn(
         "mean_gap", F.datediff("_last", "_first").cast("double") / (F.col("purchases") - 1)
     )
-    n = per.agg(F.count(F.lit(1))).scalar()
-    ranked = row_positions(per, ["mean_gap", "player_id"])
+    ranked = ordered_offsets(per.withColumn("_one", F.lit(1)), ["mean_gap", "player_id"], ["_one"])
+    n = F.col("_one_total")
     base, rem = F.floor(n / 3), n % 3
     size1 = base + F.when(rem > 0, 1).otherwise(0)
     size2 = base + F.when(rem > 1, 1).otherwise(0)
-    pos = F.col("position")
+    pos = F.col("_one_before") + 1
     segment = (
         F.when(pos <= size1, F.lit(FREQUENCY_SEGMENTS[0]))
         .when(pos <= size1 + size2, F.lit(FREQUENCY_SEGMENTS[1]))

@@ -19,17 +19,17 @@ def table_quality(df: DataFrame, name: str) -> DataFrame:
     """One row: rows, distinct rows, repeated rows, distinct non-NULL values
     of the first column and NULL cells (NaN is a value).
 
-    Everything comes from one aggregate over one scan: distinct rows are the
-    distinct values of the whole row as a struct (a struct is never NULL, so
-    rows with NULL cells count too).
+    Equal rows are counted once, in one scan and one shuffle; all figures
+    come from those counts.
     """
     first = df.columns[0]
-    null_cells = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in df.columns])
-    agg = df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
+    null_cells = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("int") for c in df.columns])
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    agg = groups.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("n_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(first).alias("distinct_first"),
-        null_cells.alias("null_cells"),
+        F.coalesce(F.sum(F.col("_copies") * null_cells), F.lit(0)).alias("null_cells"),
     )
     return agg.select(
         F.lit(name).alias("table_name"), "n_rows", "distinct_rows",

@@ -223,7 +223,7 @@ def funding_outlier_bounds(spark: SparkSession, src_dir: str) -> DataFrame:
     """Interquartile fences of round size per round type and the rounds outside."""
     r = _rounds(spark, src_dir).filter(F.col("raised_amount") > 0)
     b = iqr_bounds(r, "raised_amount", ["funding_round_type"]).drop("rows")
-    j = r.join(b, "funding_round_type")
+    j = r.join(F.broadcast(b), "funding_round_type")  # one row per round type
     agg = j.groupBy("funding_round_type", "q1", "q3", "low", "high").agg(
         F.count(F.lit(1)).alias("rounds"),
         F.count_if(F.col("raised_amount") < F.col("low")).alias("below"),

@@ -172,7 +172,8 @@ def revenue_outlier_bounds(spark: SparkSession, src_dir: str) -> DataFrame:
     """Per currency, the 99th percentile of revenue and the orders above it."""
     v = valid_orders(spark, src_dir, roubles=False)
     p99 = exact_quantiles(v, "revenue", [0.99], by=["currency_code"], names=["p99"])
-    agg = v.join(p99, "currency_code").groupBy("currency_code").agg(
+    # One row per currency goes to every task, so the orders of the main currency stay where they are.
+    agg = v.join(F.broadcast(p99), "currency_code").groupBy("currency_code").agg(
         F.count(F.lit(1)).alias("orders"),
         F.first("p99").alias("p99"),
         F.count_if(F.col("revenue") > F.col("p99")).alias("orders_above"),

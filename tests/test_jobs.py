@@ -113,6 +113,34 @@ def test_order_stream_restart_counts_once(spark, odd, scratch):
     assert_same(first, rows_of_spark(batch))
 
 
+def test_continuous_streams_publish_while_running(spark, odd, scratch):
+    often = {"processingTime": "1 second"}
+    place = lambda name: os.path.join(scratch, name)
+    queries = [
+        streaming.start_daily_orders(spark, odd, place("ck_daily"), place("daily"), trigger=often),
+        *streaming.start_funnel(spark, odd, place("ck_funnel"), place("funnel"), trigger=often)]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert all(query.isActive for query in queries)
+        daily = rows_of_spark(streaming.latest_daily_orders(spark, place("daily")))
+        funnel = rows_of_spark(streaming.latest_funnel(spark, odd, place("funnel")))
+    finally:
+        for query in queries:
+            query.stop()
+    assert_same(daily, rows_of_spark(streaming.ticket_orders_stream_daily(spark, odd)))
+    assert_same(funnel, rows_of_spark(streaming.ab_events_stream_funnel(spark, odd)))
+
+
+def test_window_report_covers_all_participant_events(spark, odd, scratch):
+    experiments.ab_user_metrics(spark, odd, out_dir=scratch)
+    r = spark.read.parquet(os.path.join(scratch, "window_report")).first()
+    want = duck(odd).execute(experiments.MAIN_TEST_UNITS_CTE + """
+        SELECT (SELECT count(*) FROM ce), count(*) FILTER (WHERE event_dt >= first_date + INTERVAL 14 DAY),
+               count(*) FILTER (WHERE event_dt < first_date) FROM e JOIN p USING (user_id)""").fetchone()
+    assert tuple(r) == want
+
+
 def test_event_stream_funnel_restart(spark, odd, scratch):
     feed = os.path.join(scratch, "events")
     os.makedirs(feed)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 from statistics import NormalDist
 
 import numpy as np
@@ -200,6 +201,21 @@ def test_mannwhitney_raw_filtered_matches_pairs(spark, sf001):
 
 def test_holm_and_verdicts(spark, sf001):
     rows = experiments.ab_evaluate(spark, sf001).collect()
+    units = units_from_sql(sf001)
+    (na, ra), (nb, rb) = (
+        (np.array([n for g, n, _ in units if g == k], float), np.array([r for g, _, r in units if g == k], float)) for k in "AB")
+    xa, xb, pool = (na > 0).mean(), (nb > 0).mean(), (np.concatenate([na, nb]) > 0).mean()
+    z = (xb - xa) / math.sqrt(pool * (1 - pool) * (1 / len(na) + 1 / len(nb)))
+    rank_z = mw_z(nb, na, brute_u(nb, na), "two-sided")
+    want = {
+        "conversion": (xb - xa, math.erfc(abs(z) / math.sqrt(2))),
+        "revenue": (rb.mean() - ra.mean(), t_two_sided_ref(*welch_ref(rb, ra))),
+        "purchases": (nb.mean() - na.mean(), math.erfc(abs(rank_z) / math.sqrt(2))),
+    }
+    assert {r["metric"] for r in rows} == set(want)
+    for r in rows:
+        effect, p = want[r["metric"]]
+        assert r["effect"] == pytest.approx(effect) and r["p_value"] == pytest.approx(p, abs=1e-6)
     ps = sorted((r["p_value"], r["metric"]) for r in rows)
     adj, best = {}, 0.0
     for j, (p, m) in enumerate(ps):
@@ -224,7 +240,12 @@ def test_holm_operator(spark):
 
 
 def test_sample_ratio_check(spark, sf001):
-    for r in experiments.ab_sample_ratio_check(spark, sf001).collect():
+    sizes = {t: (a, b) for t, a, b in duck(sf001).execute("""
+        WITH u AS (SELECT ab_test, bool_or(group_name = 'A') AS a, bool_or(group_name = 'B') AS b FROM ab_participants GROUP BY ab_test, user_id)
+        SELECT ab_test, count(*) FILTER (WHERE a AND NOT b), count(*) FILTER (WHERE b AND NOT a) FROM u GROUP BY 1""").fetchall()}
+    rows = experiments.ab_sample_ratio_check(spark, sf001).collect()
+    assert {r["ab_test"]: (r["n_a"], r["n_b"]) for r in rows} == sizes
+    for r in rows:
         e = (r["n_a"] + r["n_b"]) / 2
         chi2 = ((r["n_a"] - e) ** 2 + (r["n_b"] - e) ** 2) / e
         assert r["chi2"] == pytest.approx(chi2)
@@ -237,13 +258,24 @@ def test_welch_null_when_too_small(spark):
     assert r["t"] is None and r["p_value"] is None
 
 
-def test_balance_check_shape(spark, odd):
-    rows = experiments.ab_balance_check(spark, odd).collect()
-    assert {(r["ab_test"], r["covariate"]) for r in rows} == {
-        (t, c) for t in ("reco_panel_test", "checkout_flow_test") for c in ("device", "region")}
-    for r in rows:
-        assert r["dof"] == r["n_values"] - 1
-        assert 0 <= r["p_value"] <= 1
+def test_balance_check_matches_counts(spark, odd):
+    rows = duck(odd).execute("SELECT DISTINCT ab_test, user_id, group_name, device, region FROM ab_participants").fetchall()
+    groups = defaultdict(set)
+    for test, user, group, *_ in rows:
+        groups[test, user].add(group)
+    got = {(r["ab_test"], r["covariate"]): r for r in experiments.ab_balance_check(spark, odd).collect()}
+    assert set(got) == {(t, c) for t in ("reco_panel_test", "checkout_flow_test") for c in ("device", "region")}
+    for (test, covariate), r in got.items():
+        column = {"device": 3, "region": 4}[covariate]
+        cells = {(x[1], x[column], x[2]) for x in rows if x[0] == test and x[2] in ("A", "B") and len(groups[test, x[1]] & {"A", "B"}) == 1}
+        counts = Counter((value, group) for _, value, group in cells)
+        obs = np.array([[counts[v, g] for g in "AB"] for v in {v for v, _ in counts}], float)
+        exp = obs.sum(1, keepdims=True) * obs.sum(0, keepdims=True) / obs.sum()
+        chi2 = ((obs - exp) ** 2 / exp).sum()
+        assert (r["n"], r["n_values"], r["dof"]) == (obs.sum(), len(obs), len(obs) - 1)
+        assert r["chi2"] == pytest.approx(chi2) and r["min_expected"] == pytest.approx(exp.min())
+        assert r["p_value"] == pytest.approx(chi2_upper(chi2, len(obs) - 1), abs=1e-9)
+        assert r["cramers_v"] == pytest.approx(math.sqrt(chi2 / obs.sum()))
 
 
 def test_segment_effects_match_hand_computed_z(spark, sf001):
