@@ -45,7 +45,7 @@ SMOOTHING = 4.0
 #: Words that make up this share of all tokens or more go to every task; there are at most 1 / share of them.
 FREQUENT_SHARE = 1e-5
 
-_SLICE = 8 << 20
+_SLICE = 4 << 20
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
