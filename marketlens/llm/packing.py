@@ -1,110 +1,68 @@
 """Best-fit packing of items into sequences of a fixed capacity.
 
-The work goes in synchronous rounds. Each round sorts the open items and the gaps
-of the open sequences into ranges by size, sweeps each range in a task of its
-own (an item takes its successor: the smallest gap that holds it; among equal
-items the order in the range decides), updates the gaps and starts over with what is left.
+Which item of a size goes into which gap of a size does not matter, so best fit is
+worked out exactly on the number of items per size. The resulting plan is as small as
+there are sizes, however many items there are; each item then finds its place by its number among those of its size.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.llm.files import written
 
-#: Items in one range. More ranges mean more tasks and, by less than four percent, more sequences.
-ROWS_PER_RANGE = 200_000
-
-_STATE = "kind string, key long, size long, sequence_id long, offset long"
-
-
-def _sweep(capacity: int):
-    """Best fit within one range; items by falling size, gaps reused as they shrink."""
-
-    def run(table: pa.Table) -> pa.Table:
-        kind = table["kind"].to_numpy(zero_copy_only=False)
-        key, size = table["key"].to_numpy(), table["size"].to_numpy()
-        gaps: dict[int, list[int]] = defaultdict(list)
-        filled = 0  # bit g: there is a gap of size g
-        for k in np.flatnonzero(kind == "gap").tolist():
-            gaps[int(size[k])].append(int(key[k]))
-            filled |= 1 << int(size[k])
-        items = np.flatnonzero(kind == "item")
-        items = items[np.lexsort((key[items], -size[items]))]
-        rows = []
-        for item, need in zip(key[items].tolist(), size[items].tolist()):
-            fits = filled >> need
-            if not fits:
-                rows.append(("item", item, need, None, None))
-                continue
-            gap = need + (fits & -fits).bit_length() - 1
-            sequence = gaps[gap].pop()
-            if not gaps[gap]:
-                filled ^= 1 << gap
-            if gap > need:
-                gaps[gap - need].append(sequence)
-                filled |= 1 << (gap - need)
-            rows.append(("placed", item, need, sequence, capacity - gap))
-        rows += [("gap", s, g, None, None) for g, open_ in gaps.items() for s in open_]
-        columns = list(zip(*rows)) or [[]] * 5
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 4))],
-                        names=["kind", "key", "size", "sequence_id", "offset"])
-
-    return run
-
-
-def _ranges(items: dict[int, int], gaps: dict[int, int], capacity: int, per_range: int, first: bool):
-    """Deal items and gaps to ranges by their counts per size.
-
-    Returns rows (kind, size, range, share up to which the rows of that size go
-    there) and the number of sequences to open. Ranges go by falling size; each gets the
-    smallest gaps that hold its items, up to the tokens it needs.
+
+def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Best fit by falling size over ``counts[size]`` items.
+
+    Rows (at, sequence, per, offset): from the item numbered ``at`` in order of falling size, up to
+    the next row, ``per`` items each go to ``sequence`` and those after it, one behind the other from ``offset``.
     """
-    dealt, need, at, room = [], [], 0, per_range
-    for size in sorted(items, reverse=True):
-        left = items[size]
+    gaps: dict[int, list[tuple[int, int]]] = defaultdict(list)  # runs of sequences (first, count) by gap
+    filled = 0  # bit g: there is a gap of size g
+    plan, at, opened = [], 0, 0
+
+    def leave(gap: int, first: int, count: int) -> None:
+        nonlocal filled
+        if gap and count:
+            gaps[gap].append((first, count))
+            filled |= 1 << gap
+
+    for size in sorted(counts, reverse=True):
+        left = counts[size]
         while left:
-            take = min(left, room)
-            if room == per_range:
-                need.append([0, size])
-            need[at][0] += take * size
-            need[at][1] = size
-            left -= take
-            room -= take
-            dealt.append(("item", size, at, 1 - left / items[size]))
-            if not room:
-                at, room = at + 1, per_range
-    missing = sum(n * s for s, n in items.items()) - sum(n * g for g, n in gaps.items())
-    fresh = max(0, math.ceil(missing / capacity)) if first else 0
-    left = dict(gaps) | {capacity: fresh}
-    total = dict(left)
-    order, stack = sorted(left, reverse=True), []
-    for at, (tokens, smallest) in enumerate(need):
-        while order and order[0] >= smallest:
-            stack.append(order.pop(0))
-        while tokens > 0 and stack:
-            gap = stack[-1]
-            take = min(left[gap], math.ceil(tokens / gap))
-            tokens -= take * gap
-            left[gap] -= take
-            if take:
-                dealt.append(("gap", gap, at, 1 - left[gap] / total[gap]))
-            if not left[gap]:
-                stack.pop()
-        if tokens > 0 and not first:
-            more = math.ceil(tokens / capacity)
-            dealt.append(("new", capacity, at, fresh + more))
-            fresh += more
-    return dealt, fresh
-
-
-def pack(items: DataFrame, size: Column | str, capacity: int, per_range: int = ROWS_PER_RANGE) -> DataFrame:
+            fits = filled >> size
+            if fits:
+                gap = size + (fits & -fits).bit_length() - 1
+                first, count = gaps[gap].pop()
+                if not gaps[gap]:
+                    filled ^= 1 << gap
+            else:
+                gap, first, count = capacity, opened, -(-left // (capacity // size))
+                opened += count
+            # The smallest gap stays the smallest while it holds another item, so each is filled before the next.
+            per = min(gap // size, left)
+            full = min(count, left // per)
+            plan.append((at, first, per, capacity - gap))
+            leave(gap - per * size, first, full)
+            leave(gap, first + full, count - full)
+            at, left = at + full * per, left - full * per
+    return np.array(plan, np.int64).reshape(-1, 4)
+
+
+def _with(df: DataFrame, *names: str) -> StructType:
+    """The schema of ``df`` and more columns of whole numbers."""
+    return StructType([*df.schema, *(StructField(n, LongType()) for n in names)])
+
+
+def pack(items: DataFrame, size: Column | str, capacity: int) -> DataFrame:
     """``items`` with ``sequence_id`` and ``offset``: where each lies in as few sequences as best fit needs.
 
     Sizes are whole numbers; the driver sees only their counts, at most
@@ -113,55 +71,46 @@ def pack(items: DataFrame, size: Column | str, capacity: int, per_range: int = R
     is an error. Equal and repeated rows are packed one by one. Columns of
     ``items`` that are named like the two new ones are replaced.
     """
-    spark = items.sparkSession
-    base = written(
-        items.drop("sequence_id", "offset").withColumns({"_size": F.col(size) if isinstance(size, str) else size}), "pack_items"
-    ).withColumn("_key", F.monotonically_increasing_id())
-    base = written(base, "pack_keys")
-    sized = base.where("_size > 0").select(
-        F.lit("item").alias("kind"), F.col("_key").alias("key"),
-        F.when(F.col("_size") > capacity, F.raise_error(F.lit(f"an item is larger than {capacity}")))
-        .otherwise(F.col("_size")).cast("long").alias("size"))
-    # Two items of more than half the capacity never share a sequence, so each opens its own.
-    large = F.col("size") * 2 > capacity
-    placed = [sized.where(large).select("key", F.col("key").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
-    state = sized.where(~large).unionByName(
-        sized.where(large).select(F.lit("gap").alias("kind"), "key", (capacity - F.col("size")).alias("size")).where("size > 0"))
-    opened, first = 0, True
-    while True:
-        counts: dict[str, dict[int, int]] = {"item": {}, "gap": {}}
-        for kind, n_size, n in state.where("kind in ('item', 'gap')").groupBy("kind", "size").count().collect():
-            counts[kind][n_size] = n
-        if not counts["item"]:
-            break
-        dealt, fresh = _ranges(counts["item"], counts["gap"], capacity, per_range, first)
-        rows, since = [], {}
-        for kind, at_size, to, share in dealt:
-            rows.append((kind, at_size, to, float(since.get((kind, at_size), 0)), float(share)))
-            since[kind, at_size] = share
-        names = ["kind", "size", "range", "above", "upto"]
-        # At most one row per size and range.
-        ranges = F.broadcast(spark.createDataFrame(pa.table([pa.array(c) for c in zip(*rows)], names=names)))
-        # A row's place among those of its size: a hash of its key, or its number if new.
-        place = (F.xxhash64("key").bitwiseAND((1 << 30) - 1) + F.lit(0.5)) / (1 << 30)
-        open_ = state.where("kind in ('item', 'gap')").select("kind", "key", "size", place.alias("place"), F.col("kind").alias("as"))
-        if fresh:
-            new = spark.range(fresh).select(
-                F.lit("gap").alias("kind"), (-1 - opened - F.col("id")).alias("key"), F.lit(capacity).cast("long").alias("size"),
-                ((F.col("id") + F.lit(0.5)) / (fresh if first else 1)).alias("place"), F.lit("gap" if first else "new").alias("as"))
-            open_ = open_.unionByName(new)
-        o, r = open_.alias("o"), ranges.alias("r")
-        dealt_rows = o.join(
-            r, (F.col("o.as") == F.col("r.kind")) & (F.col("o.size") == F.col("r.size"))
-            & (F.col("place") > F.col("above")) & (F.col("place") <= F.col("upto")), "left",
-        ).select("o.kind", "o.key", "o.size", "r.range")
-        swept = dealt_rows.where("range is not null").groupBy("range").applyInArrow(_sweep(capacity), _STATE)
-        idle = dealt_rows.where(f"range is null and size >= {min(counts['item'])}").select(
-            "kind", "key", "size", F.lit(None).cast("long").alias("sequence_id"), F.lit(None).cast("long").alias("offset"))
-        state = written(swept.unionByName(idle), "pack_round")
-        placed.append(state.where("kind = 'placed'").select("key", "sequence_id", "offset"))
-        opened, first = opened + fresh, False
-    found = placed[0]
-    for more in placed[1:]:
-        found = found.unionByName(more)
-    return base.join(found.withColumnRenamed("key", "_key"), "_key", "left").drop("_key", "_size")
+    size = F.col(size) if isinstance(size, str) else size
+    sized = items.withColumn("_size", F.when(size > capacity, F.raise_error(F.lit(f"an item is larger than {capacity}"))).otherwise(
+        F.greatest(F.coalesce(size, F.lit(0)), F.lit(0))).cast("long")).drop("sequence_id", "offset")
+
+    def number(batches):
+        """Number the items of each size within the task."""
+        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            sizes = batch["_size"].to_numpy()
+            order = np.argsort(sizes, kind="stable")
+            count = np.bincount(sizes, minlength=capacity + 1)
+            numbers = np.empty(len(sizes), np.int64)
+            numbers[order] = np.arange(len(sizes)) + np.repeat(seen - np.cumsum(count) + count, count)
+            seen += count
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(len(sizes), task, np.int64)), pa.array(numbers)], [*batch.schema.names, "_task", "_number"])
+
+    base = written(sized.mapInArrow(number, _with(sized, "_task", "_number")), "pack_items")
+    by_task = written(base.groupBy("_task", "_size").agg(F.count("*").alias("n")), "pack_counts")
+    counts = dict(by_task.where("_size > 0").groupBy("_size").agg(F.sum("n")).collect())
+    plan = best_fit(counts, capacity)
+    before = np.zeros(capacity + 1, np.int64)  # items larger than each size
+    for s in range(capacity - 1, 0, -1):
+        before[s] = before[s + 1] + counts.get(s + 1, 0)
+
+    def place(batches):
+        for batch in batches:
+            sizes = batch["_size"].to_numpy()
+            item = before[sizes] + batch["_number"].to_numpy() + batch["_earlier"].to_numpy()
+            none = sizes == 0
+            if len(plan):
+                at, first, per, offset = plan[np.searchsorted(plan[:, 0], item, "right") - 1].T
+                found = first + (item - at) // per, offset + (item - at) % per * sizes
+            else:
+                found = item, item
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in columns), *(pa.array(x, pa.int64(), mask=none) for x in found)], [*columns, "sequence_id", "offset"])
+
+    earlier = F.sum("n").over(Window.partitionBy("_size").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
+    rows = base.join(by_task.select("_task", "_size", F.coalesce(earlier, F.lit(0)).alias("_earlier")), ["_task", "_size"])
+    result = base.drop("_size", "_task", "_number")
+    columns = result.columns
+    return rows.mapInArrow(place, _with(result, "sequence_id", "offset"))

@@ -4,7 +4,7 @@ import base64
 import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -81,10 +81,10 @@ def test_packing_of_odd_texts(docs, texts, tokenizers):
     check_packing(found, {i: library_ids(os.path.join(tokenizers, "byte_bpe_50k.json"), t) for i, t in enumerate(texts)})
 
 
-def test_packing_in_many_ranges(spark):
+def test_packing_of_many_sizes(spark):
     sizes = [(i, int(s)) for i, s in enumerate(np.random.default_rng(5).integers(1, 101, 3000))] + [(None, None), (1, 0), (2, 100)]
     items = spark.createDataFrame(sizes, "name int, n int")
-    rows = packing.pack(items, "n", 100, per_range=400).collect()
+    rows = packing.pack(items, "n", 100).collect()
     assert len(rows) == len(sizes) and sum(r.sequence_id is None for r in rows) == 2
     room = defaultdict(list)
     for r in rows:
@@ -97,6 +97,32 @@ def test_packing_in_many_ranges(spark):
     assert packing.pack(items.where("false"), "n", 100).count() == 0
 
 
+def test_packing_of_many_items_of_two_sizes(spark):
+    items = spark.range(400_000, numPartitions=8).selectExpr("if(id % 2 = 0, 400, 200) n")
+    found = packing.pack(items, "n", 1024).groupBy("sequence_id").agg({"n": "sum", "offset": "max"}).toPandas()
+    # 400 + 400 + 200 in 100,000 sequences, then five of 200 in each of 20,000.
+    assert len(found) == 120_000 and set(found["sum(n)"]) == {1000}
+
+
+def test_best_fit_equals_item_by_item():
+    rng = np.random.default_rng(8)
+    for capacity in (7, 50, 333):
+        sizes = sorted(rng.integers(1, capacity + 1, 700).tolist() + [capacity // 3] * 90, reverse=True)
+        gaps = []
+        for s in sizes:
+            gap = min((g for g in gaps if g >= s), default=None)
+            if gap is not None:
+                gaps.remove(gap)
+            gaps.append((capacity if gap is None else gap) - s)
+        plan, room = packing.best_fit(Counter(sizes), capacity), Counter()
+        for item, s in enumerate(sizes):
+            at, first, per, offset = plan[np.searchsorted(plan[:, 0], item, "right") - 1].tolist()
+            sequence = first + (item - at) // per
+            assert room[sequence] == offset + (item - at) % per * s
+            room[sequence] += s
+        assert sorted(capacity - n for n in room.values()) == sorted(gaps)
+
+
 def test_variable_length_numbers():
     rng = np.random.default_rng(3)
     for n in (0, 1, 3, 4, 5, 1001):
