@@ -127,6 +127,22 @@ def test_personal_data_on_many_texts(spark, sf001):
         assert found[r[0]] == plain_personal(r[1]), r[0]
 
 
+def test_loosely_written_personal_data(spark):
+    # Numbers and addresses are made up for the test. Half of them are written loosely; the keys are no personal data.
+    rows, loose = [], {}
+    for i in range(900):
+        phone, name = f"({200 + i * 7 % 700}) 555-{1000 + i * 37 % 9000}", f"person{i}"
+        exact = i % 2
+        contact = [f"+1 {phone}", f"{name}@example.org"] if exact else [phone, f"{name} [at] example [dot] org"]
+        rows.append((i, f"Write to {contact[1]} or call {contact[0]} about key {10**15 + i * 7919 * 10**9 + i} today"))
+        if not exact:
+            loose[i] = [(rows[-1][1].index(c), rows[-1][1].index(c) + len(c)) for c in reversed(contact)]
+    found = personal_data.personal_spans(spark.createDataFrame(rows, "doc_id int, text string"))
+    added = {r.doc_id: [(s.start, s.end) for s in r.spans if s not in r.base_spans] for r in found.collect()}
+    assert sum(s in added[i] for i, own in loose.items() for s in own) >= 0.95 * 2 * len(loose)
+    assert sum(map(len, added.values())) <= 2 * len(loose)
+
+
 def test_masking(spark):
     rows = spark.createDataFrame([(1, "write to joe@example.com 🙂 or 10.0.0.1, thanks"), (2, None)], "doc_id int, text string")
     found = personal_data.personal_spans(rows, selector=None)
