@@ -143,6 +143,14 @@ def test_loosely_written_personal_data(spark):
     assert sum(map(len, added.values())) <= 2 * len(loose)
 
 
+def test_training_sample_holds_copies_once(spark):
+    copies = spark.range(6000).selectExpr("if(id % 3 = 0, 'the same text', concat('text ', id)) text")
+    assert personal_data.sampled_texts(copies, 10_000).count() == 4001
+    for salt in range(3):  # whether or not the common text is chosen
+        few = personal_data.sampled_texts(copies.selectExpr(f"concat(text, ' {salt}') text"), 400)
+        assert 300 < few.count() < 500
+
+
 def test_masking(spark):
     rows = spark.createDataFrame([(1, "write to joe@example.com 🙂 or 10.0.0.1, thanks"), (2, None)], "doc_id int, text string")
     found = personal_data.personal_spans(rows, selector=None)
