@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.text import SPACES, Words, mapped, per_text, repeated, runs, scrambled
 
 #: Largest share of word characters, in percent, that may lie in n-grams seen before in the text, by n.
-NGRAM_LIMITS = {5: 20, 6: 19, 7: 18, 8: 17, 9: 16, 10: 15}
+#: Documents labelled as good stay below them: those that pass the base rule reach 10.2 percent up to 9 words, 8.9 at 10.
+NGRAM_LIMITS = {5: 15, 6: 14, 7: 13, 8: 12, 9: 11, 10: 10}
 
 #: The same for lines seen before.
 LINE_LIMIT = 30

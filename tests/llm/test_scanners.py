@@ -172,6 +172,20 @@ def test_quality_on_many_texts(spark, sf001):
         assert found[r[0]] == plain_quality(r[1]), r[0]
 
 
+def test_repeated_passage_that_the_base_rule_passes(spark):
+    # Made-up words: a passage of 12 stands three times among 200.
+    passage, other = [f"passage{i:03}" for i in range(12)], [f"another{i:03}" for i in range(164)]
+    text = " ".join(passage + other[:80] + passage + other[80:] + passage)
+    row = quality.quality_verdicts(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert (row.n_words, row.n_repeat_words, row.base_failed, row.kept) == (200, 36, False, False)
+
+
+def test_ngram_limits_keep_good_documents(spark, sf001):
+    good = spark.read.parquet(f"{sf001}/labels.parquet").where("quality = 1").select("doc_id")
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").join(good, "doc_id")
+    assert quality.quality_verdicts(docs).where("kept").count() == quality.quality_verdicts(docs, ngram_limits={}).where("kept").count() > 0
+
+
 def test_contamination(spark, docs, texts):
     items = [(1, texts[5]), (2, "Two, words!"), (3, None), (4, "--"), (None, "漢字かな"), (5, "far away; from HERE")]
     table = spark.createDataFrame(items, "item_id int, text string")
