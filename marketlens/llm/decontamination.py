@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import hashlib
 import pickle
+import uuid
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.files import located, new_folder
-from marketlens.llm.text import ALPHANUMERIC, Words, mapped, per_text
+from marketlens.llm.files import located, new_folder, written
+from marketlens.llm.text import ALPHANUMERIC, Words, mapped, per_text, slices
 
 WINDOW = 13
 
@@ -112,27 +114,38 @@ class SuffixAutomaton:
 
 
 def build_automata(items: DataFrame, id_col: str, text_col: str, window: int, block_words: int = BLOCK_WORDS) -> list[str]:
-    """Write the automata of the benchmark to the shared folder; the driver holds one block at a time."""
-    folder, paths, block, size = new_folder(items.sparkSession, "benchmark_automata"), [], [], 0
-
-    def flush():
+    """Write the automata of the benchmark to the shared folder, in tasks; only their paths come back."""
+    folder = new_folder(items.sparkSession, "benchmark_automata")
+
+    def read(batches):
+        task, at = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for part in slices(batch):
+                w = Words(part["text"], ALPHANUMERIC, fold=True)
+                ends = at + w.bounds[1:]
+                at += len(w.hash)
+                words = pa.Array.from_buffers(
+                    pa.large_binary(), part.num_rows, [None, pa.py_buffer(w.bounds.astype(np.int64) * 8), pa.py_buffer(w.hash)])
+                yield pa.RecordBatch.from_arrays(
+                    [part["item"], words.cast(pa.binary()), pa.array(np.full(part.num_rows, task, np.int64)), pa.array(ends.astype(np.int64))],
+                    ["item", "words", "task", "upto"])
+
+    def build(table: pa.Table) -> pa.Table:
+        block = [(i, np.frombuffer(w, np.uint64)) for i, w in zip(table["item"].to_pylist(), table["words"].to_pylist())]
+        name = uuid.uuid4().hex  # a repeated task writes a file of its own
         fs, root = located(folder)
-        with fs.open_output_stream(f"{root}/{len(paths)}") as f:
+        with fs.open_output_stream(f"{root}/{name}") as f:
             f.write(pickle.dumps(SuffixAutomaton(block, window)))
-        paths.append(f"{folder}/{len(paths)}")
-
-    rows = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.coalesce(text_col, F.lit("")))
-    for item, text in rows.toLocalIterator():
-        words = Words(pa.array([text]), ALPHANUMERIC, fold=True).hash
-        if len(words):
-            block.append((item, words))
-            size += len(words)
-        if size >= block_words:
-            flush()
-            block, size = [], 0
-    if block or not paths:
-        flush()
-    return paths
+        return pa.table({"path": [f"{folder}/{name}"]})
+
+    rows = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = written(rows.mapInArrow(read, "item string, words binary, task long, upto long"), "benchmark_words").where("length(words) > 0")
+    # Blocks are cut from the words of all tasks in a row; the window has one row for each task.
+    earlier = F.sum("n").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    tasks = rows.groupBy("task").agg(F.max("upto").alias("n")).select("task", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    block = F.floor((F.col("earlier") + F.col("upto") - 1) / block_words)
+    built = rows.join(F.broadcast(tasks), "task").select(block.alias("block"), "item", "words").groupBy("block").applyInArrow(build, "path string")
+    return [r.path for r in built.collect()]
 
 
 @lru_cache(1)

@@ -197,6 +197,18 @@ def test_contamination(spark, docs, texts):
     assert by_id(found, "clean_text")[5] == ("",)
 
 
+def test_automata_are_built_in_tasks(spark, monkeypatch):
+    def here(*_):
+        raise AssertionError("built on the driver")
+
+    monkeypatch.setattr(decontamination.SuffixAutomaton, "_extend", here)  # tasks import the class anew
+    items = spark.range(100, numPartitions=7).selectExpr("id item_id", "concat_ws(' ', transform(sequence(1, 20), i -> concat('w', id, 'x', i))) text")
+    assert len(decontamination.build_automata(items, "item_id", "text", 13, block_words=500)) == 4
+    docs = items.selectExpr("item_id doc_id", "concat('before ', text, ' after') text")
+    found = decontamination.contamination(docs, items, block_words=500)
+    assert found.where("n_hit = 20 and n_items = 1").count() == 100
+
+
 def test_contamination_on_many_texts(spark, sf001):
     items = [tuple(r) for r in spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text").collect()]
     found = by_id(jobs.benchmark_contamination(spark, sf001), "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
