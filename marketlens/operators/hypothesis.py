@@ -76,13 +76,16 @@ def welch_ttest(
 def proportion_ztest_columns(
     n_a: Column, n_b: Column, x_a: Column, x_b: Column, conf: float = 0.95
 ) -> dict[str, Column]:
-    """Two-proportion z test (pooled variance) with an unpooled interval."""
+    """Two-proportion z test (pooled variance) with an unpooled interval.
+
+    NULL where undefined: everything about an empty group, and z and p without any variance.
+    """
     rate_a, rate_b = _div(x_a, n_a), _div(x_b, n_b)
     diff = rate_b - rate_a
     pooled = _div(x_a + x_b, n_a + n_b)
-    se_pooled = F.sqrt(pooled * (1 - pooled) * (1.0 / n_a + 1.0 / n_b))
+    se_pooled = F.sqrt(pooled * (1 - pooled) * (_div(F.lit(1), n_a) + _div(F.lit(1), n_b)))
     z = F.when(se_pooled > 0, diff / se_pooled)
-    se = F.sqrt(rate_a * (1 - rate_a) / n_a + rate_b * (1 - rate_b) / n_b)
+    se = F.sqrt(_div(rate_a * (1 - rate_a), n_a) + _div(rate_b * (1 - rate_b), n_b))
     q = z_quantile(0.5 + conf / 2)
     return {
         "rate_a": rate_a, "rate_b": rate_b, "diff": diff,
@@ -135,7 +138,8 @@ def mann_whitney(
 ) -> DataFrame:
     """Mann-Whitney U of sample ``x`` against ``y`` with tie correction.
 
-    u = pairs where the x value is larger plus half the tied pairs. Rows are
+    u = pairs where the x value is larger plus half the tied pairs; rows without
+    a value are left out. Rows are
     first counted per distinct value, then the count of smaller ``y`` values
     below each value comes from :func:`ordered_offsets`, so no task ever
     holds more than one range of distinct values.
@@ -149,7 +153,7 @@ def mann_whitney(
     """
     by = list(by)
     s = F.col(sample_col)
-    counts = df.filter(s.isin(x, y)).groupBy(*by, value_col).agg(
+    counts = df.filter(s.isin(x, y) & F.col(value_col).isNotNull()).groupBy(*by, value_col).agg(
         F.count_if(s == F.lit(x)).alias("_nx"),
         F.count_if(s == F.lit(y)).alias("_ny"),
     ).withColumn("_x", F.col("_nx").cast("double")).withColumn("_y", F.col("_ny").cast("double"))
@@ -180,7 +184,7 @@ def mann_whitney(
         agg = attach_by(agg, wide, by)
     nx, ny = F.col("n_x").cast("double"), F.col("n_y").cast("double")
     n = nx + ny
-    var = nx * ny / 12.0 * (n + 1 - F.col("_ties") / (n * (n - 1)))
+    var = nx * ny / 12.0 * (n + 1 - _div(F.col("_ties"), n * (n - 1)))
     sigma = F.when((nx > 0) & (ny > 0) & (var > 0), F.sqrt(var))
     d = F.col("u") - nx * ny / 2.0
     if alternative == "two-sided":

@@ -73,8 +73,20 @@ def run_sql(
     """Run a parameterised SQL question over DataFrames registered as views.
 
     Named parameters (``:name``) are bound by Spark, never pasted into the
-    text, so values cannot change the query's shape.
+    text, so values cannot change the query's shape. The names hold for this
+    question only: temporary views of the session are the same afterwards.
     """
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text, args=dict(args or {}))
+    own = {
+        name: spark.table(name)
+        for name in views
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    }
+    try:
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(text, args=dict(args or {}))
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+        for name, df in own.items():
+            df.createOrReplaceTempView(name)

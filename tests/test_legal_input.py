@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import contingency_chi2
-from marketlens.plans import tickets, venues
+from marketlens.operators import contingency_chi2, mann_whitney
+from marketlens.plans import experiments, tickets, venues
+from marketlens.sources import run_sql
 
 
 @pytest.fixture()
@@ -45,3 +46,28 @@ def test_null_is_a_category(spark):
     rows = [("x", "a"), ("x", None), (None, "a"), (None, None), ("y", "a")]
     r = contingency_chi2(spark.createDataFrame(rows, "r string, c string"), "r", "c").collect()[0]
     assert (r.n, r.n_rows, r.n_cols) == (5, 3, 2)
+
+
+def test_experiment_without_treatment_group(spark, changed):
+    src = changed(ab_participants=lambda df: df.filter("group_name = 'A'"), ab_events=lambda df: df)
+    steps = experiments.ab_conversion_ztest(spark, src).collect()
+    assert steps and all(r.p_value is None for r in steps)
+    assert {r.verdict for r in experiments.ab_evaluate(spark, src).collect()} == {"invalid"}
+    segments = experiments.ab_segment_effects(spark, src).collect()
+    assert segments and all(r.p_value is None for r in segments)
+
+
+def test_rank_test_leaves_missing_values_out(spark):
+    rows = [("x", 1.0), ("x", None), ("x", 3.0), ("y", None), ("y", 2.0), ("y", None)]
+    r = mann_whitney(spark.createDataFrame(rows, "s string, v double"), "s", "v", "x", "y", medians=True).collect()[0]
+    assert (r.n_x, r.n_y, r.u, r.median_x, r.median_y) == (2, 1, 1.0, 2.0, 2.0)
+    alone = mann_whitney(spark.createDataFrame(rows[:1], "s string, v double"), "s", "v", "x", "y").collect()[0]
+    assert (alone.n_x, alone.n_y, alone.z, alone.p_value) == (1, 0, None, None)
+
+
+def test_sql_question_leaves_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("mine")
+    for _ in range(2):
+        assert run_sql(spark, "SELECT count(*) FROM mine, other", {"mine": spark.range(5), "other": spark.range(2)}).first()[0] == 10
+    assert spark.table("mine").count() == 3 and not spark.catalog.tableExists("other")
+    spark.catalog.dropTempView("mine")
