@@ -17,6 +17,7 @@ from marketlens.operators.explore import (
     histogram,
     pearson,
 )
+from marketlens.operators.geography import around
 from marketlens.operators.hypothesis import (
     contingency_chi2,
     holm_adjust,
@@ -37,6 +38,7 @@ from marketlens.operators.ordering import (
     top_k_per_group,
     value_rank,
 )
+from marketlens.operators.regression import fitted_values, penalised_odds
 
 __all__ = [
     "band", "clean_columns", "filter_iqr", "impute_by_group", "iqr_bounds", "snake_case", "category_breakdown",
@@ -45,4 +47,5 @@ __all__ = [
     "contingency_chi2", "holm_adjust", "mann_whitney", "proportion_ztest_columns",
     "sample_size_two_proportions", "welch_columns", "welch_ttest",
     "add_quantiles", "attach_by", "exact_quantiles", "grouped_quantiles", "ordered_offsets", "row_positions", "top_k", "top_k_per_group", "value_rank",
+    "around", "fitted_values", "penalised_odds",
 ]

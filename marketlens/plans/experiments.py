@@ -662,6 +662,32 @@ FROM v GROUP BY 1, 2
 """
 
 
+def ab_aa_simulation(spark: SparkSession, src_dir: str, splits: int = 1000, alpha: float = 0.05) -> DataFrame:
+    """Check that the split and the tests can be trusted: halve the control
+    group at random many times and count how often the halves seem to differ.
+
+    Nothing was changed for either half, so about ``alpha`` of the splits should be rejected. A
+    user's half follows from a hash of split number and id. Each participant meets every split in one
+    pass; tasks add up a few sums per split, and only those are shuffled.
+    """
+    units = unit_table(spark, src_dir, reused=True).filter("group_name = 'A'").select("user_id", "converted", "revenue")
+    # The first hex digit tells whether the hash lies in the lower half of its range.
+    first_half = F.md5(F.concat(F.lit("aa_"), F.col("split"), F.lit(":"), F.col("user_id")).cast("binary")) < "8"
+    halves = units.select("*", F.explode(F.sequence(F.lit(1), F.lit(splits))).alias("split")).withColumn("_a", first_half)
+    sides = {"a": F.col("_a"), "b": ~F.col("_a")}
+    sums = halves.groupBy("split").agg(*[c.alias(f"{name}_{side}") for side, inside in sides.items() for name, c in {
+        "n": F.count_if(inside), "x": F.count_if(inside & F.col("converted")),
+        "mean": F.avg(F.when(inside, F.col("revenue"))), "var": F.var_samp(F.when(inside, F.col("revenue"))),
+    }.items()])
+    z = proportion_ztest_columns(*[F.col(c) for c in ("n_a", "n_b", "x_a", "x_b")])
+    t = welch_columns(*[F.col(c) for c in ("n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b")])
+    rejected = sums.select((F.col("n_a") + F.col("n_b")).alias("n"), z["p_value"].alias("conversion"), t["p_value"].alias("revenue")).agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("participants"), *[F.count_if(F.col(m) < alpha).alias(m) for m in ("conversion", "revenue")])
+    return rejected.select("participants", F.lit(splits).cast("long").alias("splits"), F.inline(F.array(
+        *[F.struct(F.lit(m).alias("metric"), F.col(m).alias("rejected")) for m in ("conversion", "revenue")]))).select(
+        "metric", "participants", "splits", "rejected", ratio("rejected", "splits").alias("false_positive_rate"))
+
+
 def ab_daily_activity(spark: SparkSession, src_dir: str) -> DataFrame:
     """Daily events, active users, purchases and revenue per test and group."""
     p = participants(spark, src_dir, None).select("ab_test", "user_id", "group_name")

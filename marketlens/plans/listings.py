@@ -5,6 +5,8 @@ profiles (column completeness, numeric summaries, histogram, imputation).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from marketlens.operators import (
     correlation_pairs,
     describe_numeric,
     filter_iqr,
+    fitted_values,
     grouped_quantiles,
     histogram,
     impute_by_group,
@@ -556,3 +559,60 @@ SELECT listing_id, coalesce(ceiling_height, g.m, (SELECT quantile_cont(ceiling_h
        ceiling_height IS NULL AS imputed
 FROM listings l LEFT JOIN g ON l.locality_name IS NOT DISTINCT FROM g.locality_name
 """
+
+
+def flat_valuation(spark: SparkSession, src_dir: str) -> DataFrame:
+    """What each flat should cost, given its area, rooms, floor, place and year
+    of publication, and the ratio of its price to that.
+
+    A regression of the logarithm of the price, with an effect for every
+    locality. Listings without a price or an area have no estimate and are left out.
+    """
+    place = F.regexp_replace(F.translate(F.lower(F.trim("locality_name")), "ё", "е"), f"^({'|'.join(LOCALITY_PREFIXES)})", "")
+    # NaN counts as larger than infinity.
+    known = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("last_price", "total_area")]
+    flats = _listings(spark, src_dir).filter(known[0] & known[1]).select(
+        "listing_id", place.alias("locality"), "last_price",
+        F.log("last_price").alias("_price"), F.log("total_area").alias("_area"), "rooms",
+        floor_type().alias("_floor"), F.year("first_day_exposition").alias("_year"),
+    )
+    fit = fitted_values(flats, "_price", ["_area", "rooms"], ["_floor", "_year"], "locality")
+    return fit.select(
+        "listing_id", "locality", "last_price", F.exp("fitted").alias("expected_price"),
+        F.exp(F.col("_price") - F.col("fitted")).alias("price_ratio"),
+    )
+
+
+def time_to_close_curve(spark: SparkSession, src_dir: str, as_of: dt.date = dt.date(2019, 5, 1)) -> DataFrame:
+    """Share of flats still on the market after each number of days, per zone.
+
+    The product-limit estimate: on every day on which a listing closed, the
+    share that closes among those still watched. Listings that are open on ``as_of`` count for
+    as long as they were watched, so slow sales are not underestimated. Rows are
+    counted per day before anything is ordered, so the window sees as many rows as there are days.
+    """
+    published = F.to_date("first_day_exposition")
+    watched = F.datediff(F.lit(as_of), published)
+    # Compared as a fraction: a duration too long for a date is simply still open.
+    is_closed = F.coalesce(F.col("days_exposition") < watched + 1, F.lit(False))
+    days = _listings(spark, src_dir).filter(published < F.lit(as_of)).select(
+        zone().alias("zone"), is_closed.alias("_closed"),
+        F.when(is_closed, F.col("days_exposition").cast("int")).otherwise(watched).alias("days"))
+    counts = days.groupBy("zone", "days").agg(F.count(F.lit(1)).alias("_all"), F.count_if("_closed").alias("closed"))
+    later = Window.partitionBy("zone").orderBy(F.col("days").desc())
+    counts = counts.withColumn("at_risk", F.sum("_all").over(later)).filter("closed > 0")
+    left = 1 - ratio("closed", "at_risk")
+    share = F.product(left).over(Window.partitionBy("zone").orderBy("days"))
+    return counts.select("zone", "days", "at_risk", "closed", share.alias("share_open"))
+
+
+TIME_TO_CLOSE_CURVE_SQL = """
+WITH l AS (SELECT CASE WHEN locality_name = 'Невоград' THEN 'city' ELSE 'region' END AS zone,
+                  date_diff('day', CAST(first_day_exposition AS DATE), DATE '2019-05-01') AS watched, trunc(days_exposition) AS d
+           FROM listings WHERE CAST(first_day_exposition AS DATE) < DATE '2019-05-01'),
+t AS (SELECT zone, coalesce(d <= watched, false) AS done, CASE WHEN d <= watched THEN d ELSE watched END AS days FROM l),
+e AS (SELECT zone, days, count(*) AS closed FROM t WHERE done GROUP BY 1, 2),
+r AS (SELECT e.*, (SELECT count(*) FROM t WHERE t.zone = e.zone AND t.days >= e.days) AS at_risk FROM e)
+SELECT zone, CAST(days AS INTEGER) AS days, at_risk, closed,
+       product(1 - closed / at_risk) OVER (PARTITION BY zone ORDER BY days) AS share_open FROM r
+"""

@@ -10,11 +10,14 @@ single task: its counts are partial aggregates and its quantiles sketches.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
-    add_quantiles, attach_by, band, contingency_chi2, exact_quantiles, one_per_key, ordered_offsets, welch_ttest,
+    add_quantiles, attach_by, band, contingency_chi2, exact_quantiles, one_per_key, ordered_offsets, penalised_odds,
+    welch_ttest,
 )
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
 from marketlens.session import materialize
@@ -206,6 +209,26 @@ def payer_attribute_chi2(spark: SparkSession, src_dir: str) -> DataFrame:
     )
 
 
+def payer_trait_odds(spark: SparkSession, src_dir: str) -> DataFrame:
+    """How race, class, server and level each go with being a payer when the
+    other traits are held equal: players, payers and odds ratio per value.
+
+    Simple shares mix the traits up: a race may only look keen to pay because it is played on
+    certain servers. The odds come from a logistic regression on counts per combination of traits.
+    An odds ratio above 1 means more payers than the trait's average; that of level holds for ten levels more.
+    """
+    combos = materialize(_players(spark, src_dir).groupBy(*PAYER_ATTRIBUTES, (F.col("level") / 10).alias("level")).agg(
+        F.count(F.lit(1)).alias("players"), F.count_if(_is_payer()).alias("payers")))
+    effects = penalised_odds(combos, "players", "payers", PAYER_ATTRIBUTES, ["level"]) or {}
+    odds = spark.createDataFrame(
+        [(trait, value, math.exp(e)) for (trait, value), e in effects.items()], "trait string, value string, odds_ratio double")
+    traits = [F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in PAYER_ATTRIBUTES]
+    long = combos.select("players", "payers", F.inline(F.array(*traits, F.struct(F.lit("level").alias("trait"), F.lit(None).cast("string").alias("value")))))
+    counts = long.groupBy("trait", "value").agg(F.sum("players").alias("players"), F.sum("payers").alias("payers"))
+    return attach_by(counts, odds, ["trait", "value"]).select(
+        "trait", F.when(F.col("trait") == "level", F.lit("+10")).otherwise(F.col("value")).alias("value"), "players", "payers", "odds_ratio")
+
+
 def purchase_amount_stats(spark: SparkSession, src_dir: str) -> DataFrame:
     """Distribution of purchase amounts, zeros included, and zero purchases."""
     tx = _transactions(spark, src_dir)

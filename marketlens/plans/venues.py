@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import normalize_text
-from marketlens.operators import attach_by, keep_best, mann_whitney, one_per_key, top_k
+from marketlens.operators import attach_by, around, keep_best, mann_whitney, one_per_key, top_k
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
 
 # Prefixes of the free-text price fields.
@@ -431,3 +431,19 @@ SELECT district, count(*) AS venues, avg(rating) AS mean_rating, any_value(cm) A
        CASE WHEN any_value(sd) > 0 THEN (avg(rating) - any_value(cm)) / (any_value(sd) / sqrt(count(*))) END AS z
 FROM r, c GROUP BY 1
 """
+
+
+# How far guests walk to a rival, in metres.
+WALKING_DISTANCE = 500
+
+
+def venue_nearby_competition(spark: SparkSession, src_dir: str, radius: float = WALKING_DISTANCE) -> DataFrame:
+    """For every venue, the rivals of its category within walking distance,
+    their mean rating, and how far the nearest rival is, wherever it may be.
+    Duplicate records are merged first, so that no venue is its own rival.
+    """
+    v = merge_duplicate_venues(_venues(spark, src_dir)).select("venue_id", "category", "district", "lat", "lng", "rating")
+    near = around(v, radius, by="category", value="rating")
+    return near.select(
+        "venue_id", "category", "district", F.col("near").alias("rivals_500m"),
+        F.col("near_mean").alias("rivals_rating"), F.col("nearest").alias("nearest_m"))
