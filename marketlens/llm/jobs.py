@@ -6,15 +6,17 @@ executors need them at the same path.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, near_duplicates, packing, personal_data, quality, secrets, suffix_model, token_counts, token_store, warc
+from marketlens.llm import clusters, decontamination, near_duplicates, packing, personal_data, quality, secrets, suffix_model, token_counts, token_store, warc
+from marketlens.llm.files import written
 from marketlens.llm.text import mapped, small_batches
 from marketlens.llm.tokens import Encoded
 
@@ -131,3 +133,16 @@ def document_scores(spark: SparkSession, src_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, src_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their three-word runs."""
     return near_duplicates.near_duplicates(_table(spark, src_dir, "documents"), words=3, similarity_pct=85)
+
+
+def vector_clusters(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The embeddings in 16 clusters, with each one's inertia and a checksum of its centroid."""
+    found, centroids = clusters.clustered(spark.read.parquet(f"{src_dir}/embeddings.parquet"))
+    found = written(found, "vector_clusters")
+    digest = [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())]
+    # One row per centroid.
+    about = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(
+        spark.createDataFrame(digest, "cluster int, centroid_sha256 string"), "cluster").withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return found.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
