@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm import clusters, decontamination, near_duplicates, packing, personal_data, quality, secrets, suffix_model, token_counts, token_store, warc
+from marketlens.llm import alignment, clusters, decontamination, near_duplicates, packing, personal_data, quality, secrets, suffix_model, token_counts, token_store, warc
 from marketlens.llm.files import written
 from marketlens.llm.text import mapped, small_batches
 from marketlens.llm.tokens import Encoded
@@ -146,3 +146,13 @@ def vector_clusters(spark: SparkSession, src_dir: str) -> DataFrame:
         "inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
     return found.join(F.broadcast(about), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def aligned_tokens(spark: SparkSession, src_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs of tokens are."""
+    found = alignment.aligned(_table(spark, src_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    slim = found.select(
+        "doc_id", "n_a", "n_b", (F.length("links") / 8).cast("long").alias("n_groups"),
+        F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links")
+    return alignment.with_link_counts(written(slim, "alignments")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

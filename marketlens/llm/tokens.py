@@ -83,12 +83,17 @@ def distinct_pieces(texts: pa.Array, cuts) -> tuple[list[str], np.ndarray, np.nd
 
 
 @lru_cache(4)
-def tokenizer(path: str):
-    """The tokenizer of a JSON file, single-threaded: Spark's tasks are the parallelism."""
+def tokenizer(path: str, plain: bool = False):
+    """The tokenizer of a JSON file, single-threaded: Spark's tasks are the parallelism.
+
+    With ``plain``, special strings inside texts are ordinary text.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path)
+    found = Tokenizer.from_file(path)
+    found.encode_special_tokens = plain
+    return found
 
 
 class PieceIds:
@@ -99,8 +104,8 @@ class PieceIds:
     hash names or, if that was taken, soon after.
     """
 
-    def __init__(self, path: str):
-        self.model = tokenizer(path)
+    def __init__(self, path: str, plain: bool = False):
+        self.model = tokenizer(path, plain)
         self.forget()
 
     def forget(self) -> None:
@@ -158,18 +163,18 @@ class PieceIds:
 
 
 @lru_cache(1)
-def _piece_ids(path: str) -> PieceIds:
-    return PieceIds(path)
+def _piece_ids(path: str, plain: bool = False) -> PieceIds:
+    return PieceIds(path, plain)
 
 
 class Encoded:
     """Token ids of a slice of texts; ``ids(i)`` are those of text i."""
 
-    def __init__(self, texts: pa.Array, path: str):
-        model = tokenizer(path)
+    def __init__(self, texts: pa.Array, path: str, plain: bool = False):
+        model = tokenizer(path, plain)
         texts = pc.fill_null(texts, "")
         special = np.zeros(len(texts), bool)
-        for token in model.get_added_tokens_decoder().values():
+        for token in () if plain else model.get_added_tokens_decoder().values():
             special |= pc.match_substring(texts, token.content).to_numpy(zero_copy_only=False)
         # Special strings would be cut up; texts that hold one are tokenised whole.
         self.whole = {
@@ -186,7 +191,7 @@ class Encoded:
         own[np.searchsorted(begin, offsets[1:] - 1)] = False
         begin, end = begin[own], end[own]
         self.bounds = np.searchsorted(begin, offsets)
-        known = _piece_ids(path)
+        known = _piece_ids(path, plain)
         self.codes = known.codes(data, begin, end)
         self.size, self.start, self.flat = known.size, known.start, known.flat
 
