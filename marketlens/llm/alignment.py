@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -75,17 +76,28 @@ class Aligner:
 
         self.a_path, self.model = a_path, SentencePieceProcessor(model_file=b_path)
         self.a, self.b = Vocabulary(byte_level_tokens(a_path)), Vocabulary(piece_tokens(self.model))
+        self.sizes = self.a.size.tolist(), self.b.size.tolist()
         self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
         """The groups of a window as text, and its links."""
-        a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
-        ends, other = np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b])
-        shared, i, j = np.intersect1d(ends, other, return_indices=True)
-        groups = ";".join(
-            ",".join(map(str, own.tolist())) + "|" + ",".join(map(str, others.tolist()))
-            for own, others in zip(np.split(a, i[:-1] + 1), np.split(b, j[:-1] + 1)))
-        return groups, (a[i].astype("<u8") << np.uint64(32) | b[j]).tobytes()
+        a, b = memoryview(a).cast("I").tolist(), memoryview(b).cast("I").tolist()
+        size_a, size_b = self.sizes
+        groups, links, i, j = [], [], 0, 0
+        while i < len(a):
+            from_i, from_j = i, j
+            ahead = size_a[a[i]] - size_b[b[j]]  # bytes by which A's tokens reach further
+            i, j = i + 1, j + 1
+            while ahead:
+                if ahead < 0:
+                    ahead += size_a[a[i]]
+                    i += 1
+                else:
+                    ahead -= size_b[b[j]]
+                    j += 1
+            groups.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
+            links.append(a[i - 1] << 32 | b[j - 1])
+        return ";".join(groups), pack(f"<{len(links)}Q", *links)
 
     def align(self, texts: pa.Array) -> list[tuple[int, int, str, bytes]]:
         """For each text the number of A and B tokens, the groups and the links; zeros where the tokens do not spell the text."""
