@@ -59,7 +59,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
 
 def packed(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
-    pieces = token_pieces(docs, _tokenizer("byte_bpe_50k.json"))
+    # Written first: a task then holds one Python worker, not one that tokenises and one that packs.
+    pieces = written(token_pieces(docs, _tokenizer("byte_bpe_50k.json")), "token_pieces")
     return packing.pack(pieces, "length", SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
