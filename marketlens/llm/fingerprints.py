@@ -11,11 +11,13 @@ time and memory in proportion to the paragraphs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.arrays import let
+
 #: A paragraph is a line; a long one is cut at the first end of a sentence after this many characters.
 PARAGRAPH_CHARS = 120
 
@@ -32,11 +34,6 @@ _CELLS = "array<struct<cell:bigint,n:int,digest:bigint,proof:bigint>>"
 _FOUND = "array<struct<n:int,digest:bigint>>"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often and deep inside it is used."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def digests(text: Column) -> Column:
     """The digests of a text's different paragraphs; none for NULL, an empty text or blank lines."""
     pattern = rf"[^\n]{{{PARAGRAPH_CHARS},}}?[.!?](?=\s)|[^\n]+"
@@ -67,10 +64,10 @@ def _summed(entries: Column) -> Column:
 
     def by_cell(s: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(0), F.size(s) - 1), lambda i: (i == 0) | (F.get(s, i)["cell"] != F.get(s, i - 1)["cell"]))
-        return _let(starts, lambda at: F.transform(
+        return let(starts, lambda at: F.transform(
             at, lambda a, i: total(s, a, F.coalesce(F.get(at, i + 1), F.size(s)) - a)))
 
-    sums = _let(F.sort_array(entries), lambda s: F.when(F.size(s) > 0, by_cell(s)).otherwise(F.array().cast(_CELLS)))
+    sums = let(F.sort_array(entries), lambda s: F.when(F.size(s) > 0, by_cell(s)).otherwise(F.array().cast(_CELLS)))
     return F.filter(sums, lambda c: (c["n"] != 0) | (c["digest"] != 0) | (c["proof"] != 0))
 
 
@@ -94,7 +91,10 @@ def _recovered(cells: Column, third: Column) -> Column:
 
     def step(state: Column, _: Column) -> Column:
         alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_proof(c["digest"]) == c["proof"]))
-        found = F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("n"), c["digest"].alias("digest"))))
+        # Whole numbers, not pairs: only those are told apart in one pass.
+        found = F.concat(*[F.transform(
+            F.array_distinct(F.transform(F.filter(alone, lambda c: c["n"] == n), lambda c: c["digest"])),
+            lambda d: F.struct(F.lit(n).alias("n"), d.alias("digest"))) for n in (1, -1)])
 
         def taken(more: Column) -> Column:
             rest = F.aggregate(more, left(state), lambda x, f: x.bitwiseXOR(_proof(f["digest"])))
@@ -104,7 +104,7 @@ def _recovered(cells: Column, third: Column) -> Column:
             return F.struct(cells.alias("cells"), F.concat(state["found"], more).alias("found"))
 
         return F.when(F.size(state["cells"]) == 0, state).otherwise(
-            _let(found, lambda more: F.when(F.size(more) == 0, state).otherwise(taken(more))))
+            let(found, lambda more: F.when(F.size(more) == 0, state).otherwise(taken(more))))
 
     start = F.struct(cells.alias("cells"), F.array().cast(_FOUND).alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(_STEPS)), start, step, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
@@ -125,7 +125,7 @@ def differences(a: Column, b: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of the paragraphs of both texts that both have, 0 to 1; 1 for two texts without any."""
     both = F.size(a) + F.size(b)
-    return _let(F.size(differences(a, b)), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
+    return let(F.size(differences(a, b)), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
 
 
 def compared(texts: DataFrame, text_col: str, others: Mapping[str, str]) -> DataFrame:

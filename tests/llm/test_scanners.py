@@ -227,3 +227,13 @@ def test_contamination_of_empty_tables(spark, docs):
     nothing = spark.createDataFrame([], "item_id int, text string")
     assert decontamination.contamination(docs, nothing).where("n_hit > 0 or contaminated").count() == 0
     assert decontamination.contamination(docs.where("false"), nothing).count() == 0
+
+
+def test_personal_data_in_a_long_text(spark):
+    """Steps beyond proportion to the matches would not end here. The numbers are made up."""
+    part, times = "call +44 (0)20 7946-0958 or mail a.b@example.org, ☎ ", 30_000
+    found = personal_data.personal_spans(spark.createDataFrame([(1, part * times)], "doc_id int, text string"), selector=None)
+    spans, clean = found.select("spans", personal_data.masked("text", "spans")).first()
+    one = [(5, 24, 3), (33, 48, 0)]
+    assert [(s["start"], s["end"], s["kind_no"]) for s in spans] == [(len(part) * i + a, len(part) * i + b, k) for i in range(times) for a, b, k in one]
+    assert clean == "call [PHONE] or mail [EMAIL], ☎ " * times
