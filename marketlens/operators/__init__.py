@@ -39,6 +39,9 @@ from marketlens.operators.ordering import (
     value_rank,
 )
 from marketlens.operators.regression import fitted_values, penalised_odds
+from marketlens.operators.segments import segmented
+from marketlens.operators.sequences import frequent_sequences
+from marketlens.operators.series import weekly_forecast
 
 __all__ = [
     "band", "clean_columns", "filter_iqr", "impute_by_group", "iqr_bounds", "snake_case", "category_breakdown",
@@ -47,5 +50,5 @@ __all__ = [
     "contingency_chi2", "holm_adjust", "mann_whitney", "proportion_ztest_columns",
     "sample_size_two_proportions", "welch_columns", "welch_ttest",
     "add_quantiles", "attach_by", "exact_quantiles", "grouped_quantiles", "ordered_offsets", "row_positions", "top_k", "top_k_per_group", "value_rank",
-    "around", "fitted_values", "penalised_odds",
+    "around", "fitted_values", "frequent_sequences", "segmented", "weekly_forecast", "penalised_odds",
 ]

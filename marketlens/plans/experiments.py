@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import chi2_sf
+from marketlens.functions import chi2_sf, look_boundaries
 from marketlens.operators import (
     add_quantiles,
     contingency_chi2,
@@ -688,6 +688,30 @@ def ab_aa_simulation(spark: SparkSession, src_dir: str, splits: int = 1000, alph
         "metric", "participants", "splits", "rejected", ratio("rejected", "splits").alias("false_positive_rate"))
 
 
+def ab_daily_looks(spark: SparkSession, src_dir: str, alpha: float = 0.05) -> DataFrame:
+    """The main test as seen on each day: conversion of both groups over the
+    participants complete by then, z, the limit that z has to pass, and the decision.
+
+    Testing anew every day with the usual limit would raise many false alarms. Here the limit of each day is such
+    that all days together raise them with probability ``alpha``. Once passed, the decision stays.
+    """
+    units = unit_table(spark, src_dir)
+    in_a, in_b, bought = F.col("group_name") == "A", F.col("group_name") == "B", F.col("converted")
+    counts = {"n_a": in_a, "n_b": in_b, "x_a": in_a & bought, "x_b": in_b & bought}
+    # One row per day from here on.
+    daily = units.groupBy(F.date_add("first_date", WINDOW_DAYS).alias("look_date")).agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    so_far = Window.orderBy("look_date")
+    looks = materialize(daily.select("look_date", *[F.sum(n).over(so_far).alias(n) for n in counts]).withColumn("participants", F.col("n_a") + F.col("n_b")))
+    dates = looks.orderBy("look_date").select("look_date", "participants").collect()
+    limits = look_boundaries([r.participants for r in dates], alpha)
+    limits = spark.createDataFrame([(r.look_date, b) for r, b in zip(dates, limits)], "look_date date, boundary double")
+    test = proportion_ztest_columns(*[F.col(n) for n in counts])
+    z = F.col("z")
+    first = F.min(F.when(F.abs(z) >= F.col("boundary"), F.struct("look_date", z.alias("z")))).over(so_far)
+    return looks.join(limits, "look_date").select("look_date", "participants", *[test[c].alias(c) for c in ("rate_a", "rate_b", "z")], "boundary").withColumn(
+        "decision", F.when(first.isNull(), "continue").when(first["z"] > 0, "better").otherwise("worse"))
+
+
 def ab_daily_activity(spark: SparkSession, src_dir: str) -> DataFrame:
     """Daily events, active users, purchases and revenue per test and group."""
     p = participants(spark, src_dir, None).select("ab_test", "user_id", "group_name")

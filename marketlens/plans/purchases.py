@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import (
-    add_quantiles, attach_by, band, contingency_chi2, exact_quantiles, one_per_key, ordered_offsets, penalised_odds,
-    welch_ttest,
+    add_quantiles, attach_by, band, contingency_chi2, exact_quantiles, frequent_sequences, one_per_key, ordered_offsets, penalised_odds,
+    segmented, welch_ttest,
 )
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
 from marketlens.session import materialize
@@ -712,3 +712,34 @@ def approx_amount_quantiles(
         "item_code", "purchases",
         *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25", "q50", "q75", "q99"))],
     )
+
+
+PLAYER_SEGMENTS = 4
+
+
+def player_segments(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Buying players in four groups by how often, how dear and how recently
+    they buy; segment 1 buys most often.
+
+    The limits between groups follow from the data. Logarithms keep a few
+    players with thousands of purchases from making up groups of their own.
+    """
+    tx = _paid(spark, src_dir)
+    latest = tx.agg(F.to_date(F.max("purchase_ts"))).scalar()
+    players = tx.groupBy("player_id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.datediff(latest, F.to_date(F.max("purchase_ts"))).alias("idle_days"))
+    players = materialize(add_quantiles(players, tx, ["player_id"], [("median_amount", "amount", 0.5)]))
+    traits = [F.log("purchases"), F.log("median_amount"), F.log1p("idle_days")]
+    return segmented(players, traits, PLAYER_SEGMENTS).select("player_id", "purchases", "median_amount", "idle_days", "segment")
+
+
+SEQUENCE_GAP_SECONDS = 7 * 24 * 3600
+SEQUENCE_MIN_BUYERS, SEQUENCE_MIN_SHARE = 10, 0.05
+
+
+def item_purchase_sequences(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Sequences of items that many players buy one after another, each at
+    most a week after the one before, to time offers for the next item."""
+    found = frequent_sequences(
+        _paid(spark, src_dir), "player_id", "item_code", "purchase_ts", SEQUENCE_GAP_SECONDS, SEQUENCE_MIN_BUYERS, SEQUENCE_MIN_SHARE)
+    return found.withColumnRenamed("actors", "buyers")

@@ -21,8 +21,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import add_quantiles, exact_quantiles, mann_whitney, one_per_key, row_positions, welch_ttest
+from marketlens.operators import add_quantiles, exact_quantiles, mann_whitney, one_per_key, row_positions, weekly_forecast, welch_ttest
 from marketlens.plans.common import month_start, ratio, raw, write_clean_and_quarantine
+from marketlens.session import materialize
+from marketlens.sources import merge_rows, read_versions
 
 AUTUMN_START = dt.date(2025, 9, 1)
 SHOW_COLUMNS = ("event_type_main", "region_name", "city_name")
@@ -790,3 +792,39 @@ SELECT event_type_main, count(*) AS orders, avg(tickets_count) AS mean_tickets,
        (count(*) FILTER (WHERE tickets_count >= 4)) / count(*) AS group_share
 FROM v GROUP BY 1
 """
+
+
+FORECAST_START, FORECAST_DAYS = dt.date(2025, 10, 1), 28
+
+
+def event_demand_forecast(spark: SparkSession, src_dir: str, start: dt.date = FORECAST_START, days: int = FORECAST_DAYS) -> DataFrame:
+    """Expected orders per event type and day for four weeks, beside the
+    actual orders and those of the same weekday in the last week before.
+
+    Orders are counted per type and day first; the forecast sees only those few rows.
+    """
+    day = F.to_date("created_dt_msk")
+    daily = materialize(valid_orders(spark, src_dir, roubles=False).filter(day < F.date_add(F.lit(start), days)).groupBy(
+        "event_type_main", day.alias("day")).agg(F.count(F.lit(1)).alias("orders")))
+    forecast = weekly_forecast(daily, "event_type_main", "day", "orders", start, days)
+    week_before = F.date_sub(F.lit(start), 7 - F.pmod(F.datediff("day", F.lit(start)), F.lit(7)))
+    last = daily.select("event_type_main", F.col("day").alias("_same"), F.col("orders").alias("last_week"))
+    out = forecast.withColumn("_same", week_before).join(daily, ["event_type_main", "day"], "left").join(last, ["event_type_main", "_same"], "left")
+    return out.select(
+        "event_type_main", "day", F.coalesce("orders", F.lit(0)).alias("orders"), F.coalesce("last_week", F.lit(0)).alias("last_week"), "forecast")
+
+
+ORDER_TABLE_COLUMNS = [
+    "order_id", "order_month", "created_dt_msk", "user_id", "event_id", "tickets_count", "revenue", "total", "delivery"]
+
+
+def update_order_table(delivery: DataFrame, table_dir: str) -> DataFrame:
+    """Bring the stored order table up to date with a delivery of new, late
+    and cancelled orders, and return it.
+
+    ``delivery`` holds orders and a column ``delivery`` that tells which one they came with. The table is kept by month
+    of creation; months without delivered orders are neither read nor written.
+    """
+    rows = delivery.withColumn("order_month", month_start("created_dt_msk")).select(*ORDER_TABLE_COLUMNS)
+    merge_rows(rows, table_dir, ["order_id"], "order_month")
+    return read_versions(delivery.sparkSession, table_dir, rows.schema).select(*ORDER_TABLE_COLUMNS)

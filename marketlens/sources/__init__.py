@@ -8,5 +8,6 @@ from marketlens.sources.tables import (
     table_path,
     write_report,
 )
+from marketlens.sources.versions import merge_rows, read_versions
 
-__all__ = ["RAW_SCHEMAS", "load_table", "read_raw", "run_sql", "table_path", "write_report"]
+__all__ = ["merge_rows", "read_versions", "RAW_SCHEMAS", "load_table", "read_raw", "run_sql", "table_path", "write_report"]
