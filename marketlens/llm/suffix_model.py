@@ -33,8 +33,9 @@ _CLASSES[[ord(c) for c in "\n ,."]] = range(26, 30)
 _CLASSES[ord("a") : ord("z") + 1] = range(26)
 _CLASSES[128:] = 32 + np.arange(128) % 32
 
-#: Smallest share of all positions at which a kept context stands. It bounds the tree: at most 1 / share contexts of a length.
-MIN_SHARE = 2e-5
+#: A kept context stands at the square root of all positions, divided by this, or more. So the tree grows with
+#: the corpus, by its square root at most, and still fits a task: four times the text, up to twice the contexts.
+ROOT_SHARE = 200
 
 #: Smallest Kullback-Leibler divergence, in bits, from the shorter context.
 MIN_DIVERGENCE = 0.02
@@ -70,10 +71,14 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class SuffixTree:
-    """``state[context]`` is the longest kept suffix of each full context, ``log10`` its next-byte distribution."""
+    """``state[context]`` is the longest kept suffix of each full context, ``log10`` its next-byte distribution.
+
+    ``column`` is the place of each byte in ``log10``; bytes that never occurred are equally likely and share one.
+    """
 
     contexts: list[tuple[int, int]]
     log10: np.ndarray
+    column: np.ndarray
 
     @classmethod
     def fit(cls, counts: list[dict[int, np.ndarray]], min_divergence: float = MIN_DIVERGENCE) -> SuffixTree:
@@ -89,7 +94,10 @@ class SuffixTree:
                     for k in range(d + 1):  # with all its suffixes, so that the tree has no holes
                         keep.add((k, context & ((1 << _BITS * k) - 1)))
         contexts = sorted(keep)
-        return cls(contexts, np.log10([smooth[c] for c in contexts]).astype(np.float32))
+        used = root > 0
+        column = np.where(used, np.cumsum(used) - 1, used.sum()).astype(np.uint8)
+        first = np.unique(column, return_index=True)[1]
+        return cls(contexts, np.log10([smooth[c][first] for c in contexts]).astype(np.float32), column)
 
     def states(self) -> np.ndarray:
         table = np.zeros(1 << _BITS * DEPTH, np.uint16 if len(self.contexts) < 65536 else np.uint32)
@@ -98,7 +106,7 @@ class SuffixTree:
         return table
 
 
-def _tree(train_grams: DataFrame, min_share: float) -> SuffixTree:
+def _tree(train_grams: DataFrame, root_share: float) -> SuffixTree:
     """Count contexts of every length in Spark; only the frequent ones reach the driver."""
     by_depth = train_grams.select(
         "n", F.explode(F.array(*(F.struct(F.lit(d).alias("d"), F.col("gram").bitwiseAND((1 << 8 + _BITS * d) - 1).alias("gram"))
@@ -106,7 +114,7 @@ def _tree(train_grams: DataFrame, min_share: float) -> SuffixTree:
     ).groupBy("g.d", "g.gram").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
     by_depth = written(by_depth, "contexts")
     total = by_depth.where("d = 0").agg(F.sum("n")).first()[0] or 0
-    frequent = by_depth.groupBy("d", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= min_share * total)
+    frequent = by_depth.groupBy("d", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= total**0.5 / root_share)
     rows = by_depth.join(frequent, ["d", "context"]).select("d", "context", "gram", "n").toArrow()
     counts: list[dict[int, np.ndarray]] = [{} for _ in range(DEPTH + 1)]
     for d, context, gram, n in zip(*(c.to_pylist() for c in rows.columns)):
@@ -115,7 +123,7 @@ def _tree(train_grams: DataFrame, min_share: float) -> SuffixTree:
 
 
 def scored_texts(
-    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", min_share: float = MIN_SHARE,
+    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", root_share: float = ROOT_SHARE,
 ) -> DataFrame:
     """Learn from the documents that are not ``held_out`` and score all.
 
@@ -151,7 +159,7 @@ def scored_texts(
     top = words.where(F.col("c") >= FREQUENT_SHARE * total).toArrow()
     order = np.argsort(top["hash"].to_numpy())
     common, common_c = top["hash"].to_numpy()[order], top["c"].to_numpy()[order]
-    tree = _tree(counts.where("is_gram").select(F.col("key").alias("gram"), "n"), min_share)
+    tree = _tree(counts.where("is_gram").select(F.col("key").alias("gram"), "n"), root_share)
 
     def score(batches):
         state = tree.states()
@@ -162,7 +170,7 @@ def scored_texts(
                 logs = []
                 for p in slices(part):
                     gram, offsets = grams(p["text"])
-                    sums = np.concatenate(([0.0], np.cumsum(tree.log10[state[gram >> np.uint32(8)], gram & np.uint32(255)], dtype=np.float64)))
+                    sums = np.concatenate(([0.0], np.cumsum(tree.log10[state[gram >> np.uint32(8)], tree.column[gram & np.uint32(255)]], dtype=np.float64)))
                     logs.append(np.diff(sums[offsets]))
                 w = Words(part["text"], fold=True)
                 key = w.hash.view(np.int64)

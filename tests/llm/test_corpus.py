@@ -8,6 +8,8 @@ import zlib
 from collections import Counter
 
 import corpus_pipeline
+import pytest
+from pyspark.sql import functions as F
 from marketlens.llm import components, jobs, near_duplicates, suffix_model
 
 from .conftest import by_id
@@ -99,7 +101,6 @@ def test_language_model(spark, sf001):
 
 
 def test_language_model_of_odd_rows(docs):
-    from pyspark.sql import functions as F
 
     assert suffix_model.scored_texts(docs, F.col("doc_id") == 3).count() == docs.count()
     assert suffix_model.scored_texts(docs, F.lit(True)).where("score is null or n_known > 0").count() == 0
@@ -130,3 +131,48 @@ def test_pipeline_with_clashing_columns(spark, docs, sf001):
     empty = docs.where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, sf001).count() == 0
+
+
+def plain_scores(train, texts, least, depth=4):
+    """Scores under a tree of nested dictionaries, and the number of its contexts."""
+    classes = suffix_model._CLASSES
+
+    def steps(text):
+        data = ((text or "") + "\n").encode().lower()
+        before = (classes[10],) * depth
+        for b in data:
+            yield before, b
+            before = (*before[1:], classes[b])
+
+    counts = {}
+    for text in train:
+        for before, b in steps(text):
+            for d in range(depth + 1):
+                own = counts.setdefault(before[depth - d :], {})
+                own[b] = own.get(b, 0) + 1
+    total = sum(counts.get((), {}).values())
+    smooth = {(): [(counts.get((), {}).get(b, 0) + 1) / (total + 256) for b in range(256)]}
+    keep = {()}
+    for context in sorted((c for c in counts if c and sum(counts[c].values()) >= least(total)), key=len):
+        n, shorter = counts[context], smooth[context[1:]]
+        p = smooth[context] = [(n.get(b, 0) + 4 * q) / (sum(n.values()) + 4) for b, q in enumerate(shorter)]
+        if sum(a * math.log2(a / q) for a, q in zip(p, shorter)) >= 0.02:
+            keep |= {context[i:] for i in range(len(context) + 1)}
+    scores = []
+    for text in texts:
+        scores.append(sum(math.log10(smooth[next(before[i:] for i in range(depth + 1) if before[i:] in keep)][b]) for before, b in steps(text)))
+    return scores, len(keep)
+
+
+@pytest.mark.parametrize("root_share", [1, 1000])
+def test_tree_scores_equal_a_plain_tree(spark, texts, root_share):
+    rows = [(i, t) for i, t in enumerate(texts)]
+    found = suffix_model.scored_texts(spark.createDataFrame(rows, "doc_id int, text string").repartition(3), F.col("doc_id") % 5 == 1, root_share=root_share)
+    expected, _ = plain_scores([t for i, t in rows if i % 5 != 1], texts, lambda total: total**0.5 / root_share)
+    assert [r.score for r in found.orderBy("doc_id").collect()] == pytest.approx(expected, rel=1e-5)
+
+
+def test_more_text_gives_more_contexts(spark, sf001):
+    docs = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) < 2000").orderBy("doc_id").collect()]
+    sizes = [plain_scores(docs[:n], [], lambda total: total**0.5 / suffix_model.ROOT_SHARE)[1] for n in (20, 80, 320)]
+    assert sizes[0] < sizes[1] < sizes[2]
