@@ -77,12 +77,13 @@ class Aligner:
         self.a_path, self.model = a_path, SentencePieceProcessor(model_file=b_path)
         self.a, self.b = Vocabulary(byte_level_tokens(a_path)), Vocabulary(piece_tokens(self.model))
         self.sizes = self.a.size.tolist(), self.b.size.tolist()
+        self.names = [[str(i) for i in range(len(size))] for size in self.sizes]
         self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
         """The groups of a window as text, and its links."""
         a, b = memoryview(a).cast("I").tolist(), memoryview(b).cast("I").tolist()
-        size_a, size_b = self.sizes
+        (size_a, size_b), (name_a, name_b) = self.sizes, self.names
         groups, links, i, j = [], [], 0, 0
         while i < len(a):
             from_i, from_j = i, j
@@ -95,7 +96,9 @@ class Aligner:
                 else:
                     ahead -= size_b[b[j]]
                     j += 1
-            groups.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
+            own = name_a[a[from_i]] if i == from_i + 1 else ",".join([name_a[x] for x in a[from_i:i]])
+            other = name_b[b[from_j]] if j == from_j + 1 else ",".join([name_b[x] for x in b[from_j:j]])
+            groups.append(f"{own}|{other}")
             links.append(a[i - 1] << 32 | b[j - 1])
         return ";".join(groups), pack(f"<{len(links)}Q", *links)
 
