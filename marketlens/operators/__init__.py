@@ -8,6 +8,7 @@ from marketlens.operators.cleaning import (
     iqr_bounds,
     snake_case,
 )
+from marketlens.operators.comparables import nearest_before
 from marketlens.operators.dedupe import distinct_rows, keep_best, keep_first, one_per_key
 from marketlens.operators.explore import (
     category_breakdown,
@@ -50,5 +51,5 @@ __all__ = [
     "contingency_chi2", "holm_adjust", "mann_whitney", "proportion_ztest_columns",
     "sample_size_two_proportions", "welch_columns", "welch_ttest",
     "add_quantiles", "attach_by", "exact_quantiles", "grouped_quantiles", "ordered_offsets", "row_positions", "top_k", "top_k_per_group", "value_rank",
-    "around", "fitted_values", "frequent_sequences", "segmented", "weekly_forecast", "penalised_odds",
+    "around", "fitted_values", "frequent_sequences", "nearest_before", "segmented", "weekly_forecast", "penalised_odds",
 ]

@@ -22,6 +22,7 @@ from marketlens.operators import (
     grouped_quantiles,
     histogram,
     impute_by_group,
+    nearest_before,
     top_k,
 )
 from marketlens.plans.common import ratio, raw, write_clean_and_quarantine
@@ -53,6 +54,17 @@ def locality(col: Column | str = "locality_name") -> Column:
     return F.trim(F.regexp_replace(s, f"^({prefixes})", ""))
 
 
+def settlement() -> Column:
+    """Locality name trimmed, in lower case, with 'ё' as 'е' and without a settlement-type prefix."""
+    return F.regexp_replace(F.translate(F.lower(F.trim("locality_name")), "ё", "е"), f"^({'|'.join(LOCALITY_PREFIXES)})", "")
+
+
+def _with_price_and_area(listings: DataFrame) -> DataFrame:
+    # NaN counts as larger than infinity.
+    known = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("last_price", "total_area")]
+    return listings.filter(known[0] & known[1])
+
+
 def zone() -> Column:
     return F.when(F.col("locality_name") == CITY_NAME, F.lit("city")).otherwise(F.lit("region"))
 
@@ -568,11 +580,8 @@ def flat_valuation(spark: SparkSession, src_dir: str) -> DataFrame:
     A regression of the logarithm of the price, with an effect for every
     locality. Listings without a price or an area have no estimate and are left out.
     """
-    place = F.regexp_replace(F.translate(F.lower(F.trim("locality_name")), "ё", "е"), f"^({'|'.join(LOCALITY_PREFIXES)})", "")
-    # NaN counts as larger than infinity.
-    known = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("last_price", "total_area")]
-    flats = _listings(spark, src_dir).filter(known[0] & known[1]).select(
-        "listing_id", place.alias("locality"), "last_price",
+    flats = _with_price_and_area(_listings(spark, src_dir)).select(
+        "listing_id", settlement().alias("locality"), "last_price",
         F.log("last_price").alias("_price"), F.log("total_area").alias("_area"), "rooms",
         floor_type().alias("_floor"), F.year("first_day_exposition").alias("_year"),
     )
@@ -583,6 +592,32 @@ def flat_valuation(spark: SparkSession, src_dir: str) -> DataFrame:
     )
 
 
+def listing_comparables(spark: SparkSession, src_dir: str, days: int = 180, places: int = 5) -> DataFrame:
+    """The most similar flats offered shortly before each flat, with their price per m².
+
+    Similar are flats of the same locality and number of rooms with nearly the same area. Listings
+    without a price or an area neither have comparables nor serve as one.
+    """
+    flats = _with_price_and_area(_listings(spark, src_dir)).select(
+        "listing_id", settlement().alias("locality"), "rooms", "total_area",
+        F.to_date("first_day_exposition").alias("published"), ppm().alias("price_per_m2"))
+    return nearest_before(flats, "listing_id", "total_area", "published", ["locality", "rooms"], "price_per_m2", days, places).select(
+        "listing_id", "place", F.col("other").alias("comparable_id"), F.col("gap").alias("area_gap"), "price_per_m2")
+
+
+LISTING_COMPARABLES_SQL = """
+WITH l AS (SELECT listing_id, rooms, total_area, last_price / total_area AS price_per_m2, CAST(first_day_exposition AS DATE) AS day,
+                  regexp_replace(replace(lower(trim(locality_name)), 'ё', 'е'),
+                                 '^(поселок городского типа |городской поселок |поселок )', '') AS locality
+           FROM listings WHERE last_price > 0 AND total_area > 0),
+p AS (SELECT a.listing_id, b.listing_id AS comparable_id, round(abs(a.total_area - b.total_area), 2) AS area_gap, b.price_per_m2, b.day
+      FROM l a JOIN l b ON a.locality IS NOT DISTINCT FROM b.locality AND a.rooms = b.rooms AND a.listing_id <> b.listing_id
+                       AND b.day BETWEEN a.day - 180 AND a.day),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY listing_id ORDER BY area_gap, day DESC, comparable_id) AS INTEGER) AS place FROM p)
+SELECT listing_id, place, comparable_id, area_gap, price_per_m2 FROM r WHERE place <= 5
+"""
+
+
 def time_to_close_curve(spark: SparkSession, src_dir: str, as_of: dt.date = dt.date(2019, 5, 1)) -> DataFrame:
     """Share of flats still on the market after each number of days, per zone.
 

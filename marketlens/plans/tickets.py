@@ -428,6 +428,72 @@ SELECT dimension, value, count(*) AS users, count(*) FILTER (WHERE n >= 2) AS us
 """
 
 
+def ticket_buyer_profiles(spark: SparkSession, src_dir: str) -> DataFrame:
+    """One row per buyer: traits of the first order, and orders, tickets, spend and pace since.
+
+    Orders before a currency's first rate count but add nothing to the spend.
+    """
+    v = valid_orders(spark, src_dir)
+    traits = {"first_device": "device_type_canonical", "first_event_type": "event_type_main",
+              "first_region": "region_name", "first_service": "service_name"}
+    users = v.groupBy("user_id").agg(
+        F.min(F.struct("created_dt_msk", "order_id", *traits.values())).alias("first"),
+        F.max("created_dt_msk").alias("last_ts"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("tickets_count").alias("tickets"),
+        F.coalesce(F.sum("revenue_rub"), F.lit(0.0)).alias("revenue_rub"),
+        F.count_distinct("event_type_main").alias("event_types"),
+    )
+    first_ts = F.col("first.created_dt_msk")
+    between = F.datediff(F.to_date("last_ts"), F.to_date(first_ts))
+    return users.select(
+        "user_id", first_ts.alias("first_ts"), "last_ts", *[F.col(f"first.{c}").alias(name) for name, c in traits.items()],
+        "orders", "tickets", "revenue_rub", "event_types",
+        F.when(F.col("orders") > 1, between / (F.col("orders") - 1)).alias("mean_gap_days"),
+    )
+
+
+TICKET_BUYER_PROFILES_SQL = VALID_ORDERS_CTE + """,
+f AS (SELECT DISTINCT ON (user_id) * FROM v ORDER BY user_id, created_dt_msk, order_id),
+u AS (SELECT user_id, max(created_dt_msk) AS last_ts, count(*) AS orders, CAST(sum(tickets_count) AS BIGINT) AS tickets,
+             coalesce(sum(revenue_rub), 0) AS revenue_rub, count(DISTINCT event_type_main) AS event_types FROM v GROUP BY 1)
+SELECT user_id, f.created_dt_msk AS first_ts, last_ts, f.device_type_canonical AS first_device, f.event_type_main AS first_event_type,
+       f.region_name AS first_region, f.service_name AS first_service, orders, u.tickets, u.revenue_rub, event_types,
+       CASE WHEN orders > 1 THEN (CAST(last_ts AS DATE) - f.order_date) / (orders - 1) END AS mean_gap_days
+FROM u JOIN f USING (user_id)
+"""
+
+
+def return_chances(orders: DataFrame, start: dt.date, within: int = 30, history: int = 90, prior: float = 5.0) -> DataFrame:
+    """Each earlier buyer's chance of ordering within ``within`` days from ``start``, and whether they did.
+
+    Buyers are told apart by how often they ordered in the last ``history`` days, in levels that double (0, 1-2, 3-6, ...).
+    A level's chance is the share that returned in the ``within`` days before ``start``, among buyers who stood
+    at that level when these days began; so nothing from ``start`` on is used. ``prior`` buyers with the
+    overall share are added to each level, which steadies levels that few buyers reach.
+    """
+    age = F.datediff(F.lit(start), F.to_date("created_dt_msk"))  # 1 on the day before the start
+
+    def level(since: int) -> Column:
+        return F.length(F.bin(F.count_if((age > since) & (age <= since + history)) + 1))
+
+    users = materialize(orders.filter(age > -within).groupBy("user_id").agg(
+        F.count_if(age > 0).alias("orders"), F.max(age <= 0).alias("returned"), level(0).alias("level"),
+        F.max(age > within).alias("_known"), F.max((age > 0) & (age <= within)).alias("_came"), level(within).alias("_level"),
+    ))
+    levels = users.filter("_known").groupBy(F.col("_level").alias("level")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_came").alias("_hits"))
+    overall = levels.agg(((F.coalesce(F.sum("_hits"), F.lit(0)) + 0.5) / (F.coalesce(F.sum("_n"), F.lit(0)) + 1)).alias("share")).scalar()
+    n, hits = (F.coalesce(F.col(c), F.lit(0)) for c in ("_n", "_hits"))
+    return users.filter("orders > 0").join(levels, "level", "left").select(
+        "user_id", "orders", "returned", ((hits + prior * overall) / (n + prior)).alias("return_chance"))
+
+
+def buyer_return_scores(spark: SparkSession, src_dir: str, start: dt.date = dt.date(2025, 10, 1)) -> DataFrame:
+    """Every buyer's chance of ordering again within 30 days of ``start``, learned from the orders before."""
+    return return_chances(valid_orders(spark, src_dir, roubles=False), start)
+
+
 def return_rate_by_first_check(spark: SparkSession, src_dir: str) -> DataFrame:
     """Return share and median days to the second order by first-order size.
 
