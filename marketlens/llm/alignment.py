@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.files import located, new_folder
-from marketlens.llm.text import joined, mapped
+from marketlens.llm.text import SLICE_BYTES, joined, mapped
 from marketlens.llm.tokens import Encoded
 
-#: Windows that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Windows that a worker remembers since it last sorted out those not met again; it holds about twice as many.
+REMEMBERED = 60_000
+
+#: Bytes of text aligned at a time; tokens and groups as Python objects take many times the text's size.
+ALIGN_SLICE_BYTES = SLICE_BYTES // 4
 
 
 def _letters() -> dict[str, int]:
@@ -78,28 +81,28 @@ class Aligner:
         self.a, self.b = Vocabulary(byte_level_tokens(a_path)), Vocabulary(piece_tokens(self.model))
         self.sizes = self.a.size.tolist(), self.b.size.tolist()
         self.names = [[str(i) for i in range(len(size))] for size in self.sizes]
+        # Windows met lately, and those met before them.
         self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        self.older: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
         """The groups of a window as text, and its links."""
-        a, b = memoryview(a).cast("I").tolist(), memoryview(b).cast("I").tolist()
         (size_a, size_b), (name_a, name_b) = self.sizes, self.names
-        groups, links, i, j = [], [], 0, 0
-        while i < len(a):
-            from_i, from_j = i, j
-            ahead = size_a[a[i]] - size_b[b[j]]  # bytes by which A's tokens reach further
-            i, j = i + 1, j + 1
+        groups, links, more_a, more_b = [], [], iter(memoryview(a).cast("I").tolist()), iter(memoryview(b).cast("I").tolist())
+        for x, y in zip(more_a, more_b):
+            own, other = name_a[x], name_b[y]
+            ahead = size_a[x] - size_b[y]  # bytes by which A's tokens reach further
             while ahead:
                 if ahead < 0:
-                    ahead += size_a[a[i]]
-                    i += 1
+                    x = next(more_a)
+                    ahead += size_a[x]
+                    own += "," + name_a[x]
                 else:
-                    ahead -= size_b[b[j]]
-                    j += 1
-            own = name_a[a[from_i]] if i == from_i + 1 else ",".join([name_a[x] for x in a[from_i:i]])
-            other = name_b[b[from_j]] if j == from_j + 1 else ",".join([name_b[x] for x in b[from_j:j]])
-            groups.append(f"{own}|{other}")
-            links.append(a[i - 1] << 32 | b[j - 1])
+                    y = next(more_b)
+                    ahead -= size_b[y]
+                    other += "," + name_b[y]
+            groups.append(own + "|" + other)
+            links.append(x << 32 | y)
         return ";".join(groups), pack(f"<{len(links)}Q", *links)
 
     def align(self, texts: pa.Array) -> list[tuple[int, int, str, bytes]]:
@@ -108,10 +111,11 @@ class Aligner:
         found = Encoded(spaced, self.a_path, plain=True)
         pieces = self.model.encode([t[1:] for t in spaced.to_pylist()], num_threads=1)
         data, offsets = joined(spaced)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        known, out = self.known, []
+        out = []
         for n, own in enumerate(pieces):
+            if len(self.known) > REMEMBERED:
+                self.known, self.older = {}, self.known
+            known, older = self.known, self.older
             a, b = found.ids(n).astype("<u4"), np.array(own, "<u4")
             text = data[offsets[n] : offsets[n + 1] - 1]
             if not len(text) or not all(np.array_equal(v.text(ids), text) for v, ids in ((self.a, a), (self.b, b))):
@@ -131,7 +135,7 @@ class Aligner:
                 key = ids_a[at_a:end_a], ids_b[at_b:end_b]
                 done = known.get(key)
                 if done is None:
-                    done = known[key] = self.window(*key)
+                    done = known[key] = older.get(key) or self.window(*key)
                 windows.append(done)
                 at_a, at_b = end_a, end_b
             out.append((len(a), len(b), ";".join([w[0] for w in windows]), b"".join([w[1] for w in windows])))
@@ -162,7 +166,7 @@ def aligned(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", t
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(mapped(work), f"id {kind}, n_a long, n_b long, groups string, links binary").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(mapped(work, most=ALIGN_SLICE_BYTES), f"id {kind}, n_a long, n_b long, groups string, links binary").withColumnRenamed("id", id_col)
 
 
 @lru_cache(1)
