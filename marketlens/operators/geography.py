@@ -39,7 +39,8 @@ def _neighbours(asking: DataFrame, places: DataFrame, width: float) -> DataFrame
         own = own.select("*", F.explode(steps).alias("_d")).withColumn(f"_c{i}", F.col(f"_c{i}") + F.col("_d")).drop("_d")
     other = places.select("_group", F.col("lat").alias("_lat"), F.col("lng").alias("_lng"), "_n", "_k", "_v", *_cell(width))
     distance = great_circle(*[F.col(c) for c in ("lat", "lng", "_lat", "_lng")])
-    pairs = own.join(other, ["_group", "_c0", "_c1", "_c2"]).filter("lat != _lat or lng != _lng")
+    # Each place asks in 27 cells, which Spark's size estimate leaves out: sent to every task, they would fill the memory.
+    pairs = own.hint("merge").join(other, ["_group", "_c0", "_c1", "_c2"]).filter("lat != _lat or lng != _lng")
     return pairs.withColumn("_m", distance).filter(F.col("_m") <= width)
 
 

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from marketlens.operators import around, fitted_values, penalised_odds
+from marketlens.operators import around, fitted_values, geography, penalised_odds
 from marketlens.plans import experiments, listings, purchases, venues
 from tests.oracle import _close, duck
 
@@ -115,6 +115,12 @@ def test_around_equals_all_pairs(spark):
     same({r.id: (r.near, r.near_mean, r.nearest) for r in out.collect()}, all_pairs(points, 500))
 
 
+def test_asking_places_are_not_sent_to_every_task(spark):
+    places = spark.createDataFrame([(1, 55.0, 37.0, 1, 1, 1.0)], "_group int, lat double, lng double, _n int, _k int, _v double")
+    plan = geography._neighbours(places, places, 500)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_venue_nearby_competition(spark, sf001):
     points = duck(sf001).execute("""
         WITH v AS (SELECT DISTINCT ON (venue_id) * FROM venues)
