@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import nearest_before
+from marketlens.operators import comparables, nearest_before
 from marketlens.plans import tickets
 
 
@@ -34,6 +34,19 @@ def test_nearest_before_equals_all_pairs(spark):
     assert len(out) == len({(r.id, r.place) for r in out})
 
 
+def test_gaps_that_round_to_none(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [(i, "a", 50.001 + (i % 4) / 1000, day + dt.timedelta(i // 12), float(i)) for i in range(40)]
+    out = nearest_before(spark.createDataFrame(rows, "id int, kind string, x double, day date, price double"), "id", "x", "day", ["kind"], "price", 10, 2)
+    assert {(r.id, r.place): (r.other, r.gap, r.price) for r in out.collect()} == by_all_pairs(rows, 10, 2)
+
+
+def test_spots_are_dealt_among_tasks(spark):
+    offers = spark.createDataFrame([(1, 50.0, 9, 1, 2.0)], "_group int, _x double, _day int, _other int, _carry double")
+    plan = comparables._search(offers.select("_group", "_x", "_day"), offers, 0.02, 10, 3, 7)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and plan.count(", 7), REPARTITION_BY_NUM") == 2
+
+
 def test_nothing_to_compare(spark):
     df = spark.createDataFrame([], "id int, kind string, x double, day date, price double")
     assert nearest_before(df, "id", "x", "day", ["kind"], "price").count() == 0
