@@ -45,9 +45,6 @@ HINTS = {
     "number": r"[0-9](?:[ ().-]{0,2}[0-9]){6}",
 }
 
-#: Different texts whose spans train the model, about; a bounded sample by hash of the text.
-TRAINING_DOCS = 20_000
-
 #: Share of the rewritten spans left out of the training that the threshold of their kind must find.
 RECALL = 0.95
 
@@ -162,35 +159,37 @@ def _candidates(docs: DataFrame, kinds=KINDS) -> DataFrame:
         proposed)).drop("_text", "_spans")
 
 
-def sampled_texts(docs: DataFrame, most: int) -> DataFrame:
-    """About ``most`` different texts at most, each once however many copies it has."""
-    key, million = F.xxhash64("text"), 1_000_000
-    total = docs.agg(F.approx_count_distinct(key, 0.02)).first()[0]
-    share = min(million, most * million // max(total, 1) + 1)
-    return docs.where(F.pmod(key, F.lit(million)) < share).select("text").distinct()
+def training_spans(docs: DataFrame) -> DataFrame:
+    """What the trees learn from: the spans of all texts, each text once however many copies it has.
+
+    Rewritten exact spans have ``label`` 1, proposed ones 0. Equal spans are one row that stands for ``n``; ``fold`` depends
+    on the exact or proposed value, so that forms of one value stay together.
+    """
+    learnt = lambda span, source, label: F.struct(
+        F.lit(label).alias("label"), span["kind_no"].alias("kind_no"), F.array(*_features(span)).alias("f"),
+        F.pmod(F.xxhash64(source["value"]), F.lit(4)).alias("fold"))
+    spans = F.concat(
+        F.flatten(F.transform("base", lambda b: F.transform(_rewritten(b), lambda s: learnt(s, b, 1.0)))),
+        F.transform("others", lambda s: learnt(s, s, 0.0)))
+    texts = _candidates(docs.select("text")).where("size(base) + size(others) > 0").select(F.xxhash64("text").alias("_key"), spans.alias("_spans"))
+    rows = texts.dropDuplicates(["_key"]).select(F.inline("_spans"))
+    return rows.groupBy("label", "kind_no", "f", "fold").agg(F.count(F.lit(1)).cast("double").alias("n"))
 
 
-def fit_selector(docs: DataFrame, training_docs: int = TRAINING_DOCS, recall: float = RECALL):
-    """Fit the trees on about ``training_docs`` different texts and calibrate a threshold for each extra kind.
+def fit_selector(docs: DataFrame, recall: float = RECALL):
+    """Fit the trees on the spans of all different texts and calibrate a threshold for each extra kind.
 
-    Returns (model, thresholds by kind number), or None if the sample lacks spans of either sort. Rewritten exact
+    Returns (model, thresholds by kind number), or None if the texts lack spans of either sort. Rewritten exact
     spans are the positive rows. The proposed spans are the other class, but no proof against a span:
     some of them are personal data, so the thresholds depend on the positive rows alone.
     """
-    sample = _candidates(sampled_texts(docs, training_docs))
-    row = lambda span, source, label: F.struct(span.alias("span"), source["value"].alias("source"), F.lit(label).alias("label"))
-    rows = sample.select(F.explode(F.concat(
-        F.flatten(F.transform("base", lambda b: F.transform(_rewritten(b), lambda s: row(s, b, 1.0)))),
-        F.transform("others", lambda s: row(s, s, 0.0)))).alias("r"))
-    rows = rows.select(
-        "r.label", "r.span.kind_no", F.array(*_features(F.col("r.span"))).alias("f"), F.pmod(F.xxhash64("r.source"), F.lit(4)).alias("fold"))
-    rows = rows.withColumn("features", array_to_vector("f")).repartition(1).checkpoint()
+    rows = training_spans(docs).withColumn("features", array_to_vector("f")).checkpoint()
     if rows.where("fold > 0").agg(F.count_distinct("label")).first()[0] < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7, cacheNodeIds=False).fit(rows.where("fold > 0"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7, cacheNodeIds=False, weightCol="n").fit(rows.where("fold > 0"))
     # Group by score: few values, as the trees have few leaves.
-    held = rows.where("fold = 0 and label = 1").select("kind_no", F.round(_score(model, F.col("f")), 6).alias("s")).groupBy(
-        "kind_no", "s").count().orderBy(F.desc("s")).collect()
+    held = rows.where("fold = 0 and label = 1").select("kind_no", "n", F.round(_score(model, F.col("f")), 6).alias("s")).groupBy(
+        "kind_no", "s").agg(F.sum("n").alias("count")).orderBy(F.desc("s")).collect()
     thresholds = {}
     for kind in {r["kind_no"] for r in held}:
         own = [(r["s"], r["count"]) for r in held if r["kind_no"] == kind]
@@ -207,7 +206,7 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``spans`` holds the exact spans and those that the selector adds; ``kind_no`` counts in
     ``KINDS``; positions count characters, the end is exclusive. NULL text has
-    none. ``selector`` comes from ``fit_selector``; by default it is fitted on a sample of ``docs``.
+    none. ``selector`` comes from ``fit_selector``; by default it is fitted on ``docs``.
     """
     docs = docs.withColumn("text", F.coalesce(text_col, F.lit("")))
     if selector == "fit":

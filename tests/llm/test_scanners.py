@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import decontamination, jobs, personal_data, quality, secrets
 
@@ -144,11 +145,11 @@ def test_loosely_written_personal_data(spark):
 
 
 def test_training_sample_holds_copies_once(spark):
-    copies = spark.range(6000).selectExpr("if(id % 3 = 0, 'the same text', concat('text ', id)) text")
-    assert personal_data.sampled_texts(copies, 10_000).count() == 4001
-    for salt in range(3):  # whether or not the common text is chosen
-        few = personal_data.sampled_texts(copies.selectExpr(f"concat(text, ' {salt}') text"), 400)
-        assert 300 < few.count() < 500
+    # The phone numbers are made up for the test; each has two loose forms.
+    copies = spark.range(36_000).selectExpr("concat('call +1 200 ', if(id % 3 = 0, 5550000, 1000000 + id)) text")
+    for salt in range(3):
+        rows = personal_data.training_spans(copies.selectExpr(f"concat(text, ' {salt}x') text"))
+        assert rows.groupBy("label").agg(F.sum("n")).collect() == [(1.0, 2 * 24_001)]
 
 
 def test_masking(spark):
