@@ -27,6 +27,8 @@ HOT_ITEM_CODE = 6010
 # A frequent buyer has at least this many purchases.
 FREQUENT_MIN_PURCHASES = 25
 FREQUENCY_SEGMENTS = ("high", "moderate", "low")
+# Purchases that a task tells apart at most, about, beside those of the tasks there always are.
+TASK_PURCHASES = 250_000
 PAYER_ATTRIBUTES = ("race", "character_class", "server")
 
 
@@ -498,8 +500,13 @@ FROM w JOIN c USING (cohort)
 
 
 def _per_player(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Paid purchases aggregated to one row per player (before any join)."""
-    tx = _paid(spark, src_dir)
+    """Paid purchases aggregated to one row per player (before any join).
+
+    The distinct counts hold every purchase of a task several times, so the number of tasks grows with the purchases.
+    """
+    paid = raw(spark, src_dir, "item_purchases").filter(F.col("amount") > 0)
+    tasks = spark.sparkContext.defaultParallelism + paid.count() // TASK_PURCHASES
+    tx = one_per_key(paid.repartition(tasks, "transaction_id"), ["transaction_id"])
     return tx.groupBy("player_id").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum("amount").alias("total_amount"),
