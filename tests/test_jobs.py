@@ -26,6 +26,13 @@ def test_approx_daily_buyers_within_bound(spark, sf001):
         assert abs(got[day]["buyers"] - b) <= 0.08 * b
 
 
+def test_more_purchases_make_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(purchases, "TASK_PURCHASES", 1000)
+    plan = purchases.player_purchase_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    paid = duck(sf001).execute("SELECT count(*) FROM item_purchases WHERE amount > 0").fetchone()[0]
+    assert f", {spark.sparkContext.defaultParallelism + paid // 1000}), REPARTITION_BY_NUM" in plan
+
+
 def test_approx_quantiles_rank_bound(spark, sf001):
     rows = duck(sf001).execute(
         "WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM item_purchases WHERE amount > 0) "
