@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.functions import look_boundaries
-from marketlens.operators import frequent_sequences, segmented, weekly_forecast
+from marketlens.operators import frequent_sequences, segmented, sequences, weekly_forecast
 from marketlens.plans import experiments, purchases, tickets
+from marketlens.session import materialize
 from marketlens.sources import merge_rows, read_versions
 from tests.oracle import duck
 
@@ -141,6 +142,39 @@ def test_sequences_equal_enumeration(spark):
     assert all(r.share == r.actors / 25 for r in out) and max(len(r["items"]) for r in out) > 2
 
 
+def test_sequences_of_long_histories_in_small_pieces(spark, monkeypatch):
+    rng = random.Random(4)
+    events = [(p, rng.choice([1, 1, None]), t) for p in range(12) for t in range(0, 60, 3) if rng.random() < 0.6]
+    start = dt.datetime(2025, 1, 1)
+    df = spark.createDataFrame([(p, i, start + dt.timedelta(hours=t)) for p, i, t in events], "p int, i int, t timestamp_ntz")
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", 4)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "3")
+    try:
+        out = frequent_sequences(df, "p", "i", "t", 4 * 3600, 3, 0.2).collect()
+    finally:
+        spark.conf.set(batch, before)
+    numbered = [(p, i or 0, t) for p, i, t in events]
+    assert {tuple(i or 0 for i in r["items"]): r.actors for r in out} == enumerated(numbered, 4, 3)
+
+
+def test_sequences_store_no_more_rows_than_events(spark, monkeypatch):
+    kept = []
+
+    def noted(table):
+        table = materialize(table)
+        kept.append(table.count())
+        return table
+
+    monkeypatch.setattr(sequences, "materialize", noted)
+    rng, start = random.Random(2), dt.datetime(2025, 1, 1)
+    rows = [(p, i, start + dt.timedelta(minutes=t)) for p in range(12) for t, i in enumerate([0, *rng.sample(range(1, 20), 19), 20])]
+    out = frequent_sequences(spark.createDataFrame(rows, "p int, i int, t timestamp_ntz"), "p", "i", "t", 3600, 12, 0.5).collect()
+    assert ([0, 20], 12) in [(r["items"], r.actors) for r in out]
+    assert max(kept) <= len(rows)
+
+
 def files(folder):
     return {str(f): f.stat().st_mtime_ns for f in Path(folder).rglob("*.parquet")}
 
