@@ -1,15 +1,13 @@
 """Which tokens of two tokenizers cover the same stretches of text.
 
-Both tokenise whole texts. Where tokens of both end at one byte and both go on with a space, the text is cut into
-windows of token ids, about a word each. Words repeat, so what a window's tokens have in common is
-worked out once and remembered by its ids.
+Both tokenise whole texts. Where tokens of both end at one byte, a group of tokens ends; all texts of a slice are
+searched for such places at once.
 """
 
 from __future__ import annotations
 
 import json
 from functools import lru_cache
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +19,7 @@ from marketlens.llm.files import located, new_folder
 from marketlens.llm.text import SLICE_BYTES, joined, mapped
 from marketlens.llm.tokens import Encoded
 
-#: Windows that a worker remembers since it last sorted out those not met again; it holds about twice as many.
-REMEMBERED = 60_000
-
-#: Bytes of text aligned at a time; tokens and groups as Python objects take many times the text's size.
+#: Bytes of text aligned at a time; tokens and groups take many times the text's size.
 ALIGN_SLICE_BYTES = SLICE_BYTES // 4
 
 
@@ -57,18 +52,19 @@ def piece_tokens(model) -> list[bytes]:
 
 
 class Vocabulary:
-    """Bytes of tokens by id, as arrays."""
+    """Bytes of tokens by id."""
 
     def __init__(self, tokens: list[bytes]):
+        self.tokens = pa.array(tokens, pa.large_binary())
         self.size = np.array([len(t) for t in tokens], np.int64)
-        self.start = np.cumsum(self.size) - self.size
-        self.data = np.frombuffer(b"".join(tokens), np.uint8)
-        self.spaced = np.array([t.startswith(b" ") for t in tokens])
 
-    def text(self, ids: np.ndarray) -> np.ndarray:
-        size = self.size[ids]
-        end = np.cumsum(size)
-        return self.data[np.arange(end[-1] if len(end) else 0) + np.repeat(self.start[ids] - end + size, size)]
+    def spells(self, ids: np.ndarray, text: np.ndarray) -> bool:
+        """Whether the tokens make up the text."""
+        return self.size[ids].sum() == len(text) and np.array_equal(np.frombuffer(self.tokens.take(pa.array(ids)).buffers()[2], np.uint8), text)
+
+
+def _sums(sizes) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
 class Aligner:
@@ -79,67 +75,42 @@ class Aligner:
 
         self.a_path, self.model = a_path, SentencePieceProcessor(model_file=b_path)
         self.a, self.b = Vocabulary(byte_level_tokens(a_path)), Vocabulary(piece_tokens(self.model))
-        self.sizes = self.a.size.tolist(), self.b.size.tolist()
-        self.names = [[str(i) for i in range(len(size))] for size in self.sizes]
-        # Windows met lately, and those met before them.
-        self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-        self.older: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-
-    def window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
-        """The groups of a window as text, and its links."""
-        (size_a, size_b), (name_a, name_b) = self.sizes, self.names
-        groups, links, more_a, more_b = [], [], iter(memoryview(a).cast("I").tolist()), iter(memoryview(b).cast("I").tolist())
-        for x, y in zip(more_a, more_b):
-            own, other = name_a[x], name_b[y]
-            ahead = size_a[x] - size_b[y]  # bytes by which A's tokens reach further
-            while ahead:
-                if ahead < 0:
-                    x = next(more_a)
-                    ahead += size_a[x]
-                    own += "," + name_a[x]
-                else:
-                    y = next(more_b)
-                    ahead -= size_b[y]
-                    other += "," + name_b[y]
-            groups.append(own + "|" + other)
-            links.append(x << 32 | y)
-        return ";".join(groups), pack(f"<{len(links)}Q", *links)
-
-    def align(self, texts: pa.Array) -> list[tuple[int, int, str, bytes]]:
-        """For each text the number of A and B tokens, the groups and the links; zeros where the tokens do not spell the text."""
+        # Every id as text with each of the marks that can follow it.
+        self.ids = max(len(self.a.size), len(self.b.size))
+        self.names = pa.array([f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(self.ids)])
+
+    def align(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]:
+        """For each text the number of A and B tokens, the groups and the links; none where the tokens do not spell the text."""
         spaced = pa.array([" " + t if t else "" for t in texts.to_pylist()], pa.string())
         found = Encoded(spaced, self.a_path, plain=True)
-        pieces = self.model.encode([t[1:] for t in spaced.to_pylist()], num_threads=1)
         data, offsets = joined(spaced)
-        out = []
-        for n, own in enumerate(pieces):
-            if len(self.known) > REMEMBERED:
-                self.known, self.older = {}, self.known
-            known, older = self.known, self.older
-            a, b = found.ids(n).astype("<u4"), np.array(own, "<u4")
-            text = data[offsets[n] : offsets[n + 1] - 1]
-            if not len(text) or not all(np.array_equal(v.text(ids), text) for v, ids in ((self.a, a), (self.b, b))):
-                out.append((0, 0, "", b""))
-                continue
-            # Ends of B's tokens before a space or the end of the text; then those of A among them.
-            ends = np.cumsum(self.b.size[b])
-            place = np.zeros(len(text) + 1, np.int64)
-            before = np.append(self.b.spaced[b[1:]], True)
-            place[ends[before]] = np.flatnonzero(before) + 1
-            to_b = place[np.cumsum(self.a.size[a])] * np.append(self.a.spaced[a[1:]], True)
-            to_a = np.flatnonzero(to_b) + 1
-            to_b = to_b[to_a - 1]
-            ids_a, ids_b, windows = a.tobytes(), b.tobytes(), []
-            at_a = at_b = 0
-            for end_a, end_b in zip((4 * to_a).tolist(), (4 * to_b).tolist()):
-                key = ids_a[at_a:end_a], ids_b[at_b:end_b]
-                done = known.get(key)
-                if done is None:
-                    done = known[key] = older.get(key) or self.window(*key)
-                windows.append(done)
-                at_a, at_b = end_a, end_b
-            out.append((len(a), len(b), ";".join([w[0] for w in windows]), b"".join([w[1] for w in windows])))
-        return out
+        all_a, all_b = [], []
+        for n, own in enumerate(self.model.encode([t[1:] for t in spaced.to_pylist()], num_threads=1)):
+            a, b, text = found.ids(n), np.array(own, np.uint32), data[offsets[n] : offsets[n + 1] - 1]
+            same = len(text) > 0 and self.a.spells(a, text) and self.b.spells(b, text)
+            all_a.append(a if same else a[:0])
+            all_b.append(b if same else b[:0])
+        n_a, n_b = np.array([len(x) for x in all_a], np.int64), np.array([len(x) for x in all_b], np.int64)
+        a, b = np.concatenate(all_a).astype(np.int64), np.concatenate(all_b).astype(np.int64)
+        # Both spell the same bytes, so all texts are aligned as one; each ends with tokens of both.
+        end_a, end_b = np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b])
+        met = np.zeros(end_a[-1] + 1 if len(a) else 0, np.uint8)
+        met[end_a] = 1
+        met[end_b] += 1
+        last_a, last_b = met[end_a] == 2, met[end_b] == 2
+        at_a, at_b = np.flatnonzero(last_a), np.flatnonzero(last_b)
+        links = (a[at_a] << 32 | b[at_b]).astype("<i8")
+        # A's tokens stand behind B's of all groups before theirs, B's behind A's of their own group too.
+        named = np.empty(len(a) + len(b), np.int64)
+        named[np.arange(len(a)) + np.append(0, at_b + 1)[_sums(last_a)[:-1]]] = a + self.ids * last_a
+        mark = 2 * last_b
+        mark[_sums(n_b)[1:][n_b > 0] - 1] = 3
+        named[np.arange(len(b)) + np.append(at_a + 1, 0)[_sums(last_b)[:-1]]] = b + self.ids * mark
+        names = self.names.take(pa.array(named))
+        bounds = np.frombuffer(names.buffers()[1], np.int32)[_sums(n_a + n_b)] if len(named) else np.zeros(len(texts) + 1, np.int32)
+        link_bounds = (8 * _sums(last_a)[_sums(n_a)]).astype(np.int32)
+        return n_a, n_b, *(pa.Array.from_buffers(kind, len(texts), [None, pa.py_buffer(at), content]) for kind, at, content in (
+            (pa.string(), bounds, names.buffers()[2]), (pa.binary(), link_bounds, pa.py_buffer(links))))
 
 
 @lru_cache(1)
@@ -159,10 +130,8 @@ def aligned(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", t
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        n_a, n_b, groups, links = zip(*_aligner(a_path, b_path).align(batch["text"]))
-        return pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), pa.array(links, pa.binary())],
-            ["id", "n_a", "n_b", "groups", "links"])
+        n_a, n_b, groups, links = _aligner(a_path, b_path).align(batch["text"])
+        return pa.RecordBatch.from_arrays([batch["id"], pa.array(n_a), pa.array(n_b), groups, links], ["id", "n_a", "n_b", "groups", "links"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
