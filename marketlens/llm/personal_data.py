@@ -5,11 +5,13 @@ cards and international phone numbers, and, with high recall, every other
 group of digits and obscured address. Boosted trees score those others by format and context.
 They learn from exact spans rewritten the way people write them loosely: phone numbers without
 the + or the country, addresses with the @ spelt out. A threshold for each kind,
-calibrated on rewritten spans left out of the training, selects among the others.
+low enough for most rewritten spans of all texts, selects among the others.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -45,7 +47,7 @@ HINTS = {
     "number": r"[0-9](?:[ ().-]{0,2}[0-9]){6}",
 }
 
-#: Share of the rewritten spans left out of the training that the threshold of their kind must find.
+#: Share of all rewritten spans that the threshold of their kind must find.
 RECALL = 0.95
 
 _SPAN = "array<struct<start: int, kind_no: int, end: int, value: string, before: string, after: string>>"
@@ -162,37 +164,38 @@ def _candidates(docs: DataFrame, kinds=KINDS) -> DataFrame:
 def training_spans(docs: DataFrame) -> DataFrame:
     """What the trees learn from: the spans of all texts, each text once however many copies it has.
 
-    Rewritten exact spans have ``label`` 1, proposed ones 0. Equal spans are one row that stands for ``n``; ``fold`` depends
-    on the exact or proposed value, so that forms of one value stay together.
+    Rewritten exact spans have ``label`` 1, proposed ones 0. Equal spans are one row that stands for ``n``.
     """
-    learnt = lambda span, source, label: F.struct(
-        F.lit(label).alias("label"), span["kind_no"].alias("kind_no"), F.array(*_features(span)).alias("f"),
-        F.pmod(F.xxhash64(source["value"]), F.lit(4)).alias("fold"))
+    learnt = lambda span, label: F.struct(
+        F.lit(label).alias("label"), span["kind_no"].alias("kind_no"), F.array(*_features(span)).alias("f"))
     spans = F.concat(
-        F.flatten(F.transform("base", lambda b: F.transform(_rewritten(b), lambda s: learnt(s, b, 1.0)))),
-        F.transform("others", lambda s: learnt(s, s, 0.0)))
+        F.flatten(F.transform("base", lambda b: F.transform(_rewritten(b), lambda s: learnt(s, 1.0)))),
+        F.transform("others", lambda s: learnt(s, 0.0)))
     texts = _candidates(docs.select("text")).where("size(base) + size(others) > 0").select(F.xxhash64("text").alias("_key"), spans.alias("_spans"))
     rows = texts.dropDuplicates(["_key"]).select(F.inline("_spans"))
-    return rows.groupBy("label", "kind_no", "f", "fold").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    return rows.groupBy("label", "kind_no", "f").agg(F.count(F.lit(1)).cast("double").alias("n"))
 
 
 def fit_selector(docs: DataFrame, recall: float = RECALL):
-    """Fit the trees on the spans of all different texts and calibrate a threshold for each extra kind.
+    """Fit the trees and a threshold for each extra kind, both on all spans of all different texts.
 
     Returns (model, thresholds by kind number), or None if the texts lack spans of either sort. Rewritten exact
     spans are the positive rows. The proposed spans are the other class, but no proof against a span:
-    some of them are personal data, so the thresholds depend on the positive rows alone.
+    some of them are personal data, so the thresholds depend on the positive rows alone. No span is held
+    back: the thresholds are to find the given share of these very texts' spans, and a few flat trees cannot learn them by heart.
     """
     rows = training_spans(docs).withColumn("features", array_to_vector("f")).checkpoint()
-    if rows.where("fold > 0").agg(F.count_distinct("label")).first()[0] < 2:
+    labels, n = rows.agg(F.count_distinct("label"), F.count(F.lit(1))).first()
+    if labels < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7, cacheNodeIds=False, weightCol="n").fit(rows.where("fold > 0"))
+    # Spark looks for splits in as many rows as the square of the bins, so these are enough for all rows.
+    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=max(32, isqrt(n) + 1), seed=7, cacheNodeIds=False, weightCol="n").fit(rows)
     # Group by score: few values, as the trees have few leaves.
-    held = rows.where("fold = 0 and label = 1").select("kind_no", "n", F.round(_score(model, F.col("f")), 6).alias("s")).groupBy(
+    scores = rows.where("label = 1").select("kind_no", "n", F.round(_score(model, F.col("f")), 6).alias("s")).groupBy(
         "kind_no", "s").agg(F.sum("n").alias("count")).orderBy(F.desc("s")).collect()
     thresholds = {}
-    for kind in {r["kind_no"] for r in held}:
-        own = [(r["s"], r["count"]) for r in held if r["kind_no"] == kind]
+    for kind in {r["kind_no"] for r in scores}:
+        own = [(r["s"], r["count"]) for r in scores if r["kind_no"] == kind]
         found, need = 0, recall * sum(n for _, n in own)
         for score, n in own:
             if found < need:

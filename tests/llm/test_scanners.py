@@ -152,6 +152,24 @@ def test_training_sample_holds_copies_once(spark):
         assert rows.groupBy("label").agg(F.sum("n")).collect() == [(1.0, 2 * 24_001)]
 
 
+def test_selector_learns_from_every_span(spark, monkeypatch):
+    # The phone numbers and part numbers are made up for the test.
+    docs = spark.range(400).selectExpr("concat('call +1 200 ', 1000000 + id, ' or order part ', 70000000 + 37 * id, '-', id % 7) text")
+    learnt = []
+
+    class Noted(personal_data.GBTClassifier):
+        def fit(self, rows):
+            learnt.append(rows.groupBy().sum("n").first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Noted)
+    model, thresholds = personal_data.fit_selector(docs)
+    rows = personal_data.training_spans(docs)
+    assert learnt == [rows.groupBy().sum("n").first()[0]] == [3 * 400]
+    found = rows.where("label = 1").withColumn("found", personal_data._score(model, F.col("f")) >= thresholds[personal_data.KINDS.index("number")])
+    assert found.where("found").groupBy().sum("n").first()[0] >= personal_data.RECALL * 2 * 400
+
+
 def test_masking(spark):
     rows = spark.createDataFrame([(1, "write to joe@example.com 🙂 or 10.0.0.1, thanks"), (2, None)], "doc_id int, text string")
     found = personal_data.personal_spans(rows, selector=None)
