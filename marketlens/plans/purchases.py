item_cross_buyers: shuffle players' items instead of the pairs they make

Symptom: The job wrote far more to shuffles than it read: every task counted nearly all pairs of items and shuffled its own counts of them.
Evidence: On 3 million purchases it shuffled 370 MB, 215 MB of it partial counts (22.6 million rows for 2.9 million pairs), with 1698 CPU seconds per input GB and executors at 1981 MB.
Fix: Each player's different items are kept as one row, items are dealt into groups, and one task counts all pairs between two groups. With many pairs players are dealt into slices too, so tasks grow in number with the data.
Effect: at 1 GB of input CPU 1522 -> 801 s, shuffle 1.40 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 105 -> 11 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 9256 -> 3718 s, shuffle 7.08 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 281 -> 13 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 1059 -> 572 s, shuffle 1.25 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 61 -> 8 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -29,6 +29,10 @@ FREQUENT_MIN_PURCHASES = 25
 FREQUENCY_SEGMENTS = ("high", "moderate", "low")
 # Purchases that a task tells apart at most, about, beside those of the tasks there always are.
 TASK_PURCHASES = 250_000
+# Groups that items are dealt into to count pairs. More groups shuffle each item more often, fewer leave more counts to add up.
+ITEM_GROUPS = 6
+# Pairs of items that a task counts, at most on average.
+TASK_PAIRS = 10_000_000
 PAYER_ATTRIBUTES = ("race", "character_class", "server")
 
 
@@ -311,26 +315,54 @@ SELECT item_code, CAST(row_number() OVER (ORDER BY purchases DESC, item_code) AS
 """
 
 
+def _common_buyers(baskets: DataFrame) -> DataFrame:
+    """Buyers in common for every pair of items that has any: item_code < other_item, common_buyers.
+
+    Pairs far outnumber the items they are made of, so the items are shuffled: the catalogue
+    is dealt into groups, and a task gets what players have of two groups and counts the pairs
+    between them. With many pairs the players are dealt into slices too, whose counts are added up.
+    """
+    n = F.size("items").cast("double")
+    pairs = baskets.agg(F.sum(n * (n - 1) / 2)).first()[0] or 0
+    slice_tasks = ITEM_GROUPS * (ITEM_GROUPS + 1) // 2
+    slices = math.ceil(pairs / slice_tasks / TASK_PAIRS) or 1
+
+    in_group = lambda k: F.filter("items", lambda item: F.pmod(F.hash(item), F.lit(ITEM_GROUPS)) == k)
+    dealt = baskets.select(
+        F.pmod(F.hash("player_id"), F.lit(slices)).alias("slice"),
+        F.transform(F.sequence(F.lit(0), F.lit(ITEM_GROUPS - 1)), in_group).alias("groups"))
+    met = dealt.select("*", F.posexplode("groups").alias("x", "items")).filter("size(items) > 0").select(
+        "slice", "x", "items", F.posexplode("groups").alias("y", "others")).filter(
+        "x < y AND size(others) > 0 OR x = y AND size(items) > 1")
+    task = F.expr("CAST(y * (y + 1) / 2 + x AS INT)") * slices + F.col("slice")
+    met = met.select(task.alias("task"), F.expr("x = y").alias("same"), "items", "others").repartitionById(slice_tasks * slices, "task")
+
+    made = met.select("task", "same", "others", F.explode("items").alias("item")).select(
+        "task", "same", "item", F.explode("others").alias("other")).filter("NOT same OR item < other")
+    counts = made.groupBy("task", "item", "other").agg(F.count(F.lit(1)).alias("common_buyers")).select(
+        F.least("item", "other").alias("item_code"), F.greatest("item", "other").alias("other_item"), "common_buyers")
+    if slices == 1:
+        return counts
+    return counts.groupBy("item_code", "other_item").agg(F.sum("common_buyers").alias("common_buyers"))
+
+
 def item_cross_buyers(spark: SparkSession, src_dir: str) -> DataFrame:
     """For each ordered pair of items, the share of one item's buyers who
     also bought the other.
 
-    Purchases are first reduced to one row per player and item, so a player
+    Purchases are first reduced to the different items of each player, so a player
     meets at most the catalogue, however much they buy. Each pair is counted in one
     direction and turned round afterwards.
     """
-    bought = materialize(
-        _paid(spark, src_dir).select("player_id", "item_code").dropna().distinct()
-    )
-    other = bought.select("player_id", F.col("item_code").alias("other_item"))
-    pairs = bought.join(other, "player_id").filter("item_code < other_item").groupBy("item_code", "other_item").agg(
-        F.count(F.lit(1)).alias("common_buyers")
+    baskets = materialize(
+        _paid(spark, src_dir).select("player_id", "item_code").dropna().groupBy("player_id").agg(F.collect_set("item_code").alias("items"))
     )
+    pairs = _common_buyers(baskets)
     turn = F.array(
         F.struct("item_code", "other_item", "common_buyers"),
         F.struct(F.col("other_item").alias("item_code"), F.col("item_code").alias("other_item"), "common_buyers"),
     )
-    buyers = bought.groupBy("item_code").agg(F.count(F.lit(1)).alias("buyers"))
+    buyers = baskets.select(F.explode("items").alias("item_code")).groupBy("item_code").agg(F.count(F.lit(1)).alias("buyers"))
     return pairs.select(F.inline(turn)).join(buyers, "item_code").select(
         "item_code", "other_item", "buyers", "common_buyers", ratio("common_buyers", "buyers").alias("share")
     )

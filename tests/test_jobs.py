@@ -1,9 +1,12 @@
 """Properties of jobs without fixed SQL: approximations, shares, assignment,
 ingest side outputs and streaming restarts."""
 
+import itertools
 import math
 import os
+import re
 import shutil
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -33,6 +36,21 @@ def test_more_purchases_make_more_tasks(spark, sf001, monkeypatch):
     assert f", {spark.sparkContext.defaultParallelism + paid // 1000}), REPARTITION_BY_NUM" in plan
 
 
+def test_pairs_of_items_are_counted_where_they_are_made(spark, sf001):
+    plan = purchases.item_cross_buyers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(task" not in plan and "hashpartitioning(item_code" in plan
+    assert not re.search(r"hashpartitioning\(item_code#\d+L?, other_item", plan)
+
+
+def test_counts_of_pairs_add_up_over_slices_of_players(spark, monkeypatch):
+    baskets = [(player, [i for i in range(-5, 25) if (player * 7 + i * i) % 5 < 2]) for player in range(40)]
+    expected = Counter(pair for _, items in baskets for pair in itertools.combinations(items, 2))
+    monkeypatch.setattr(purchases, "TASK_PAIRS", sum(expected.values()) // 50)
+    found = purchases._common_buyers(spark.createDataFrame(baskets, "player_id long, items array<int>"))
+    assert "sum(common_buyers" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.item_code, r.other_item): r.common_buyers for r in found.collect()} == expected
+
+
 def test_approx_quantiles_rank_bound(spark, sf001):
     rows = duck(sf001).execute(
         "WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM item_purchases WHERE amount > 0) "

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import contingency_chi2, mann_whitney
-from marketlens.plans import experiments, tickets, venues
+from marketlens.plans import experiments, purchases, tickets, venues
 from marketlens.sources import run_sql
 
 
@@ -42,6 +42,20 @@ def test_first_order_without_rate_has_no_band(spark, changed):
     assert None not in bands
 
 
+def test_common_buyers_of_odd_purchases(spark, scratch):
+    # Made up: transaction, player, item, amount. Bought twice, delivered twice, for nothing, without a player or an item.
+    rows = [(1, 1, 5, 1.0), (2, 1, 5, 1.0), (3, 1, -7, 1.0), (3, 1, -7, 1.0), (4, 1, 9, 0.0), (5, None, 5, 1.0), (6, None, 9, 1.0),
+            (7, 2, None, 1.0), (8, 2, 5, 1.0), (9, 3, 9, None), (10, 3, 5, 1.0)]
+
+    def found(rows, name):
+        table = spark.createDataFrame(rows, "transaction_id long, player_id long, item_code int, amount double")
+        table.selectExpr("*", "TIMESTAMP_NTZ '2025-01-01' AS purchase_ts", "'' AS seller_id").write.parquet(f"{scratch}/{name}/item_purchases.parquet")
+        return sorted(map(tuple, purchases.item_cross_buyers(spark, f"{scratch}/{name}").collect()))
+
+    assert found(rows, "odd") == [(-7, 5, 1, 1, 1.0), (5, -7, 3, 1, 1 / 3)]
+    assert found([], "empty") == []
+
+
 def test_null_is_a_category(spark):
     rows = [("x", "a"), ("x", None), (None, "a"), (None, None), ("y", "a")]
     r = contingency_chi2(spark.createDataFrame(rows, "r string, c string"), "r", "c").collect()[0]
