op10_personal_data, pipeline: search each text once to learn, and most texts by one pattern

Symptom: Finding personal data took far more CPU than its patterns need, most of it while learning which loose spans to keep.
Evidence: Over 0.51 GB it took 623 CPU seconds a GB. The learning stage took 256 task seconds, the final search 65. Spark had moved a filter on the spans found below the search, which repeated the whole search several times per text.
Fix: Texts to learn from are chosen by a cheap test of the text itself. The same test, by fixed characters and one pattern for digits, spares most texts the patterns of all kinds, in both passes.
Effect: at 0.6 GB of input CPU 629 -> 277 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4574 -> 1095 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 85 -> 19 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 347 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -53,6 +53,13 @@ RECALL = 0.95
 _SPAN = "array<struct<start: int, kind_no: int, end: int, value: string, before: string, after: string>>"
 
 
+def _hinted(text: Column) -> Column:
+    """Whether a text has the hint of any kind. Most have none, so this looks for fixed characters first and for digits once."""
+    digits = r"[0-9](?:\.[0-9]++\.[0-9]|(?:[ ().-]{0,2}[0-9]){6})"  # of IP addresses and numbers, among them cards
+    phone = text.contains("+") & text.rlike(HINTS["phone"])
+    return text.contains("@") | text.contains("at]") | text.contains("at)") | phone | text.rlike(digits)
+
+
 def _matches(text: Column, kind: str) -> Column:
     """The matches of one kind as an array of spans, positions in characters."""
     # A match gets marks around it; between two marks, every second part is a match.
@@ -145,9 +152,9 @@ def _score(model, features: Column) -> Column:
 def _candidates(docs: DataFrame, kinds=KINDS) -> DataFrame:
     """``docs`` (with a ``text`` that is never NULL) plus ``base`` and ``others``: exact spans, and the rest."""
     # The mark must not occur in the text; no pattern matches either character.
-    clean = docs.withColumn("_text", F.translate("text", "\u0001", "\u0002"))
+    clean = docs.withColumn("_text", F.replace("text", F.lit("\u0001"), F.lit("\u0002")))
     spans = F.flatten(F.array(*(_matches(F.col("_text"), k) for k in kinds)))
-    found = clean.withColumn("_spans", F.when(F.col("_text").rlike("@|[0-9][^a-zA-Z]*[0-9]|at[\\])]"), spans).otherwise(F.array().cast(_SPAN)))
+    found = clean.withColumn("_spans", F.when(_hinted(F.col("_text")), spans).otherwise(F.array().cast(_SPAN)))
     found = found.withColumn("base", F.filter("_spans", _exact))
 
     def apart(proposed: Column, exact: Column) -> Column:
@@ -171,7 +178,8 @@ def training_spans(docs: DataFrame) -> DataFrame:
     spans = F.concat(
         F.flatten(F.transform("base", lambda b: F.transform(_rewritten(b), lambda s: learnt(s, 1.0)))),
         F.transform("others", lambda s: learnt(s, 0.0)))
-    texts = _candidates(docs.select("text")).where("size(base) + size(others) > 0").select(F.xxhash64("text").alias("_key"), spans.alias("_spans"))
+    # Texts are left out by their hints, not by the spans found: to filter by those, Spark searches every text several times.
+    texts = _candidates(docs.select("text").where(_hinted(F.col("text")))).select(F.xxhash64("text").alias("_key"), spans.alias("_spans"))
     rows = texts.dropDuplicates(["_key"]).select(F.inline("_spans"))
     return rows.groupBy("label", "kind_no", "f").agg(F.count(F.lit(1)).cast("double").alias("n"))
 

@@ -128,6 +128,22 @@ def test_personal_data_on_many_texts(spark, sf001):
         assert found[r[0]] == plain_personal(r[1]), r[0]
 
 
+def test_personal_data_of_each_kind_alone(spark):
+    # Addresses and numbers are made up for the test; the marks \u0001 and \u0002 may stand in any text.
+    texts = {"email": "\u0001a@b.co\u0001", "ip": "v 1.2.3.4", "card": "4111-1111 11111111", "phone": "+1(2)3.4-5 6789",
+             "address": "joe at) mail, joe (at) mail (dot) org", "number": "12 34 (5)6-7"}
+    rows = [*texts.items(), ("none", "@ + 1 at 2 [at home] 123456\u0001"), ("empty", ""), ("null", None)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string").withColumn("text", F.coalesce("text", F.lit("")))
+    found = personal_data._candidates(docs).select("doc_id", F.transform(F.concat("base", "others"), lambda s: s["kind_no"]))
+    assert {r[0]: r[1][:1] for r in found.collect()} == {
+        k: [personal_data.KINDS.index(k)] if k in texts else [] for k, _ in rows}
+
+
+def test_texts_are_searched_once_to_learn(spark, docs):
+    plan = personal_data.training_spans(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert {kind: plan.count(f", {pattern}, ") for kind, pattern in personal_data.PATTERNS.items()} == dict.fromkeys(personal_data.KINDS, 1)
+
+
 def test_loosely_written_personal_data(spark):
     # Numbers and addresses are made up for the test. Half of them are written loosely; the keys are no personal data.
     rows, loose = [], {}
